@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moderato.functions import json_values, labels
+from moderato.functions import labels
+from moderato.operators.messages import once_per_position
 
 
 class Classifier(ABC):
@@ -13,7 +14,7 @@ class Classifier(ABC):
 
     `classify` keeps every row and column of its input, and adds:
 
-    - `outcome`: `ok`, `blank` (never asked about), `retries_exhausted` or `error` (an answer of the wrong shape);
+    - `outcome`: `ok`, `blank` (never asked about), `retries_exhausted` or `error` (an unusable answer);
     - `attempts`, and `call_us`, the time they took;
     - `prediction`, `prediction_label`, `processing_time_ms` and `classified_at`, which are null unless `ok`.
 
@@ -31,6 +32,30 @@ class Classifier(ABC):
         """Like `classify`, for a stored or cached part of the log, which may be read more than once."""
         return self.classify(messages)
 
+    def classify_once(self, messages: DataFrame) -> DataFrame:
+        """Like `classify`, for messages that may be repeated. Gives one row per position."""
+        return self.classify(once_per_position(messages))
+
+
+class LocalClassifier(Classifier):
+    """A classifier that runs inside Spark, and so makes no calls and cannot fail."""
+
+    def classify_once(self, messages: DataFrame) -> DataFrame:
+        """Scoring a few copies costs less than shuffling all texts to drop them first."""
+        return once_per_position(self.classify(messages))
+
+    @staticmethod
+    def label(messages: DataFrame, is_toxic: Column) -> DataFrame:
+        return label_predictions(
+            messages,
+            outcome=F.lit(labels.OK),
+            attempts=F.lit(1),
+            call_us=F.lit(0),
+            prediction=is_toxic.cast("int"),
+            processing_time_ms=F.lit(None),
+            classified_at=F.current_timestamp(),
+        )
+
 
 def label_predictions(
     messages: DataFrame,
@@ -53,31 +78,3 @@ def label_predictions(
             "classified_at": F.when(ok, classified_at),
         }
     )
-
-
-def label_local_verdicts(messages: DataFrame, is_toxic: Column) -> DataFrame:
-    """`label_predictions` for a classifier that runs inside Spark, and so makes no calls and cannot fail."""
-    return label_predictions(
-        messages,
-        outcome=F.lit(labels.OK),
-        attempts=F.lit(1),
-        call_us=F.lit(0),
-        prediction=is_toxic.cast("int"),
-        processing_time_ms=F.lit(None),
-        classified_at=F.current_timestamp(),
-    )
-
-
-def is_answer(http_status: Column, body: Column) -> Column:
-    """Whether a call ends the retries: it has a status that is no error, and a body of valid JSON."""
-    return http_status.isNotNull() & ~http_status.between(400, 599) & json_values.is_json(body)
-
-
-def answer_outcome(is_object: Column) -> Column:
-    """The outcome of a message from whether its answer is a JSON object; null stands for no answer."""
-    return F.when(is_object, labels.OK).when(~is_object, labels.ERROR).otherwise(labels.RETRIES_EXHAUSTED)
-
-
-def answer_members(body: Column) -> Column:
-    """The members of the service's answer, as variants."""
-    return F.from_json(body, "prediction variant, processing_time_ms variant")

@@ -2,48 +2,44 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderato.classifiers.base import Classifier, label_local_verdicts
+from moderato.classifiers.base import LocalClassifier
 from moderato.files import Folder, draft_name
+from moderato.scratch import cached
 
 TOXIC_FROM_SCORE = 0.5
 
-# Every word of the text, with its stem and its ending. These let the model recognise inflected and
-# disguised forms of words that it has seen.
-_CUES = r"""
-    SELECT *, concat(
-        regexp_extract_all(lower(text), r'\p{L}+', 0),
-        regexp_extract_all(lower(text), r'(\p{L}{3})\p{L}*+', 1),
-        regexp_extract_all(lower(text), r'\p{L}+(\p{L}{2})', 1)
-    ) AS cues
-    FROM __THIS__
-"""
+# Words are cut into pieces of three letters, so that the model also recognises inflected and disguised forms
+# of words that it has seen.
+_WORD_PIECE = r"\p{L}{1,3}"
 
 
 @dataclass(frozen=True)
-class ToxicityModel(Classifier):
+class ToxicityModel(LocalClassifier):
     """Wraps any fitted pipeline that reads `text` and writes a two-class `probability`."""
 
     pipeline: PipelineModel
     version: int | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: int = 2**18, iterations: int = 15) -> "ToxicityModel":
+    def fit(cls, examples: DataFrame, features: int = 2**16, iterations: int = 12) -> "ToxicityModel":
         """Logistic regression from `text` to `is_toxic`. Hashing keeps its size independent of the data."""
-        stages = [
-            SQLTransformer(statement=_CUES),
-            HashingTF(inputCol="cues", outputCol="features", numFeatures=features, binary=True),
-            LogisticRegression(labelCol="is_toxic", maxIter=iterations, regParam=0.001, standardization=False),
+        preparation = [
+            RegexTokenizer(inputCol="text", outputCol="pieces", pattern=_WORD_PIECE, gaps=False),
+            HashingTF(inputCol="pieces", outputCol="features", numFeatures=features, binary=True),
         ]
+        learner = LogisticRegression(maxIter=iterations, regParam=0.001, standardization=False)
+        # Naming the two classes keeps the model binary even if the examples hold only one of them.
         two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        labelled = examples.select("text", F.col("is_toxic").cast("double").alias("is_toxic", metadata=two_classes))
-        return cls(Pipeline(stages=stages).fit(labelled))
+        labelled = examples.select("text", F.col("is_toxic").cast("double").alias("label", metadata=two_classes))
+        with cached(PipelineModel(preparation).transform(labelled).select("features", "label")) as prepared:
+            return cls(PipelineModel([*preparation, learner.fit(prepared)]))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole `text` is toxic."""
@@ -55,7 +51,7 @@ class ToxicityModel(Classifier):
         scored = self.score(messages).withColumns(
             {"score": F.when(~F.col("blank"), F.col("score")), "model_version": F.lit(self.version).cast("int")}
         )
-        return label_local_verdicts(scored, F.col("score") >= TOXIC_FROM_SCORE)
+        return self.label(scored, F.col("score") >= TOXIC_FROM_SCORE)
 
 
 class ModelStore:

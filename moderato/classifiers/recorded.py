@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.classifiers.base import Classifier, answer_members, answer_outcome, is_answer, label_predictions
-from moderato.functions import json_values
-from moderato.schemas import POSITION
+from moderato.classifiers.answers import answer_of, ended_at, outcome_of
+from moderato.classifiers.base import Classifier, label_predictions
+from moderato.schemas import POSITION_KEY
 
 
 @dataclass(frozen=True)
@@ -29,18 +29,18 @@ class RecordedReplies(Classifier):
         attempts = F.coalesce("answer_no", F.lit(self.max_attempts))
         durations = (F.when(attempts >= n, F.col(f"duration_{n}")) for n in range(1, self.max_attempts + 1))
         return label_predictions(
-            messages.join(turns, list(POSITION), "left"),
-            outcome=answer_outcome(F.col("answer_is_object")),
+            messages.join(turns, POSITION_KEY, "left"),
+            outcome=outcome_of(F.col("answer_is_object")),
             attempts=attempts,
             call_us=sum(F.coalesce(duration, F.lit(0)) for duration in durations),
             prediction=F.col("answer_prediction"),
             processing_time_ms=F.col("answer_ms"),
             classified_at=F.col("answer_at"),
-        ).drop(*(name for name in turns.columns if name not in POSITION))
+        ).drop(*(name for name in turns.columns if name not in POSITION_KEY))
 
     def classify_part(self, messages: DataFrame) -> DataFrame:
         """Parses and aggregates only the replies to these messages."""
-        own_replies = self.replies.join(messages.select(*POSITION), list(POSITION), "left_semi")
+        own_replies = self.replies.join(messages.select(*POSITION_KEY), POSITION_KEY, "left_semi")
         return replace(self, replies=own_replies).classify(messages)
 
     def _turns(self) -> DataFrame:
@@ -50,17 +50,19 @@ class RecordedReplies(Classifier):
         they need no pass of their own.
         """
         earlier = (self.turn - 1) * self.max_attempts
-        body, attempt = F.col("reply_body"), F.col("attempt_no") - earlier
-        calls = self.replies.where(F.col("attempt_no").between(earlier + 1, earlier + self.max_attempts)).withColumns(
-            {"answer_no": F.when(is_answer(F.col("http_status"), body), attempt), "members": answer_members(body)}
+        attempt = F.col("attempt_no") - earlier
+        calls = (
+            self.replies.where(F.col("attempt_no").between(earlier + 1, earlier + self.max_attempts))
+            .withColumn("answer", answer_of(F.col("http_status"), F.col("reply_body")))
+            .withColumn("answer_no", F.when(F.col("answer").isNotNull(), attempt))
         )
         of_first_answer = {
-            "answer_is_object": json_values.opens_object(body),
-            "answer_prediction": json_values.as_integer(F.col("members.prediction")),
-            "answer_ms": json_values.as_number(F.col("members.processing_time_ms")),
-            "answer_at": F.timestamp_micros(F.unix_micros("sent_at") + F.col("duration_us")),
+            "answer_is_object": F.col("answer.is_object"),
+            "answer_prediction": F.col("answer.prediction"),
+            "answer_ms": F.col("answer.processing_time_ms"),
+            "answer_at": ended_at(F.col("sent_at"), F.col("duration_us")),
         }
-        return calls.groupBy(*POSITION).agg(
+        return calls.groupBy(*POSITION_KEY).agg(
             F.min("answer_no").alias("answer_no"),
             *(F.min_by(value, "answer_no").alias(name) for name, value in of_first_answer.items()),
             *(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.classifiers.base import Classifier, answer_members, answer_outcome, is_answer, label_predictions
-from moderato.functions import json_values
+from moderato.classifiers.answers import answer_of, ended_at, outcome_of
+from moderato.classifiers.base import Classifier, label_predictions
 from moderato.http_calls import OpenSession, call, call_with_retry, with_calls
 from moderato.schemas import POSITION
 
@@ -39,16 +39,16 @@ class ServiceClassifier(Classifier):
 
     def classify(self, messages: DataFrame) -> DataFrame:
         last = F.try_element_at("calls", F.lit(-1))
-        body = last["reply_body"]
+        answer = answer_of(last["http_status"], last["reply_body"])
         return label_predictions(
-            self._call_service(messages).withColumn("members", answer_members(body)),
-            outcome=answer_outcome(F.when(is_answer(last["http_status"], body), json_values.opens_object(body))),
+            self._call_service(messages).withColumn("answer", answer),
+            outcome=outcome_of(F.col("answer.is_object")),
             attempts=F.size("calls"),
             call_us=F.aggregate("calls.duration_us", F.lit(0).cast("bigint"), lambda total, us: total + us),
-            prediction=json_values.as_integer(F.col("members.prediction")),
-            processing_time_ms=json_values.as_number(F.col("members.processing_time_ms")),
-            classified_at=F.timestamp_micros(F.unix_micros(last["sent_at"]) + last["duration_us"]),
-        ).drop("members")
+            prediction=F.col("answer.prediction"),
+            processing_time_ms=F.col("answer.processing_time_ms"),
+            classified_at=ended_at(last["sent_at"], last["duration_us"]),
+        ).drop("answer")
 
     def _call_service(self, messages: DataFrame) -> DataFrame:
         method, url = defaults.CLASSIFIER_METHOD, self.base_url.rstrip("/") + defaults.CLASSIFIER_HANDLER

@@ -7,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moderato.classifiers.base import Classifier, label_local_verdicts
+from moderato.classifiers.base import LocalClassifier
 from moderato.functions import labels
 from moderato.functions.text import digest, tokens
-from moderato.operators.scaling import salted_join
+from moderato.operators.scaling import HotKeys
 
 # A short English list for trying the scorer on documents.
 ENGLISH_INSULTS = (
@@ -19,7 +19,7 @@ ENGLISH_INSULTS = (
 
 
 @dataclass(frozen=True)
-class WordList(Classifier):
+class WordList(LocalClassifier):
     """Calls a text toxic when one of its words equals a `term`, ignoring case.
 
     Up to `max_inline_terms` travel with the plan as a hash set, and scoring needs no shuffle. A longer list
@@ -34,7 +34,7 @@ class WordList(Classifier):
         return cls(spark.range(1, numPartitions=1).select(F.explode(F.lit(list(terms))).alias("term")))
 
     def classify(self, messages: DataFrame) -> DataFrame:
-        return label_local_verdicts(self.with_hits(messages), F.size("hit_terms") > 0).drop("words", "hit_terms")
+        return self.label(self.with_hits(messages), F.size("hit_terms") > 0).drop("words", "hit_terms")
 
     def score(self, messages: DataFrame) -> DataFrame:
         """Add the numbers of `tokens` and `hits`, and the `verdict`: blank, toxic or non_toxic."""
@@ -72,7 +72,8 @@ class WordList(Classifier):
         )
         keyed = rows.withColumn("text_digest", digest("text"))
         return (
-            salted_join(keyed, hits, "text_digest", spread_by=rows.columns, how="left")
+            HotKeys.of(keyed, "text_digest", spread_by=rows.columns)
+            .join(keyed, hits, "left")
             .withColumn("hit_terms", F.coalesce("hit_terms", F.array()))
             .drop("text_digest")
         )

@@ -7,16 +7,17 @@ from moderato import defaults
 from moderato.classifiers.base import Classifier
 from moderato.functions import labels
 from moderato.operators import text_cache
-from moderato.operators.messages import Topics, decode_records, once_per_position
-from moderato.schemas import POSITION
+from moderato.operators.messages import Topics, decode_records, once_per_position, rejected_records
+from moderato.operators.scaling import on_all_cores
+from moderato.schemas import POSITION_KEY
 from moderato.scratch import materialize
 from moderato.sinks.versioned import VersionedTable
-from moderato.sources.message_log import MessageLog, messages_in, read_messages
+from moderato.sources.message_log import MessageLog, messages_in
 
 
 def results_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of one result per message that `backfill` writes and `redrive` amends."""
-    return VersionedTable(spark, path, key=POSITION)
+    return VersionedTable(spark, path, key=POSITION_KEY)
 
 
 def answer_cache(spark: SparkSession, path: str) -> VersionedTable:
@@ -24,6 +25,14 @@ def answer_cache(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, key=["digest"])
 
 
+def classify_messages(
+    log: MessageLog, classifier: Classifier, topics: Topics = defaults.SUBSCRIBED_TOPICS
+) -> DataFrame:
+    """One result for each retained message of the topics."""
+    messages = decode_records(on_all_cores(log.read_message_log(topics)))
+    return classifier.classify_once(messages) if log.repeats_records else classifier.classify(messages)
+
+
 def backfill(
     log: MessageLog,
     classifier: Classifier,
@@ -32,7 +41,7 @@ def backfill(
     keep_text: bool = False,
 ) -> DataFrame:
     """Classify every retained message, and replace the table by the results, failures included."""
-    classified = classifier.classify(read_messages(log, topics)).withColumn("redriven", F.lit(False))
+    classified = classify_messages(log, classifier, topics).withColumn("redriven", F.lit(False))
     return results.replace(classified if keep_text else classified.drop("text"))
 
 
@@ -47,26 +56,33 @@ def redrive(
     stored = results.read()
     failed = stored.where(F.col("outcome").isin(labels.RETRIES_EXHAUSTED, labels.ERROR) & ~F.col("redriven"))
     if classifier.reads_text or "text" in stored.columns:
-        messages = messages_in(log, log.read_message_log(topics).join(failed, list(POSITION), "left_semi"))
+        messages = messages_in(log, log.read_message_log(topics).join(failed, POSITION_KEY, "left_semi"))
     else:
-        messages = failed.select(*POSITION, "record_ts", "blank")
-    first_turn = failed.select(*POSITION, F.struct("attempts", "call_us").alias("first_turn"))
+        messages = failed.select(*POSITION_KEY, "record_ts", "blank")
+    first_turn = failed.select(*POSITION_KEY, F.struct("attempts", "call_us").alias("first_turn"))
     both_turns = {name: F.col(name) + F.col("first_turn")[name] for name in ("attempts", "call_us")}
     results.upsert(
         classifier.classify_part(messages)
-        .join(first_turn, list(POSITION))
+        .join(first_turn, POSITION_KEY)
         .withColumns(both_turns | {"redriven": F.lit(True)})
         .drop("first_turn")
     )
     return results.read()
 
 
+def quarantine(log: MessageLog, table: VersionedTable, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
+    """Replace the table by the records that give no classifiable message, with their bytes and a reason."""
+    rejected = rejected_records(log.read_message_log(topics))
+    return table.replace(once_per_position(rejected) if log.repeats_records else rejected)
+
+
 def classify_with_cache(
     log: MessageLog, classifier: Classifier, cache: VersionedTable, topics: Topics = defaults.SUBSCRIBED_TOPICS
 ) -> DataFrame:
     """Classify the non-blank messages, reusing each text's first successful answer of this or an earlier run."""
-    messages = text_cache.keyed_by_text(decode_records(log.read_message_log(topics)), classifier)
+    records = on_all_cores(log.read_message_log(topics))
+    messages = text_cache.keyed_by_text(decode_records(records), classifier)
     messages = materialize(once_per_position(messages) if log.repeats_records else messages, "messages")
-    results = text_cache.ask_until_answered(messages, classifier, cache.read_if_any())
-    cache.upsert(text_cache.first_answers(results))
-    return text_cache.apply_cache(messages, results, cache.read())
+    results, new_entries = text_cache.classify_each_text_once(messages, classifier, cache.read_if_any())
+    cache.upsert(new_entries)
+    return results

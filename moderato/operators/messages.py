@@ -9,7 +9,7 @@ from moderato import defaults
 from moderato.functions import json_values
 from moderato.functions.text import is_blank
 from moderato.operators.scaling import computed_once
-from moderato.schemas import POSITION
+from moderato.schemas import POSITION, POSITION_KEY
 
 Topics = str | Iterable[str]
 
@@ -61,7 +61,7 @@ def once_per_position(rows: DataFrame) -> DataFrame:
 
     On a stream, the time that copies share is a part of the key, so that a watermark on it can expire state.
     """
-    return rows.dropDuplicates([*POSITION, "record_ts"] if rows.isStreaming else list(POSITION))
+    return rows.dropDuplicates([*POSITION_KEY, "record_ts"] if rows.isStreaming else POSITION_KEY)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The records that give no classifiable message, unchanged, with the first `reason` that applies."""
+    """The records that give no classifiable message, unchanged, with the first `reason`. Copies stay."""
     value = F.col("record_value").cast("string")
     reason = (
         F.when(F.coalesce(F.octet_length("record_value"), F.lit(0)) == 0, "no_value")
@@ -80,4 +80,4 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .otherwise("blank")
     )
     rejected = extract_text(records).where(F.col("text").isNull() | is_blank("text"))
-    return once_per_position(rejected.withColumn("reason", reason).drop("text"))
+    return rejected.withColumn("reason", reason).drop("text")

@@ -1,5 +1,7 @@
 """Views and reports over classified messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from moderato import defaults
 from moderato.functions import labels
 from moderato.functions.clock import HOUR_S, floor_to, micros, micros_between
 from moderato.functions.text import preview
+from moderato.operators.messages import extract_text, once_per_position
+from moderato.operators.routing import attribute_source
 from moderato.operators.scaling import exact_percentiles, first_overall, first_per_group
-from moderato.schemas import POSITION
+from moderato.schemas import POSITION, POSITION_KEY
 from moderato.scratch import materialize
 
 
@@ -18,9 +22,10 @@ def with_time_batches(results: DataFrame, interval_s: float = defaults.TRIGGER_I
     return results.withColumn("batch_id", F.round(batch_start / micros(interval_s)).cast("bigint"))
 
 
-def prediction_records(results: DataFrame) -> DataFrame:
+def prediction_records(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The successful results, with the text cut to what a panel shows."""
     return results.where(labels.succeeded()).select(
+        *keep,
         *POSITION,
         "source_name",
         preview("text").alias("text"),
@@ -37,6 +42,15 @@ def recent_predictions(predictions: DataFrame, limit: int = defaults.RECENT_ROWS
     return first_overall(predictions, [F.desc(name) for name in ("classified_at", *POSITION)], limit)
 
 
+def recent_predictions_of_log(
+    results: DataFrame, records: DataFrame, routes: DataFrame, limit: int = defaults.RECENT_ROWS
+) -> DataFrame:
+    """`recent_predictions` from results without texts. Only the winners get theirs, from the log's `records`."""
+    newest = recent_predictions(results.where(labels.succeeded()), limit)
+    winners = records.select(*POSITION, "record_value").join(F.broadcast(newest), POSITION_KEY)
+    return prediction_records(attribute_source(extract_text(once_per_position(winners)), routes), keep=["place"])
+
+
 def predictions_view(recent: DataFrame, where: Column | str | None = None) -> DataFrame:
     """The dashboard's table. `where` filters on any shown column, after the limit, so places keep gaps."""
     shown = recent.select(

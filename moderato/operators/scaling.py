@@ -5,6 +5,7 @@ that, so each operation here works on bounded parts of a key and combines small
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +13,21 @@ from pyspark.sql import functions as F
 
 from moderato.scratch import materialize
 
-SALTS = 1024
-
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name. Columns that a part lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores, ahead of costly work on each row.
+
+    A large input has splits enough, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def computed_once(expression: Column) -> Column:
     """Keep a costly expression from being copied into the filters on its result.
 
@@ -99,15 +107,31 @@ def first_overall(rows: DataFrame, order: Sequence[Column], limit: int) -> DataF
     return rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
-    """Join `rows`, in which a key may be hot, to a `lookup` of any size with one row per key.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `key` that hold about a thousandth of some rows or more, for salting joins on it."""
 
-    Each key's rows are spread over up to `SALTS` tasks by a hash of `spread_by`. A lookup row is repeated
-    only for the salts that occur with its key, so rare keys are not multiplied.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    repeated = salted.select(key, "salt").distinct().join(lookup, key)
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    key: str
+    spread_by: Sequence[str]
+    hashes: Sequence[int]
+
+    LIMIT = 1000
+    SALTS = 256
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, spread_by: Sequence[str]) -> "HotKeys":
+        """Find them with a sketch of fixed size. A mistake in it costs balance, never correctness."""
+        top = F.expr(f"approx_top_k(key_hash, {cls.LIMIT}, {4 * cls.LIMIT})")
+        total, found = rows.select(F.xxhash64(key).alias("key_hash")).agg(F.count("*"), top).first()
+        threshold = max(total / cls.LIMIT, cls.SALTS)
+        return cls(key, spread_by, [key_hash for key_hash, count in found if count >= threshold])
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to a `lookup` of any size with one row per key, spreading each hot key over `SALTS` tasks."""
+        salts = F.when(F.xxhash64(self.key).isin(*self.hashes), self.SALTS).otherwise(1)
+        salted = rows.withColumn("salt", F.pmod(F.hash(*self.spread_by), salts))
+        repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [self.key, "salt"], how).drop("salt")
 
 
 def exact_percentiles(

@@ -1,77 +1,81 @@
-"""Classifying each text once, however often it is replayed or flooded."""
+"""Classifying each text once, however often it is replayed or flooded.
 
-from collections.abc import Sequence
+Messages here are non-blank and carry the `digest` of their text. A cache entry is a `digest` with the
+`prediction`, `prediction_label` and `classified_at` of the text's first successful message.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moderato.classifiers.base import Classifier
 from moderato.functions import labels
 from moderato.functions.text import digest
-from moderato.operators.scaling import first_per_group, salted_join, union_all
-from moderato.schemas import POSITION
+from moderato.operators.scaling import HotKeys, first_per_group, union_all
+from moderato.schemas import POSITION, POSITION_KEY
 from moderato.scratch import materialize
 
 _ARRIVAL_ORDER = ("record_ts", *POSITION)
+_RESULT = ("outcome", "attempts", "prediction_label", "from_cache")
 
 
 def keyed_by_text(messages: DataFrame, classifier: Classifier) -> DataFrame:
-    """The non-blank messages with the `digest` of their text, and the text only if the classifier reads it."""
+    """The non-blank messages with their `digest`, and with the text only if the classifier reads it."""
     keyed = messages.where(~F.col("blank")).withColumn("digest", digest("text"))
     return keyed if classifier.reads_text else keyed.drop("text")
 
 
-def ask_until_answered(
-    messages: DataFrame, classifier: Classifier, cache: DataFrame | None = None, waves: Sequence[int] = (1, 8)
-) -> DataFrame:
-    """Classify the messages of each text that is not in the `cache`, earliest first, until one succeeds.
+def classify_each_text_once(
+    messages: DataFrame, classifier: Classifier, cache: DataFrame | None = None, second_wave: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Return one result per message, and the new cache entries. `messages` is read several times.
 
-    Asking strictly one by one would take a job per failure. Instead each wave asks about that many further
-    messages of every unanswered text, and a last wave about all that remain.
+    A text's messages keep their own results up to its first success, and reuse that answer afterwards. Asking
+    strictly one by one would take a job per failure, so the classifier is asked in three waves: the first
+    message of each new text, then `second_wave` more of each unanswered text, then whatever is still open.
     """
-    pending = messages
+    hot = HotKeys.of(messages, "digest", spread_by=POSITION)
+    new = messages if cache is None else hot.join(messages, cache.select("digest"), "left_anti")
+    first = materialize(classifier.classify(_earliest(new, 1)), "answers")
+    failed_first = first.where(~labels.succeeded()).select("digest", _arrival().alias("failed"))
+    waiting = hot.join(new, failed_first).where(_arrival() > F.col("failed")).drop("failed")
+    own = first.unionByName(_ask_again(materialize(waiting, "waiting"), classifier, hot, second_wave))
+
+    answers = own.where(labels.succeeded())
+    lookup = [answers.select("digest", "prediction_label", _arrival().alias("answered"))]
     if cache is not None:
-        pending = salted_join(messages, cache.select("digest"), "digest", POSITION, "left_anti")
-    results = []
-    for size in waves:
-        earliest = first_per_group(pending, ["digest"], [F.asc(name) for name in _ARRIVAL_ORDER], size)
-        results.append(materialize(classifier.classify(earliest.drop("place")), "answers"))
-        unanswered = (
-            results[-1]
-            .groupBy("digest")
-            .agg(F.bool_or(labels.succeeded()).alias("answered"), F.max(_arrival()).alias("asked_through"))
-            .where(~F.col("answered"))
-        )
-        later = salted_join(pending, unanswered, "digest", POSITION, "inner").where(_arrival() > F.col("asked_through"))
-        pending = materialize(later.select(*messages.columns), "pending")
-        if pending.isEmpty():
-            return union_all(results)
-    return union_all([*results, materialize(classifier.classify_part(pending), "answers")])
-
-
-def first_answers(results: DataFrame) -> DataFrame:
-    """The cache entries that `results` give: each text's first successful answer, and whose it was."""
-    answer = F.struct(_arrival().alias("answered_for"), "prediction", "prediction_label")
-    return results.where(labels.succeeded()).groupBy("digest").agg(F.min(answer).alias("first")).select("digest", "first.*")
-
-
-def apply_cache(messages: DataFrame, results: DataFrame, cache: DataFrame) -> DataFrame:
-    """One row per message: its own result up to its text's first success, and the cached answer otherwise."""
-    answers = cache.select("digest", "answered_for", F.col("prediction_label").alias("cached_label"))
-    own = results.select(*POSITION, "outcome", "attempts", "prediction_label")
-    from_cache = F.col("answered_for").isNotNull() & (F.col("outcome").isNull() | (_arrival() > F.col("answered_for")))
+        lookup.append(cache.select("digest", "prediction_label"))
+    reused = (
+        hot.join(messages, union_all(lookup))
+        .where(F.col("answered").isNull() | (_arrival() > F.col("answered")))
+        .withColumns({"outcome": F.lit(labels.OK), "attempts": F.lit(0), "from_cache": F.lit(True)})
+    )
+    results = [own.withColumn("from_cache", F.lit(False)), reused]
+    return (
+        union_all([part.select(*POSITION, *_RESULT) for part in results]),
+        answers.select("digest", "prediction", "prediction_label", "classified_at"),
+    )
+
+
+def _ask_again(waiting: DataFrame, classifier: Classifier, hot: HotKeys, wave: int) -> DataFrame:
+    """The own results of the messages that follow a failure, up to each text's first success."""
+    asked = materialize(classifier.classify_part(_earliest(waiting, wave)), "answers")
+    still_open = hot.join(waiting, _first_successes(asked), "left_anti").join(asked, POSITION_KEY, "left_anti")
+    if not still_open.isEmpty():
+        asked = asked.unionByName(materialize(classifier.classify_part(still_open), "answers"))
     return (
-        salted_join(messages, answers, "digest", POSITION, "left")
-        .join(own, list(POSITION), "left")
-        .select(
-            *POSITION,
-            F.when(from_cache, labels.OK).otherwise(F.col("outcome")).alias("outcome"),
-            F.when(from_cache, 0).otherwise(F.col("attempts")).alias("attempts"),
-            F.when(from_cache, F.col("cached_label")).otherwise(F.col("prediction_label")).alias("prediction_label"),
-            from_cache.alias("from_cache"),
-        )
+        hot.join(asked, _first_successes(asked), "left")
+        .where(F.col("answered").isNull() | (_arrival() <= F.col("answered")))
+        .drop("answered")
     )
 
 
-def _arrival():
+def _earliest(messages: DataFrame, per_text: int) -> DataFrame:
+    return first_per_group(messages, ["digest"], list(map(F.asc, _ARRIVAL_ORDER)), per_text).drop("place")
+
+
+def _first_successes(results: DataFrame) -> DataFrame:
+    return results.where(labels.succeeded()).groupBy("digest").agg(F.min(_arrival()).alias("answered"))
+
+
+def _arrival() -> Column:
     return F.struct(*_ARRIVAL_ORDER)

@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.jobs.classification import answer_cache, backfill, classify_with_cache, redrive, results_table
+from moderato.jobs.classification import (
+    answer_cache,
+    backfill,
+    classify_messages,
+    classify_with_cache,
+    redrive,
+    results_table,
+)
 from moderato.operators import calls, predictions
 from moderato.operators.routing import attribute_source
 from moderato.plans import inputs
 from moderato.schemas import POSITION
 from moderato.scratch import scratch_folder
 from moderato.sinks import recent_json
-from moderato.sources.message_log import LogArchive, read_messages
+from moderato.sources.message_log import LogArchive
 from moderato.sources.tables import read_table
 from moderato.streaming.consumer import Consumer
 from moderato.streaming.monitors import UnansweredMonitor
@@ -70,9 +77,8 @@ def classifier_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 newest predictions: what each message says, where it came from, and whether it is toxic."""
-    results = attribute_source(_results(spark, data_dir), inputs.routes(spark, data_dir))
-    recent = predictions.recent_predictions(predictions.prediction_records(results))
-    return recent.select("place", *POSITION, "source_name", "text", *_ANSWER, "batch_id")
+    records, routes = inputs.subscribed_records(spark, data_dir), inputs.routes(spark, data_dir)
+    return predictions.recent_predictions_of_log(_results(spark, data_dir).drop("text"), records, routes)
 
 
 def recent_predictions_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +139,8 @@ def stream_unanswered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_messages(inputs.log_archive(spark, data_dir))
-    return predictions.with_time_batches(inputs.recorded_replies(spark, data_dir).classify(messages))
+    results = classify_messages(inputs.log_archive(spark, data_dir), inputs.recorded_replies(spark, data_dir))
+    return predictions.with_time_batches(results)
 
 
 def _consumer_on_replay(spark: SparkSession, data_dir: str, recent_rows: int = 0) -> tuple[Replay, Consumer]:

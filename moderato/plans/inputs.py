@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moderato.classifiers.recorded import RecordedReplies
 from moderato.classifiers.wordlist import WordList
+from moderato.operators.messages import decode_records
 from moderato.operators.routing import Routing
+from moderato.operators.scaling import on_all_cores
 from moderato.sources.message_log import LogArchive
 from moderato.sources.tables import read_table, table_path
 
@@ -17,6 +19,10 @@ def subscribed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_archive(spark, data_dir).read_message_log()
 
 
+def messages_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_records(on_all_cores(subscribed_records(spark, data_dir)))
+
+
 def routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_routes")
 

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moderato.jobs.classification import quarantine
 from moderato.operators import log_health, messages
 from moderato.operators.routing import attribute_source
 from moderato.plans import inputs
 from moderato.schemas import POSITION
 from moderato.scratch import scratch_folder
+from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
+from moderato.sources.message_log import FolderLog, KafkaLog
 from moderato.sources.tables import read_table
+from moderato.streaming.relay import start_receiver
+from moderato.streaming.schedule import Schedule
+
+BROKER_SETTING = "spark.moderato.bootstrapServers"
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +29,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every record that gives no classifiable message, with its bytes, and list the reasons."""
-    quarantine = VersionedTable(spark, scratch_folder(spark, "quarantine"))
-    stored = quarantine.replace(messages.rejected_records(inputs.subscribed_records(spark, data_dir)))
+    stored = quarantine(inputs.log_archive(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "quarantine")))
     value_bytes = F.octet_length("record_value").cast("bigint").alias("value_bytes")
     return stored.select(*POSITION, "record_ts", "reason", value_bytes)
 
@@ -40,7 +46,7 @@ def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different texts each source sends per hour and overall, from stored hourly sketches."""
-    decoded = messages.decode_records(inputs.subscribed_records(spark, data_dir))
+    decoded = inputs.messages_with_copies(spark, data_dir)
     summaries = VersionedTable(spark, scratch_folder(spark, "text-summaries"))
     stored = summaries.replace(log_health.hourly_text_summaries(decoded, inputs.routes(spark, data_dir)))
     return log_health.distinct_text_estimates(stored)
@@ -48,4 +54,21 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floods and endless replays: the texts that make up a thousandth of the messages or more."""
-    return log_health.frequent_texts(messages.decode_records(inputs.subscribed_records(spark, data_dir)))
+    return log_health.frequent_texts(inputs.messages_with_copies(spark, data_dir))
+
+
+def relay_through_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a broker end to end: send the archived messages by their sources' routes, and return what arrives.
+
+    The broker is the Kafka cluster in `spark.moderato.bootstrapServers`. Without that setting a folder stands
+    in for it, which assigns no offsets. The receiver runs once before the sending, to start at the latest offsets.
+    """
+    work, routing = scratch_folder(spark, "relay"), inputs.routing(spark, data_dir)
+    servers = spark.conf.get(BROKER_SETTING, None)
+    broker = KafkaLog(spark, servers) if servers else FolderLog(spark, f"{work}/log")
+    received, schedule = BatchTable(spark, f"{work}/received"), Schedule(f"{work}/checkpoint", interval_s=None)
+    start_receiver(broker, received, schedule).awaitTermination()
+    texts = decode_messages(spark, data_dir).select("source_name", "text")
+    broker.write_messages(messages.encode_messages(routing.route_messages(texts)))
+    start_receiver(broker, received, schedule).awaitTermination()
+    return attribute_source(received.read(), routing.routes).select(*POSITION, "source_name", "text")

@@ -7,6 +7,7 @@ from moderato import defaults
 from moderato.functions.clock import tick_after
 from moderato.jobs.metrics import MinuteRollup, roll_up_samples
 from moderato.operators import request_panels
+from moderato.operators.calls import calls_as_requests
 from moderato.operators.request_panels import LatencyPanel, Panel, RatePanel, StatusPanel
 from moderato.operators.ticks import latest
 from moderato.scratch import scratch_folder
@@ -47,6 +48,12 @@ def latency_band_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return LatencyPanel().episodes(mean_latency(spark, data_dir))
 
 
+def caller_latency_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latency panels from the consumer's own calls, which include the timeouts that the service never logs."""
+    calls = calls_as_requests(read_table(spark, data_dir, "classifier_replies"))
+    return LatencyPanel().compute(calls).select(*_COUNTED, *_MEAN, *_QUANTILES, "bucket_counts")
+
+
 def total_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's counter of classification requests, by status."""
     return request_panels.total_predictions(_log(spark, data_dir))

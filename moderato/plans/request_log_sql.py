@@ -50,6 +50,15 @@ SELECT http_method, status, tick, count(*) AS requests, count(*) / 60 AS per_sec
 
 LATENCY_PANELS = f"WITH {_LATENCY} SELECT * FROM panel"
 
+CALLER_LATENCY_PANELS = f"""
+WITH request_log AS (
+    SELECT (topic, partition_no, record_offset, attempt_no) AS request_id, sent_at AS ts, '/forward' AS handler,
+        'POST' AS http_method, coalesce(http_status::VARCHAR, transport_error) AS status, duration_us
+    FROM classifier_replies
+), {_LATENCY}
+SELECT * FROM panel
+"""
+
 MEAN_LATENCY = f"WITH {_LATENCY} SELECT http_method, status, tick, requests, mean_s, band FROM panel"
 
 LATENCY_QUANTILES = f"WITH {_LATENCY} SELECT http_method, status, tick, requests, p50_s, p95_s, p99_s FROM panel"

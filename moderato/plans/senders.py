@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moderato.functions import labels
 from moderato.jobs import senders
 from moderato.jobs.classification import results_table
-from moderato.jobs.offline_flow import run_offline_flow
+from moderato.jobs.offline_flow import merge_sources, run_offline_flow
 from moderato.operators import comments, csv_cells, threads
 from moderato.operators.messages import extract_text
 from moderato.plans import inputs
@@ -119,6 +119,12 @@ def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_cells.shared_with_comments(_cells(spark, data_dir), comments.clean_comments(_pages(spark, data_dir)))
 
 
+def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where both senders' messages go, by source, and which sources fall back for want of a usable route."""
+    records = merge_sources(_cells(spark, data_dir), _pages(spark, data_dir), inputs.routing(spark, data_dir))
+    return records.groupBy("source_name", "topic", "partition_no", "fell_back").agg(F.count("*").alias("messages"))
+
+
 def sources_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run senders and consumer offline with the word list, and count the results by partition and text."""
     work = scratch_folder(spark, "offline-flow")

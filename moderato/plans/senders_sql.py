@@ -71,8 +71,8 @@ def _routed(rows: str) -> str:
 _CSV_RECORDS = _routed("cells")
 _COMMENT_RECORDS = _routed("(SELECT *, 'forum' AS source_name FROM first_arrivals)")
 _ALL_RECORDS = f"""(
-    SELECT source_name, topic, partition_no, text FROM {_CSV_RECORDS}
-    UNION ALL SELECT source_name, topic, partition_no, text FROM {_COMMENT_RECORDS})"""
+    SELECT source_name, topic, partition_no, fell_back, text FROM {_CSV_RECORDS}
+    UNION ALL SELECT source_name, topic, partition_no, fell_back, text FROM {_COMMENT_RECORDS})"""
 
 SENT_CELLS = f"""
 WITH {_CELLS} SELECT object_key, seq, chunk_no, topic, partition_no, text FROM {_CSV_RECORDS}
@@ -160,6 +160,11 @@ in_feeds AS (SELECT text, count(DISTINCT feed) AS feeds, min(fetched_at) AS firs
 SELECT text, csv_copies, csv_files, feeds, first_csv_at, first_feed_at FROM in_dumps JOIN in_feeds USING (text)
 """
 
+MESSAGES_BY_ROUTE = f"""
+WITH {_CELLS}, {_COMMENTS}
+SELECT source_name, topic, partition_no, fell_back, count(*) AS messages FROM {_ALL_RECORDS} GROUP BY ALL
+"""
+
 OFFLINE_VERDICTS = f"""
 WITH {_CELLS}, {_COMMENTS}, {TERM_LIST},
 consumed AS (

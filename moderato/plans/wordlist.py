@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from moderato.classifiers.wordlist import ENGLISH_INSULTS, WordList
 from moderato.functions.text import digest
 from moderato.operators import predictions
-from moderato.operators.messages import decode_records, once_per_position
+from moderato.operators.messages import once_per_position
 from moderato.operators.routing import attribute_source
+from moderato.operators.scaling import on_all_cores
 from moderato.operators.training import accuracy_by_language
 from moderato.plans import inputs
 from moderato.schemas import POSITION
@@ -19,19 +20,19 @@ from moderato.streaming.replay import Replay
 
 def score_messages_wordlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's words, hits and verdict. Texts are scored where they are read, and never shuffled."""
-    scored = inputs.wordlist(spark, data_dir).score(_messages_with_copies(spark, data_dir))
+    scored = inputs.wordlist(spark, data_dir).score(inputs.messages_with_copies(spark, data_dir))
     return scored.select(*POSITION, "tokens", "hits", "verdict").distinct()
 
 
 def top_toxic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that flag most messages in each source."""
-    with_hits = inputs.wordlist(spark, data_dir).with_hits(_messages_with_copies(spark, data_dir))
+    with_hits = inputs.wordlist(spark, data_dir).with_hits(inputs.messages_with_copies(spark, data_dir))
     return predictions.top_terms(attribute_source(with_hits, inputs.routes(spark, data_dir)))
 
 
 def wordlist_vs_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the word list's verdicts fall among the service's results, its failures included."""
-    scored = inputs.wordlist(spark, data_dir).score(_messages_with_copies(spark, data_dir).where(~F.col("blank")))
+    scored = inputs.wordlist(spark, data_dir).score(inputs.messages_with_copies(spark, data_dir).where(~F.col("blank")))
     messages = once_per_position(scored.select(*POSITION, "blank", "verdict", digest("text").alias("digest")))
     results = inputs.recorded_replies(spark, data_dir).classify(messages)
     return predictions.compare_with_wordlist(attribute_source(results, inputs.routes(spark, data_dir)))
@@ -39,7 +40,8 @@ def wordlist_vs_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_wordlist_on_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of a short English word list on long labelled documents, by language."""
-    scored = WordList.of(spark, ENGLISH_INSULTS).with_hits(read_table(spark, data_dir, "documents").fillna({"text": ""}))
+    documents = on_all_cores(read_table(spark, data_dir, "documents")).fillna({"text": ""})
+    scored = WordList.of(spark, ENGLISH_INSULTS).with_hits(documents)
     flagged = scored.withColumn("flagged", F.size("hit_terms") > 0)
     return accuracy_by_language(flagged, read_table(spark, data_dir, "labels"))
 
@@ -52,7 +54,3 @@ def stream_toxicity_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     replay.run_to_end(monitor.start)
     return monitor.read()
-
-
-def _messages_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_records(inputs.subscribed_records(spark, data_dir))

@@ -3,6 +3,10 @@
 # A record's place in the message log. Rows that agree in it are copies of one record.
 POSITION = ("topic", "partition_no", "record_offset")
 
+# The same columns as a join or grouping key. Spark's sort settles most comparisons on a prefix of the first
+# key alone, which works for the offset and not for the topic.
+POSITION_KEY = ["record_offset", "topic", "partition_no"]
+
 # The columns that name a metric series. Null is a label value like any other.
 SERIES = ("metric", "instance_name", "handler", "http_method", "status", "le")
 

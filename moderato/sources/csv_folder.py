@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from moderato import defaults
 from moderato.files import Folder
 from moderato.operators.csv_cells import cells_of_blocks, cells_of_documents
+from moderato.operators.scaling import on_all_cores
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SHARDS = 48
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 
@@ -93,9 +95,12 @@ def paths_of(files: DataFrame) -> list[str]:
 def restore_objects(archive: DataFrame, path: str, subfolders: tuple[str, ...] = ()) -> None:
     """Write each row of a `csv_objects` table out as a file, below the values of the `subfolders` columns.
 
-    Files are placed by a hash of their key, since a key need not be a legal path on this file system.
+    Files are placed by a hash of their key, since a key need not be a legal path on this file system. A fixed
+    number of shards above them lets Spark list them with that many tasks, and not with one task per file.
     """
-    archive.select(*subfolders, _object_id(), "csv_text").write.partitionBy(*subfolders, "object_id").text(path)
+    shard = F.pmod(F.hash("object_key"), F.lit(_SHARDS)).alias("shard")
+    files = on_all_cores(archive).select(*subfolders, shard, _object_id(), "csv_text")
+    files.write.partitionBy(*subfolders, "shard", "object_id").text(path)
 
 
 def _object_id() -> Column:

@@ -32,11 +32,6 @@ class MessageLog(Protocol):
         """Append keyless records. `delivery` names the append, for logs that can recognise a repeat."""
 
 
-def read_messages(log: MessageLog, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
-    """Each retained message of the topics once."""
-    return messages_in(log, log.read_message_log(topics))
-
-
 def messages_in(log: MessageLog, records: DataFrame) -> DataFrame:
     """Decode records read from `log`. Only a log that repeats records pays for deduplication."""
     return decode_messages(records) if log.repeats_records else decode_records(records)

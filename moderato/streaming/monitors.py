@@ -18,7 +18,7 @@ from moderato.operators.predictions import toxicity_by_window
 from moderato.operators.request_panels import Panel
 from moderato.operators.routing import attribute_source
 from moderato.operators.scaling import union_all
-from moderato.schemas import POSITION, SERIES
+from moderato.schemas import POSITION, POSITION_KEY, SERIES
 from moderato.scratch import cached
 from moderato.sinks.totals import add_to_totals
 from moderato.sinks.versioned import VersionedTable
@@ -97,7 +97,7 @@ class UnansweredMonitor(Monitor):
     """
 
     def __init__(self, records: DataFrame, replies: DataFrame, output: str, deadline_s: float = 120):
-        super().__init__(records, output, key=POSITION)
+        super().__init__(records, output, key=POSITION_KEY)
         self.replies, self.deadline_s = replies, deadline_s
 
     def start(self, schedule: Schedule) -> StreamingQuery:
@@ -113,7 +113,7 @@ class UnansweredMonitor(Monitor):
         deadline = shift("record_ts", self.deadline_s)
         timely = F.filter("calls", lambda call: call["sent_at"].between(F.col("record_ts"), deadline))
         changes = (
-            events.groupBy(*POSITION)
+            events.groupBy(*POSITION_KEY)
             .agg(
                 F.min("record_ts").alias("record_ts"),
                 F.min("read_in").alias("read_in"),

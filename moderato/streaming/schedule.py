@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from moderato import defaults
 from moderato.files import Folder
 
-# State lives off the heap, and only its changes are uploaded with each micro-batch.
+# State lives off the heap, and only its changes are uploaded with each micro-batch. Counting its rows for the
+# progress report would cost a lookup before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

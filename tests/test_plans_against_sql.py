@@ -33,6 +33,7 @@ QUERIES = [
     (senders.feed_ingest_funnel, senders_sql.INGEST_FUNNEL),
     (senders.comment_thread_toxicity, senders_sql.THREAD_TOXICITY),
     (senders.cross_source_duplicates, senders_sql.TEXTS_FROM_BOTH_SENDERS),
+    (senders.route_messages, senders_sql.MESSAGES_BY_ROUTE),
     (senders.sources_to_predictions, senders_sql.OFFLINE_VERDICTS),
     (log.decode_messages, log_sql.DECODED_MESSAGES),
     (log.quarantine_bad_records, log_sql.REJECTED_RECORDS),
@@ -71,6 +72,7 @@ QUERIES = [
     (request_log.latency_quantiles, request_log_sql.LATENCY_QUANTILES),
     (request_log.latency_heatmap, request_log_sql.LATENCY_HEATMAP),
     (request_log.latency_band_episodes, request_log_sql.BAND_EPISODES),
+    (request_log.caller_latency_panels, request_log_sql.CALLER_LATENCY_PANELS),
     (request_log.total_predictions, request_log_sql.TOTAL_REQUESTS),
     (request_log.status_breakdown, request_log_sql.LAST_HOUR_STATUS_SHARES),
     (request_log.rollup_metric_samples, request_log_sql.CUMULATIVE_SAMPLES),
