@@ -35,9 +35,7 @@ class ToxicityModel(LocalClassifier):
             HashingTF(inputCol="pieces", outputCol="features", numFeatures=features, binary=True),
         ]
         learner = LogisticRegression(maxIter=iterations, regParam=0.001, standardization=False)
-        # Naming the two classes keeps the model binary even if the examples hold only one of them.
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        labelled = examples.select("text", F.col("is_toxic").cast("double").alias("label", metadata=two_classes))
+        labelled = examples.select("text", F.col("is_toxic").alias("label"))
         with cached(PipelineModel(preparation).transform(labelled).select("features", "label")) as prepared:
             return cls(PipelineModel([*preparation, learner.fit(prepared)]))
 

@@ -15,6 +15,7 @@ from moderato.sources.tables import read_table, table_path, watch_rows
 from moderato.streaming import monitors
 from moderato.streaming.bounded_dedup import ApproximateDedup, ExpiringDedup
 from moderato.streaming.closed_minutes import ClosedMinutes
+from moderato.streaming.unanswered import UnansweredMonitor
 
 _PANELS = {"rate": RatePanel, "latency": LatencyPanel, "status": StatusPanel}
 
@@ -28,13 +29,13 @@ def add_commands(commands) -> None:
     parser.add_argument("--step", type=float, default=defaults.STEP_S, help="seconds between samples")
     parser.add_argument("--bounds", type=float, nargs="+", default=defaults.LATENCY_BOUNDS_S, help="in seconds")
     parser = options.add_command(commands, merge_loads, *tables)
-    parser.add_argument("--loads-per-commit", type=int, default=1, help="more catch up on a backlog faster")
+    parser.add_argument("--max-commits", type=int, default=24, help="loads of a longer backlog share commits")
 
     stream = (*tables, options.schedule)
     parser = options.add_command(commands, watch_panel, *stream, options.horizon)
     parser.add_argument("panel", choices=_PANELS)
-    options.add_command(commands, watch_toxicity, *stream, options.horizon, options.log_to_read)
-    options.add_command(commands, watch_unanswered, *stream, options.log_to_read)
+    for run in (watch_toxicity, watch_unanswered):
+        options.add_command(commands, run, *stream, options.horizon, options.log_to_read)
     for run in (watch_counters, watch_verdicts, close_minutes):
         options.add_command(commands, run, *stream)
     memory = options.add_command(commands, dedup_comments, *stream).add_mutually_exclusive_group(required=True)
@@ -56,7 +57,7 @@ def roll_up_samples(spark: SparkSession, args: Namespace) -> None:
 
 def merge_loads(spark: SparkSession, args: Namespace) -> None:
     """Merge the request log's new hourly loads into the per-minute rollup."""
-    metrics.MinuteRollup(spark, args.output).merge(read_table(spark, args.data, "request_log"), args.loads_per_commit)
+    metrics.MinuteRollup(spark, args.output).merge(read_table(spark, args.data, "request_log"), args.max_commits)
 
 
 def watch_panel(spark: SparkSession, args: Namespace) -> None:
@@ -73,7 +74,7 @@ def watch_toxicity(spark: SparkSession, args: Namespace) -> None:
 def watch_unanswered(spark: SparkSession, args: Namespace) -> None:
     """Keep a list of the messages that got no good answer within two minutes."""
     records = options.log_of(spark, args).read_message_stream(args.topics)
-    _run(monitors.UnansweredMonitor(records, _watch(spark, args, "classifier_replies"), args.output), args)
+    _run(UnansweredMonitor(records, _watch(spark, args, "classifier_replies"), args.output), args)
 
 
 def watch_counters(spark: SparkSession, args: Namespace) -> None:

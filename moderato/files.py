@@ -83,7 +83,7 @@ class Folder:
 
 
 class ManagedFolder(Folder):
-    """A folder that can remove entries again, but only those whose names it handed out itself."""
+    """A folder that can remove entries again, but only those that this object named or wrote itself."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -94,8 +94,13 @@ class ManagedFolder(Folder):
         self._own_names.add(name)
         return name
 
+    def write_new(self, name: str, text: str) -> None:
+        """Write a file that must not exist yet."""
+        self.write_text(name, text)
+        self._own_names.add(name)
+
     def remove_own(self, keep: set[str]) -> None:
-        """Remove the entries named by `new_name` on this object, except those in `keep`."""
+        """Remove the entries of `new_name` and `write_new`, except those in `keep`."""
         for name in self._own_names - keep:
             self._fs.delete(self._at(name), True)
         self._own_names &= keep

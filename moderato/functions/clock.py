@@ -53,6 +53,11 @@ def tick_after(ts: Column | str, step_s: float) -> Column:
     return shift(floor_to(ts, step_s), step_s)
 
 
+def after_epoch(ts: Column | str) -> Column:
+    """The time raised to just after the epoch. A watermark starts at the epoch, and would drop earlier rows."""
+    return F.greatest(ts, F.timestamp_seconds(F.lit(1)))
+
+
 def in_last(ts: Column, range_s: float, as_of: datetime | None) -> Column:
     """Whether `ts` lies in (as_of - range, as_of]. Both ends fold to literals that reach the scan."""
     return (ts > shift(at(as_of), -range_s)) & (ts <= at(as_of))

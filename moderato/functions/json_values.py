@@ -17,8 +17,9 @@ def is_json(document: Column) -> Column:
     """Whether the string is exactly one valid JSON value. False for null."""
     # "?" is as harmless inside a string as an apostrophe, but cannot open one.
     double_quoted = F.replace(document, F.lit("'"), F.lit("?"))
-    # With an element after it, the parser has to read the document to its very end.
-    parses = F.json_array_length(F.concat(F.lit("["), double_quoted, F.lit(",0]"))).eqNullSafe(2)
+    # The apostrophe, which the document no longer holds, comes second only if exactly one value precedes it.
+    wrapped = F.concat(F.lit("["), double_quoted, F.lit(""","'"]"""))
+    parses = F.get_json_object(wrapped, "$[1]").eqNullSafe("'")
     is_escaped = ~document.rlike(_HAS_CONTROL_CHARACTER) | document.rlike(_NO_CONTROL_CHARACTER_IN_STRINGS)
     return parses & is_escaped
 

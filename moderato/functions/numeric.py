@@ -17,15 +17,14 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def quantile_in_bucket(
-    percent: int, total: Column, lower: Column, upper: Column, below: Column, through: Column
-) -> Column:
+def quantile_in_bucket(percent: int, total: Column, bucket: Column) -> Column:
     """The quantile interpolated within one histogram bucket, or null if it lies in another.
 
-    `below` and `through` are the cumulative counts at the bounds `lower` and `upper`. Ranks are compared in
-    hundredths, because 0.95 * total is not exact in floating point. The infinite bucket has no width to
-    interpolate over and gives its lower bound.
+    The struct `bucket` holds the bounds `lower` and `le`, and the cumulative counts `below` and `through` at
+    them. Ranks are compared in hundredths, because 0.95 * total is not exact in floating point. The infinite
+    bucket has no width to interpolate over and gives its lower bound.
     """
+    lower, upper, below, through = (bucket[name] for name in ("lower", "le", "below", "through"))
     rank = total * percent
     interpolated = lower + (upper - lower) * F.try_divide(rank - below * 100, (through - below) * 100)
     holds_rank = (below * 100 < rank) & (rank <= through * 100)

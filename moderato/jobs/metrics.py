@@ -1,6 +1,7 @@
 """Jobs that keep the stored metric tables."""
 
 import logging
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,10 @@ def roll_up_samples(
 
 
 def refresh_dashboard(
-    samples: DataFrame, table: VersionedTable, as_of: datetime | None = None, range_s: float = defaults.DASHBOARD_RANGE_S
+    samples: DataFrame,
+    table: VersionedTable,
+    as_of: datetime | None = None,
+    range_s: float = defaults.DASHBOARD_RANGE_S,
 ) -> DataFrame:
     """Replace the snapshot of all metric panels. `as_of` defaults to the tick of the newest sample."""
     return table.replace(dashboard_panels(samples, as_of, range_s))
@@ -46,24 +50,25 @@ class MinuteRollup:
         commit = self.table.latest()
         return commit.note["merged_loads"] if commit else []
 
-    def merge(self, log: DataFrame, loads_per_commit: int = 1) -> None:
+    def merge(self, log: DataFrame, max_commits: int = 24) -> None:
         """Merge, in time order, the loads in `log` that are not merged yet. Loads must be complete.
 
-        The log is read once for all of them. To catch up on a backlog, several can share one commit.
+        The log is read once for all of them. Each load is a commit of its own, unless the backlog is longer
+        than `max_commits`; neighbouring loads then share one.
         """
         merged = self.merged_loads()
-        for start, end in merged:
-            logged_at = F.col("logged_at")
-            log = log.where((logged_at < F.timestamp_seconds(F.lit(start))) | (logged_at >= F.timestamp_seconds(F.lit(end))))
-        pending = materialize(request_panels.minute_rollup(log), "loads")
+        pending = materialize(request_panels.minute_rollup(_outside(log, merged)), "loads")
         load = F.unix_seconds("last_load")
         loads = sorted(pending.agg(F.collect_set(load)).first()[0])
-        groups = [loads[index : index + loads_per_commit] for index in range(0, len(loads), loads_per_commit)]
-        for group in groups or ([] if merged else [[]]):
-            merged = _join_spans([*merged, *([start, start + HOUR_S] for start in group)])
+        if not loads and not merged:
+            self.table.replace(pending, note={"merged_loads": []})
+        per_commit = max(1, math.ceil(len(loads) / max_commits))
+        for index in range(0, len(loads), per_commit):
+            starts = loads[index : index + per_commit]
+            merged = _join_spans([*merged, *([start, start + HOUR_S] for start in starts)])
             add_to_totals(
                 self.table,
-                pending.where(load.isin(group)),
+                pending.where(load.between(starts[0], starts[-1])),
                 "minute_start",
                 combine={"last_load": F.max},
                 note={"merged_loads": merged},
@@ -71,6 +76,14 @@ class MinuteRollup:
         logger.info("merged %d loads", len(loads))
 
 
+def _outside(log: DataFrame, spans: list[list[int]]) -> DataFrame:
+    """The lines logged outside the spans. The condition reaches the scan, which skips the files of old loads."""
+    for span in spans:
+        start, end = (F.timestamp_seconds(F.lit(second)) for second in span)
+        log = log.where((F.col("logged_at") < start) | (F.col("logged_at") >= end))
+    return log
+
+
 def _join_spans(spans: list[list[int]]) -> list[list[int]]:
     joined: list[list[int]] = []
     for start, end in sorted(spans):

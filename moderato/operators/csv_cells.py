@@ -120,8 +120,9 @@ def _starts_inside_quotes(blocks: DataFrame) -> DataFrame:
 def _cut_at_records(blocks: DataFrame) -> DataFrame:
     """Move the start of each block that continues a record to the block in which that record began."""
     continued = F.length(csv_text.first_record(F.concat(F.lit('"'), "lines"))) - 1
+    cut = F.when(F.col("starts_inside"), continued).otherwise(0)
     cuts = blocks.join(_starts_inside_quotes(blocks), ["file", "block"]).select(
-        "file", "block", F.length("lines").alias("length"), F.when(F.col("starts_inside"), continued).otherwise(0).alias("cut")
+        "file", "block", F.length("lines").alias("length"), cut.alias("cut")
     )
     opens_record = F.when(F.col("cut") < F.col("length"), F.col("block"))
     cuts = cuts.withColumn("began_in", F.last(opens_record, ignorenulls=True).over(_earlier_blocks()))

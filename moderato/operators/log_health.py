@@ -84,11 +84,10 @@ def frequent_texts(messages: DataFrame, share: float = 0.001) -> DataFrame:
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
         .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(text, {tracked})").alias("sketch"))
     )
-    merged = partial.agg(
+    # With a grouping key, an empty log gives no row. Without one, Spark would fail to combine no sketches.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("messages").alias("total_messages"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
     )
-    return (
-        merged.select(F.inline("top").alias("text", "copies"), "total_messages")
-        .where(F.col("copies") >= 0.75 * share * F.col("total_messages"))
-    )
+    candidates = merged.select(F.inline("top").alias("text", "copies"), "total_messages")
+    return candidates.where(F.col("copies") >= 0.75 * share * F.col("total_messages"))

@@ -58,17 +58,11 @@ class Histogram:
         total_us = F.coalesce(F.sum(duration_us), F.lit(0)).alias("total_us")
         return [*(count.alias(name) for count, name in zip(counts, self.columns)), total_us]
 
-    def counts_alone(self) -> list[Column]:
-        """The count of each bucket without those below it."""
-        return [through - below for below, through in pairwise(self._counts_from_zero())]
-
-    def quantile(self, percent: int) -> Column:
-        counts = self._counts_from_zero()
-        buckets = zip(pairwise(map(F.lit, [0.0, *self.bounds])), pairwise(counts))
-        return F.coalesce(*(quantile_in_bucket(percent, counts[-1], *ends, *ranks) for ends, ranks in buckets))
-
-    def _counts_from_zero(self) -> list[Column]:
-        return [F.lit(0), *map(F.col, self.columns)]
+    def buckets(self) -> Column:
+        """An array of each bucket's bounds `lower` and `le`, and the cumulative counts `below` and `through` it."""
+        counts = [F.lit(0), *self.columns]
+        parts = F.lit([0.0, *self.bounds[:-1]]), F.lit(self.bounds), F.array(counts[:-1]), F.array(counts[1:])
+        return F.arrays_zip(*parts).cast("array<struct<lower: double, le: double, below: bigint, through: bigint>>")
 
 
 @dataclass(frozen=True)
@@ -150,21 +144,23 @@ class LatencyPanel(Panel):
         return [*super().aggregates(), *self.histogram.aggregates()]
 
     def finish(self, totals: DataFrame) -> DataFrame:
+        def quantile(percent: int) -> Column:
+            return F.array_max(F.transform("buckets", lambda b: quantile_in_bucket(percent, F.col("requests"), b)))
+
         mean_s = F.col("total_us") / (F.col("requests") * MICROS_PER_SECOND)
-        quantiles = {f"p{percent}_s": self.histogram.quantile(percent) for percent in PERCENTILES}
-        bucket_counts = F.concat_ws(",", *self.histogram.counts_alone())
-        return totals.withColumns(
-            {"mean_s": mean_s, "band": latency_band(mean_s), **quantiles, "bucket_counts": bucket_counts}
+        quantiles = {f"p{percent}_s": quantile(percent) for percent in PERCENTILES}
+        bucket_counts = F.array_join(F.transform("buckets", lambda b: (b["through"] - b["below"]).cast("string")), ",")
+        return (
+            totals.withColumn("buckets", self.histogram.buckets())
+            .withColumns({"mean_s": mean_s, "band": latency_band(mean_s), **quantiles, "bucket_counts": bucket_counts})
+            .drop("buckets")
         )
 
     def heatmap(self, totals: DataFrame) -> DataFrame:
         """One row per non-empty bucket `le`, with its own count and rate."""
-        buckets = (
-            F.struct(F.lit(bound).alias("le"), count.alias("requests"))
-            for bound, count in zip(self.histogram.bounds, self.histogram.counts_alone())
-        )
         return (
-            totals.select(*self.by, "tick", F.inline(F.array(*buckets)))
+            totals.select(*self.by, "tick", F.inline(self.histogram.buckets()))
+            .select(*self.by, "tick", "le", (F.col("through") - F.col("below")).alias("requests"))
             .where(F.col("requests") > 0)
             .withColumn("per_second", F.col("requests") / self.range_s)
         )
@@ -222,14 +218,16 @@ def metric_samples(
     """
     amounts = ["requests", "total_us", *histogram.columns]
     in_time_order = Window.partitionBy(*by).orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
+    # A label set's first step also gives the zeros, one tick earlier.
+    zero_or_not = F.when(F.row_number().over(in_time_order) == 1, F.lit([True, False])).otherwise(F.lit([False]))
     running = (
         once_per_request(log, [*by, "ts", "duration_us"])
         .groupBy(*by, tick_after("ts", step_s).alias("tick"))
         .agg(F.count("*").alias("requests"), *histogram.aggregates())
-        .withColumns({name: F.sum(name).over(in_time_order) for name in amounts})
-        .withColumn("is_first", F.row_number().over(in_time_order) == 1)
+        .withColumns({name: F.sum(name).over(in_time_order) for name in amounts} | {"zero_or_not": zero_or_not})
+        .withColumn("is_zero", F.explode("zero_or_not"))
+        .withColumn("tick", F.when(F.col("is_zero"), shift("tick", -step_s)).otherwise(F.col("tick")))
     )
-    sampled = running.withColumn("is_zero", F.explode(F.when(F.col("is_first"), F.lit([True, False])).otherwise(F.lit([False]))))
 
     def sample(metric: str, value: Column, le: float | None = None) -> Column:
         return F.struct(
@@ -238,26 +236,22 @@ def metric_samples(
             F.when(F.col("is_zero"), 0.0).otherwise(value.cast("double")).alias("sample_value"),
         )
 
+    buckets = zip(histogram.columns, histogram.bounds)
     samples = F.array(
         sample(defaults.REQUESTS_METRIC, F.col("requests")),
         sample(defaults.DURATION_COUNT_METRIC, F.col(histogram.columns[-1])),
         sample(defaults.DURATION_SUM_METRIC, F.col("total_us") / MICROS_PER_SECOND),
-        *(sample(defaults.DURATION_BUCKET_METRIC, F.col(name), le) for name, le in zip(histogram.columns, histogram.bounds)),
+        *(sample(defaults.DURATION_BUCKET_METRIC, F.col(name), le) for name, le in buckets),
     )
-    tick = F.when(F.col("is_zero"), shift("tick", -step_s)).otherwise(F.col("tick"))
-    return sampled.select(*by, tick.alias("tick"), F.inline(samples)).select("metric", *by, "le", "tick", "sample_value")
-
-
-def load_of_line() -> Column:
-    """The hourly load that ships a line of the log, named by its start."""
-    return floor_to("logged_at", HOUR_S)
+    return running.select(*by, "tick", F.inline(samples)).select("metric", *by, "le", "tick", "sample_value")
 
 
 def minute_rollup(log: DataFrame) -> DataFrame:
-    """Requests and their time by minute and label set, with the loads that contributed."""
+    """What each hourly load, named in `last_load`, adds to the requests and time of each minute and label set."""
+    load = floor_to("logged_at", HOUR_S).alias("last_load")
     return (
         once_per_request(log, [*REQUEST_LABELS, "ts", "logged_at", "duration_us"])
-        .groupBy(floor_to("ts", MINUTE_S).alias("minute_start"), *REQUEST_LABELS, load_of_line().alias("last_load"))
+        .groupBy(floor_to("ts", MINUTE_S).alias("minute_start"), *REQUEST_LABELS, load)
         .agg(
             F.count("*").alias("requests"),
             F.count(_valid_duration()).alias("timed"),

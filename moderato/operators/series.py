@@ -148,14 +148,14 @@ def latency_heatmap(buckets: DataFrame, range_s: float = defaults.LATENCY_RANGE_
 def latency_quantiles(buckets: DataFrame) -> DataFrame:
     """Quantiles from `bucket_counts`, whatever the bounds. They need requests, and a finite and an infinite bucket."""
     total = F.max(F.when(F.col("le") == math.inf, F.col("through"))).over(Window.partitionBy(*LABELS, "tick"))
-    bucket = [F.col(name) for name in ("requests", "lower", "le", "below", "through")]
-    is_defined = (F.max("requests") > 0) & (F.min("le") < math.inf)
+    requests, bucket = F.col("requests"), F.struct("lower", "le", "below", "through")
+    is_defined = (F.max(requests) > 0) & (F.min("le") < math.inf)
     return (
         buckets.withColumn("requests", total)
         .groupBy(*LABELS, "tick")
         .agg(
             F.max("requests").alias("requests"),
-            *(F.when(is_defined, F.max(quantile_in_bucket(p, *bucket))).alias(f"p{p}_s") for p in PERCENTILES),
+            *(F.when(is_defined, F.max(quantile_in_bucket(p, requests, bucket))).alias(f"p{p}_s") for p in PERCENTILES),
         )
     )
 

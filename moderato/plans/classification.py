@@ -24,8 +24,8 @@ from moderato.sinks import recent_json
 from moderato.sources.message_log import LogArchive
 from moderato.sources.tables import read_table
 from moderato.streaming.consumer import Consumer
-from moderato.streaming.monitors import UnansweredMonitor
 from moderato.streaming.replay import Replay
+from moderato.streaming.unanswered import UnansweredMonitor
 
 _ANSWER = ("prediction", "prediction_label", "processing_time_ms", "classified_at")
 

@@ -47,7 +47,8 @@ def stream_score_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     replay, routes = Replay(inputs.subscribed_records(spark, data_dir)), inputs.routes(spark, data_dir)
 
     def consumer_with(version: int) -> Consumer:
-        return Consumer(spark, LogArchive(spark, replay.inbox), store.load(version), routes, replay.output, recent_rows=0)
+        log = LogArchive(spark, replay.inbox)
+        return Consumer(spark, log, store.load(version), routes, replay.output, recent_rows=0)
 
     replay.run_next(consumer_with(train(examples, store)).start)
     consumer = consumer_with(train(examples, store, hold_out=False))

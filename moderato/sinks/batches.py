@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from moderato.files import Folder
 
 
 @dataclass(frozen=True)
@@ -11,6 +14,11 @@ class BatchTable:
     spark: SparkSession
     path: str
 
+    def create(self, schema: StructType) -> None:
+        """Make a new table readable before its first micro-batch, which then takes the place of this empty one."""
+        if not Folder(self.spark, self.path).names():
+            self.append(self.spark.createDataFrame([], schema).limit(0), batch_id=0)
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch in place of any earlier try of it, and return its rows as stored."""
         partition = f"{self.path}/batch_id={batch_id}"

@@ -6,14 +6,14 @@ and becomes visible when a small commit file lists it. A crash before that chang
 
 import json
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moderato.files import Folder, ManagedFolder
+from moderato.files import ManagedFolder
 
 _VERSION = "_version"
 
@@ -22,6 +22,7 @@ _VERSION = "_version"
 class Commit:
     """One state of a table: a folder of rows, then the folders of the changes since, oldest first."""
 
+    version: int
     folders: list[str]
     schema: dict
     key: list[str]
@@ -36,7 +37,7 @@ class VersionedTable:
     before its first try, and its write takes that try's place.
 
     An upsert writes only the changed rows. After `max_changes` of them, the table is rewritten as one folder.
-    A writer removes its own superseded folders `keep_versions` commits later, and never those of another run.
+    A writer removes what it wrote `keep_versions` commits after it is superseded, and nothing else.
     """
 
     def __init__(
@@ -46,13 +47,12 @@ class VersionedTable:
         self.key = list(key)
         self._max_changes = max_changes
         self._data = ManagedFolder(spark, path)
-        self._commits = Folder(spark, self._data / "_commits")
-        self._recent: deque[Commit] = deque(maxlen=keep_versions)
+        self._commits = ManagedFolder(spark, self._data / "_commits")
+        self._own_commits: deque[Commit] = deque(maxlen=keep_versions)
 
     def latest(self, before_batch: int | None = None) -> Commit | None:
         """The newest commit, passing over earlier tries of the given micro-batch; None for a new table."""
-        for version in reversed(self._versions()):
-            commit = Commit(**json.loads(self._commits.read_text(_file_name(version))))
+        for commit in self._history():
             if before_batch is None or commit.batch_id is None or commit.batch_id < before_batch:
                 return commit
             if commit.batch_id > before_batch:
@@ -93,18 +93,26 @@ class VersionedTable:
             self.replace(self.read(commit), batch_id, note)
 
     def _commit(self, rows: DataFrame, on_top_of: list[str], batch_id: int | None, note: dict | None) -> Commit:
-        version = max(self._versions(), default=0) + 1
+        newest = self.latest()
+        version = newest.version + 1 if newest else 1
         folder = self._data.new_name(f"v{version}")
         rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(self._data / folder)
         schema = rows.schema.toNullable().jsonValue()
-        commit = Commit([*on_top_of, folder], schema, self.key, batch_id, note or {})
-        self._commits.write_text(_file_name(version), json.dumps(asdict(commit)))
-        self._recent.append(commit)
-        self._data.remove_own(keep={name for kept in self._recent for name in kept.folders})
+        commit = Commit(version, [*on_top_of, folder], schema, self.key, batch_id, note or {})
+        self._commits.write_new(_file_name(version), json.dumps(asdict(commit)))
+        self._own_commits.append(commit)
+        self._commits.remove_own(keep={_file_name(kept.version) for kept in self._own_commits})
+        self._data.remove_own(keep={name for kept in self._own_commits for name in kept.folders})
         return commit
 
-    def _versions(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._commits.names() if name.endswith(".json")]
+    def _history(self) -> Iterator[Commit]:
+        """The commits, newest first. A writer knows its own last one, and rarely has to list the others."""
+        known = self._own_commits and not self._commits.exists(_file_name(self._own_commits[-1].version + 1))
+        if known:
+            yield self._own_commits[-1]
+        names = [name for name in self._commits.names() if name.endswith(".json")]
+        for name in reversed(names[:-1] if known else names):
+            yield Commit(**json.loads(self._commits.read_text(name)))
 
 
 def _file_name(version: int) -> str:

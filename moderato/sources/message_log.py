@@ -8,8 +8,9 @@ from dataclasses import dataclass, field
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from moderato import defaults
 from moderato.files import Folder, draft_name
@@ -117,7 +118,6 @@ class FolderLog:
         return subscribed(self.read_all(), topics)
 
     def read_message_stream(self, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
-        Folder(self.spark, self.path).create()
         return subscribed(self._load(self.spark.readStream), topics)
 
     def write_messages(self, records: DataFrame, delivery: str | None = None) -> None:
@@ -132,7 +132,9 @@ class FolderLog:
         stamped.write.partitionBy("topic", "partition_no").parquet(folder / draft)
         folder.move(draft, name)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """A consumer may start before any sender, so a missing folder is an empty log."""
+        Folder(self.spark, self.path).create()
         schema = ", ".join(filter(None, [TABLES["log_records"], "delivery string", self.extra_columns]))
         return reader.schema(schema).parquet(self.path)
 

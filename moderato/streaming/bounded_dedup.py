@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moderato.functions.clock import floor_to, micros, micros_between
+from moderato.functions.clock import after_epoch, micros, micros_between, shift, tick_after
 from moderato.operators.comments import clean_comments, dedup_texts
 from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
@@ -19,8 +19,8 @@ class ExpiringDedup:
 
     `dropDuplicatesWithinWatermark` counts from the first sighting and not from the last, and a session window
     reports only once it has closed. So time is cut into periods of `expiry_s`. Only a text's first sighting in
-    a period can be due, and only its last one in the period before can prevent that. A sliding window over
-    both periods holds the two, and the watermark forgets it afterwards.
+    a period can be due, and only its last one in the period before can prevent that. The state holds these
+    two for each pair of neighbouring periods, and the watermark forgets a pair one period after its end.
     """
 
     def __init__(self, pages: DataFrame, output: str, expiry_s: float = 600):
@@ -28,22 +28,25 @@ class ExpiringDedup:
         self.sent = BatchTable(pages.sparkSession, output)
 
     def start(self, schedule: Schedule) -> StreamingQuery:
-        period, this_batch = interval(self.expiry_s), F.current_timestamp()
-        in_later_period = floor_to("fetched_at", self.expiry_s) > F.col("periods.start")
-        sightings = (
+        period_s, this_batch, is_later = self.expiry_s, F.current_timestamp(), F.col("in_later_period")
+        period_end = tick_after("fetched_at", period_s)
+        pairs = (
             clean_comments(self.pages)
-            .withColumn("read_in", this_batch)
-            .withWatermark("fetched_at", period)
-            .withColumn("periods", F.window("fetched_at", interval(2 * self.expiry_s), period))
-            .groupBy("text", "periods")
+            .withColumn("in_later_period", F.explode(F.lit([True, False])))
+            .withColumn("pair_end", F.when(is_later, period_end).otherwise(shift(period_end, period_s)))
+            .withColumns({"event_time": after_epoch("pair_end"), "read_in": this_batch})
+            # The newest pair ends up to two periods ahead of the newest page.
+            .withWatermark("event_time", interval(3 * period_s))
+            .groupBy("text", "pair_end", "event_time")
             .agg(
-                F.max(F.when(~in_later_period, F.col("fetched_at"))).alias("previous_at"),
-                F.min(F.when(in_later_period, F.col("fetched_at"))).alias("sent_at"),
-                F.min(F.when(in_later_period, F.col("read_in"))).alias("read_in"),
+                F.max(F.when(~is_later, F.col("fetched_at"))).alias("previous_at"),
+                F.min(F.when(is_later, F.col("fetched_at"))).alias("sent_at"),
+                F.min(F.when(is_later, F.col("read_in"))).alias("read_in"),
             )
         )
-        has_expired = F.col("previous_at").isNull() | (micros_between("previous_at", "sent_at") > micros(self.expiry_s))
-        due = sightings.where(has_expired & (F.col("read_in") == this_batch))
+        has_expired = F.col("previous_at").isNull() | (micros_between("previous_at", "sent_at") > micros(period_s))
+        # A pair is output again with every later sighting, but is due only in the micro-batch that read the first.
+        due = pairs.where(has_expired & (F.col("read_in") == this_batch))
         return schedule.start(due.select("text", "sent_at"), self.sent.append, "update")
 
 

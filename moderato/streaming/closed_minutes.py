@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moderato.functions.clock import MINUTE_S, floor_to, micros
+from moderato.functions.clock import MINUTE_S, after_epoch, floor_to, micros
 from moderato.operators.scaling import union_all
 from moderato.scratch import cached
 from moderato.sinks.batches import BatchTable
@@ -31,11 +31,15 @@ class ClosedMinutes:
 
     def start(self, schedule: Schedule) -> StreamingQuery:
         requests = (
-            self.log.withWatermark("logged_at", interval(self.disorder_s))
-            .dropDuplicates(["request_id", "logged_at"])
+            self.log.withColumn("event_time", after_epoch("logged_at"))
+            .withWatermark("event_time", interval(self.disorder_s))
+            .dropDuplicates(["request_id", "event_time"])
+            .drop("event_time")
             .withColumn("minute_start", floor_to("ts", MINUTE_S))
         )
-        return schedule.start(requests, self._handle_batch)
+        # A micro-batch without lines cannot move the clock, and would only write empty files.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return schedule.start(requests, self._handle_batch, settings=settings)
 
     def close_remaining(self) -> None:
         """Publish the minutes that are still open, when the input has ended and the job has stopped."""

@@ -9,16 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moderato import defaults
 from moderato.classifiers.base import Classifier
-from moderato.functions.clock import MINUTE_S, ceil_to, shift
+from moderato.functions.clock import MINUTE_S, ceil_to
 from moderato.functions.numeric import is_finite
 from moderato.operators import series
 from moderato.operators.history import current_verdicts
-from moderato.operators.messages import Topics, decode_records
+from moderato.operators.messages import Topics
 from moderato.operators.predictions import toxicity_by_window
 from moderato.operators.request_panels import Panel
 from moderato.operators.routing import attribute_source
-from moderato.operators.scaling import union_all
-from moderato.schemas import POSITION, POSITION_KEY, SERIES
+from moderato.schemas import SERIES
 from moderato.scratch import cached
 from moderato.sinks.totals import add_to_totals
 from moderato.sinks.versioned import VersionedTable
@@ -89,47 +88,6 @@ class VerdictMonitor(Monitor):
         return schedule.start(current_verdicts(self.stream), self.table.upsert, "update")
 
 
-class UnansweredMonitor(Monitor):
-    """Lists the messages that have no successful call within `deadline_s` of their record.
-
-    Either stream may run ahead of the other by any amount, which an outer join with watermarks does not allow.
-    So both feed one aggregation by position. A message is listed until a timely success turns up.
-    """
-
-    def __init__(self, records: DataFrame, replies: DataFrame, output: str, deadline_s: float = 120):
-        super().__init__(records, output, key=POSITION_KEY)
-        self.replies, self.deadline_s = replies, deadline_s
-
-    def start(self, schedule: Schedule) -> StreamingQuery:
-        messages = decode_records(self.stream).where(~F.col("blank"))
-        succeeded = F.col("http_status").between(200, 299).eqNullSafe(True).alias("succeeded")
-        this_batch = F.current_timestamp()
-        events = union_all(
-            [
-                messages.select(*POSITION, "record_ts", this_batch.alias("read_in")),
-                self.replies.select(*POSITION, F.struct("attempt_no", "sent_at", succeeded).alias("call")),
-            ]
-        )
-        deadline = shift("record_ts", self.deadline_s)
-        timely = F.filter("calls", lambda call: call["sent_at"].between(F.col("record_ts"), deadline))
-        changes = (
-            events.groupBy(*POSITION_KEY)
-            .agg(
-                F.min("record_ts").alias("record_ts"),
-                F.min("read_in").alias("read_in"),
-                F.collect_set("call").alias("calls"),
-            )
-            .withColumn("answered", F.exists(timely, lambda call: call["succeeded"]))
-            # A message that is answered in the micro-batch that brings it was never listed, and needs no row.
-            .where(F.col("record_ts").isNotNull() & (~F.col("answered") | (F.col("read_in") != this_batch)))
-            .select(*POSITION, "record_ts", F.size(timely).cast("bigint").alias("timely_calls"), "answered")
-        )
-        return schedule.start(changes, self.table.upsert, "update")
-
-    def read(self) -> DataFrame:
-        return self.table.read().where(~F.col("answered")).drop("answered")
-
-
 class CounterMonitor(Monitor):
     """Keeps the per-minute growth of every series from a stream of `metric_samples` in time order.
 

@@ -13,4 +13,6 @@ def start_receiver(
     log: MessageLog, received: BatchTable, schedule: Schedule, topics: Topics = defaults.SUBSCRIBED_TOPICS
 ) -> StreamingQuery:
     """Append each new message of the topics to a table, unclassified."""
-    return schedule.start(messages_in(log, log.read_message_stream(topics)), received.append)
+    messages = messages_in(log, log.read_message_stream(topics))
+    received.create(messages.schema)
+    return schedule.start(messages, received.append)

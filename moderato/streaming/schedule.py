@@ -40,7 +40,11 @@ class Schedule:
         return stream if self.horizon_s is None else stream.withWatermark(ts, interval(self.horizon_s))
 
     def start(
-        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], object], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle_batch: Callable[[DataFrame, int], object],
+        output_mode: str = "append",
+        settings: dict[str, str] | None = None,
     ) -> StreamingQuery:
         """Start calling `handle_batch`. An exception in it stops the job, and the batch runs again on restart."""
         trigger = {"availableNow": True} if self.interval_s is None else {"processingTime": interval(self.interval_s)}
@@ -48,7 +52,7 @@ class Schedule:
         spark = stream.sparkSession
         # The number of state partitions is fixed at the first start, and adaptive execution never changes it.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _settings_unless_set(spark, _STATE_SETTINGS | partitions):
+        with _settings_unless_set(spark, _STATE_SETTINGS | partitions | (settings or {})):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def delivery(self, spark: SparkSession, batch_id: int) -> str:

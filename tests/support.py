@@ -1,12 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moderato.schemas import TABLES
@@ -20,8 +23,56 @@ def after(seconds: float) -> datetime:
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows of the named input table. Columns that a row leaves out are null."""
-    schema = StructType.fromDDL(TABLES[name])
-    return spark.createDataFrame([[row.get(column) for column in schema.names] for row in rows], schema)
+    return spark.createDataFrame(_arrow_table(name, rows), TABLES[name])
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Make a data folder that holds these rows. Tables that are not given are empty."""
+    for name in TABLES:
+        pq.write_table(_arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def _arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[name])))
+
+
+def record(offset: int, text: str | None = None, **columns) -> dict:
+    """A row of `log_records` that holds the text, sent `offset` seconds after the start."""
+    value = json.dumps({"text": text}, ensure_ascii=False).encode()
+    return position(offset) | {"record_ts": after(offset), "record_value": value} | columns
+
+
+def reply(offset: int, attempt_no: int = 1, status: int | None = 200, body: str | None = "{}", **columns) -> dict:
+    """A row of `classifier_replies` that answers `record(offset)`."""
+    call = {"attempt_no": attempt_no, "sent_at": after(offset + attempt_no), "duration_us": 1000}
+    return position(offset) | call | {"http_status": status, "reply_body": body} | columns
+
+
+def position(offset: int) -> dict:
+    return {"topic": "s3-source", "partition_no": 0, "record_offset": offset}
+
+
+def page(poll_id: int, *bodies, **columns) -> dict:
+    """A row of `feed_pages` that shows comments with these bodies."""
+    fetch = {"poll_id": poll_id, "feed": "news", "fetched_at": after(poll_id), "http_status": 200}
+    return fetch | {"payload": listing(*({"data": {"body": body}} for body in bodies))} | columns
+
+
+def listing(*children) -> str:
+    return json.dumps({"data": {"children": children}})
+
+
+def request(request_id: int, seconds: float, **columns) -> dict:
+    """A row of `request_log`: a quick, successful classification that is logged at once."""
+    times = {"request_id": request_id, "ts": after(seconds), "logged_at": after(seconds), "duration_us": 1000}
+    return times | {"instance_name": "api", "handler": "/forward", "http_method": "POST", "status": "200"} | columns
+
+
+def sample(seconds: float, value: float | None, **columns) -> dict:
+    """A row of `metric_samples`, by default of the counter of classification requests."""
+    series = {"metric": "http_requests_total", "instance_name": "api", "handler": "/forward", "http_method": "POST"}
+    return series | {"ts": after(seconds), "sample_value": None if value is None else float(value)} | columns
 
 
 def values(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -65,4 +116,11 @@ def _type_names(rows: pa.Table) -> list[str]:
 
 def _sorted_rows(rows: pa.Table) -> list[tuple]:
     columns = [column.to_pylist() for column in rows.columns]
-    return sorted(zip(*columns), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(zip(*columns), key=lambda row: list(map(_sort_key, row)))
+
+
+def _sort_key(value) -> tuple:
+    """Nulls first and NaN last."""
+    if value is None:
+        return (0,)
+    return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)

@@ -1,4 +1,4 @@
-"""Every query that SQL can state, against that SQL."""
+"""Every query that SQL can state, against that SQL: on the stored tables, and on small odd ones."""
 
 import pytest
 
@@ -18,7 +18,8 @@ from moderato.plans import (
     wordlist,
     wordlist_sql,
 )
-from tests.support import assert_matches_sql
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, write_tables
 
 QUERIES = [
     (senders.ingest_csv_objects, senders_sql.SENT_CELLS),
@@ -94,6 +95,13 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, request, query, sql, tables):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, folder), sql, folder)
