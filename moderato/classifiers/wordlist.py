@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from moderato.classifiers.base import LocalClassifier
 from moderato.functions import labels
-from moderato.functions.text import digest, tokens
+from moderato.functions.text import WORD, digest, tokens
 from moderato.operators.scaling import HotKeys
 
 # A short English list for trying the scorer on documents.
-ENGLISH_INSULTS = (
-    "trash", "clown", "scum", "idiot", "worthless", "moron", "pathetic", "loser", "stupid", "disgusting"
-)
+ENGLISH_INSULTS = ("trash", "clown", "scum", "idiot", "worthless", "moron", "pathetic", "loser", "stupid", "disgusting")
 
 
 @dataclass(frozen=True)
@@ -49,24 +47,29 @@ class WordList(LocalClassifier):
         """Add the `words` of `text`, and `hit_terms`: those on the list, once per occurrence."""
         if self._inline_terms is None:
             return self._join_hits(rows).withColumn("words", tokens("text"))
-        hit_terms = F.filter("words", lambda word: word.isin(self._inline_terms))
+        # One SQL string spares a call into the JVM per term. Terms are all letters, and need no escaping.
+        listed = "', '".join(self._inline_terms)
+        hit_terms = F.expr(f"filter(words, word -> word IN ('{listed}'))")
         return rows.withColumn("words", tokens("text")).withColumn("hit_terms", hit_terms)
 
     @cached_property
     def _inline_terms(self) -> list[str] | None:
         """All terms, or None if there are too many."""
-        rows = self._lowered_terms().take(self.max_inline_terms + 1)
+        rows = self._usable_terms().take(self.max_inline_terms + 1)
         return sorted({row.term for row in rows}) if len(rows) <= self.max_inline_terms else None
 
-    def _lowered_terms(self) -> DataFrame:
-        return self.terms.select(F.lower("term").alias("term")).dropna()
+    def _usable_terms(self) -> DataFrame:
+        """The terms that can equal a word."""
+        return self.terms.select(F.lower("term").alias("term")).where(F.col("term").rlike(rf"\A{WORD}\z"))
 
     def _join_hits(self, rows: DataFrame) -> DataFrame:
+        if rows.isStreaming:
+            raise ValueError("a word list this long scores a stream only by micro-batch, as the consumer does")
         hits = (
             rows.select("text")
             .distinct()
             .select(digest("text").alias("text_digest"), F.explode(tokens("text")).alias("term"))
-            .join(self._lowered_terms(), "term", "left_semi")
+            .join(self._usable_terms(), "term", "left_semi")
             .groupBy("text_digest")
             .agg(F.collect_list("term").alias("hit_terms"))
         )

@@ -73,8 +73,8 @@ def watch_toxicity(spark: SparkSession, args: Namespace) -> None:
 
 def watch_unanswered(spark: SparkSession, args: Namespace) -> None:
     """Keep a list of the messages that got no good answer within two minutes."""
-    records = options.log_of(spark, args).read_message_stream(args.topics)
-    _run(UnansweredMonitor(records, _watch(spark, args, "classifier_replies"), args.output), args)
+    replies = _watch(spark, args, "classifier_replies")
+    _run(UnansweredMonitor(options.log_of(spark, args), replies, args.output, args.topics), args)
 
 
 def watch_counters(spark: SparkSession, args: Namespace) -> None:

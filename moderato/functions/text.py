@@ -9,6 +9,8 @@ from moderato import defaults
 # Spark's plain trim() removes U+0020 only.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+WORD = r"\p{L}+"
+
 
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
@@ -31,4 +33,4 @@ def digest(text: Column | str) -> Column:
 
 def tokens(text: Column | str) -> Column:
     """The maximal runs of letters in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)

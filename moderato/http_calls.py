@@ -1,4 +1,4 @@
-"""HTTP calls from inside Spark tasks. This is the only Python in the package that runs on executors."""
+"""HTTP calls from inside Spark tasks, shared by the classifier client and the feed fetcher."""
 
 import json
 import sys

@@ -12,7 +12,7 @@ from moderato.operators.scaling import on_all_cores
 from moderato.schemas import POSITION_KEY
 from moderato.scratch import materialize
 from moderato.sinks.versioned import VersionedTable
-from moderato.sources.message_log import MessageLog, messages_in
+from moderato.sources.message_log import MessageLog, messages_in, require_positions
 
 
 def results_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -29,6 +29,8 @@ def classify_messages(
     log: MessageLog, classifier: Classifier, topics: Topics = defaults.SUBSCRIBED_TOPICS
 ) -> DataFrame:
     """One result for each retained message of the topics."""
+    if not classifier.reads_text:
+        require_positions(log)
     messages = decode_records(on_all_cores(log.read_message_log(topics)))
     return classifier.classify_once(messages) if log.repeats_records else classifier.classify(messages)
 
@@ -53,6 +55,7 @@ def redrive(
     Merged rows are marked `redriven` and are not tried again, so a rerun changes nothing. If the classifier
     needs texts, they come from the log, and a message that the log no longer retains stays as it is.
     """
+    require_positions(log)
     stored = results.read()
     failed = stored.where(F.col("outcome").isin(labels.RETRIES_EXHAUSTED, labels.ERROR) & ~F.col("redriven"))
     if classifier.reads_text or "text" in stored.columns:
@@ -80,6 +83,7 @@ def classify_with_cache(
     log: MessageLog, classifier: Classifier, cache: VersionedTable, topics: Topics = defaults.SUBSCRIBED_TOPICS
 ) -> DataFrame:
     """Classify the non-blank messages, reusing each text's first successful answer of this or an earlier run."""
+    require_positions(log)
     records = on_all_cores(log.read_message_log(topics))
     messages = text_cache.keyed_by_text(decode_records(records), classifier)
     messages = materialize(once_per_position(messages) if log.repeats_records else messages, "messages")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from moderato import defaults
 from moderato.functions import json_values
+from moderato.functions.clock import HOUR_S, MICROS_PER_SECOND, floor_to, micros_between
 from moderato.functions.text import digest, is_blank, strip
-from moderato.operators.scaling import computed_once, with_running_total
+from moderato.operators.scaling import computed_once, with_previous, with_running_total
 from moderato.scratch import materialize
 
 PAGE = ("poll_id", "feed", "fetched_at")
@@ -113,5 +114,24 @@ def ingest_funnel(pages: DataFrame) -> DataFrame:
     )
 
 
+def poll_overflows(pages: DataFrame) -> DataFrame:
+    """The polls that share no comment with their feed's previous page, so that others may have passed unseen.
+
+    Only usable pages that name a comment count. `gap_s` is the time since that previous page.
+    """
+    names = F.array_compact(F.transform("listing", lambda child: json_values.as_string(child["name"])))
+    shown = (
+        parse_pages(pages, ("name",))
+        .select("feed", F.struct("fetched_at", "poll_id").alias("poll"), computed_once(names).alias("names"))
+        .where(F.size("names") > 0)
+    )
+    gap_us = micros_between("previous.poll.fetched_at", "poll.fetched_at")
+    return (
+        with_previous(shown, ["feed"], "poll", floor_to("poll.fetched_at", HOUR_S))
+        .where(~F.arrays_overlap("names", "previous.names"))
+        .select("feed", "poll.poll_id", "poll.fetched_at", (gap_us / MICROS_PER_SECOND).alias("gap_s"))
+    )
+
+
 def _new_per_poll(sightings: DataFrame) -> DataFrame:
     return dedup_texts(sightings, "digest").groupBy(*PAGE).agg(F.count("*").alias("new_comments"))

@@ -33,7 +33,7 @@ def topic_partitions(records: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(records: DataFrame, block_bits: int = 18) -> DataFrame:
+def offset_gaps(records: DataFrame, block_bits: int = 16) -> DataFrame:
     """The ranges of offsets missing between neighbouring records, sorting 2^`block_bits` offsets at a time."""
     offset, before = F.col("record_offset"), F.col("previous.record_offset")
     neighbours = with_previous(

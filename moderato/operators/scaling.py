@@ -4,10 +4,12 @@ A plain window sends a whole key to one task. A log partition, a source or a flo
 that, so each operation here works on bounded parts of a key and combines small summaries of the parts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,20 @@ def computed_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def drop_nearby_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row for each `key` in every Arrow batch of a task, without a shuffle.
+
+    On a stream, `dropDuplicates` has no map-side step, so every copy of a flooded text would travel to the
+    same task.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(firsts, rows.schema)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, wanted: Column | None = None
 ) -> DataFrame:
@@ -128,7 +144,10 @@ class HotKeys:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a `lookup` of any size with one row per key, spreading each hot key over `SALTS` tasks."""
-        salts = F.when(F.xxhash64(self.key).isin(*self.hashes), self.SALTS).otherwise(1)
+        if not self.hashes:
+            return rows.join(lookup, self.key, how)
+        is_hot = F.expr(f"xxhash64({self.key}) IN ({', '.join(map(str, self.hashes))})")
+        salts = F.when(is_hot, self.SALTS).otherwise(1)
         salted = rows.withColumn("salt", F.pmod(F.hash(*self.spread_by), salts))
         repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [self.key, "salt"], how).drop("salt")
@@ -158,10 +177,8 @@ def exact_percentiles(
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .select(*keys, "bin", "count", "percent", F.ceil(F.col("total") * F.col("percent") / 100).alias("rank"))
     )
-    values = (
-        binned.join(holding_rank(histogram, keys, "bin"), [*keys, "bin"])
-        .groupBy(*keys, "percent", "rank", value)
-        .count()
-    )
+    # Stored, the few chosen bins have a known size, and Spark can broadcast them instead of shuffling `rows`.
+    chosen_bins = materialize(holding_rank(histogram, keys, "bin"), "bins")
+    values = binned.join(chosen_bins, [*keys, "bin"]).groupBy(*keys, "percent", "rank", value).count()
     picks = (F.max(F.when(F.col("percent") == p, F.col(value))).alias(name) for name, p in percents.items())
     return holding_rank(values, keys, value).groupBy(*keys).agg(*picks)

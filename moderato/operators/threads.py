@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from moderato.classifiers.wordlist import WordList
 from moderato.operators.comments import dedup_texts, flatten_listing
-from moderato.operators.scaling import union_all
+from moderato.operators.scaling import HotKeys, union_all
 from moderato.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def thread_toxicity(comments: DataFrame) -> DataFrame:
     comments = materialize(comments, "comments")
     parents = comments.select(F.col("name").alias("parent_id"), F.col("toxic").alias("toxic_parent"))
     is_root = F.col("toxic_parent").isNull()
-    links = comments.join(parents, "parent_id", "left").select(
+    links = _join_spread(comments, parents, "parent_id", "left").select(
         "name",
         F.when(is_root, F.col("name")).otherwise(F.col("parent_id")).alias("ancestor"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
@@ -49,8 +49,7 @@ def _climb_to_roots(links: DataFrame) -> DataFrame:
 
     A chain of depth d takes about log2(d) passes, and each stores only the comments that were still climbing.
     If any of those leads to a root, the one nearest to it arrives in the next pass. So a pass in which none
-    arrives leaves only cycles. Both sides of the join are stored tables, which lets adaptive execution split
-    the replies to a very popular comment over several tasks.
+    arrives leaves only cycles.
     """
     arrived, current = [], materialize(links, "links")
     while True:
@@ -62,7 +61,7 @@ def _climb_to_roots(links: DataFrame) -> DataFrame:
         steps = union_all([*arrived, climbing]).select(
             F.col("name").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("step")
         )
-        climbed = climbing.join(steps, "ancestor").withColumns(
+        climbed = _join_spread(climbing, steps, "ancestor").withColumns(
             {
                 "ancestor": F.col("step.ancestor"),
                 "depth": F.col("depth") + F.col("step.depth"),
@@ -70,3 +69,8 @@ def _climb_to_roots(links: DataFrame) -> DataFrame:
             }
         )
         current = materialize(climbed.drop("step"), "links")
+
+
+def _join_spread(comments: DataFrame, ancestors: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join in which the replies to one very popular comment do not all meet in one task."""
+    return HotKeys.of(comments, key, spread_by=["name"]).join(comments, ancestors, how)

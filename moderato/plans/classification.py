@@ -133,7 +133,7 @@ def stream_unanswered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay messages and replies as two streams, and list the messages without a good answer in two minutes."""
     records = Replay(inputs.subscribed_records(spark, data_dir))
     replies = Replay(read_table(spark, data_dir, "classifier_replies"))
-    monitor = UnansweredMonitor(records.stream(), replies.stream(), records.output)
+    monitor = UnansweredMonitor(LogArchive(spark, records.inbox), replies.stream(), records.output)
     records.run_to_end(monitor.start, alongside=replies)
     return monitor.read()
 

@@ -109,6 +109,11 @@ def feed_ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.ingest_funnel(_pages(spark, data_dir))
 
 
+def feed_poll_overflows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The polls before which comments may have been missed: a sign to poll more often, or for larger pages."""
+    return comments.poll_overflows(_pages(spark, data_dir))
+
+
 def comment_thread_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reply threads turn toxic, judged by the word list."""
     return threads.thread_toxicity(threads.distinct_comments(_pages(spark, data_dir), inputs.wordlist(spark, data_dir)))

@@ -130,6 +130,14 @@ FROM pages
 GROUP BY feed
 """
 
+POLL_OVERFLOWS = f"""
+WITH {_COMMENTS}
+SELECT feed, poll_id, fetched_at, (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER polls)) / 1e6 AS gap_s
+FROM (SELECT feed, poll_id, fetched_at, list(name) AS names FROM children WHERE name IS NOT NULL GROUP BY ALL)
+WINDOW polls AS (PARTITION BY feed ORDER BY fetched_at, poll_id)
+QUALIFY NOT list_has_any(names, lag(names) OVER polls)
+"""
+
 THREAD_TOXICITY = f"""
 WITH RECURSIVE {_COMMENTS}, {TERM_LIST},
 nodes AS MATERIALIZED (

@@ -4,10 +4,10 @@ Plain Parquet can do neither: an overwrite deletes before it writes. Here every
 and becomes visible when a small commit file lists it. A crash before that changes nothing.
 """
 
+import dataclasses
 import json
 from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from moderato.files import ManagedFolder
 _VERSION = "_version"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Commit:
     """One state of a table: a folder of rows, then the folders of the changes since, oldest first."""
 
@@ -27,7 +27,7 @@ class Commit:
     schema: dict
     key: list[str]
     batch_id: int | None = None
-    note: dict = field(default_factory=dict)
+    note: dict = dataclasses.field(default_factory=dict)
 
 
 class VersionedTable:
@@ -36,16 +36,16 @@ class VersionedTable:
     A stream passes its `batch_id` to reads and writes. A replayed micro-batch then sees the table as it was
     before its first try, and its write takes that try's place.
 
-    An upsert writes only the changed rows. After `max_changes` of them, the table is rewritten as one folder.
+    An upsert writes only the changed rows. Beyond `max_folders`, the newest folders are merged.
     A writer removes what it wrote `keep_versions` commits after it is superseded, and nothing else.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_changes: int = 16, keep_versions: int = 64
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_folders: int = 16, keep_versions: int = 64
     ):
         self.spark = spark
         self.key = list(key)
-        self._max_changes = max_changes
+        self._max_folders = max_folders
         self._data = ManagedFolder(spark, path)
         self._commits = ManagedFolder(spark, self._data / "_commits")
         self._own_commits: deque[Commit] = deque(maxlen=keep_versions)
@@ -77,7 +77,7 @@ class VersionedTable:
 
     def read_if_any(self, before_batch: int | None = None) -> DataFrame | None:
         commit = self.latest(before_batch)
-        return commit and self.read(commit)
+        return self.read(commit) if commit else None
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, note: dict | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored. `note` is committed together with them."""
@@ -89,8 +89,15 @@ class VersionedTable:
             raise ValueError("a table needs a key to be upserted")
         previous = self.latest(batch_id)
         commit = self._commit(rows, previous.folders if previous else [], batch_id, note)
-        if len(commit.folders) > self._max_changes:
-            self.replace(self.read(commit), batch_id, note)
+        if len(commit.folders) > self._max_folders:
+            self._compact(commit)
+
+    def _compact(self, commit: Commit) -> None:
+        """Merge the newest folders, back to the oldest one that they outweigh. Large ones are rarely rewritten."""
+        sizes = [self._data.size(name) for name in commit.folders]
+        start = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merged = self.read(dataclasses.replace(commit, folders=commit.folders[start:]))
+        self._commit(merged, commit.folders[:start], commit.batch_id, commit.note)
 
     def _commit(self, rows: DataFrame, on_top_of: list[str], batch_id: int | None, note: dict | None) -> Commit:
         newest = self.latest()
@@ -99,7 +106,7 @@ class VersionedTable:
         rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(self._data / folder)
         schema = rows.schema.toNullable().jsonValue()
         commit = Commit(version, [*on_top_of, folder], schema, self.key, batch_id, note or {})
-        self._commits.write_new(_file_name(version), json.dumps(asdict(commit)))
+        self._commits.write_new(_file_name(version), json.dumps(dataclasses.asdict(commit)))
         self._own_commits.append(commit)
         self._commits.remove_own(keep={_file_name(kept.version) for kept in self._own_commits})
         self._data.remove_own(keep={name for kept in self._own_commits for name in kept.folders})

@@ -23,6 +23,9 @@ class MessageLog(Protocol):
     repeats_records: bool
     """Whether a position can be read twice, as in a copy of the log that was made at least once."""
 
+    has_positions: bool
+    """Whether records have an offset, by which results and replies can be matched with them."""
+
     def read_message_log(self, topics: Topics) -> DataFrame:
         """Everything that the topics retain."""
 
@@ -33,6 +36,11 @@ class MessageLog(Protocol):
         """Append keyless records. `delivery` names the append, for logs that can recognise a repeat."""
 
 
+def require_positions(log: MessageLog) -> None:
+    if not log.has_positions:
+        raise ValueError("this job matches messages by position; use Kafka or an archived copy of it")
+
+
 def messages_in(log: MessageLog, records: DataFrame) -> DataFrame:
     """Decode records read from `log`. Only a log that repeats records pays for deduplication."""
     return decode_messages(records) if log.repeats_records else decode_records(records)
@@ -52,6 +60,7 @@ class KafkaLog:
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     repeats_records = False
+    has_positions = True
 
     def read_message_log(self, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
         return from_kafka(self.spark.read.format("kafka").options(**self.read_options(topics)).load())
@@ -101,8 +110,8 @@ class FolderLog:
     """A log for running without a broker: `delivery=*/topic=*/partition_no=*` folders of Parquet files.
 
     A delivery appears by one rename, and a repeated one is ignored, so several senders can append at once
-    and each record is there exactly once. Offsets are a broker's to assign and stay null unless the sender
-    supplies them. Further columns are stored beside the record; name them in `extra_columns` to read them.
+    and each record is there exactly once. Offsets are a broker's to assign, and stay null. Further columns
+    are stored beside the record; name them in `extra_columns` to read them.
     """
 
     spark: SparkSession
@@ -110,6 +119,7 @@ class FolderLog:
     extra_columns: str = ""
 
     repeats_records = False
+    has_positions = False
 
     def read_all(self) -> DataFrame:
         return self._load(self.spark.read)
@@ -147,6 +157,7 @@ class LogArchive:
     path: str
 
     repeats_records = True
+    has_positions = True
 
     def read_message_log(self, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
         return subscribed(read_rows(self.spark, self.path, "log_records"), topics)

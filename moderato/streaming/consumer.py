@@ -18,7 +18,7 @@ from moderato.scratch import cached
 from moderato.sinks.batches import BatchTable
 from moderato.sinks.recent_json import export_recent_json
 from moderato.sinks.versioned import VersionedTable
-from moderato.sources.message_log import MessageLog, messages_in
+from moderato.sources.message_log import MessageLog, messages_in, require_positions
 from moderato.streaming.schedule import Schedule
 
 logger = logging.getLogger(__name__)
@@ -60,12 +60,16 @@ class Consumer:
         return prediction_records(self.results.read())
 
     def start(self, schedule: Schedule) -> StreamingQuery:
+        if not self.classifier.reads_text:
+            require_positions(self.log)
         records = schedule.within_horizon(self.log.read_message_stream(self.topics), "record_ts")
         return schedule.start(messages_in(self.log, records), self._handle_batch)
 
     def _handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Classify once, by writing the results. Everything else is derived from what was written."""
         with cached(messages):
+            # Counting fills the cache, so that joins are planned by the true size of the micro-batch.
+            logger.debug("batch %d: classifying %d messages", batch_id, messages.count())
             classified = attribute_source(self.classifier.classify_part(messages), self.routes)
             stored = self.results.append(classified.withColumn("run_no", F.lit(self.run_no).cast("int")), batch_id)
         if self.recent_rows:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moderato import defaults
-from moderato.classifiers.base import Classifier
+from moderato.classifiers.base import LocalClassifier
 from moderato.functions.clock import MINUTE_S, ceil_to
 from moderato.functions.numeric import is_finite
 from moderato.operators import series
 from moderato.operators.history import current_verdicts
-from moderato.operators.messages import Topics
+from moderato.operators.messages import Topics, decode_records, once_per_position
 from moderato.operators.predictions import toxicity_by_window
 from moderato.operators.request_panels import Panel
 from moderato.operators.routing import attribute_source
@@ -21,7 +21,7 @@ from moderato.schemas import SERIES
 from moderato.scratch import cached
 from moderato.sinks.totals import add_to_totals
 from moderato.sinks.versioned import VersionedTable
-from moderato.sources.message_log import MessageLog, messages_in
+from moderato.sources.message_log import MessageLog
 from moderato.streaming.schedule import Schedule
 
 
@@ -65,7 +65,7 @@ class ToxicityMonitor(Monitor):
         self,
         log: MessageLog,
         output: str,
-        classifier: Classifier,
+        classifier: LocalClassifier,
         routes: DataFrame,
         topics: Topics = defaults.SUBSCRIBED_TOPICS,
     ):
@@ -73,8 +73,11 @@ class ToxicityMonitor(Monitor):
         self.log, self.classifier, self.routes = log, classifier, routes
 
     def start(self, schedule: Schedule) -> StreamingQuery:
-        messages = messages_in(self.log, schedule.within_horizon(self.stream, "record_ts"))
-        windows = toxicity_by_window(attribute_source(self.classifier.classify(messages), self.routes))
+        messages = decode_records(schedule.within_horizon(self.stream, "record_ts"))
+        results = self.classifier.classify(messages).drop("text")
+        if self.log.repeats_records:
+            results = once_per_position(results)
+        windows = toxicity_by_window(attribute_source(results, self.routes))
         return schedule.start(windows, self.table.upsert, "update")
 
 

@@ -10,7 +10,7 @@ from moderato.files import Folder
 from moderato.scratch import scratch_folder
 from moderato.streaming.schedule import Schedule
 
-SLICE = "slice_no"
+_SLICE = "slice_no"
 
 StartJob = Callable[[Schedule], StreamingQuery]
 
@@ -40,24 +40,22 @@ class Replay:
         self.inbox = self._work / "inbox"
         self.output = self._work / "output"
         self.schedule = Schedule(self._work / "checkpoint", interval_s=None)
-        write(rows.withColumn(SLICE, _slice_no(rows, in_order_of, slices)), self._work / "waiting", (SLICE,))
+        write(rows.withColumn(_SLICE, _slice_no(rows, in_order_of, slices)), self._work / "waiting", (_SLICE,))
         written = self._work.names("waiting")
-        self._waiting = [f"{SLICE}={n}" for n in range(slices) if f"{SLICE}={n}" in written]
+        self._waiting = [f"{_SLICE}={n}" for n in range(slices) if f"{_SLICE}={n}" in written]
         if not self._waiting:
             # One empty micro-batch still lets the job create its tables.
-            self._waiting = [f"{SLICE}=0"]
-            write(rows, self._work / f"waiting/{SLICE}=0", ())
+            self._waiting = [f"{_SLICE}=0"]
+            write(rows, self._work / f"waiting/{_SLICE}=0", ())
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).parquet(self.inbox, recursiveFileLookup=True)
 
-    def arrive(self) -> bool:
-        """Let the next slice arrive. False if none was left."""
-        if not self._waiting:
-            return False
-        name = self._waiting.pop(0)
-        self._work.move(f"waiting/{name}", f"inbox/{name}")
-        return True
+    def arrive(self) -> None:
+        """Let the next slice arrive, if one is left."""
+        if self._waiting:
+            name = self._waiting.pop(0)
+            self._work.move(f"waiting/{name}", f"inbox/{name}")
 
     def run_next(self, start_job: StartJob) -> None:
         """Let the next slice arrive, and run the job until it has caught up."""

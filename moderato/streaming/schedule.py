@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from moderato import defaults
 from moderato.files import Folder
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # State lives off the heap, and only its changes are uploaded with each micro-batch. Counting its rows for the
 # progress report would cost a lookup before every write.
 _STATE_SETTINGS = {
@@ -47,12 +49,22 @@ class Schedule:
         settings: dict[str, str] | None = None,
     ) -> StreamingQuery:
         """Start calling `handle_batch`. An exception in it stops the job, and the batch runs again on restart."""
-        trigger = {"availableNow": True} if self.interval_s is None else {"processingTime": interval(self.interval_s)}
-        writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode).trigger(**trigger)
         spark = stream.sparkSession
-        # The number of state partitions is fixed at the first start, and adaptive execution never changes it.
+        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # Spark turns adaptive execution off for a stateful stream. The batch work after it still needs
+            # it, to split skewed joins and to write few files.
+            with _settings(batch.sparkSession, adaptive):
+                handle_batch(batch, batch_id)
+
+        trigger = {"availableNow": True} if self.interval_s is None else {"processingTime": interval(self.interval_s)}
+        # The number of state partitions is fixed at the first start, so 200 suits neither a laptop nor a cluster.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _settings_unless_set(spark, _STATE_SETTINGS | partitions | (settings or {})):
+        proposed = _STATE_SETTINGS | partitions | (settings or {})
+        # A stream copies the session's settings when it starts, so they can be taken back right after.
+        with _settings(spark, {key: value for key, value in proposed.items() if spark.conf.get(key, None) is None}):
+            writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
             return writer.start(checkpointLocation=self.checkpoint)
 
     def delivery(self, spark: SparkSession, batch_id: int) -> str:
@@ -66,13 +78,16 @@ def interval(seconds: float) -> str:
 
 
 @contextmanager
-def _settings_unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be taken back right after."""
-    added = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,6 +9,7 @@ from moderato.functions.text import digest
 from moderato.jobs.senders import comment_records, csv_records, land_pages, report_fallbacks
 from moderato.operators.comments import clean_comments
 from moderato.operators.routing import Routing
+from moderato.operators.scaling import drop_nearby_repeats
 from moderato.sources.csv_folder import CsvFolder, paths_of
 from moderato.sources.feeds import FeedFetcher, of_feeds
 from moderato.sources.message_log import MessageLog
@@ -36,7 +37,8 @@ def start_csv_sender(
 
 def stream_dedup(comments: DataFrame) -> DataFrame:
     """Each text when it is first met. It is remembered for ever, by its 32-byte digest."""
-    return comments.withColumn("digest", digest("text")).dropDuplicates(["digest"]).drop("digest")
+    thinned = drop_nearby_repeats(comments.withColumn("digest", digest("text")), "digest")
+    return thinned.dropDuplicates(["digest"]).drop("digest")
 
 
 def start_comment_sender(

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moderato.operators.messages import decode_records, once_per_position
+from moderato import defaults
+from moderato.operators.messages import Topics, decode_records, once_per_position
 from moderato.operators.scaling import union_all
 from moderato.schemas import POSITION, POSITION_KEY
+from moderato.sources.message_log import MessageLog, require_positions
 from moderato.streaming.monitors import Monitor
 from moderato.streaming.schedule import Schedule, interval
 
@@ -20,9 +22,17 @@ class UnansweredMonitor(Monitor):
     until a timely success turns up.
     """
 
-    def __init__(self, records: DataFrame, replies: DataFrame, output: str, deadline_s: float = 120):
-        messages = decode_records(records).where(~F.col("blank")).select(*POSITION, "record_ts")
-        super().__init__(messages, output, key=POSITION_KEY)
+    def __init__(
+        self,
+        log: MessageLog,
+        replies: DataFrame,
+        output: str,
+        topics: Topics = defaults.SUBSCRIBED_TOPICS,
+        deadline_s: float = 120,
+    ):
+        require_positions(log)
+        messages = decode_records(log.read_message_stream(topics)).where(~F.col("blank"))
+        super().__init__(messages.select(*POSITION, "record_ts"), output, key=POSITION_KEY)
         succeeded = F.col("http_status").between(200, 299).eqNullSafe(True)
         self.calls = replies.select(*POSITION, "attempt_no", "sent_at", succeeded.alias("succeeded"))
         self.deadline_s = deadline_s

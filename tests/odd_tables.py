@@ -12,11 +12,11 @@ from tests.support import after, listing
 
 TEXTS = [
     *["flood"] * 6,
-    *["", " ", " \x1f", " flood　", "Flood", "null", "[deleted]", " [removed]"],
+    *["", " ", "\u00a0\x1f", " flood\u3000", "Flood", "null", "[deleted]", " [removed]"],
     *["rude", "RUDE rude, бяка!", "idiot", "it's", 'a "b",\nc\\'],
-    *["й", "й", "￿", "😀" * 201 + " rude"],
+    *["й", "и\u0306", "\uffff", "😀" * 201 + " rude"],
 ]
-NAMES = ["a", "B", "é", "￿", "😀"]
+NAMES = ["a", "B", "é", "\uffff", "😀"]
 TOPICS = ["s3-source", "internet-sources", "elsewhere"]
 
 

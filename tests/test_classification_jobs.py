@@ -12,7 +12,7 @@ from moderato.classifiers.wordlist import WordList
 from moderato.jobs import classification
 from moderato.operators import calls, predictions
 from moderato.sinks.recent_json import export_recent_json
-from moderato.sources.message_log import LogArchive
+from moderato.sources.message_log import FolderLog, LogArchive
 from tests.support import after, record, reply, table, values
 
 TOXIC = '{"prediction": 1}'
@@ -75,6 +75,12 @@ def test_a_second_turn_can_use_a_classifier_that_needs_the_texts(spark, archive,
     assert values(merged, "record_offset", "attempts", "prediction_label") == [(1, 4, "toxic"), (2, 1, "non_toxic")]
 
 
+@pytest.mark.parametrize("job", [classification.backfill, classification.redrive, classification.classify_with_cache])
+def test_jobs_that_match_by_position_refuse_a_log_without_offsets(spark, results, tmp_path, job):
+    with pytest.raises(ValueError, match="by position"):
+        job(FolderLog(spark, str(tmp_path)), RecordedReplies(table(spark, "classifier_replies", [])), results)
+
+
 def test_the_cache_equals_asking_one_message_at_a_time(spark, archive, tmp_path):
     chance = random.Random(4)
     success_rate = {"flood": 0.9, "Flood": 0.5, "rarely": 0.04, "never": 0.0, " ": 1.0}

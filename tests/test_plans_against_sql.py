@@ -32,6 +32,7 @@ QUERIES = [
     (senders.stream_dedup_expiring, senders_sql.SENDINGS_AFTER_EXPIRY),
     (senders.feed_poll_counts, senders_sql.POLL_COUNTS),
     (senders.feed_ingest_funnel, senders_sql.INGEST_FUNNEL),
+    (senders.feed_poll_overflows, senders_sql.POLL_OVERFLOWS),
     (senders.comment_thread_toxicity, senders_sql.THREAD_TOXICITY),
     (senders.cross_source_duplicates, senders_sql.TEXTS_FROM_BOTH_SENDERS),
     (senders.route_messages, senders_sql.MESSAGES_BY_ROUTE),

@@ -65,6 +65,12 @@ def test_only_frequent_keys_are_hot(spark):
     assert scaling.HotKeys.of(rows, "key", spread_by=["id"]).hashes == [flood_hash]
 
 
+def test_nearby_repeats_go_and_every_key_stays(rows):
+    thinned = scaling.drop_nearby_repeats(rows.coalesce(1), "key")
+    assert values(thinned, "key") == values(rows.select("key").distinct())
+    assert set(values(thinned)) <= set(values(rows))
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert scaling.on_all_cores(wide) is wide

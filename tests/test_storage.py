@@ -21,7 +21,7 @@ def data_folders(path) -> set[str]:
 
 
 def test_upserts_replace_by_key_across_compactions(spark, rows, tmp_path):
-    stored, expected = VersionedTable(spark, str(tmp_path), ["key"], max_changes=2), {}
+    stored, expected = VersionedTable(spark, str(tmp_path), ["key"], max_folders=2), {}
     for value, key in enumerate(["a", None, "a", "b", None]):
         stored.upsert(rows((key, value)))
         expected[key] = value
@@ -30,6 +30,17 @@ def test_upserts_replace_by_key_across_compactions(spark, rows, tmp_path):
         assert len(stored.latest().folders) <= 2
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, rows, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["key"], max_folders=2)
+    stored.replace(spark.range(20_000).select(F.col("id").cast("string").alias("key"), F.lit(-1).alias("value")))
+    [base] = stored.latest().folders
+    for value, key in enumerate(["1", "2", "1", "new"]):
+        stored.upsert(rows((key, value)))
+    assert stored.latest().folders[0] == base
+    assert values(stored.read().where("value >= 0")) == [("1", 2), ("2", 1), ("new", 3)]
+    assert stored.read().count() == 20_001
+
+
 def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, rows, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), ["key"])
     first = stored.replace(rows(("a", 1)))

@@ -50,6 +50,9 @@ class Stage:
     def stream(self, name: str):
         return watch_rows(self.spark, self.inbox(name), name)
 
+    def log(self) -> LogArchive:
+        return LogArchive(self.spark, self.inbox("log_records"))
+
     def deliver(self, name: str, rows: list[dict]) -> None:
         table(self.spark, name, rows).write.mode("append").parquet(self.inbox(name))
 
@@ -109,7 +112,7 @@ def test_comments_reach_a_consumer_once_through_a_folder_log(spark, stage, routi
 
 def test_the_consumer_keeps_failures_reports_batches_and_maintains_the_newest(spark, stage, routing):
     classifier = RecordedReplies(table(spark, "classifier_replies", [reply(n) for n in (1, 5, 6, 7)]))
-    log, export, summaries = LogArchive(spark, stage.inbox("log_records")), str(stage.root / "export"), []
+    log, export, summaries = stage.log(), str(stage.root / "export"), []
     extras = {"recent_rows": 2, "export_folder": export, "on_batch": summaries.append}
     consumer = Consumer(spark, log, classifier, routing.routes, stage.output, **extras)
     batches = [
@@ -157,7 +160,7 @@ def test_a_horizon_bounds_the_state_and_drops_what_is_later(stage):
 
 
 def test_late_records_correct_their_toxicity_window(spark, stage, routing):
-    log = LogArchive(spark, stage.inbox("log_records"))
+    log = stage.log()
     monitor = monitors.ToxicityMonitor(log, stage.output, WordList.of(spark, ["rude"]), routing.routes)
     batches = [[record(0, "rude"), record(300, " ")], [record(0, "rude"), record(299, "kind")]]
     stage.play("log_records", batches, monitor.start)
@@ -178,7 +181,7 @@ def test_an_older_verdict_is_counted_but_does_not_win(stage):
 
 
 def test_messages_and_replies_meet_whichever_comes_first(stage):
-    monitor = UnansweredMonitor(stage.stream("log_records"), stage.stream("classifier_replies"), stage.output)
+    monitor = UnansweredMonitor(stage.log(), stage.stream("classifier_replies"), stage.output)
     stage.deliver("log_records", [record(n, "text") for n in (1, 2, 3)] + [record(6, " ")])
     stage.deliver("classifier_replies", [reply(4), reply(5, status=None), reply(2, status=500), reply(99)])
     stage.run(monitor.start)
@@ -193,7 +196,7 @@ def test_messages_and_replies_meet_whichever_comes_first(stage):
 
 def test_within_a_horizon_a_message_is_reported_when_its_time_is_up_and_then_forgotten(stage):
     stage.schedule = replace(stage.schedule, horizon_s=60)
-    monitor = UnansweredMonitor(stage.stream("log_records"), stage.stream("classifier_replies"), stage.output)
+    monitor = UnansweredMonitor(stage.log(), stage.stream("classifier_replies"), stage.output)
     stage.deliver("log_records", [record(n, "text") for n in (1, 2, 2, 3)])
     stage.deliver("classifier_replies", [reply(1), reply(2, status=500), reply(2, status=500), reply(2, 2, None)])
     stage.run(monitor.start)
