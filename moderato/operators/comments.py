@@ -127,7 +127,7 @@ def poll_overflows(pages: DataFrame) -> DataFrame:
     )
     gap_us = micros_between("previous.poll.fetched_at", "poll.fetched_at")
     return (
-        with_previous(shown, ["feed"], "poll", floor_to("poll.fetched_at", HOUR_S))
+        with_previous(materialize(shown, "shown"), ["feed"], "poll", floor_to("poll.fetched_at", HOUR_S))
         .where(~F.arrays_overlap("names", "previous.names"))
         .select("feed", "poll.poll_id", "poll.fetched_at", (gap_us / MICROS_PER_SECOND).alias("gap_s"))
     )

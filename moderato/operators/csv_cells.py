@@ -4,7 +4,7 @@ A dump arrives either whole, as one value, or line by line when it is too large
 the same rows: `seq`, counting a dump's non-empty cells from 1 in file order, and the untrimmed `text`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moderato import defaults
@@ -74,9 +74,8 @@ def shared_with_comments(cells: DataFrame, comments: DataFrame) -> DataFrame:
     in_feeds = comments.groupBy("text").agg(
         F.count_distinct("feed").alias("feeds"), F.min("fetched_at").alias("first_feed_at")
     )
-    return in_feeds.join(in_dumps, digest("text") == F.col("digest")).select(
-        "text", "csv_copies", "csv_files", "feeds", "first_csv_at", "first_feed_at"
-    )
+    shared = in_feeds.withColumn("digest", digest("text")).join(in_dumps, "digest")
+    return shared.select("text", "csv_copies", "csv_files", "feeds", "first_csv_at", "first_feed_at")
 
 
 def _chunks_needed(cells: Column, chunk_size: int) -> Column:
@@ -93,7 +92,7 @@ def _numbered_cells(rows: DataFrame, fields: Column, keep: list[str]) -> DataFra
     )
 
 
-def _earlier_blocks():
+def _earlier_blocks() -> WindowSpec:
     return Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moderato import defaults
 from moderato.functions.labels import source_or_unknown
+from moderato.operators.scaling import union_all
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,13 @@ class Routing:
         )
 
     def _checked_routes(self) -> DataFrame:
-        known = self.known_topics.select(F.col("topic").alias("known_topic"))
-        return self.routes.join(known, F.col("topic") == F.col("known_topic"), "left").select(
-            "source_name", F.col("known_topic").alias("topic"), "partition_no"
-        )
+        """The routes, with null for a topic that does not exist.
+
+        Spark estimates an outer join as the product of its sides, and would soon find the result too large to
+        broadcast. Semi and anti joins keep the size of the route table.
+        """
+        usable, unusable = (self.routes.join(self.known_topics, "topic", how) for how in ("left_semi", "left_anti"))
+        return union_all([usable, unusable.drop("topic")]).select("source_name", "topic", "partition_no")
 
 
 def attribute_source(rows: DataFrame, routes: DataFrame) -> DataFrame:

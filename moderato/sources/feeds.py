@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moderato import defaults
 from moderato.http_calls import OpenSession, call, with_calls
 from moderato.operators.scaling import with_running_total
+from moderato.scratch import materialize
 
 
 class FeedFetcher(Protocol):
@@ -71,7 +72,8 @@ class RecordedFeeds:
     @cached_property
     def _numbered(self) -> DataFrame:
         polls = self.pages.select("feed", "fetched_at", "poll_id").distinct()
-        return with_running_total(polls, "poll_no", F.lit(1), order=["fetched_at", "poll_id"], keys=["feed"])
+        numbered = with_running_total(polls, "poll_no", F.lit(1), order=["fetched_at", "poll_id"], keys=["feed"])
+        return materialize(numbered, "polls")
 
 
 def of_feeds(rows: DataFrame, feeds: list[str] | None) -> DataFrame:
