@@ -1,6 +1,7 @@
 """When a streaming job runs, and where it keeps its progress and state."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from moderato import defaults
 from moderato.files import Folder
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_STARTING = threading.Lock()
 
 # State lives off the heap, and only its changes are uploaded with each micro-batch. Counting its rows for the
 # progress report would cost a lookup before every write.
@@ -61,9 +63,7 @@ class Schedule:
         trigger = {"availableNow": True} if self.interval_s is None else {"processingTime": interval(self.interval_s)}
         # The number of state partitions is fixed at the first start, so 200 suits neither a laptop nor a cluster.
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        proposed = _STATE_SETTINGS | partitions | (settings or {})
-        # A stream copies the session's settings when it starts, so they can be taken back right after.
-        with _settings(spark, {key: value for key, value in proposed.items() if spark.conf.get(key, None) is None}):
+        with _unless_set(spark, _STATE_SETTINGS | partitions | (settings or {})):
             writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
             return writer.start(checkpointLocation=self.checkpoint)
 
@@ -77,6 +77,13 @@ def interval(seconds: float) -> str:
     return f"{round(seconds * 1000)} milliseconds"
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, proposed: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A stream copies them at its start, so a block will do."""
+    with _STARTING, _settings(spark, {key: proposed[key] for key in proposed if spark.conf.get(key, None) is None}):
+        yield
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

@@ -17,6 +17,8 @@ def spark():
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # Without a class loader of its own, each new session or stream reuses the generated code of the others.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with an odd offset shows any result that depends on the session's zone.

@@ -2,6 +2,9 @@
 
 import json
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -80,6 +83,20 @@ def values(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+@contextmanager
+def run_side_by_side(module_request, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start `check` with the parameters of each selected test of a module. The futures are keyed by test name.
+
+    On small tables, a query spends most of its time planning on a single core.
+    """
+    tests = [test for test in module_request.session.items if test.module is module_request.module]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

@@ -4,20 +4,22 @@ import pytest
 
 from moderato.cli.queries import named_queries
 from moderato.plans import models
-from moderato.schemas import TABLES
-from tests.support import table
+from tests.support import run_side_by_side, write_tables
 
 QUERIES = [query for query in named_queries().values() if query.__module__ != models.__name__]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in TABLES:
-        table(spark, name, []).write.parquet(str(folder / f"{name}.parquet"))
-    return str(folder)
+def runs(spark, request, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+
+    def expect_no_rows(query):
+        assert query(spark.newSession(), empty_dir).collect() == []
+
+    with run_side_by_side(request, expect_no_rows) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_no_input_gives_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_no_input_gives_no_rows(runs, request, query):
+    runs[request.node.name].result()

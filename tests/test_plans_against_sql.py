@@ -19,7 +19,7 @@ from moderato.plans import (
     wordlist_sql,
 )
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, run_side_by_side, write_tables
 
 QUERIES = [
     (senders.ingest_csv_objects, senders_sql.SENT_CELLS),
@@ -97,12 +97,17 @@ QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+def comparisons(spark, request, data_dir, tmp_path_factory):
+    folders = {"stored": data_dir, "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))}
 
+    def compare(query, sql, tables):
+        assert_matches_sql(query(spark.newSession(), folders[tables]), sql, folders[tables])
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+    with run_side_by_side(request, compare) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("tables", ["stored", "odd"])
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query_matches_its_sql(comparisons, request, query, sql, tables):
+    comparisons[request.node.name].result()
