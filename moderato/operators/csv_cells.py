@@ -27,12 +27,12 @@ def cells_of_blocks(blocks: DataFrame, column: str = defaults.CSV_TEXT_COLUMN) -
 
     The text of a file is spread over many tasks throughout. Only a few numbers per block meet in one.
     """
-    pieces = materialize(_cut_at_records(materialize(blocks, "csv-blocks")), "csv-pieces")
+    pieces = _cut_at_records(materialize(blocks, "csv-blocks"))
     headers = pieces.where("has_header").select("file", csv_text.column_index("records", column).alias("index"))
     records = F.when(F.col("has_header"), csv_text.after_first_record("records")).otherwise(F.col("records"))
-    parsed = pieces.join(headers, "file").select(
-        "file", "block", csv_text.drop_empty_cells(csv_text.fields_at(records, F.col("index"))).alias("fields")
-    )
+    fields = csv_text.drop_empty_cells(csv_text.fields_at(records, F.col("index")))
+    with_index = pieces.join(materialize(headers, "csv-headers"), "file")
+    parsed = materialize(with_index.select("file", "block", fields.alias("fields")), "csv-fields")
     offsets = parsed.select(
         "file", "block", F.coalesce(F.sum(F.size("fields")).over(_earlier_blocks()), F.lit(0)).alias("cells_before")
     )
@@ -124,19 +124,19 @@ def _cut_at_records(blocks: DataFrame) -> DataFrame:
         "file", "block", F.length("lines").alias("length"), cut.alias("cut")
     )
     opens_record = F.when(F.col("cut") < F.col("length"), F.col("block"))
-    cuts = cuts.withColumn("began_in", F.last(opens_record, ignorenulls=True).over(_earlier_blocks()))
+    began_in = F.last(opens_record, ignorenulls=True).over(_earlier_blocks())
+    first_block = F.min("block").over(Window.partitionBy("file"))
+    cuts = materialize(cuts.withColumns({"began_in": began_in, "first_block": first_block}), "csv-cuts")
     fragments = F.array(
         F.struct(F.col("began_in").alias("owner"), F.left("lines", "cut").alias("fragment")),
         F.struct(F.col("block").alias("owner"), F.substr("lines", F.col("cut") + 1).alias("fragment")),
     )
+    in_order = F.sort_array(F.collect_list(F.struct("block", "fragment")))["fragment"]
     return (
         blocks.join(cuts, ["file", "block"])
-        .select("file", "block", "began_in", F.inline(fragments))
+        .select("file", "block", "first_block", F.inline(fragments))
         .where(F.col("fragment") != "")
-        .groupBy("file", "owner")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("block", "fragment")))["fragment"], "").alias("records"),
-            F.bool_or(F.col("began_in").isNull()).alias("has_header"),
-        )
+        .groupBy("file", "owner", (F.col("owner") == F.col("first_block")).alias("has_header"))
+        .agg(F.array_join(in_order, "").alias("records"))
         .withColumnRenamed("owner", "block")
     )
