@@ -1,7 +1,7 @@
 """Commands that keep the monitoring tables."""
 
 from argparse import Namespace
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--bounds", type=float, nargs="+", default=defaults.LATENCY_BOUNDS_S, help="in seconds")
     parser = options.add_command(commands, merge_loads, *tables)
     parser.add_argument("--max-commits", type=int, default=24, help="loads of a longer backlog share commits")
+    parser.add_argument("--until", type=datetime.fromisoformat, help="how far the log is complete; now if unset")
 
     stream = (*tables, options.schedule)
     parser = options.add_command(commands, watch_panel, *stream, options.horizon)
@@ -56,8 +57,9 @@ def roll_up_samples(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_loads(spark: SparkSession, args: Namespace) -> None:
-    """Merge the request log's new hourly loads into the per-minute rollup."""
-    metrics.MinuteRollup(spark, args.output).merge(read_table(spark, args.data, "request_log"), args.max_commits)
+    """Merge the request log's new hourly loads into the per-minute rollup. The running hour has to wait."""
+    log = read_table(spark, args.data, "request_log")
+    metrics.MinuteRollup(spark, args.output).merge(log, args.max_commits, args.until or datetime.now(timezone.utc))
 
 
 def watch_panel(spark: SparkSession, args: Namespace) -> None:

@@ -31,13 +31,6 @@ class Folder:
     def create(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.create(name)
-        self._fs.deleteOnExit(self._at(name))
-        return self / name
-
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -98,13 +91,21 @@ class ManagedFolder(Folder):
         self._own_names.add(name)
         return name
 
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new, uniquely named subfolder that is removed when the application ends, if not before."""
+        name = self.new_name(prefix)
+        self.create(name)
+        self._fs.deleteOnExit(self._at(name))
+        return self / name
+
     def write_new(self, name: str, text: str) -> None:
         """Write a file that must not exist yet."""
         self.write_text(name, text)
         self._own_names.add(name)
 
     def remove_own(self, keep: set[str]) -> None:
-        """Remove the entries of `new_name` and `write_new`, except those in `keep`."""
+        """Remove this object's own entries, except those in `keep`."""
         for name in self._own_names - keep:
             self._fs.delete(self._at(name), True)
+            self._fs.cancelDeleteOnExit(self._at(name))
         self._own_names &= keep

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.functions.clock import HOUR_S
+from moderato.functions.clock import HOUR_S, at, floor_to
 from moderato.operators import request_panels
 from moderato.operators.dashboard import dashboard_panels
 from moderato.operators.request_panels import REQUEST_LABELS, Histogram
@@ -50,13 +50,16 @@ class MinuteRollup:
         commit = self.table.latest()
         return commit.note["merged_loads"] if commit else []
 
-    def merge(self, log: DataFrame, max_commits: int = 24) -> None:
-        """Merge, in time order, the loads in `log` that are not merged yet. Loads must be complete.
+    def merge(self, log: DataFrame, max_commits: int = 24, complete_until: datetime | None = None) -> None:
+        """Merge, in time order, the loads in `log` that are not merged yet.
 
+        A merged load is never looked at again, so those that end after `complete_until` are left for later.
         The log is read once for all of them. Each load is a commit of its own, unless the backlog is longer
         than `max_commits`; neighbouring loads then share one.
         """
         merged = self.merged_loads()
+        if complete_until is not None:
+            log = log.where(F.col("logged_at") < floor_to(at(complete_until), HOUR_S))
         pending = materialize(request_panels.minute_rollup(_outside(log, merged)), "loads")
         load = F.unix_seconds("last_load")
         loads = sorted(pending.agg(F.collect_set(load)).first()[0])

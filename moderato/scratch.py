@@ -3,15 +3,33 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moderato.files import Folder
+from moderato.files import ManagedFolder
+
+_SCOPE: ContextVar[list[ManagedFolder]] = ContextVar("scratch scope")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).create_temporary(purpose)
+    """A new folder that every executor can reach. It lasts as long as the `scratch_scope`, or the application."""
+    root = ManagedFolder(spark, _shared_root(spark))
+    _SCOPE.get([]).append(root)
+    return root.create_temporary(purpose)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, so that a stream does not pile them up."""
+    roots: list[ManagedFolder] = []
+    token = _SCOPE.set(roots)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for root in roots:
+            root.remove_own(keep=set())
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

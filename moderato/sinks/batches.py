@@ -21,7 +21,10 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch in place of any earlier try of it, and return its rows as stored."""
-        partition = f"{self.path}/batch_id={batch_id}"
+        folder = Folder(self.spark, self.path)
+        if batch_id >= 0 and folder.exists(f"batch_id={batch_id + 1}"):
+            raise ValueError(f"{self.path} is ahead of this stream; it belongs to another checkpoint")
+        partition = folder / f"batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(partition)
         stored = self.spark.read.schema(rows.schema).parquet(partition)
         return stored.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

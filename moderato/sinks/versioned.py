@@ -84,10 +84,13 @@ class VersionedTable:
         return self.read(self._commit(rows, [], batch_id, note))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, note: dict | None = None) -> None:
-        """Add `rows`, at most one per key, in place of any stored rows with their keys."""
+        """Add `rows`, at most one per key, in place of any stored rows with their keys. No column is ever lost."""
         if not self.key:
             raise ValueError("a table needs a key to be upserted")
         previous = self.latest(batch_id)
+        if previous:
+            left_out = (field for field in StructType.fromJson(previous.schema) if field.name not in rows.columns)
+            rows = rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in left_out))
         commit = self._commit(rows, previous.folders if previous else [], batch_id, note)
         if len(commit.folders) > self._max_folders:
             self._compact(commit)

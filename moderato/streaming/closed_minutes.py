@@ -19,7 +19,8 @@ class ClosedMinutes:
 
     The stream comes in `logged_at` order, and the newest `logged_at` is the job's clock. A windowed
     aggregation would take its clock from `ts` and drop late lines unseen, so the open minutes are kept in a
-    small table instead. Request ids are remembered for as long as lines may be out of order, `disorder_s`.
+    small table instead. Request ids are remembered for `disorder_s`; a line that breaks the order by more than
+    that is dropped, and shows in the stream's progress as `numRowsDroppedByWatermark`.
     """
 
     def __init__(self, log: DataFrame, output: str, grace_s: float = 120, disorder_s: float = 3600):

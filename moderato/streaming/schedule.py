@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moderato import defaults
 from moderato.files import Folder
+from moderato.scratch import scratch_scope
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STARTING = threading.Lock()
@@ -57,7 +58,7 @@ class Schedule:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for a stateful stream. The batch work after it still needs
             # it, to split skewed joins and to write few files.
-            with _settings(batch.sparkSession, adaptive):
+            with _settings(batch.sparkSession, adaptive), scratch_scope():
                 handle_batch(batch, batch_id)
 
         trigger = {"availableNow": True} if self.interval_s is None else {"processingTime": interval(self.interval_s)}

@@ -150,3 +150,10 @@ def test_each_load_is_merged_once_even_if_it_comes_out_of_turn(spark, tmp_path,
         (after(60), 1, 0, 0, 1, after(0)),
     ]
     assert rollup.merged_loads() == [[after(0).timestamp(), after(10_800).timestamp()]]
+
+
+def test_a_load_that_is_still_growing_waits(spark, tmp_path):
+    rollup, so_far = MinuteRollup(spark, str(tmp_path)), [request(1, 0), request(2, 3600)]
+    rollup.merge(log_of(spark, so_far), complete_until=after(3630))
+    rollup.merge(log_of(spark, [*so_far, request(3, 3650)]), complete_until=after(7200))
+    assert values(rollup.table.read(), "minute_start", "requests") == [(after(0), 1), (after(3600), 2)]

@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from moderato.files import Folder
 from moderato.operators.messages import encode_messages, extract_text
-from moderato.scratch import scratch_folder
+from moderato.scratch import scratch_folder, scratch_scope
+from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
 from moderato.sources.message_log import FolderLog, KafkaLog, from_kafka, to_kafka
 from tests.support import after, table, values
@@ -41,6 +43,13 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, rows, tmp_path):
     assert stored.read().count() == 20_001
 
 
+def test_an_upsert_with_other_columns_keeps_the_stored_ones(spark, rows, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), ["key"])
+    stored.replace(rows(("a", 1)))
+    stored.upsert(rows(("b", 2)).withColumnRenamed("value", "other"))
+    assert values(stored.read(), "key", "value", "other") == [("a", 1, None), ("b", None, 2)]
+
+
 def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, rows, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), ["key"])
     first = stored.replace(rows(("a", 1)))
@@ -62,6 +71,15 @@ def test_a_replayed_batch_takes_the_place_of_its_first_try(spark, rows, tmp_path
         stored.upsert(rows(("c", 4)), batch_id=0)
 
 
+def test_a_batch_table_replaces_a_replayed_batch_but_not_those_of_another_stream(spark, rows, tmp_path):
+    stored = BatchTable(spark, str(tmp_path))
+    for key, batch_id in [("a", 0), ("first try", 1), ("b", 1)]:
+        stored.append(rows((key, 0)), batch_id)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        stored.append(rows(("c", 0)), batch_id=0)
+    assert values(stored.read(), "key", "batch_id") == [("a", 0), ("b", 1)]
+
+
 def test_a_writer_removes_only_its_own_old_versions(spark, rows, tmp_path):
     VersionedTable(spark, str(tmp_path)).replace(rows(("earlier run", 0)))
     of_earlier_run = data_folders(tmp_path)
@@ -114,3 +132,11 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(shared) and second.startswith(shared)
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        within = scratch_folder(spark, "test")
+        assert Folder(spark, within).exists()
+    assert Folder(spark, before).exists() and not Folder(spark, within).exists()
