@@ -96,8 +96,8 @@ def current_verdicts(history: DataFrame, identity: str = "text_raw") -> DataFram
 def model_agreement(history: DataFrame) -> DataFrame:
     """Agreement and Cohen's kappa of each pair of models, on the texts that both have judged.
 
-    Texts are first counted by their pattern of verdicts. Models are then paired once per pattern, not once
-    per text, so the pairing does not grow with the history.
+    Texts are first counted by their pattern of verdicts, which has at most one entry per model. Models are
+    then paired once per pattern, not once per text, so the pairing does not grow with the history.
     """
     vote = F.struct("model_name", _is_toxic().alias("toxic"))
     patterns = (

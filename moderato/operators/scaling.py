@@ -125,11 +125,12 @@ def first_overall(rows: DataFrame, order: Sequence[Column], limit: int) -> DataF
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of `key` that hold about a thousandth of some rows or more, for salting joins on it."""
+    """The values of `key` that hold about a thousandth of `total_rows` or more, for salting joins on it."""
 
     key: str
     spread_by: Sequence[str]
     hashes: Sequence[int]
+    total_rows: int
 
     LIMIT = 1000
     SALTS = 256
@@ -140,7 +141,7 @@ class HotKeys:
         top = F.expr(f"approx_top_k(key_hash, {cls.LIMIT}, {4 * cls.LIMIT})")
         total, found = rows.select(F.xxhash64(key).alias("key_hash")).agg(F.count("*"), top).first()
         threshold = max(total / cls.LIMIT, cls.SALTS)
-        return cls(key, spread_by, [key_hash for key_hash, count in found if count >= threshold])
+        return cls(key, spread_by, [key_hash for key_hash, count in found if count >= threshold], total)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a `lookup` of any size with one row per key, spreading each hot key over `SALTS` tasks."""

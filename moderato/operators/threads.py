@@ -20,11 +20,13 @@ def thread_toxicity(comments: DataFrame) -> DataFrame:
     """For each root, the size and depth of its thread, its toxic comments, and toxic replies to toxic ones.
 
     A comment whose parent was never fetched is a root. Comments on or below a cycle reach none, and drop out.
+    Joins to ancestors are salted, since one comment may have a large share of all replies.
     """
     comments = materialize(comments, "comments")
     parents = comments.select(F.col("name").alias("parent_id"), F.col("toxic").alias("toxic_parent"))
     is_root = F.col("toxic_parent").isNull()
-    links = _join_spread(comments, parents, "parent_id", "left").select(
+    popular = HotKeys.of(comments, "parent_id", spread_by=["name"])
+    links = popular.join(comments, parents, "left").select(
         "name",
         F.when(is_root, F.col("name")).otherwise(F.col("parent_id")).alias("ancestor"),
         F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
@@ -51,26 +53,21 @@ def _climb_to_roots(links: DataFrame) -> DataFrame:
     If any of those leads to a root, the one nearest to it arrives in the next pass. So a pass in which none
     arrives leaves only cycles.
     """
-    arrived, current = [], materialize(links, "links")
+    arrived, climbing_before = [], None
     while True:
-        arrived.append(current.where("at_root"))
-        some_arrived, all_arrived = current.agg(F.bool_or("at_root"), F.bool_and("at_root")).first()
-        if all_arrived or not some_arrived:
+        links = materialize(links, "links")
+        arrived.append(links.where("at_root"))
+        climbing = links.where(~F.col("at_root"))
+        popular = HotKeys.of(climbing, "ancestor", spread_by=["name"])
+        if popular.total_rows in (0, climbing_before):
             return union_all(arrived)
-        climbing = current.where(~F.col("at_root"))
+        climbing_before = popular.total_rows
         steps = union_all([*arrived, climbing]).select(
             F.col("name").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("step")
         )
-        climbed = _join_spread(climbing, steps, "ancestor").withColumns(
-            {
-                "ancestor": F.col("step.ancestor"),
-                "depth": F.col("depth") + F.col("step.depth"),
-                "at_root": F.col("step.at_root"),
-            }
-        )
-        current = materialize(climbed.drop("step"), "links")
-
-
-def _join_spread(comments: DataFrame, ancestors: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A join in which the replies to one very popular comment do not all meet in one task."""
-    return HotKeys.of(comments, key, spread_by=["name"]).join(comments, ancestors, how)
+        after_step = {
+            "ancestor": F.col("step.ancestor"),
+            "depth": F.col("depth") + F.col("step.depth"),
+            "at_root": F.col("step.at_root"),
+        }
+        links = popular.join(climbing, steps).withColumns(after_step).drop("step")

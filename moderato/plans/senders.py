@@ -9,6 +9,7 @@ from moderato.jobs.classification import results_table
 from moderato.jobs.offline_flow import merge_sources, run_offline_flow
 from moderato.operators import comments, csv_cells, threads
 from moderato.operators.messages import extract_text
+from moderato.operators.scaling import on_all_cores
 from moderato.plans import inputs
 from moderato.scratch import scratch_folder
 from moderato.sources.csv_folder import CsvFolder, restore_objects
@@ -46,7 +47,7 @@ def csv_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll each recorded feed until its pages run out, land the answers, and describe every landed poll."""
-    site, folder = RecordedFeeds(_pages(spark, data_dir)), f"{scratch_folder(spark, 'landing')}/pages"
+    site, folder = RecordedFeeds(read_table(spark, data_dir, "feed_pages")), scratch_folder(spark, "landed-pages")
     senders.land_pages(site, site.polls(), folder)
     return comments.parse_pages(spark.read.parquet(folder)).select(
         "feed",
@@ -147,8 +148,8 @@ def sources_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_cells.cells_of_documents(read_table(spark, data_dir, "csv_objects"))
+    return csv_cells.cells_of_documents(on_all_cores(read_table(spark, data_dir, "csv_objects")))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_pages")
+    return on_all_cores(read_table(spark, data_dir, "feed_pages"))

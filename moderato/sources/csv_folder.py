@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from moderato import defaults
 from moderato.files import Folder
 from moderato.operators.csv_cells import cells_of_blocks, cells_of_documents
-from moderato.operators.scaling import on_all_cores
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SHARDS = 48
@@ -99,7 +98,9 @@ def restore_objects(archive: DataFrame, path: str, subfolders: tuple[str, ...] =
     number of shards above them lets Spark list them with that many tasks, and not with one task per file.
     """
     shard = F.pmod(F.hash("object_key"), F.lit(_SHARDS)).alias("shard")
-    files = on_all_cores(archive).select(*subfolders, shard, _object_id(), "csv_text")
+    # Creating a file costs more than shuffling its text, and one split of the table holds thousands of them.
+    tasks = max(archive.sparkSession.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
+    files = archive.select(*subfolders, shard, _object_id(), "csv_text").repartition(tasks, "object_id")
     files.write.partitionBy(*subfolders, "shard", "object_id").text(path)
 
 

@@ -26,6 +26,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings that follow the cluster's cores. By default, state is split 200 ways for good, and a micro-batch
+# that reads a list of files starts a task for each just to look it up.
+_PER_CORE_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -62,9 +66,8 @@ class Schedule:
                 handle_batch(batch, batch_id)
 
         trigger = {"availableNow": True} if self.interval_s is None else {"processingTime": interval(self.interval_s)}
-        # The number of state partitions is fixed at the first start, so 200 suits neither a laptop nor a cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _unless_set(spark, _STATE_SETTINGS | partitions | (settings or {})):
+        per_core = dict.fromkeys(_PER_CORE_SETTINGS, str(spark.sparkContext.defaultParallelism))
+        with _unless_set(spark, _STATE_SETTINGS | per_core | (settings or {})):
             writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
             return writer.start(checkpointLocation=self.checkpoint)
 

@@ -1,5 +1,7 @@
 """The senders as continuous jobs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +31,8 @@ def start_csv_sender(
 
     def send(new_files: DataFrame, batch_id: int) -> None:
         if paths := paths_of(new_files):
-            records = csv_records(dumps.read_csv_texts(paths), routing, chunk_size)
-            log.write_messages(records, schedule.delivery(dumps.spark, batch_id))
+            cells = replace(dumps, spark=new_files.sparkSession).read_csv_texts(paths)
+            log.write_messages(csv_records(cells, routing, chunk_size), schedule.delivery(dumps.spark, batch_id))
 
     return schedule.start(dumps.watch(max_files), send)
 

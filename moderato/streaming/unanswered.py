@@ -68,6 +68,7 @@ class UnansweredMonitor(Monitor):
             .agg(
                 F.min("record_ts").alias("record_ts"),
                 F.min("read_in").alias("read_in"),
+                # One entry per attempt, so the retry rule bounds the set. Copies collapse in the map tasks.
                 F.collect_set("call").alias("calls"),
             )
             .withColumn("answered", F.exists(timely, lambda call: call["succeeded"]))

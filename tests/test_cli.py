@@ -116,6 +116,13 @@ def test_a_classifier_without_its_address_is_refused(run, capsys):
     assert "--service-url is required" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("command", ["", "consume", "query", "poll-feeds", "dedup-comments"])
+def test_help_is_available(capsys, command):
+    with pytest.raises(SystemExit, match="0"):
+        main([*command.split(), "--help"])
+    assert capsys.readouterr().out.startswith(f"usage: moderato {command}")
+
+
 def test_defaults_of_the_consumer_and_the_poller():
     parse = build_parser().parse_args
     consumer = parse("consume --data d --output o --checkpoint c --classifier service".split())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from moderato.files import Folder
 from moderato.operators.messages import encode_messages, extract_text
+from moderato.plans.log import decode_messages, relay_through_live_broker
 from moderato.scratch import scratch_folder, scratch_scope
 from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
@@ -103,6 +104,11 @@ def test_a_folder_log_ignores_a_repeated_delivery(spark, tmp_path):
     assert (tmp_path / "delivery=first" / "topic=a" / "partition_no=0").is_dir()
 
 
+def test_the_relay_delivers_every_message_by_the_route_of_its_source(spark, data_dir):
+    sent, received = (query(spark, data_dir) for query in (decode_messages, relay_through_live_broker))
+    assert values(received, "source_name", "text") == values(sent, "source_name", "text")
+
+
 def test_a_kafka_stream_starts_at_the_end_and_tolerates_lost_offsets(spark):
     log = KafkaLog(spark, "broker.invalid:9092", max_records_per_batch=500, options={"minPartitions": "64"})
     assert log.stream_options("a, b") == {
