@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from moderato import defaults
 from moderato.classifiers.answers import answer_of, ended_at, outcome_of
 from moderato.classifiers.base import Classifier, label_predictions
-from moderato.http_calls import OpenSession, call, call_with_retry, with_calls
+from moderato.functions import labels
+from moderato.http_calls import NO_CONNECTION, TIMEOUT, OpenSession, call, call_with_retry, with_calls
 from moderato.schemas import POSITION
 
 
 @dataclass(frozen=True)
 class ServiceClassifier(Classifier):
-    """Posts {"text_raw": text} to `<base_url>/forward`, and retries every failure with doubling waits.
+    """Posts {"text_raw": text} to `<base_url>/forward`.
+
+    Timeouts, lost connections, error statuses and invalid JSON are retried with doubling waits. Any other
+    exception ends the message at once, with the outcome `error`.
 
     At most `tasks` times `calls_per_task` calls are in flight; `tasks` defaults to the cluster's cores. Every
     action on the result calls the service again, and so does a retried task, so store it before using it.
@@ -40,9 +44,10 @@ class ServiceClassifier(Classifier):
     def classify(self, messages: DataFrame) -> DataFrame:
         last = F.try_element_at("calls", F.lit(-1))
         answer = answer_of(last["http_status"], last["reply_body"])
+        failed_unexpectedly = ~last["transport_error"].isin(TIMEOUT, NO_CONNECTION)
         return label_predictions(
             self._call_service(messages).withColumn("answer", answer),
-            outcome=outcome_of(F.col("answer.is_object")),
+            outcome=F.when(failed_unexpectedly, labels.ERROR).otherwise(outcome_of(F.col("answer.is_object"))),
             attempts=F.size("calls"),
             call_us=F.aggregate("calls.duration_us", F.lit(0).cast("bigint"), lambda total, us: total + us),
             prediction=F.col("answer.prediction"),

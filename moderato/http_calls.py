@@ -22,6 +22,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Opens something that behaves like a requests.Session. Replace it to add proxies or certificates, or to test.
 OpenSession = Callable[[], requests.Session]
 
+# The transport errors that are worth another attempt.
+TIMEOUT = "timeout"
+NO_CONNECTION = "connection"
+
 _CALLS = pa.list_(
     pa.struct(
         [
@@ -36,23 +40,26 @@ _CALLS = pa.list_(
 
 
 def call(session: requests.Session, method: str, url: str, **request) -> dict:
-    """Make one request and describe how it went. A network failure is a result, not an exception."""
+    """Make one request and describe how it went. A failure is a result, not an exception."""
     result = {"sent_at": datetime.now(timezone.utc), "http_status": None, "reply_body": None}
     started_ns = time.monotonic_ns()
     try:
         reply = session.request(method, url, **request)
         result.update(http_status=reply.status_code, reply_body=reply.content.decode("utf-8", "replace"))
     except (requests.Timeout, TimeoutError):
-        result["transport_error"] = "timeout"
+        result["transport_error"] = TIMEOUT
     except OSError:
-        result["transport_error"] = "connection"
+        result["transport_error"] = NO_CONNECTION
+    except Exception as error:
+        # One row must not fail its batch. The name of the exception is stored with the call.
+        result["transport_error"] = type(error).__name__
     return result | {"duration_us": (time.monotonic_ns() - started_ns) // 1000}
 
 
 def call_with_retry(attempt: Callable[[], dict], max_attempts: int, first_wait_s: float) -> list[dict]:
-    """Repeat a call until it is answered, doubling the wait each time. There is no wait after the last."""
+    """Repeat a call while that may help, doubling the wait each time. There is no wait after the last."""
     calls = [attempt()]
-    while len(calls) < max_attempts and not _is_answered(calls[-1]):
+    while len(calls) < max_attempts and _is_worth_retrying(calls[-1]):
         time.sleep(first_wait_s * 2 ** (len(calls) - 1))
         calls.append(attempt())
     return calls
@@ -89,12 +96,14 @@ def with_calls(
     return rows.mapInArrow(run, StructType([*kept, StructField("calls", from_arrow_type(_CALLS))]))
 
 
-def _is_answered(result: dict) -> bool:
-    if result["http_status"] is None or 400 <= result["http_status"] <= 599:
-        return False
+def _is_worth_retrying(result: dict) -> bool:
+    if result["http_status"] is None:
+        return result["transport_error"] in (TIMEOUT, NO_CONNECTION)
+    if 400 <= result["http_status"] <= 599:
+        return True
     try:
         # int() refuses NaN and Infinity, which Python's parser accepts and JSON does not.
         json.loads(result["reply_body"], parse_constant=int)
     except (ValueError, RecursionError):
-        return False
-    return True
+        return True
+    return False

@@ -115,6 +115,21 @@ def test_requests_carry_the_whole_text_and_the_token_under_a_bounded_load(spark,
     assert len({echo["thread"] for echo in echoes}) == 3
 
 
+def test_an_unexpected_exception_fails_its_message_at_once_and_no_other(spark):
+    class FaultyClient:
+        def request(self, method, url, **request):
+            if request["json"]["text_raw"] == "poison":
+                raise LookupError("made up for the test")
+            return SimpleNamespace(status_code=200, content=b"{}")
+
+        def close(self):
+            pass
+
+    results = ServiceClassifier(URL, tasks=1, open_session=FaultyClient).classify(messages_of(spark, ["poison", "a"]))
+    found = values(results, "outcome", "attempts", "calls.transport_error")
+    assert found == [("error", 1, ["LookupError"]), ("ok", 1, [None])]
+
+
 def test_waits_double_and_none_follows_the_last_attempt(monkeypatch):
     waits = []
     monkeypatch.setattr(http_calls, "time", SimpleNamespace(sleep=waits.append))
