@@ -40,6 +40,10 @@ def uniform(*keys: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def probability(log_odds: Column) -> Column:
+    return (1 + F.tanh(log_odds / 2)) / 2
+
+
 def fold(folds: int) -> Column:
     """The document's fold, from 0, for holding some out of training. Any tool with CRC-32 can reproduce it."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

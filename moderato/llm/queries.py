@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from moderato.files import Folder
 from moderato.llm.exact_dedup import find_exact_copies
+from moderato.llm.frames import fold
 from moderato.llm.jaccard_join import JaccardJoin
+from moderato.llm.language_id import fit_language_model, identify_languages
+from moderato.llm.licenses import scan_licenses
 from moderato.llm.mixing import plan_mix, repeating_weights
 from moderato.llm.packing import pack_documents
+from moderato.llm.quality_classifier import CoTraining
+from moderato.llm.quality_rules import apply_quality_rules
 from moderato.llm.token_counts import count_tokens
+from moderato.llm.toxicity import fit_toxicity_model, score_toxicity
 from moderato.llm.vocabularies import load_vocabulary
 from moderato.sources.tables import table_path
 
@@ -32,6 +38,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores, "doc_id") if is_small else docs
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(LABELS).parquet(table_path(data_dir, "labels"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a context of 4,096 tokens."""
     return count_tokens(read_documents(spark, data_dir), load_vocabulary(COUNTING_VOCABULARY))
@@ -54,8 +64,42 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by its text alone. A third of the documents is held out of training."""
+    docs, held_out = read_documents(spark, data_dir), fold(3) == 1
+    found = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus, within 0.5% per source."""
     docs = read_documents(spark, data_dir)
     plan = plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, tolerance=0.005)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by content, metadata and both. A fifth of the labels is held out."""
+    held_out = fold(5) == 0
+    labels = read_labels(spark, data_dir).where(~held_out)
+    scored = CoTraining().score_documents(read_documents(spark, data_dir), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "kept", "content_score", "metadata_score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base rules and is no outlier in its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_quality_rules(read_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out of training."""
+    docs, held_out = read_documents(spark, data_dir), fold(5) == 0
+    scored = score_toxicity(docs, fit_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the place and the exact wording of each."""
+    return scan_licenses(read_documents(spark, data_dir))
