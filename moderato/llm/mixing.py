@@ -124,7 +124,7 @@ def _fly(block: pa.Table) -> pa.Table:
 
     The longest go first, which leaves short ones for the landing.
     """
-    block = block.sort_by([("size", "descending"), ("luck", "ascending"), ("expected", "ascending")])
+    block = block.sort_by([("size", "descending"), ("doc_id", "ascending"), ("expected", "ascending")])
     sizes, luck = block["size"].to_pylist(), block["luck"].to_pylist()
     certain, chances = np.divmod(block["expected"].to_numpy(), 1)
     chances, moving = chances.tolist(), []
