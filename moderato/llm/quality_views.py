@@ -72,7 +72,7 @@ class ViewModel(NamedTuple):
 
 
 def _content(words: Words) -> pa.Array:
-    """The root of the share of each word and each word shape. A word that repeats its neighbour is a mark of its own."""
+    """The root of the share of each word and word shape. A word that repeats its neighbour is a mark of its own."""
     slots = _slots(code_points(pc.utf8_lower(words.distinct)))[words.numbers.values]
     slots[(slots == np.roll(slots, 1)) & (words.numbers.positions() > 0)] = _REPEATED_WORD_SLOT
     both = np.stack([slots, _slots(_shapes(words.distinct))[words.numbers.values]], axis=1)
