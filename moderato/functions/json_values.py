@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 _HAS_CONTROL_CHARACTER = r"[\x00-\x1f]"
 _NO_CONTROL_CHARACTER_IN_STRINGS = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_UP_TO_LONE_SURROGATE = r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\u...."
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
 
 def is_json(document: Column) -> Column:
     """Whether the string is exactly one valid JSON value. False for null."""
     # "?" is as harmless inside a string as an apostrophe, but cannot open one.
-    double_quoted = F.replace(document, F.lit("'"), F.lit("?"))
-    # The apostrophe, which the document no longer holds, comes second only if exactly one value precedes it.
+    double_quoted = F.replace(F.replace(document, F.lit("'"), F.lit("?")), F.lit("u0027"), F.lit("u003f"))
+    # The apostrophe, which the document can no longer spell, comes second only if exactly one value precedes it.
     wrapped = F.concat(F.lit("["), double_quoted, F.lit(""","'"]"""))
     parses = F.get_json_object(wrapped, "$[1]").eqNullSafe("'")
     is_escaped = ~document.rlike(_HAS_CONTROL_CHARACTER) | document.rlike(_NO_CONTROL_CHARACTER_IN_STRINGS)
@@ -34,15 +36,15 @@ def is_json_object(document: Column) -> Column:
 
 
 def first_member(document: Column, name: str) -> Column:
-    """The first top-level member of that name: a string as it is, null as null, the rest as compact JSON."""
-    path = f"$.{name}"
-    member = F.get_json_object(document, path)
-    # get_json_object passes over a null to a later member of the same name. Such a null shows itself
-    # when nulls are rewritten as something that is not passed over.
-    marker = "[null,null]"
-    marked = F.get_json_object(F.regexp_replace(document, r":\s*null", f":{marker}"), path)
-    hidden_null = document.contains("null") & (marked == marker) & (member != marker)
-    return F.when(hidden_null, None).otherwise(member)
+    """The first non-null top-level member of that name in valid JSON: a string as it is, the rest as compact JSON.
+
+    Numbers stay as they are written, and half of a surrogate pair, as a cut emoji leaves, becomes U+FFFD.
+    """
+    whole_characters = F.regexp_replace(document, _UP_TO_LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    # The parser would round numbers. So it is shown 12.5 as "12.5:", and, to tell them apart, "a" as ":a".
+    tagged = F.regexp_replace(whole_characters, rf'"({_STRING_CONTENT})"|(-?\d[\d.eE+-]*+)', '"$2:$1"')
+    member = F.get_json_object(tagged, f"$[':{name}']")
+    return F.regexp_replace(member, rf'(?s)\A([^{{\[:]*+):(.*)|("):({_STRING_CONTENT}")|"([^:]++):"', "$1$2$3$4$5")
 
 
 def as_string(value: Column) -> Column:

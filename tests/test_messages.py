@@ -23,19 +23,27 @@ PAYLOADS = [
     (b'{"text":{"a": null}}', '{"a":null}', None),
     (b'{"text":[null, null]}', "[null,null]", None),
     (b'{"text":"a","text":"b"}', "a", None),
+    (b'{"text":null,"text":"b"}', "b", None),
+    (b'{"text":"you idiot \\ud83d"}', "you idiot \ufffd", None),
+    (b'{"text":"\\uDE00\\ud83d\\ud83d\\ude00 \\\\ud83d"}', "\ufffd\ufffd😀 \\ud83d", None),
+    (b'{"text":12345678901234567890.5}', "12345678901234567890.5", None),
+    (b'{"text":-1e400}', "-1e400", None),
+    (b'{"text":{"1:": [0.10, ":2", "3:", "\\"4:\\"", true]}}', '{"1:":[0.10,":2","3:","\\"4:\\"",true]}', None),
+    (b'{":text":"no", "text":"\\":1\\" \\"2:\\""}', '":1" "2:"', None),
     (b'{"meta":{"text":"draft"},"text":"a: null"}', "a: null", None),
     (b'{"text":"a\xffb"}', "a\ufffdb", None),
     (b'{"text":"\\t\xe2\x82"}', "\t\ufffd", None),
     (b'{"text":""}', "", "blank"),
     ('{"text":"\u00a0\\u001f"}'.encode(), "\u00a0\x1f", "blank"),
     (b'{"text":null}', None, "no_text"),
-    (b'{"text":null,"text":"b"}', None, "no_text"),
+    (b'{"text":null,"text":null}', None, "no_text"),
     (b'{"Text":"a"}', None, "no_text"),
     (b'[{"text":"a"}]', None, "not_object"),
     (b"null", None, "not_object"),
     (b'{"text":"a"', None, "bad_json"),
     (b'{"text":"a"} and more', None, "bad_json"),
     (b'{"text":"a"}]', None, "bad_json"),
+    (b'{"text":"a"},"\\u0027"', None, "bad_json"),
     (b'{"text":"a",}', None, "bad_json"),
     (b"{'text':'a'}", None, "bad_json"),
     (b'{"text":"a\nb"}', None, "bad_json"),
