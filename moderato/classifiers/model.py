@@ -28,13 +28,16 @@ class ToxicityModel(LocalClassifier):
     version: int | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: int = 2**16, iterations: int = 12) -> "ToxicityModel":
-        """Logistic regression from `text` to `is_toxic`. Hashing keeps its size independent of the data."""
+    def fit(cls, examples: DataFrame, features: int = 2**16, tolerance: float = 1e-4) -> "ToxicityModel":
+        """Logistic regression from `text` to `is_toxic`, until its loss changes by less than the share `tolerance`.
+
+        Hashing keeps the model's size independent of the data.
+        """
         preparation = [
             RegexTokenizer(inputCol="text", outputCol="pieces", pattern=_WORD_PIECE, gaps=False),
             HashingTF(inputCol="pieces", outputCol="features", numFeatures=features, binary=True),
         ]
-        learner = LogisticRegression(maxIter=iterations, regParam=0.001, standardization=False)
+        learner = LogisticRegression(maxIter=10_000, tol=tolerance, regParam=0.001, standardization=False)
         labelled = examples.select("text", F.col("is_toxic").alias("label"))
         with cached(PipelineModel(preparation).transform(labelled).select("features", "label")) as prepared:
             return cls(PipelineModel([*preparation, learner.fit(prepared)]))

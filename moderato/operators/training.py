@@ -1,9 +1,10 @@
 """Training examples from the moderators' judgements, and measures of a classifier's quality."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato.functions.numeric import confusion_counts, precision_and_recall
+from moderato.operators.scaling import with_running_total
 
 HELD_OUT_ONE_IN = 5
 
@@ -54,17 +55,12 @@ def threshold_sweep(scored: DataFrame, step_pct: int = 5) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: the confusion counts of `prediction`, precision, recall and the area under the ROC curve.
-
-    For the area, scores are grouped to four decimals, so that at most 10,001 rows have to be put in order.
-    """
-    steps = scored.groupBy(F.round("score", 4).alias("step")).agg(
-        *confusion_counts(F.col("prediction") == 1, F.col("is_toxic"))
-    )
+    """One row: the confusion counts of `prediction`, precision, recall and the exact area under the ROC curve."""
+    steps = scored.groupBy("score").agg(*confusion_counts(F.col("prediction") == 1, F.col("is_toxic")))
     positives, negatives = F.col("tp") + F.col("fn"), (F.col("fp") + F.col("tn")).cast("double")
-    outscored = F.sum(negatives).over(Window.orderBy("step")) - negatives / 2
     return (
-        steps.withColumn("wins", positives * outscored)
+        with_running_total(steps, "negatives_through", negatives, order=["score"])
+        .withColumn("wins", positives * (F.col("negatives_through") - negatives / 2))
         .agg(
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("tp", "fp", "fn", "tn")),
             F.try_divide(F.sum("wins"), F.sum(positives) * F.sum(negatives)).alias("roc_auc"),
