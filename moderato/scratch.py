@@ -58,7 +58,8 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moderato-"))
+    # On one machine, the temporary folder is shared. This one goes with the application.
+    context.setCheckpointDir(ManagedFolder(spark, f"file:{tempfile.gettempdir()}").create_temporary("moderato"))
     return context.getCheckpointDir()
