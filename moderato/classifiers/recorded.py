@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moderato import defaults
 from moderato.classifiers.answers import answer_of, ended_at, outcome_of
 from moderato.classifiers.base import Classifier, label_predictions
-from moderato.schemas import POSITION_KEY
+from moderato.operators.messages import within_offsets_of
+from moderato.schemas import CALL_DETAILS, POSITION_KEY
 
 
 @dataclass(frozen=True)
@@ -16,11 +17,13 @@ class RecordedReplies(Classifier):
     """Plays the rows of `classifier_replies` back under the retry rule. A missing reply is a failed attempt.
 
     `turn` selects which attempts answer: with three attempts, turn 1 uses numbers 1 to 3 and turn 2 4 to 6.
+    With `keep_calls`, the result has the array `calls`, like that of the live service; see `recorded_calls`.
     """
 
     replies: DataFrame
     max_attempts: int = defaults.MAX_ATTEMPTS
     turn: int = 1
+    keep_calls: bool = False
 
     reads_text = False
 
@@ -28,7 +31,7 @@ class RecordedReplies(Classifier):
         turns = self._turns()
         attempts = F.coalesce("answer_no", F.lit(self.max_attempts))
         durations = (F.when(attempts >= n, F.col(f"duration_{n}")) for n in range(1, self.max_attempts + 1))
-        return label_predictions(
+        results = label_predictions(
             messages.join(turns, POSITION_KEY, "left"),
             outcome=outcome_of(F.col("answer_is_object")),
             attempts=attempts,
@@ -36,11 +39,15 @@ class RecordedReplies(Classifier):
             prediction=F.col("answer_prediction"),
             processing_time_ms=F.col("answer_ms"),
             classified_at=F.col("answer_at"),
-        ).drop(*(name for name in turns.columns if name not in POSITION_KEY))
+        )
+        if self.keep_calls:
+            results = results.withColumn("calls", F.slice("replied", 1, F.col("attempts")))
+        return results.drop(*(name for name in turns.columns if name not in POSITION_KEY))
 
     def classify_part(self, messages: DataFrame) -> DataFrame:
-        """Parses and aggregates only the replies to these messages."""
-        own_replies = self.replies.join(messages.select(*POSITION_KEY), POSITION_KEY, "left_semi")
+        """Scans only the replies in these messages' offset ranges, and parses only their own."""
+        nearby = within_offsets_of(self.replies, messages)
+        own_replies = nearby.join(messages.select(*POSITION_KEY), POSITION_KEY, "left_semi")
         return replace(self, replies=own_replies).classify(messages)
 
     def _turns(self) -> DataFrame:
@@ -62,11 +69,10 @@ class RecordedReplies(Classifier):
             "answer_ms": F.col("answer.processing_time_ms"),
             "answer_at": ended_at(F.col("sent_at"), F.col("duration_us")),
         }
+        numbers = range(1, self.max_attempts + 1)
         return calls.groupBy(*POSITION_KEY).agg(
             F.min("answer_no").alias("answer_no"),
             *(F.min_by(value, "answer_no").alias(name) for name, value in of_first_answer.items()),
-            *(
-                F.max(F.when(attempt == n, F.col("duration_us"))).alias(f"duration_{n}")
-                for n in range(1, self.max_attempts + 1)
-            ),
+            *(F.max(F.when(attempt == n, F.col("duration_us"))).alias(f"duration_{n}") for n in numbers),
+            F.array(*(F.max(F.when(attempt == n, F.struct(*CALL_DETAILS))) for n in numbers)).alias("replied"),
         )

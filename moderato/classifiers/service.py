@@ -1,5 +1,6 @@
 """Classification by the remote service, called from the executors."""
 
+import math
 from dataclasses import dataclass, field
 
 import requests
@@ -21,8 +22,9 @@ class ServiceClassifier(Classifier):
     Timeouts, lost connections, error statuses and invalid JSON are retried with doubling waits. Any other
     exception ends the message at once, with the outcome `error`.
 
-    At most `tasks` times `calls_per_task` calls are in flight; `tasks` defaults to the cluster's cores. Every
-    action on the result calls the service again, and so does a retried task, so store it before using it.
+    Each running task keeps `calls_per_task` calls in flight. Messages are cut into tasks of `messages_per_task`, which
+    is all that a lost one repeats; give `tasks` to use just that many, and so fewer than the cluster's cores. Every
+    action on the result calls the service again, so store it before using it.
     Beside the usual columns, the result has the array `calls`; see `recorded_calls`.
     """
 
@@ -34,6 +36,7 @@ class ServiceClassifier(Classifier):
     tasks: int | None = None
     calls_per_task: int = 8
     open_session: OpenSession = requests.Session
+    messages_per_task: int = 10_000
 
     def __post_init__(self):
         if not self.base_url.startswith(("http://", "https://")):
@@ -64,13 +67,13 @@ class ServiceClassifier(Classifier):
         def ask(session: requests.Session, text: str) -> list[dict]:
             return call_with_retry(lambda: call(session, method, url, json={"text_raw": text}, **request), **retry)
 
-        tasks = self.tasks or messages.sparkSession.sparkContext.defaultParallelism
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        tasks = self.tasks or max(cores, math.ceil(messages.count() / self.messages_per_task))
         asked = messages.repartition(tasks).withColumn("asked", F.when(~F.col("blank"), F.col("text")))
         return with_calls(asked, "asked", ask, self.open_session, self.calls_per_task)
 
 
 def recorded_calls(results: DataFrame) -> DataFrame:
-    """The calls behind stored results of a `ServiceClassifier`, as rows of `classifier_replies`."""
-    return results.select(*POSITION, F.posexplode("calls").alias("index", "call")).select(
-        *POSITION, (F.col("index") + 1).alias("attempt_no"), "call.*"
-    )
+    """The `calls` behind stored results, as rows of `classifier_replies`."""
+    calls = results.select(*POSITION, F.posexplode("calls").alias("index", "call")).where(F.col("call").isNotNull())
+    return calls.select(*POSITION, (F.col("index") + 1).alias("attempt_no"), "call.*")

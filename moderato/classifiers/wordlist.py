@@ -20,8 +20,8 @@ ENGLISH_INSULTS = ("trash", "clown", "scum", "idiot", "worthless", "moron", "pat
 class WordList(LocalClassifier):
     """Calls a text toxic when one of its words equals a `term`, ignoring case.
 
-    Up to `max_inline_terms` travel with the plan as a hash set, and scoring needs no shuffle. A longer list
-    is joined to the words of each distinct text.
+    Up to `max_inline_terms` distinct terms travel with the plan as a hash set, and scoring needs no shuffle. A longer
+    list is joined to the words of each distinct text, with the same result. Streams are scored by micro-batch.
     """
 
     terms: DataFrame
@@ -56,20 +56,18 @@ class WordList(LocalClassifier):
     def _inline_terms(self) -> list[str] | None:
         """All terms, or None if there are too many."""
         rows = self._usable_terms().take(self.max_inline_terms + 1)
-        return sorted({row.term for row in rows}) if len(rows) <= self.max_inline_terms else None
+        return sorted(row.term for row in rows) if len(rows) <= self.max_inline_terms else None
 
     def _usable_terms(self) -> DataFrame:
-        """The terms that can equal a word."""
-        return self.terms.select(F.lower("term").alias("term")).where(F.col("term").rlike(rf"\A{WORD}\z"))
+        """The distinct terms that can equal a word."""
+        return self.terms.select(F.lower("term").alias("term")).where(F.col("term").rlike(rf"\A{WORD}\z")).distinct()
 
     def _join_hits(self, rows: DataFrame) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("a word list this long scores a stream only by micro-batch, as the consumer does")
+        texts = rows.select("text").distinct()
+        words = texts.select(digest("text").alias("text_digest"), F.explode(tokens("text")).alias("term"))
         hits = (
-            rows.select("text")
-            .distinct()
-            .select(digest("text").alias("text_digest"), F.explode(tokens("text")).alias("term"))
-            .join(self._usable_terms(), "term", "left_semi")
+            HotKeys.of(words, "term", spread_by=["text_digest"])
+            .join(words, self._usable_terms(), "left_semi")
             .groupBy("text_digest")
             .agg(F.collect_list("term").alias("hit_terms"))
         )

@@ -1,6 +1,7 @@
 """Commands that classify the message log."""
 
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -8,33 +9,39 @@ from moderato import defaults
 from moderato.classifiers.model import ModelStore
 from moderato.cli import options
 from moderato.jobs import classification, training
+from moderato.jobs.maintenance import compact_and_expire
 from moderato.operators.training import training_examples
 from moderato.plans import inputs
 from moderato.sinks.versioned import VersionedTable
+from moderato.sources.folder_log import FolderLog
 from moderato.sources.tables import read_table
 from moderato.streaming.consumer import Consumer
 
 
 def add_commands(commands) -> None:
     reader = (options.data, options.output, options.log_to_read)
-    parser = options.add_command(commands, consume, *reader, options.classifier, options.schedule, options.horizon)
+    stream = (options.schedule, options.pace, options.horizon)
+    parser = options.add_command(commands, consume, *reader, options.classifier, *stream)
     parser.add_argument("--max-records", type=int, help="most records per micro-batch from Kafka")
     parser.add_argument("--recent-rows", type=int, default=defaults.RECENT_ROWS, help="size of the recent snapshot")
     parser.add_argument("--export-folder", help="folder in which to publish the snapshot as recent.json")
     for run in (backfill, redrive, classify_with_cache):
         options.add_command(commands, run, *reader, options.classifier)
     options.add_command(commands, quarantine, *reader)
+    parser = options.add_command(commands, maintain_log, options.data)
+    parser.add_argument("--log-folder", required=True, help="the folder log to maintain")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time to count back from; now if unset")
     parser = options.add_command(commands, train, options.data)
     parser.add_argument("--models", required=True, help="folder of saved models")
     parser.add_argument("--all-examples", action="store_true", help="hold no texts out, and report no quality")
 
 
 def consume(spark: SparkSession, args: Namespace) -> None:
-    """Keep classifying new messages, storing every result and the newest predictions."""
+    """Keep classifying new messages, storing every result and call, the newest predictions and the call panels."""
     consumer = Consumer(
         spark,
         options.log_of(spark, args),
-        options.classifier_of(spark, args),
+        options.classifier_of(spark, args, keep_calls=True),
         inputs.routes(spark, args.data),
         args.output,
         args.topics,
@@ -60,7 +67,8 @@ def classify_with_cache(spark: SparkSession, args: Namespace) -> None:
     """Classify all retained messages, asking about each text only until it has an answer."""
     log, classifier = options.log_of(spark, args), options.classifier_of(spark, args)
     cache = classification.answer_cache(spark, f"{args.output}/answers")
-    results = classification.classify_with_cache(log, classifier, cache, args.topics)
+    surplus = VersionedTable(spark, f"{args.output}/surplus")
+    results = classification.classify_with_cache(log, classifier, cache, args.topics, surplus)
     classification.results_table(spark, f"{args.output}/results").replace(results)
 
 
@@ -69,6 +77,13 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
     classification.quarantine(options.log_of(spark, args), VersionedTable(spark, args.output), args.topics)
 
 
+def maintain_log(spark: SparkSession, args: Namespace) -> None:
+    """Merge a folder log's deliveries without the expired records, and list the folders that may now be removed."""
+    log, topics = FolderLog(spark, args.log_folder), read_table(spark, args.data, "broker_topics")
+    for path in compact_and_expire(log, topics, args.as_of):
+        print(path)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the moderators' labels, and save it as the next version."""
     examples, store = training_examples(read_table(spark, args.data, "labelled_texts")), ModelStore(spark, args.models)

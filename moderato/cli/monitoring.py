@@ -1,7 +1,7 @@
 """Commands that keep the monitoring tables."""
 
-from argparse import Namespace
-from datetime import datetime, timezone
+from argparse import ArgumentParser, Namespace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +22,17 @@ _PANELS = {"rate": RatePanel, "latency": LatencyPanel, "status": StatusPanel}
 
 def add_commands(commands) -> None:
     tables = (options.data, options.output)
-    parser = options.add_command(commands, refresh_dashboard, *tables)
+    parser = options.add_command(commands, refresh_dashboard, *tables, _range)
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, UTC by default; the newest if unset")
-    parser.add_argument("--range", type=float, default=defaults.DASHBOARD_RANGE_S, help="seconds shown")
+    parser.add_argument("--rescan", action="store_true", help="read old samples again, after some have been added")
     parser = options.add_command(commands, roll_up_samples, *tables)
     parser.add_argument("--step", type=float, default=defaults.STEP_S, help="seconds between samples")
     parser.add_argument("--bounds", type=float, nargs="+", default=defaults.LATENCY_BOUNDS_S, help="in seconds")
     parser = options.add_command(commands, merge_loads, *tables)
-    parser.add_argument("--max-commits", type=int, default=24, help="loads of a longer backlog share commits")
     parser.add_argument("--until", type=datetime.fromisoformat, help="how far the log is complete; now if unset")
 
-    stream = (*tables, options.schedule)
+    stream = (*tables, options.schedule, options.pace)
+    options.add_command(commands, watch_dashboard, *stream, _range)
     parser = options.add_command(commands, watch_panel, *stream, options.horizon)
     parser.add_argument("panel", choices=_PANELS)
     for run in (watch_toxicity, watch_unanswered):
@@ -41,13 +41,13 @@ def add_commands(commands) -> None:
         options.add_command(commands, run, *stream)
     memory = options.add_command(commands, dedup_comments, *stream).add_mutually_exclusive_group(required=True)
     memory.add_argument("--expiry", type=float, help="forget a text after this many quiet seconds")
-    memory.add_argument("--expected-texts", type=int, help="remember texts in a Bloom filter sized for this many")
+    memory.add_argument("--expected-texts", type=int, help="remember texts in a Bloom filter that starts this large")
 
 
 def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Replace the snapshot of all metric panels, computed from the scraped samples."""
     samples = read_table(spark, args.data, "metric_samples")
-    metrics.refresh_dashboard(samples, VersionedTable(spark, args.output), args.as_of, args.range)
+    metrics.Dashboard(spark, args.output, args.range).refresh(samples, args.as_of, args.rescan)
 
 
 def roll_up_samples(spark: SparkSession, args: Namespace) -> None:
@@ -59,7 +59,12 @@ def roll_up_samples(spark: SparkSession, args: Namespace) -> None:
 def merge_loads(spark: SparkSession, args: Namespace) -> None:
     """Merge the request log's new hourly loads into the per-minute rollup. The running hour has to wait."""
     log = read_table(spark, args.data, "request_log")
-    metrics.MinuteRollup(spark, args.output).merge(log, args.max_commits, args.until or datetime.now(timezone.utc))
+    metrics.MinuteRollup(spark, args.output).merge(log, args.until)
+
+
+def watch_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the snapshot of all metric panels current as scraped samples arrive."""
+    _run(monitors.DashboardMonitor(_watch(spark, args, "metric_samples"), args.output, args.range), args)
 
 
 def watch_panel(spark: SparkSession, args: Namespace) -> None:
@@ -103,8 +108,12 @@ def dedup_comments(spark: SparkSession, args: Namespace) -> None:
         _run(ApproximateDedup(pages, args.output, args.expected_texts), args)
 
 
+def _range(parser: ArgumentParser) -> None:
+    parser.add_argument("--range", type=float, default=defaults.DASHBOARD_RANGE_S, help="seconds shown")
+
+
 def _watch(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
-    return watch_rows(spark, table_path(args.data, name), name)
+    return watch_rows(spark, table_path(args.data, name), name, args.max_files)
 
 
 def _run(job, args: Namespace) -> None:

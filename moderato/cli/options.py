@@ -12,7 +12,8 @@ from moderato.classifiers.model import ModelStore
 from moderato.classifiers.recorded import RecordedReplies
 from moderato.classifiers.service import ServiceClassifier
 from moderato.plans import inputs
-from moderato.sources.message_log import FolderLog, KafkaLog, MessageLog
+from moderato.sources.folder_log import FolderLog
+from moderato.sources.message_log import KafkaLog, MessageLog
 from moderato.sources.tables import read_table
 from moderato.streaming.schedule import Schedule
 
@@ -64,7 +65,10 @@ def topics(parser: ArgumentParser) -> None:
 def log_of(spark: SparkSession, args: Namespace) -> MessageLog:
     if args.kafka:
         return KafkaLog(spark, args.kafka, getattr(args, "max_records", None))
-    return FolderLog(spark, args.log_folder) if args.log_folder else inputs.log_archive(spark, args.data)
+    max_files = getattr(args, "max_files", None)
+    if args.log_folder:
+        return FolderLog(spark, args.log_folder, max_files=max_files)
+    return inputs.log_archive(spark, args.data, max_files)
 
 
 def classifier(parser: ArgumentParser) -> None:
@@ -79,11 +83,11 @@ def classifier(parser: ArgumentParser) -> None:
     group.add_argument("--model-version", type=int, help="the newest if unset")
 
 
-def classifier_of(spark: SparkSession, args: Namespace, turn: int = 1) -> Classifier:
+def classifier_of(spark: SparkSession, args: Namespace, turn: int = 1, keep_calls: bool = False) -> Classifier:
     if args.classifier == "wordlist":
         return inputs.wordlist(spark, args.data)
     if args.classifier == "recorded":
-        return RecordedReplies(read_table(spark, args.data, "classifier_replies"), args.attempts, turn)
+        return RecordedReplies(read_table(spark, args.data, "classifier_replies"), args.attempts, turn, keep_calls)
     if args.classifier == "model":
         return ModelStore(spark, required(args, "models")).load(args.model_version)
     return ServiceClassifier(
@@ -103,6 +107,10 @@ def schedule(parser: ArgumentParser) -> None:
     group.add_argument("--once", action="store_true", help="work through what has arrived, then stop")
 
 
+def pace(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-files", type=int, help="most input files per micro-batch; the others wait")
+
+
 def horizon(parser: ArgumentParser) -> None:
     parser.add_argument("--horizon", type=float, help="bound the state by dropping rows this many seconds late")
 

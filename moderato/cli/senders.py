@@ -13,15 +13,17 @@ from moderato.plans import inputs
 from moderato.sources.csv_folder import CsvFolder
 from moderato.sources.feeds import HttpFeeds
 from moderato.sources.tables import read_rows, watch_rows
+from moderato.streaming.reports import ChunkReport, PollReport
 from moderato.streaming.senders import start_comment_sender, start_csv_sender, start_feed_poller
 
 
 def add_commands(commands) -> None:
-    sender = (options.data, options.log_to_write)
+    sender, stream = (options.data, options.log_to_write), (options.schedule, options.pace, _report)
     options.add_command(commands, send_csv, *sender, _dumps, _chunks, _delivery)
-    options.add_command(commands, watch_csv, *sender, _dumps, _chunks, options.schedule)
+    parser = options.add_command(commands, watch_csv, *sender, _dumps, _chunks, *stream)
+    parser.set_defaults(max_files=defaults.CSV_FILES_PER_BATCH)
     options.add_command(commands, send_comments, *sender, _pages, _feeds, _delivery)
-    options.add_command(commands, watch_comments, *sender, _pages, _feeds, options.schedule)
+    options.add_command(commands, watch_comments, *sender, _pages, _feeds, *stream)
     options.add_command(
         commands, offline_flow, *sender, _dumps, _pages, _delivery, options.topics, options.classifier, options.output
     )
@@ -43,7 +45,8 @@ def send_csv(spark: SparkSession, args: Namespace) -> None:
 def watch_csv(spark: SparkSession, args: Namespace) -> None:
     """Keep sending the text cells of new CSV dumps to the log."""
     routing, log = inputs.routing(spark, args.data), options.log_of(spark, args)
-    job = start_csv_sender(_dumps_of(spark, args), routing, log, options.schedule_of(args), args.chunk_size)
+    dumps, report = _dumps_of(spark, args), args.report and ChunkReport(spark, args.report)
+    job = start_csv_sender(dumps, routing, log, options.schedule_of(args), args.chunk_size, args.max_files, report)
     job.awaitTermination()
 
 
@@ -61,9 +64,10 @@ def send_comments(spark: SparkSession, args: Namespace) -> None:
 
 def watch_comments(spark: SparkSession, args: Namespace) -> None:
     """Keep sending the comments of newly landed pages to the log, never a text twice."""
-    pages, routing = watch_rows(spark, args.pages, "feed_pages"), inputs.routing(spark, args.data)
+    pages, routing = watch_rows(spark, args.pages, "feed_pages", args.max_files), inputs.routing(spark, args.data)
     log, schedule = options.log_of(spark, args), options.schedule_of(args)
-    start_comment_sender(pages, routing, log, schedule, args.feeds, args.source).awaitTermination()
+    report = args.report and PollReport(spark, args.report)
+    start_comment_sender(pages, routing, log, schedule, args.feeds, args.source, report).awaitTermination()
 
 
 def offline_flow(spark: SparkSession, args: Namespace) -> None:
@@ -84,10 +88,11 @@ def _dumps(parser: ArgumentParser) -> None:
     parser.add_argument("--dumps", required=True, help="CSV file, folder or object-store prefix")
     parser.add_argument("--column", default=defaults.CSV_TEXT_COLUMN, help="column that holds the texts")
     parser.add_argument("--source", default=defaults.CSV_SOURCE, help="source whose route the dumps take")
+    parser.add_argument("--skip-hidden", action="store_true", help="only warn of names that begin with _ or a dot")
 
 
 def _dumps_of(spark: SparkSession, args: Namespace) -> CsvFolder:
-    return CsvFolder(spark, args.dumps, args.column, args.source)
+    return CsvFolder(spark, args.dumps, args.column, args.source, skip_hidden=args.skip_hidden)
 
 
 def _chunks(parser: ArgumentParser) -> None:
@@ -103,5 +108,9 @@ def _feeds(parser: ArgumentParser) -> None:
     parser.add_argument("--source", default=defaults.COMMENT_SOURCE, help="source whose route the comments take")
 
 
+def _report(parser: ArgumentParser) -> None:
+    parser.add_argument("--report", help="folder in which to store what each chunk or poll sent")
+
+
 def _delivery(parser: ArgumentParser) -> None:
     parser.add_argument("--delivery", help="name of this run; a log folder ignores a name that it already has")

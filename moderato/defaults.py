@@ -10,6 +10,7 @@ TRIGGER_INTERVAL_S = 10
 CSV_SOURCE = "s3-csv"
 CSV_TEXT_COLUMN = "text_raw"
 CSV_CHUNK_SIZE = 10
+CSV_FILES_PER_BATCH = 10_000
 
 # Comment sender. A tombstone is the body that a site shows in place of a withdrawn comment.
 COMMENT_SOURCE = "forum"

@@ -1,9 +1,18 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What Hadoop's writers leave beside their output.
+_BOOKKEEPING = re.compile(r"(^|/)_SUCCESS$|\.crc$")
+
+
+def literal(path: str) -> str:
+    """Escape the characters that Spark would read as a glob."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
 
 def draft_name() -> str:
     """A unique name for unfinished output. Spark's readers skip names that begin with an underscore."""
@@ -40,6 +49,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def hidden(self) -> list[str]:
+        """The entries with content, at any depth, that Spark's readers pass over for their names."""
+        root, found, level = self._fs.makeQualified(self._at("")).toString().rstrip("/") + "/", [], ""
+        while self._matching(f"{level}*"):
+            found += [entry.getPath().toString().removeprefix(root) for entry in self._matching(f"{level}[_.]*")]
+            level += "*/"
+        return sorted(name for name in found if self.size(name) and not _BOOKKEEPING.search(name))
+
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
         return self._fs.getContentSummary(self._at(name)).getLength()
@@ -48,6 +65,14 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
+    def merge_into(self, name: str, new_name: str) -> None:
+        """Move a folder, or finish a move that broke off, as it can on a store that moves file by file."""
+        if not self.exists(new_name):
+            self.move(name, new_name)
+        elif self._fs.getFileStatus(self._at(name)).isDirectory():
+            for entry in self.names(name):
+                self.merge_into(f"{name}/{entry}", f"{new_name}/{entry}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -75,6 +100,9 @@ class Folder:
         context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
         context.rename(self._at(name), self._at(new_name), options)
 
+    def _matching(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}")) or []
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
@@ -103,9 +131,18 @@ class ManagedFolder(Folder):
         self.write_text(name, text)
         self._own_names.add(name)
 
+    def move(self, name: str, new_name: str) -> None:
+        """An own entry stays so under its new name, and another's never becomes one."""
+        super().move(name, new_name)
+        if name in self._own_names:
+            self._own_names ^= {name, new_name}
+
     def remove_own(self, keep: set[str]) -> None:
         """Remove this object's own entries, except those in `keep`."""
-        for name in self._own_names - keep:
+        self.remove_if_own(self._own_names - keep)
+
+    def remove_if_own(self, names: set[str]) -> None:
+        for name in self._own_names & names:
             self._fs.delete(self._at(name), True)
             self._fs.cancelDeleteOnExit(self._at(name))
-        self._own_names &= keep
+        self._own_names -= names

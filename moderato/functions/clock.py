@@ -21,11 +21,14 @@ def instant(epoch_micros: int | None) -> datetime | None:
     return None if epoch_micros is None else _EPOCH + timedelta(microseconds=epoch_micros)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A datetime without a zone is taken as UTC."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def at(moment: datetime | None) -> Column:
-    """A timestamp literal. A datetime without a zone is taken as UTC."""
-    if moment is not None and moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    return F.lit(moment).cast("timestamp")
+    """A timestamp literal."""
+    return F.lit(moment and in_utc(moment)).cast("timestamp")
 
 
 def shift(ts: Column | str, seconds: float) -> Column:

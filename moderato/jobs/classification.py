@@ -1,5 +1,7 @@
 """Bounded classification runs over the message log."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from moderato.scratch import materialize
 from moderato.sinks.versioned import VersionedTable
 from moderato.sources.message_log import MessageLog, messages_in, require_positions
 
+logger = logging.getLogger(__name__)
+
 
 def results_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table of one result per message that `backfill` writes and `redrive` amends."""
@@ -65,7 +69,7 @@ def redrive(
     first_turn = failed.select(*POSITION_KEY, F.struct("attempts", "call_us").alias("first_turn"))
     both_turns = {name: F.col(name) + F.col("first_turn")[name] for name in ("attempts", "call_us")}
     results.upsert(
-        classifier.classify_part(messages)
+        classifier.classify_part(materialize(messages, "failed"))
         .join(first_turn, POSITION_KEY)
         .withColumns(both_turns | {"redriven": F.lit(True)})
         .drop("first_turn")
@@ -80,13 +84,24 @@ def quarantine(log: MessageLog, table: VersionedTable, topics: Topics = defaults
 
 
 def classify_with_cache(
-    log: MessageLog, classifier: Classifier, cache: VersionedTable, topics: Topics = defaults.SUBSCRIBED_TOPICS
+    log: MessageLog,
+    classifier: Classifier,
+    cache: VersionedTable,
+    topics: Topics = defaults.SUBSCRIBED_TOPICS,
+    surplus: VersionedTable | None = None,
 ) -> DataFrame:
-    """Classify the non-blank messages, reusing each text's first successful answer of this or an earlier run."""
+    """Classify the non-blank messages, reusing each text's first successful answer of this or an earlier run.
+
+    Messages that were sent although an earlier one had the answer are counted in the log, and stored in `surplus`.
+    """
     require_positions(log)
-    records = on_all_cores(log.read_message_log(topics))
-    messages = text_cache.keyed_by_text(decode_records(records), classifier)
+    messages = text_cache.keyed_by_text(decode_records(on_all_cores(log.read_message_log(topics))))
     messages = materialize(once_per_position(messages) if log.repeats_records else messages, "messages")
-    results, new_entries = text_cache.classify_each_text_once(messages, classifier, cache.read_if_any())
-    cache.upsert(new_entries)
-    return results
+    run = text_cache.classify_each_text_once(messages, classifier, cache.read_if_any())
+    cache.upsert(run.new_entries)
+    if surplus:
+        surplus.replace(run.surplus)
+    n_messages, n_calls = run.surplus.agg(F.count("*"), F.sum("attempts")).first()
+    if n_messages:
+        logger.warning("%d calls were spent on %d messages that then took a cached answer", n_calls, n_messages)
+    return run.results

@@ -1,16 +1,14 @@
 """Jobs that keep the stored metric tables."""
 
 import logging
-import math
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato import defaults
 from moderato.functions.clock import HOUR_S, at, floor_to
-from moderato.operators import request_panels
-from moderato.operators.dashboard import dashboard_panels
+from moderato.operators import dashboard, request_panels, series
 from moderato.operators.request_panels import REQUEST_LABELS, Histogram
 from moderato.scratch import materialize
 from moderato.sinks.totals import add_to_totals
@@ -26,14 +24,37 @@ def roll_up_samples(
     return table.replace(request_panels.metric_samples(log, step_s, histogram))
 
 
-def refresh_dashboard(
-    samples: DataFrame,
-    table: VersionedTable,
-    as_of: datetime | None = None,
-    range_s: float = defaults.DASHBOARD_RANGE_S,
-) -> DataFrame:
-    """Replace the snapshot of all metric panels. `as_of` defaults to the tick of the newest sample."""
-    return table.replace(dashboard_panels(samples, as_of, range_s))
+class Dashboard:
+    """A stored `snapshot` of all metric panels over the last `range_s` seconds.
+
+    A delta may reach back any length of time. So beside the snapshot lies a `baseline` with each series' last value
+    before the time that the panels can see, and the next refresh scans only the samples after that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, range_s: float = defaults.DASHBOARD_RANGE_S):
+        self.snapshot = VersionedTable(spark, path)
+        self.baseline = VersionedTable(spark, f"{path}/baseline")
+        self.range_s = range_s
+
+    def refresh(self, samples: DataFrame, as_of: datetime | None = None, rescan: bool = False) -> DataFrame:
+        """Replace the snapshot. `as_of` defaults to the tick of the newest sample.
+
+        `rescan` builds the baseline anew, as is needed after samples from before it have been added.
+        """
+        unseen = samples if rescan else self.since_baseline(samples, as_of)
+        as_of = as_of or series.latest_tick(unseen)
+        horizon = dashboard.horizon(as_of, self.range_s)
+        note = {"horizon": horizon and horizon.isoformat()}
+        self.baseline.replace(dashboard.baseline(unseen, horizon), note=note)
+        return self.snapshot.replace(dashboard.dashboard_panels(self.since_baseline(samples), as_of, self.range_s))
+
+    def since_baseline(self, samples: DataFrame, as_of: datetime | None = None) -> DataFrame:
+        """The baseline and the samples after it; all samples if it is missing, or too new for `as_of`."""
+        commit = self.baseline.latest()
+        reached = commit and commit.note["horizon"] and datetime.fromisoformat(commit.note["horizon"])
+        if not reached or (as_of and dashboard.horizon(as_of, self.range_s) < reached):
+            return samples
+        return samples.where(F.col("ts") > at(reached)).unionByName(self.baseline.read(commit))
 
 
 class MinuteRollup:
@@ -50,32 +71,22 @@ class MinuteRollup:
         commit = self.table.latest()
         return commit.note["merged_loads"] if commit else []
 
-    def merge(self, log: DataFrame, max_commits: int = 24, complete_until: datetime | None = None) -> None:
-        """Merge, in time order, the loads in `log` that are not merged yet.
+    def merge(self, log: DataFrame, complete_until: datetime | None = None) -> None:
+        """Merge, in time order and each in a commit of its own, the loads in `log` that are not merged yet.
 
-        A merged load is never looked at again, so those that end after `complete_until` are left for later.
-        The log is read once for all of them. Each load is a commit of its own, unless the backlog is longer
-        than `max_commits`; neighbouring loads then share one.
+        A merged load is never looked at again, so those that end after `complete_until`, by default now, are left
+        for later. The log is read once for all of them.
         """
         merged = self.merged_loads()
-        if complete_until is not None:
-            log = log.where(F.col("logged_at") < floor_to(at(complete_until), HOUR_S))
-        pending = materialize(request_panels.minute_rollup(_outside(log, merged)), "loads")
-        load = F.unix_seconds("last_load")
-        loads = sorted(pending.agg(F.collect_set(load)).first()[0])
+        complete = log.where(F.col("logged_at") < floor_to(at(complete_until or datetime.now(timezone.utc)), HOUR_S))
+        pending = materialize(request_panels.minute_rollup(_outside(complete, merged)), "loads")
+        loads = sorted(pending.agg(F.collect_set(F.unix_seconds("last_load"))).first()[0])
         if not loads and not merged:
             self.table.replace(pending, note={"merged_loads": []})
-        per_commit = max(1, math.ceil(len(loads) / max_commits))
-        for index in range(0, len(loads), per_commit):
-            starts = loads[index : index + per_commit]
-            merged = _join_spans([*merged, *([start, start + HOUR_S] for start in starts)])
-            add_to_totals(
-                self.table,
-                pending.where(load.between(starts[0], starts[-1])),
-                "minute_start",
-                combine={"last_load": F.max},
-                note={"merged_loads": merged},
-            )
+        for start in loads:
+            merged = _join_spans([*merged, [start, start + HOUR_S]])
+            load = pending.where(F.col("last_load") == F.timestamp_seconds(F.lit(start)))
+            add_to_totals(self.table, load, "minute_start", combine={"last_load": F.max}, note={"merged_loads": merged})
         logger.info("merged %d loads", len(loads))
 
 

@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.operators.comments import clean_comments, dedup_texts, fetch_result
-from moderato.operators.csv_cells import assign_chunks
+from moderato.operators.comments import dedup_texts, polls_and_comments, split_polls_and_comments
+from moderato.operators.csv_cells import assign_chunks, dump_results, only_cells
 from moderato.operators.messages import encode_messages
 from moderato.operators.routing import Routing
-from moderato.operators.scaling import computed_once
+from moderato.scratch import cached, materialize
 from moderato.sources.csv_folder import CsvFolder
 from moderato.sources.feeds import FeedFetcher, of_feeds
 from moderato.sources.message_log import MessageLog
@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 CSV_ORIGIN = "object_key string, seq bigint, chunk_no bigint"
 COMMENT_ORIGIN = "feed string, poll_id bigint, fetched_at timestamp, child_no int"
 
+_MAX_WARNINGS = 20
+
 
 def csv_records(cells: DataFrame, routing: Routing, chunk_size: int = defaults.CSV_CHUNK_SIZE) -> DataFrame:
     """Cells as encoded records, each routed by the source of its dump."""
@@ -48,10 +50,30 @@ def send_csv_dumps(
     log: MessageLog,
     chunk_size: int = defaults.CSV_CHUNK_SIZE,
     delivery: str | None = None,
-) -> None:
-    """Send every non-empty text cell of the dumps, repeats included."""
-    report_fallbacks(dumps.sources(), routing)
-    log.write_messages(csv_records(dumps.read_csv_texts(), routing, chunk_size), delivery)
+) -> Row:
+    """Send every non-empty text cell of the dumps, repeats included, and return the `dump_summary`."""
+    dumps.check_names()
+    return dump_summary(send_parsed_dumps(dumps.parse(), routing, log, chunk_size, delivery))
+
+
+def send_parsed_dumps(
+    parsed: DataFrame, routing: Routing, log: MessageLog, chunk_size: int, delivery: str | None
+) -> DataFrame:
+    """Send the cells, and return the stored `dump_results`. The files are parsed once for both."""
+    with cached(parsed):
+        results = materialize(dump_results(parsed), "dumps")
+        report_fallbacks(results.select("source_name").distinct(), routing)
+        log.write_messages(csv_records(only_cells(parsed), routing, chunk_size), delivery)
+    return results
+
+
+def dump_summary(results: DataFrame) -> Row:
+    """Log and return the numbers of messages `sent`, of `files`, and of those with `no_column` or `no_cells`."""
+    outcomes = (F.count_if(F.col("file_result") == name).alias(name) for name in ("no_column", "no_cells"))
+    sent = F.coalesce(F.sum("cells"), F.lit(0)).alias("sent")
+    summary = results.agg(sent, F.count("*").alias("files"), *outcomes).first()
+    logger.log(logging.WARNING if summary.no_column else logging.INFO, "CSV dumps: %s", summary.asDict())
+    return summary
 
 
 def send_comments(
@@ -61,11 +83,22 @@ def send_comments(
     feeds: list[str] | None = None,
     source_name: str = defaults.COMMENT_SOURCE,
     delivery: str | None = None,
-) -> None:
-    """Send the first arrival of each distinct comment. Unusable pages are reported and skipped."""
-    pages = of_feeds(pages, feeds)
-    report_unusable_pages(pages)
-    log.write_messages(comment_records(dedup_texts(clean_comments(pages)), routing, source_name), delivery)
+) -> Row:
+    """Send the first arrival of each distinct comment, and return the `poll_summary`. Unusable pages are skipped."""
+    firsts = materialize(dedup_texts(polls_and_comments(of_feeds(pages, feeds)).drop("shown")), "first-arrivals")
+    _, comments = split_polls_and_comments(firsts)
+    log.write_messages(comment_records(comments.drop("digest"), routing, source_name), delivery)
+    return poll_summary(firsts)
+
+
+def poll_summary(firsts: DataFrame) -> Row:
+    """Log and return, of distinct `polls_and_comments`, the comments `sent`, the `polls`, and the failures by kind."""
+    is_poll, failures = F.col("text").isNull(), ("no_answer", "http_error", "bad_json")
+    counts = (F.count_if(is_poll & (F.col("fetch_result") == name)).alias(name) for name in failures)
+    summary = firsts.agg(F.count("text").alias("sent"), F.count_if(is_poll).alias("polls"), *counts).first()
+    level = logging.WARNING if any(summary[name] for name in failures) else logging.INFO
+    logger.log(level, "comment feeds: %s", summary.asDict())
+    return summary
 
 
 def land_pages(fetcher: FeedFetcher, polls: DataFrame, folder: str) -> None:
@@ -74,18 +107,13 @@ def land_pages(fetcher: FeedFetcher, polls: DataFrame, folder: str) -> None:
 
 
 def report_fallbacks(sources: DataFrame, routing: Routing) -> None:
-    """Warn of each source that has no route to a known topic."""
-    for source in routing.route_messages(sources).where("fell_back").toLocalIterator():
+    """Warn of the sources that have no route to a known topic."""
+    lost = routing.route_messages(sources).where("fell_back")
+    named = lost.orderBy("source_name").take(_MAX_WARNINGS)
+    for source in named:
         _warn_of_fallback(source.source_name, routing)
-
-
-def report_unusable_pages(pages: DataFrame) -> dict[str, int]:
-    """Log and return the number of skipped pages for each of the three reasons."""
-    results = pages.select("poll_id", computed_once(fetch_result()).alias("reason"))
-    counts = dict(results.where(F.col("reason") != "ok").distinct().groupBy("reason").count().collect())
-    if counts:
-        logger.warning("skipping unusable pages: %s", counts)
-    return counts
+    if len(named) == _MAX_WARNINGS:
+        logger.warning("%d sources in all have no route to a known topic", lost.count())
 
 
 def _warn_of_fallback(source_name: str, routing: Routing) -> None:

@@ -1,14 +1,18 @@
 """The classifier service as its callers saw it, from `classifier_replies`."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.functions.clock import MINUTE_S, floor_to, shift
+from moderato.functions.clock import MINUTE_S, at, floor_to, shift, tick_after
+from moderato.operators.request_panels import LatencyPanel
 from moderato.operators.ticks import runs_of
 from moderato.schemas import POSITION
 
 _CALL = (*POSITION, "attempt_no")
+_LATENCY = LatencyPanel()
 
 
 def outages(replies: DataFrame, min_failures: int = 3) -> DataFrame:
@@ -52,3 +56,39 @@ def calls_as_requests(replies: DataFrame) -> DataFrame:
         F.coalesce(F.col("http_status").cast("string"), "transport_error").alias("status"),
         "duration_us",
     )
+
+
+def call_steps(calls: DataFrame) -> DataFrame:
+    """Totals of the distinct `calls` for each status and the step that ends at each `tick`. They add up."""
+    status = F.coalesce(F.col("http_status").cast("string"), F.lit("no_answer")).alias("status")
+    steps = calls.groupBy(status, tick_after("sent_at", defaults.STEP_S).alias("tick"))
+    return steps.agg(F.count("*").alias("calls"), *_LATENCY.histogram.aggregates())
+
+
+def caller_panel(steps: DataFrame, since: datetime | None) -> DataFrame:
+    """From `call_steps`, the status, total, rate and latency panels side by side, at the ticks from `since` on."""
+
+    def trailing(name: str, range_s: float) -> Column:
+        return F.sum(F.when(F.col("ahead_s") < range_s, F.col(name)).otherwise(0))
+
+    buckets = _LATENCY.histogram.columns
+    ahead = F.sequence(F.lit(0), F.lit(defaults.STATUS_RANGE_S - defaults.STEP_S), F.lit(defaults.STEP_S))
+    totals = (
+        steps.withColumn("total_calls", F.sum("calls").over(Window.partitionBy("status").orderBy("tick")))
+        .where(F.col("tick") > shift(at(since), -defaults.STATUS_RANGE_S))
+        .withColumn("ahead_s", F.explode(ahead))
+        .groupBy("status", F.timestamp_seconds(F.unix_seconds("tick") + F.col("ahead_s")).alias("tick"))
+        .agg(
+            F.sum("calls").alias("hour_calls"),
+            F.max("total_calls").alias("total_calls"),
+            (trailing("calls", defaults.RATE_RANGE_S) / defaults.RATE_RANGE_S).alias("per_second"),
+            *(trailing(name, _LATENCY.range_s).alias(name) for name in (*buckets, "total_us")),
+        )
+        .where(F.col("tick") >= at(since))
+    )
+    share = F.col("hour_calls") / F.sum("hour_calls").over(Window.partitionBy("tick"))
+    latencies = _LATENCY.finish(totals.withColumn("requests", F.nullif(F.col(buckets[-1]), F.lit(0))))
+    return latencies.select(
+        *("status", "tick", "hour_calls", share.alias("share"), "total_calls", "per_second"),
+        *("mean_s", "band", "p50_s", "p95_s", "p99_s"),
+    )

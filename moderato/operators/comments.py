@@ -3,14 +3,14 @@
 A page is a row of `feed_pages`. Its payload should be {"data": {"children": [{"data": {"body": ...}}]}}.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moderato import defaults
 from moderato.functions import json_values
 from moderato.functions.clock import HOUR_S, MICROS_PER_SECOND, floor_to, micros_between
 from moderato.functions.text import digest, is_blank, strip
-from moderato.operators.scaling import computed_once, with_previous, with_running_total
+from moderato.operators.scaling import computed_once, union_all, with_previous, with_running_total
 from moderato.scratch import materialize
 
 PAGE = ("poll_id", "feed", "fetched_at")
@@ -38,10 +38,13 @@ def parse_pages(pages: DataFrame, members: tuple[str, ...] = ("body",)) -> DataF
     def children_as(element: str) -> Column:
         return F.from_json("payload", f"data struct<children: array<{element}>>")["data"]["children"]
 
-    # A child that is no object spoils the whole typed array. Such a page is parsed child by child.
-    children = F.coalesce(children_as(child), F.transform(children_as("string"), lambda c: F.from_json(c, child)))
+    def members_of(any_child: Column) -> Column:
+        return F.struct(*(F.try_variant_get(any_child, f"$.data.{name}", "variant").alias(name) for name in members))
+
+    # A child that is no object spoils the whole typed array. Such a page is read child by child.
+    children = F.coalesce(children_as(child)["data"], F.transform(children_as("variant"), members_of))
     return pages.withColumn("fetch_result", fetch_result()).withColumn(
-        "listing", F.coalesce(F.when(F.col("fetch_result") == "ok", children["data"]), F.array())
+        "listing", F.coalesce(F.when(F.col("fetch_result") == "ok", children), F.array())
     )
 
 
@@ -69,14 +72,41 @@ def clean_comments(pages: DataFrame) -> DataFrame:
     )
 
 
-def dedup_texts(comments: DataFrame, identity: str = "text") -> DataFrame:
-    """The first arrival of each value of the column `identity`, across all feeds.
+def polls_and_comments(pages: DataFrame) -> DataFrame:
+    """The rows of `clean_comments`, and one without a `text` for each page, from a single parse.
+
+    A page's own row has its `fetch_result` and the digests `shown` on it. `digest` is the text's, or else stands for
+    the poll, so that one deduplication drops both repeated texts and repeated pages.
+    """
+    texts = F.transform("listing", lambda child: cleaned_text(json_values.as_string(child["body"])))
+    parsed = parse_pages(pages).select(*PAGE, "fetch_result", texts.alias("texts"))
+    is_poll = F.col("child_no") == F.size("texts")
+    return (
+        parsed.withColumn("digests", F.transform("texts", digest))
+        .select("*", F.posexplode_outer(F.array_append("texts", F.lit(None).cast("string"))).alias("child_no", "text"))
+        .where(is_poll | F.col("text").isNotNull())
+        .select(
+            *(*PAGE, "child_no", "text", "fetch_result"),
+            F.when(is_poll, F.array_compact("digests")).alias("shown"),
+            F.coalesce(F.get("digests", "child_no"), F.col("poll_id").cast("string").cast("binary")).alias("digest"),
+        )
+    )
+
+
+def split_polls_and_comments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_poll = F.col("text").isNull()
+    return rows.where(is_poll).drop("child_no", "text", "digest"), rows.where(~is_poll).drop("fetch_result", "shown")
+
+
+def dedup_texts(comments: DataFrame) -> DataFrame:
+    """The first arrival of each text across all feeds. Texts are told by their `digest`, which may be given.
 
     Pages overlap heavily, and most repeats are combined in the map tasks.
     """
-    others = [name for name in comments.columns if name not in (identity, *ARRIVAL_ORDER)]
+    keyed = comments if "digest" in comments.columns else comments.withColumn("digest", digest("text"))
+    others = [name for name in comments.columns if name not in ("digest", *ARRIVAL_ORDER)]
     first = F.min(F.struct(*ARRIVAL_ORDER, *others))
-    return comments.groupBy(identity).agg(first.alias("first")).select(identity, "first.*")
+    return keyed.groupBy("digest").agg(first.alias("first")).select("digest", "first.*").select(comments.columns)
 
 
 def poll_counts(pages: DataFrame) -> DataFrame:
@@ -87,6 +117,32 @@ def poll_counts(pages: DataFrame) -> DataFrame:
     )
 
 
+def poll_health(polls: DataFrame, new_comments: DataFrame, feed_states: DataFrame | None = None) -> DataFrame:
+    """For each distinct poll, the `new_comments` that it `sent` first, their running total, and its feed's state.
+
+    That state is `failed_in_row`, the consecutive failed polls up to this one, and `last_sent_at`. It goes on from
+    `feed_states`, which has a row per feed. A feed is polled at a fixed pace, so its rows grow with the time alone.
+    """
+    sightings = polls.select(*PAGE, F.posexplode("shown").alias("child_no", "digest"))
+    sent = _new_per_poll(sightings.join(new_comments, "digest", "left_semi"))
+    counted = polls.drop("shown").join(sent.withColumnRenamed("new_comments", "sent"), list(PAGE), "left")
+    counted = with_running_total(counted.fillna({"sent": 0}), "total_sent", F.col("sent"), ["fetched_at", "poll_id"])
+
+    is_ok = F.col("fetch_result") == "ok"
+    own = {"failed_in_row": (~is_ok).cast("bigint"), "last_sent_at": F.when(F.col("sent") > 0, F.col("fetched_at"))}
+    # A carried state has no time, and so sorts before the polls of its feed.
+    rows = union_all([counted.withColumns(own), *([] if feed_states is None else [feed_states])])
+    so_far = Window.partitionBy("feed").orderBy("fetched_at", "poll_id").rowsBetween(Window.unboundedPreceding, 0)
+    forgiven = F.coalesce(F.max(F.when(is_ok, F.col("failures"))).over(so_far), F.lit(0))
+    return (
+        rows.withColumn("failures", F.sum("failed_in_row").over(so_far))
+        .withColumn("last_sent_at", F.max("last_sent_at").over(so_far))
+        .withColumn("failed_in_row", F.col("failures") - forgiven)
+        .where(F.col("poll_id").isNotNull())
+        .drop("failures")
+    )
+
+
 def ingest_funnel(pages: DataFrame) -> DataFrame:
     """For each feed, how its polls ended and how many comments were fetched, kept and sent."""
     digests = F.transform("listing", lambda child: digest(cleaned_text(json_values.as_string(child["body"]))))
@@ -134,4 +190,4 @@ def poll_overflows(pages: DataFrame) -> DataFrame:
 
 
 def _new_per_poll(sightings: DataFrame) -> DataFrame:
-    return dedup_texts(sightings, "digest").groupBy(*PAGE).agg(F.count("*").alias("new_comments"))
+    return dedup_texts(sightings).groupBy(*PAGE).agg(F.count("*").alias("new_comments"))

@@ -1,7 +1,8 @@
 """From CSV dumps to numbered text cells.
 
 A dump arrives either whole, as one value, or line by line when it is too large for one task. Both forms give
-the same rows: `seq`, counting a dump's non-empty cells from 1 in file order, and the untrimmed `text`.
+the same rows: `seq`, counting a dump's non-empty cells from 1 in file order, and the untrimmed `text`. Rows where these
+are null stand for dumps, or parts of them, without cells, and `has_column` tells whether the header names the column.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,16 +14,29 @@ from moderato.functions.text import digest, strip
 from moderato.operators.scaling import with_running_total
 from moderato.scratch import materialize
 
+# A record is put together in one task. One of this length almost surely begins with a quote that is never closed.
+MAX_RECORD_CHARS = 32 * 2**20
+
 
 def cells_of_documents(objects: DataFrame, column: str = defaults.CSV_TEXT_COLUMN) -> DataFrame:
     """The cells of the documents in `csv_text`, beside the other columns. Needs no shuffle."""
+    return only_cells(parse_documents(objects, column))
+
+
+def only_cells(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("seq").isNotNull()).drop("has_column")
+
+
+def parse_documents(objects: DataFrame, column: str = defaults.CSV_TEXT_COLUMN) -> DataFrame:
     others = [name for name in objects.columns if name != "csv_text"]
     documents = objects.withColumn("document", csv_text.normalize("csv_text"))
-    fields = csv_text.fields_at(csv_text.after_first_record("document"), csv_text.column_index("document", column))
-    return _numbered_cells(documents.withColumn("cells_before", F.lit(0)), csv_text.drop_empty_cells(fields), others)
+    documents = documents.withColumn("index", csv_text.column_index("document", column))
+    documents = documents.withColumns({"has_column": F.col("index").isNotNull(), "cells_before": F.lit(0)})
+    fields = csv_text.fields_at(csv_text.after_first_record("document"), F.col("index"))
+    return _numbered_cells(documents, csv_text.drop_empty_cells(fields), others)
 
 
-def cells_of_blocks(blocks: DataFrame, column: str = defaults.CSV_TEXT_COLUMN) -> DataFrame:
+def parse_blocks(blocks: DataFrame, column: str = defaults.CSV_TEXT_COLUMN) -> DataFrame:
     """The cells of files given as `file`, ordered `block` and `lines`: some whole lines, each ending in LF.
 
     The text of a file is spread over many tasks throughout. Only a few numbers per block meet in one.
@@ -32,7 +46,8 @@ def cells_of_blocks(blocks: DataFrame, column: str = defaults.CSV_TEXT_COLUMN) -
     records = F.when(F.col("has_header"), csv_text.after_first_record("records")).otherwise(F.col("records"))
     fields = csv_text.drop_empty_cells(csv_text.fields_at(records, F.col("index")))
     with_index = pieces.join(materialize(headers, "csv-headers"), "file")
-    parsed = materialize(with_index.select("file", "block", fields.alias("fields")), "csv-fields")
+    has_column = F.col("index").isNotNull().alias("has_column")
+    parsed = materialize(with_index.select("file", "block", has_column, fields.alias("fields")), "csv-fields")
     offsets = parsed.select(
         "file", "block", F.coalesce(F.sum(F.size("fields")).over(_earlier_blocks()), F.lit(0)).alias("cells_before")
     )
@@ -45,22 +60,31 @@ def assign_chunks(cells: DataFrame, chunk_size: int = defaults.CSV_CHUNK_SIZE) -
 
 
 def chunk_counts(cells: DataFrame, chunk_size: int = defaults.CSV_CHUNK_SIZE) -> DataFrame:
-    """The messages in each chunk, and each source's running total in upload order.
+    """The messages in each chunk, and each source's running total in upload order."""
+    dumps = dump_results(cells.withColumn("has_column", F.lit(True)))
+    return chunk_report(dumps, chunk_size).drop("file_result")
+
+
+def dump_results(parsed: DataFrame) -> DataFrame:
+    """Each dump's number of `cells`, and its `file_result`: `sent`, `no_cells` or `no_column`."""
+    result = F.when(F.count("seq") > 0, "sent").when(F.max("has_column"), "no_cells").otherwise("no_column")
+    dumps = parsed.groupBy("object_key", "source_name", "modified_at")
+    return dumps.agg(F.count("seq").alias("cells"), result.alias("file_result"))
+
+
+def chunk_report(dumps: DataFrame, chunk_size: int = defaults.CSV_CHUNK_SIZE) -> DataFrame:
+    """From `dump_results`, each chunk with its source's running total. A dump without cells has an empty chunk 0.
 
     The running total is taken over dumps. Their chunks follow from the number of cells by arithmetic.
     """
-    dumps = cells.groupBy("object_key", "source_name", "modified_at").agg(F.count("*").alias("cells"))
-    dumps = with_running_total(
-        dumps, "sent_through", F.col("cells"), order=["modified_at", "object_key"], keys=["source_name"]
-    )
-    chunk_numbers = F.sequence(F.lit(1), _chunks_needed(F.col("cells"), chunk_size))
-    cells_through_chunk = F.least(F.col("chunk_no") * chunk_size, "cells")
+    cells, chunk_no = F.col("cells"), F.col("chunk_no")
+    dumps = with_running_total(dumps, "sent_through", cells, order=["modified_at", "object_key"], keys=["source_name"])
+    chunk_numbers = F.sequence(F.least(cells, F.lit(1)), _chunks_needed(cells, chunk_size))
+    cells_through_chunk = F.least(chunk_no * chunk_size, cells)
     return dumps.withColumn("chunk_no", F.explode(chunk_numbers)).select(
-        "object_key",
-        "chunk_no",
-        "source_name",
-        (cells_through_chunk - (F.col("chunk_no") - 1) * chunk_size).alias("messages"),
-        (F.col("sent_through") - F.col("cells") + cells_through_chunk).alias("total_sent"),
+        *("object_key", "chunk_no", "source_name", "file_result"),
+        (cells_through_chunk - F.greatest(chunk_no - 1, F.lit(0)) * chunk_size).alias("messages"),
+        (F.col("sent_through") - cells + cells_through_chunk).alias("total_sent"),
     )
 
 
@@ -85,8 +109,10 @@ def _chunks_needed(cells: Column, chunk_size: int) -> Column:
 
 
 def _numbered_cells(rows: DataFrame, fields: Column, keep: list[str]) -> DataFrame:
-    return rows.select(*keep, "cells_before", F.posexplode(fields).alias("field_no", "field")).select(
+    cells = rows.select(*keep, "has_column", "cells_before", F.posexplode_outer(fields).alias("field_no", "field"))
+    return cells.select(
         *keep,
+        "has_column",
         (F.col("cells_before") + F.col("field_no") + 1).cast("bigint").alias("seq"),
         csv_text.unquote(F.col("field")).alias("text"),
     )
@@ -127,6 +153,9 @@ def _cut_at_records(blocks: DataFrame) -> DataFrame:
     began_in = F.last(opens_record, ignorenulls=True).over(_earlier_blocks())
     first_block = F.min("block").over(Window.partitionBy("file"))
     cuts = materialize(cuts.withColumns({"began_in": began_in, "first_block": first_block}), "csv-cuts")
+    continuations = cuts.groupBy("file", "began_in").agg(F.sum("cut").alias("length"))
+    if endless := continuations.where(F.col("length") > MAX_RECORD_CHARS).first():
+        raise ValueError(f"{endless.file} has a record of over {MAX_RECORD_CHARS} characters; is a quote left open?")
     fragments = F.array(
         F.struct(F.col("began_in").alias("owner"), F.left("lines", "cut").alias("fragment")),
         F.struct(F.col("block").alias("owner"), F.substr("lines", F.col("cut") + 1).alias("fragment")),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.functions.clock import at, ceil_to, floor_to, in_last, shift
+from moderato.functions.clock import at, ceil_to, floor_to, in_last, in_utc, shift
 from moderato.functions.labels import latency_band
 from moderato.functions.numeric import PERCENTILES
 from moderato.operators import series
@@ -15,6 +15,21 @@ from moderato.operators.series import LABELS
 from moderato.scratch import materialize
 
 
+def horizon(as_of: datetime | None, range_s: float) -> datetime | None:
+    """The moment up to which samples show in no panel, other than as the value that a later one grew from."""
+    return as_of and in_utc(as_of) - timedelta(seconds=range_s + defaults.STATUS_RANGE_S)
+
+
+def is_shown() -> Column:
+    """Whether a sample belongs to a series that some panel shows."""
+    return series.is_request_counter() | series.is_duration_total() | series.is_duration_bucket()
+
+
+def baseline(samples: DataFrame, until: datetime | None) -> DataFrame:
+    """All that the panels need of the samples up to their horizon: the last finite one of each series."""
+    return series.last_not_null(samples.where(is_shown() & (F.col("ts") <= at(until))))
+
+
 def dashboard_panels(
     samples: DataFrame, as_of: datetime | None = None, range_s: float = defaults.DASHBOARD_RANGE_S
 ) -> DataFrame:
@@ -26,9 +41,8 @@ def dashboard_panels(
     as_of = as_of or series.latest_tick(samples)
     shown = in_last(F.col("tick"), range_s, as_of)
     counters, totals, buckets = series.is_request_counter(), series.is_duration_total(), series.is_duration_bucket()
-    horizon = as_of and as_of - timedelta(seconds=range_s + defaults.STATUS_RANGE_S)
-    relevant = samples.where((counters | totals | buckets) & (F.col("ts") <= at(as_of)))
-    deltas = materialize(series.counter_deltas(relevant, after=horizon), "deltas")
+    relevant = samples.where(is_shown() & (F.col("ts") <= at(as_of)))
+    deltas = materialize(series.counter_deltas(relevant, after=horizon(as_of, range_s)), "deltas")
 
     def recent(kind: Column, panel_range_s: float) -> DataFrame:
         return deltas.where(kind & in_last(F.col("ts"), range_s + panel_range_s, as_of))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato.functions.clock import HOUR_S, floor_to
-from moderato.operators.messages import once_per_position
+from moderato.operators.messages import look_up, once_per_position
 from moderato.operators.routing import attribute_source
 from moderato.operators.scaling import with_previous
 from moderato.schemas import POSITION
+from moderato.scratch import materialize
 
 # 2^14 registers: at most 16 KB per summary, with a standard error of 0.8%.
 _HLL_REGISTER_BITS = 14
@@ -75,19 +76,21 @@ def distinct_text_estimates(summaries: DataFrame) -> DataFrame:
 def frequent_texts(messages: DataFrame, share: float = 0.001) -> DataFrame:
     """Every text held by at least `share` of the messages, and none held by less than half of that.
 
-    Tasks keep a frequent-items sketch of fixed size, whose counts are off by less than a quarter of `share`.
-    The sketches are merged in two levels, so that no task receives those of all others.
+    Tasks keep a frequent-items sketch of text hashes, of fixed size, whose counts are off by less than a quarter of
+    `share`. The sketches are merged in two levels, so that no task receives those of all others. No text is shuffled
+    but those of the at most 2 / `share` winners, which are looked up by position.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(12 / share)
-    partial = (
-        once_per_position(messages)
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
-        .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(text, {tracked})").alias("sketch"))
+    hashed = materialize(messages.select(*POSITION, F.xxhash64("text").alias("text_hash")).distinct(), "hashes")
+    partial = hashed.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))).agg(
+        F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(text_hash, {tracked})").alias("sketch")
     )
     # With a grouping key, an empty log gives no row. Without one, Spark would fail to combine no sketches.
     merged = partial.groupBy(F.lit(True)).agg(
         F.sum("messages").alias("total_messages"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})").alias("top"),
     )
-    candidates = merged.select(F.inline("top").alias("text", "copies"), "total_messages")
-    return candidates.where(F.col("copies") >= 0.75 * share * F.col("total_messages"))
+    candidates = merged.select(F.inline("top").alias("text_hash", "copies"), "total_messages")
+    winners = candidates.where(F.col("copies") >= 0.75 * share * F.col("total_messages"))
+    held_at = hashed.join(F.broadcast(winners), "text_hash").dropDuplicates(["text_hash"])
+    return look_up(messages, held_at).select("text", "copies", "total_messages")

@@ -1,6 +1,8 @@
 """The message format: a log record whose value is the UTF-8 JSON object {"text": ...}."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +66,31 @@ def once_per_position(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates([*POSITION_KEY, "record_ts"] if rows.isStreaming else POSITION_KEY)
 
 
+def look_up(log: DataFrame, few: DataFrame) -> DataFrame:
+    """Join a bounded `few` rows to the log by position. Their offsets are pushed into its scan."""
+    wanted = few.toArrow()
+    # One SQL string spares a call into the JVM per offset.
+    offsets = ", ".join(f"{offset}L" for offset in sorted(set(wanted["record_offset"].to_pylist())))
+    nearby = log.where(f"record_offset IN ({offsets or 'NULL'})")
+    return once_per_position(nearby.join(F.broadcast(few.sparkSession.createDataFrame(wanted)), POSITION_KEY))
+
+
+def within_offsets_of(rows: DataFrame, part: DataFrame, max_ranges: int = 64) -> DataFrame:
+    """The rows between the lowest and highest offset that `part` has in their partition, as a filter for the scan.
+
+    If there are more partitions than `max_ranges`, they share one range.
+    """
+    ends = [F.min("record_offset").alias("low"), F.max("record_offset").alias("high")]
+    ranges = part.groupBy("topic", "partition_no").agg(*ends).take(max_ranges + 1)
+    if len(ranges) > max_ranges:
+        return rows.where(F.col("record_offset").between(*part.agg(*ends).first()))
+    in_ranges = (
+        (F.col("topic") == topic) & (F.col("partition_no") == partition_no) & F.col("record_offset").between(low, high)
+        for topic, partition_no, low, high in ranges
+    )
+    return rows.where(reduce(operator.or_, in_ranges, F.lit(False)))
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """One row per message. Texts cross the shuffle only if a later step reads them."""
     return once_per_position(decode_records(records))

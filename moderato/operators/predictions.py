@@ -9,10 +9,10 @@ from moderato import defaults
 from moderato.functions import labels
 from moderato.functions.clock import HOUR_S, floor_to, micros, micros_between
 from moderato.functions.text import preview
-from moderato.operators.messages import extract_text, once_per_position
+from moderato.operators.messages import extract_text, look_up
 from moderato.operators.routing import attribute_source
 from moderato.operators.scaling import exact_percentiles, first_overall, first_per_group
-from moderato.schemas import POSITION, POSITION_KEY
+from moderato.schemas import POSITION
 from moderato.scratch import materialize
 
 
@@ -47,8 +47,8 @@ def recent_predictions_of_log(
 ) -> DataFrame:
     """`recent_predictions` from results without texts. Only the winners get theirs, from the log's `records`."""
     newest = recent_predictions(results.where(labels.succeeded()), limit)
-    winners = records.select(*POSITION, "record_value").join(F.broadcast(newest), POSITION_KEY)
-    return prediction_records(attribute_source(extract_text(once_per_position(winners)), routes), keep=["place"])
+    winners = look_up(records.select(*POSITION, "record_value"), newest)
+    return prediction_records(attribute_source(extract_text(winners), routes), keep=["place"])
 
 
 def predictions_view(recent: DataFrame, where: Column | str | None = None) -> DataFrame:
@@ -154,17 +154,14 @@ def compare_with_wordlist(results: DataFrame) -> DataFrame:
 
 
 def toxicity_by_window(results: DataFrame, window_s: int = 300) -> DataFrame:
-    """Each source's toxic share of non-blank messages, in tumbling windows of record time."""
-    counts = results.groupBy("source_name", F.window("record_ts", f"{window_s} seconds")).agg(
+    """Each source's messages, and the blank and toxic ones, in tumbling windows of record time."""
+    return results.groupBy("source_name", floor_to("record_ts", window_s).alias("window_start")).agg(
         F.count("*").alias("messages"),
         F.count_if("blank").alias("blank"),
         F.count_if(F.col("prediction_label") == labels.TOXIC).alias("toxic"),
     )
-    return counts.select(
-        "source_name",
-        F.col("window.start").alias("window_start"),
-        "messages",
-        "blank",
-        "toxic",
-        F.try_divide("toxic", F.col("messages") - F.col("blank")).alias("toxic_share"),
-    )
+
+
+def with_toxic_share(windows: DataFrame) -> DataFrame:
+    """Add the toxic share of the messages that are not blank."""
+    return windows.withColumn("toxic_share", F.try_divide("toxic", F.col("messages") - F.col("blank")))

@@ -19,6 +19,7 @@ from moderato.functions.numeric import PERCENTILES, finite, is_finite, quantile_
 from moderato.operators.scaling import union_all, with_previous
 from moderato.operators.ticks import latest, trailing_sums
 from moderato.schemas import SERIES
+from moderato.scratch import materialize
 
 # What tells the series of one metric and handler apart.
 LABELS = ("instance_name", "http_method", "status")
@@ -170,25 +171,50 @@ def hourly_status_breakdown(deltas: DataFrame) -> DataFrame:
 
 def scrape_health(samples: DataFrame, step_s: float = defaults.STEP_S) -> DataFrame:
     """For each instance: its scrapes and those it missed, its restarts, and its samples without a usable value."""
-    scrapes = with_previous(samples.select("instance_name", "ts"), ["instance_name"], "ts", floor_to("ts", _BLOCK_S))
-    restarts = counter_deltas(samples).where("is_reset").select("instance_name", "ts").distinct()
-    unusable = samples.where(finite(F.col("sample_value")).isNull()).select(*SERIES, "ts").distinct()
-    findings = union_all(
-        [
-            scrapes.select("instance_name", "ts", micros_between("previous.ts", "ts").alias("gap_us")),
-            restarts.select("instance_name", F.lit(True).alias("restart")),
-            unusable.select("instance_name", F.lit(True).alias("bad_sample")),
-        ]
+    findings = materialize(scrape_findings(samples), "scrapes")
+    fell = F.col("edge.value") < F.lag("edge.value").over(Window.partitionBy("edge.series").orderBy("ts"))
+    edges = findings.where(F.col("edge").isNotNull())
+    between_blocks = edges.select("instance_name", "ts", F.coalesce("is_reset", fell).alias("is_reset"))
+    scrapes = (
+        union_all([findings.drop("edge"), between_blocks])
+        .groupBy("instance_name", "ts")
+        .agg(F.max("is_reset").alias("is_reset"), F.sum("bad_samples").alias("bad_samples"))
     )
+    # One row per scrape is left, so an instance's share grows with the time span alone.
+    gap_us = micros_between(F.lag("ts").over(Window.partitionBy("instance_name").orderBy("ts")), "ts")
     missed = F.greatest(F.floor(F.col("gap_us") / micros(step_s) + 0.5) - 1, F.lit(0))
-    return findings.groupBy("instance_name").agg(
-        F.count("ts").alias("scrapes"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.sum(missed).alias("missed_scrapes"),
-        F.max("gap_us").alias("longest_gap_us"),
-        F.count("restart").alias("restarts"),
-        F.count("bad_sample").alias("bad_samples"),
+    return (
+        scrapes.withColumn("gap_us", gap_us)
+        .groupBy("instance_name")
+        .agg(
+            F.count("*").alias("scrapes"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.sum(missed).alias("missed_scrapes"),
+            F.max("gap_us").alias("longest_gap_us"),
+            F.count_if("is_reset").alias("restarts"),
+            F.sum("bad_samples").alias("bad_samples"),
+        )
+    )
+
+
+def scrape_findings(samples: DataFrame) -> DataFrame:
+    """Reduce the samples, in one scan, to each scrape's `bad_samples` and whether a series `is_reset` in its block.
+
+    The first and last value of a series in each block stay apart as an `edge`, for the resets between blocks.
+    """
+    value = F.col("value")
+    in_block = Window.partitionBy(*SERIES, floor_to("ts", _BLOCK_S)).orderBy("ts")
+    before = F.last(value, ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_last = F.col("ts") == F.max(F.when(value.isNotNull(), F.col("ts"))).over(whole_block)
+    edge = F.when(value.isNotNull() & (before.isNull() | is_last), F.struct(F.struct(*SERIES).alias("series"), value))
+    return (
+        samples.select(*SERIES, "ts", finite(F.col("sample_value")).alias("value"))
+        .distinct()
+        .select("instance_name", "ts", value, edge.alias("edge"), (value < before).alias("is_reset"))
+        .groupBy("instance_name", "ts", "edge")
+        .agg(F.max("is_reset").alias("is_reset"), F.count_if(value.isNull()).alias("bad_samples"))
     )
 
 

@@ -1,44 +1,57 @@
 """Classifying each text once, however often it is replayed or flooded.
 
-Messages here are non-blank and carry the `digest` of their text. A cache entry is a `digest` with the
+Messages here are non-blank and carry the `digest` of their text. A cache entry is a `digest` and its `text`, with the
 `prediction`, `prediction_label` and `classified_at` of the text's first successful message.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moderato.classifiers.base import Classifier
 from moderato.functions import labels
 from moderato.functions.text import digest
-from moderato.operators.scaling import HotKeys, first_per_group, union_all
-from moderato.schemas import POSITION, POSITION_KEY
+from moderato.operators.scaling import HotKeys, first_per_group, union_all, with_running_total
+from moderato.schemas import POSITION
 from moderato.scratch import materialize
 
 _ARRIVAL_ORDER = ("record_ts", *POSITION)
-_RESULT = ("outcome", "attempts", "prediction_label", "from_cache")
+_RESULT = ("outcome", "attempts", "prediction_label")
+
+
+class CachedRun(NamedTuple):
+    """One result per message, the new cache entries, and the discarded results of messages that were sent in vain."""
+
+    results: DataFrame
+    new_entries: DataFrame
+    surplus: DataFrame
 
 
-def keyed_by_text(messages: DataFrame, classifier: Classifier) -> DataFrame:
-    """The non-blank messages with their `digest`, and with the text only if the classifier reads it."""
-    keyed = messages.where(~F.col("blank")).withColumn("digest", digest("text"))
-    return keyed if classifier.reads_text else keyed.drop("text")
+def keyed_by_text(messages: DataFrame) -> DataFrame:
+    """The non-blank messages with their `digest`."""
+    return messages.where(~F.col("blank")).withColumn("digest", digest("text"))
 
 
-def classify_each_text_once(
-    messages: DataFrame, classifier: Classifier, cache: DataFrame | None = None, second_wave: int = 8
-) -> tuple[DataFrame, DataFrame]:
-    """Return one result per message, and the new cache entries. `messages` is read several times.
+def classify_each_text_once(messages: DataFrame, classifier: Classifier, cache: DataFrame | None = None) -> CachedRun:
+    """A text's messages keep their own results up to its first success, and reuse that answer afterwards.
 
-    A text's messages keep their own results up to its first success, and reuse that answer afterwards. Asking
-    strictly one by one would take a job per failure, so the classifier is asked in three waves: the first
-    message of each new text, then `second_wave` more of each unanswered text, then whatever is still open.
+    Asking strictly one by one would take a job per failure. So each unanswered text sends its messages in waves of 1,
+    2, 4 and so on. Those that follow the success in its wave are the surplus, which never outnumbers the failures.
+    `messages` is read several times.
     """
     hot = HotKeys.of(messages, "digest", spread_by=POSITION)
     new = messages if cache is None else hot.join(messages, cache.select("digest"), "left_anti")
-    first = materialize(classifier.classify(_earliest(new, 1)), "answers")
+    earliest = first_per_group(new, ["digest"], list(map(F.asc, _ARRIVAL_ORDER)), 1).drop("place")
+    first = materialize(classifier.classify(earliest), "answers")
     failed_first = first.where(~labels.succeeded()).select("digest", _arrival().alias("failed"))
     waiting = hot.join(new, failed_first).where(_arrival() > F.col("failed")).drop("failed")
-    own = first.unionByName(_ask_again(materialize(waiting, "waiting"), classifier, hot, second_wave))
+
+    later = union_all([first.limit(0), *_later_waves(materialize(waiting, "waiting"), classifier, hot)])
+    later = hot.join(later, _first_successes(later), "left")
+    is_surplus = F.coalesce(_arrival() > F.col("answered"), F.lit(False))
+    own = first.unionByName(later.where(~is_surplus).drop("answered"))
 
     answers = own.where(labels.succeeded())
     lookup = [answers.select("digest", "prediction_label", _arrival().alias("answered"))]
@@ -50,27 +63,23 @@ def classify_each_text_once(
         .withColumns({"outcome": F.lit(labels.OK), "attempts": F.lit(0), "from_cache": F.lit(True)})
     )
     results = [own.withColumn("from_cache", F.lit(False)), reused]
-    return (
-        union_all([part.select(*POSITION, *_RESULT) for part in results]),
-        answers.select("digest", "prediction", "prediction_label", "classified_at"),
-    )
-
-
-def _ask_again(waiting: DataFrame, classifier: Classifier, hot: HotKeys, wave: int) -> DataFrame:
-    """The own results of the messages that follow a failure, up to each text's first success."""
-    asked = materialize(classifier.classify_part(_earliest(waiting, wave)), "answers")
-    still_open = hot.join(waiting, _first_successes(asked), "left_anti").join(asked, POSITION_KEY, "left_anti")
-    if not still_open.isEmpty():
-        asked = asked.unionByName(materialize(classifier.classify_part(still_open), "answers"))
-    return (
-        hot.join(asked, _first_successes(asked), "left")
-        .where(F.col("answered").isNull() | (_arrival() <= F.col("answered")))
-        .drop("answered")
+    return CachedRun(
+        union_all([part.select(*POSITION, *_RESULT, "from_cache") for part in results]),
+        answers.select("digest", "text", "prediction", "prediction_label", "classified_at"),
+        later.where(is_surplus).select(*POSITION, *_RESULT),
     )
 
 
-def _earliest(messages: DataFrame, per_text: int) -> DataFrame:
-    return first_per_group(messages, ["digest"], list(map(F.asc, _ARRIVAL_ORDER)), per_text).drop("place")
+def _later_waves(waiting: DataFrame, classifier: Classifier, hot: HotKeys) -> list[DataFrame]:
+    """The stored results of each wave after the first, until every text has an answer or no message left."""
+    queued, waves = with_running_total(waiting, "turn", F.lit(1), _ARRIVAL_ORDER, ["digest"]), []
+    for wave_no in count(2):
+        queued = materialize(queued, "queue")
+        if queued.isEmpty():
+            return waves
+        is_due = F.col("turn") <= 2**wave_no - 2
+        waves.append(materialize(classifier.classify_part(queued.where(is_due).drop("turn")), "answers"))
+        queued = hot.join(queued.where(~is_due), _first_successes(waves[-1]), "left_anti")
 
 
 def _first_successes(results: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato import defaults
@@ -24,16 +23,12 @@ from moderato.sinks import recent_json
 from moderato.sources.message_log import LogArchive
 from moderato.sources.tables import read_table
 from moderato.streaming.consumer import Consumer
-from moderato.streaming.replay import Replay
+from moderato.streaming.replay import Replay, crash
 from moderato.streaming.unanswered import UnansweredMonitor
 
 _ANSWER = ("prediction", "prediction_label", "processing_time_ms", "classified_at")
 
 
-class RehearsedCrash(Exception):
-    """Raised on purpose, between storing a micro-batch and recording it as done."""
-
-
 def classify_log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify all retained messages in one run with up to three attempts each, keeping the failures."""
     table = results_table(spark, scratch_folder(spark, "results"))
@@ -115,20 +110,20 @@ def stream_recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_classify_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the consumer stops, then crashes after storing a batch, then runs to the end."""
     replay, consumer = _consumer_on_replay(spark, data_dir)
-
-    def crash(summary: Row) -> None:
-        raise RehearsedCrash(f"after storing batch {summary.batch_id}")
-
     replay.run_next(replace(consumer, run_no=1).start)
-    try:
-        replay.run_next(replace(consumer, run_no=2, on_batch=crash).start)
-    except StreamingQueryException as failure:
-        if RehearsedCrash.__name__ not in str(failure):
-            raise
+    replay.crash_in_next(replace(consumer, run_no=2, on_batch=crash).start)
     replay.run_to_end(replace(consumer, run_no=3).start)
     return consumer.results.read().select(*POSITION, "outcome", "attempts", "prediction_label", "run_no")
 
 
+def stream_consumer_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log through a consumer that stores its calls, and return the panels that it keeps from them."""
+    replay, consumer = _consumer_on_replay(spark, data_dir)
+    consumer = replace(consumer, classifier=replace(consumer.classifier, keep_calls=True))
+    replay.run_to_end(consumer.start)
+    return consumer.monitor.panel.read()
+
+
 def stream_unanswered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay messages and replies as two streams, and list the messages without a good answer in two minutes."""
     records = Replay(inputs.subscribed_records(spark, data_dir))
@@ -144,7 +139,7 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consumer_on_replay(spark: SparkSession, data_dir: str, recent_rows: int = 0) -> tuple[Replay, Consumer]:
-    replay = Replay(inputs.subscribed_records(spark, data_dir))
+    replay = Replay(inputs.subscribed_records(spark, data_dir), in_order_of="record_offset")
     log, classifier = LogArchive(spark, replay.inbox), inputs.recorded_replies(spark, data_dir)
     routes = inputs.routes(spark, data_dir)
     return replay, Consumer(spark, log, classifier, routes, replay.output, recent_rows=recent_rows)

@@ -11,8 +11,8 @@ from moderato.sources.message_log import LogArchive
 from moderato.sources.tables import read_table, table_path
 
 
-def log_archive(spark: SparkSession, data_dir: str) -> LogArchive:
-    return LogArchive(spark, table_path(data_dir, "log_records"))
+def log_archive(spark: SparkSession, data_dir: str, max_files: int | None = None) -> LogArchive:
+    return LogArchive(spark, table_path(data_dir, "log_records"), max_files)
 
 
 def subscribed_records(spark: SparkSession, data_dir: str) -> DataFrame:

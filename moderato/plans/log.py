@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.jobs.classification import quarantine
+from moderato.jobs.maintenance import compact_and_expire
 from moderato.operators import log_health, messages
 from moderato.operators.routing import attribute_source
+from moderato.operators.ticks import latest
 from moderato.plans import inputs
 from moderato.schemas import POSITION
 from moderato.scratch import scratch_folder
 from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
-from moderato.sources.message_log import FolderLog, KafkaLog
+from moderato.sources.folder_log import FolderLog
+from moderato.sources.message_log import KafkaLog
 from moderato.sources.tables import read_table
 from moderato.streaming.relay import start_receiver
 from moderato.streaming.schedule import Schedule
 
 BROKER_SETTING = "spark.moderato.bootstrapServers"
+_DELIVERIES = 3
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +61,15 @@ def approx_frequent_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.frequent_texts(inputs.messages_with_copies(spark, data_dir))
 
 
+def compact_and_expire_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the archive to a folder log in parts, maintain that log, and list the records that it then holds."""
+    records, log = read_table(spark, data_dir, "log_records"), FolderLog(spark, scratch_folder(spark, "log"))
+    for part in range(_DELIVERIES):
+        log.write_messages(records.where(F.pmod("record_offset", F.lit(_DELIVERIES)) == part))
+    compact_and_expire(log, read_table(spark, data_dir, "broker_topics"), latest(records, F.col("record_ts")))
+    return log.read_all().select(*POSITION, "record_ts", F.sha2("record_value", 256).alias("value_sha256"))
+
+
 def relay_through_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a broker end to end: send the archived messages by their sources' routes, and return what arrives.
 

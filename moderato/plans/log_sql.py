@@ -34,3 +34,9 @@ FROM (SELECT DISTINCT topic, partition_no, record_offset, record_ts FROM log_rec
 WINDOW by_offset AS (PARTITION BY topic, partition_no ORDER BY record_offset)
 QUALIFY missing > 0
 """
+
+UNEXPIRED_RECORDS = """
+SELECT DISTINCT topic, partition_no, record_offset, record_ts, sha256(record_value) AS value_sha256
+FROM (SELECT *, max(record_ts) OVER () AS as_of FROM log_records) LEFT JOIN broker_topics USING (topic)
+WHERE coalesce(retention_ms, -1) < 0 OR epoch_us(as_of) - epoch_us(record_ts) <= retention_ms::HUGEINT * 1000
+"""

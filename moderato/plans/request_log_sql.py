@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in `request_log`."""
 
-from moderato.plans.common_sql import floor_to
+from moderato.plans.common_sql import RESULTS, floor_to
 
 _REQUESTS = f"""
 lines AS (
@@ -137,3 +137,24 @@ SELECT minute_start, handler, count(*) FILTER (logged_at < minute_start + INTERV
     count(*) - on_time AS late
 FROM (SELECT *, {floor_to("ts", 60)} AS minute_start FROM lines) GROUP BY 1, 2
 """
+
+CONSUMER_CALL_PANELS = f"""
+WITH {RESULTS},
+request_log AS (
+    SELECT (topic, partition_no, record_offset, attempt_no) AS request_id, sent_at AS ts, '/forward' AS handler,
+        'POST' AS http_method, coalesce(http_status::VARCHAR, 'no_answer') AS status, duration_us
+    FROM classifier_replies JOIN results USING (topic, partition_no, record_offset)
+    WHERE attempt_no BETWEEN 1 AND attempts
+), {_LATENCY},
+hours AS (
+    SELECT status, tick, count(*) AS hour_calls, count(*) / sum(count(*)) OVER (PARTITION BY tick) AS share,
+        count(*) FILTER (ts >= tick - INTERVAL 1 MINUTE) / 60 AS per_second
+    FROM {_in_range(3600)} GROUP BY 1, 2
+),
+totals AS (
+    SELECT status, next_tick AS tick, sum(count(*)) OVER (PARTITION BY status ORDER BY next_tick)::BIGINT AS total_calls
+    FROM lines GROUP BY 1, 2
+)
+SELECT status, tick, hour_calls, share, total_calls, per_second, mean_s, band, p50_s, p95_s, p99_s
+FROM hours ASOF JOIN totals USING (status, tick) LEFT JOIN panel USING (status, tick)
+"""

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from moderato import defaults
 from moderato.functions.clock import in_last
-from moderato.jobs.metrics import refresh_dashboard
+from moderato.jobs.metrics import Dashboard
 from moderato.operators import series
 from moderato.scratch import scratch_folder
-from moderato.sinks.versioned import VersionedTable
 from moderato.sources.tables import read_table
-from moderato.streaming.monitors import CounterMonitor
+from moderato.streaming.monitors import CounterMonitor, DashboardMonitor
 from moderato.streaming.replay import Replay
 
 
@@ -61,7 +60,15 @@ def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one snapshot of all metric panels for the last hour, and return it."""
-    return refresh_dashboard(_samples(spark, data_dir), VersionedTable(spark, scratch_folder(spark, "dashboard")))
+    return Dashboard(spark, scratch_folder(spark, "dashboard")).refresh(_samples(spark, data_dir))
+
+
+def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the samples, in no order, through the job that keeps that snapshot current, and return its last one."""
+    replay = Replay(_samples(spark, data_dir))
+    monitor = DashboardMonitor(replay.stream(), replay.output)
+    replay.run_to_end(monitor.start)
+    return monitor.read()
 
 
 def stream_counter_increase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """What the CSV and comment senders deliver."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,24 +10,25 @@ from moderato.functions import labels
 from moderato.jobs import senders
 from moderato.jobs.classification import results_table
 from moderato.jobs.offline_flow import merge_sources, run_offline_flow
-from moderato.operators import comments, csv_cells, threads
+from moderato.operators import comments, csv_cells, edits, threads
 from moderato.operators.messages import extract_text
 from moderato.operators.scaling import on_all_cores
 from moderato.plans import inputs
 from moderato.scratch import scratch_folder
 from moderato.sources.csv_folder import CsvFolder, restore_objects
 from moderato.sources.feeds import RecordedFeeds
-from moderato.sources.message_log import FolderLog
+from moderato.sources.folder_log import FolderLog
 from moderato.sources.tables import read_table
 from moderato.streaming.bounded_dedup import ApproximateDedup, ExpiringDedup
-from moderato.streaming.replay import Replay
+from moderato.streaming.replay import Replay, crash
+from moderato.streaming.reports import ChunkReport, PollReport
 from moderato.streaming.senders import start_comment_sender, start_csv_sender
 
 
 def ingest_csv_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived dumps as files, send their text cells to a log, and read that log back."""
     work, archive = scratch_folder(spark, "csv-ingest"), read_table(spark, data_dir, "csv_objects")
-    dumps, log = CsvFolder(spark, f"{work}/dumps", archive=archive), FolderLog(spark, f"{work}/log", senders.CSV_ORIGIN)
+    dumps, log = CsvFolder(spark, f"{work}/dumps", restored=True), FolderLog(spark, f"{work}/log", senders.CSV_ORIGIN)
     restore_objects(archive, dumps.path)
     senders.send_csv_dumps(dumps, inputs.routing(spark, data_dir), log)
     return extract_text(log.read_all()).select("object_key", "seq", "chunk_no", "topic", "partition_no", "text")
@@ -34,12 +38,24 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the dumps arrive in a watched folder across restarts, and count the records sent per dump and text."""
     archive, routing = read_table(spark, data_dir, "csv_objects"), inputs.routing(spark, data_dir)
     replay = Replay(archive, write=restore_objects)
-    dumps, log = CsvFolder(spark, replay.inbox, archive=archive), FolderLog(spark, replay.output, senders.CSV_ORIGIN)
+    dumps, log = CsvFolder(spark, replay.inbox, restored=True), FolderLog(spark, replay.output, senders.CSV_ORIGIN)
     replay.run_to_end(lambda schedule: start_csv_sender(dumps, routing, log, schedule))
     sent = extract_text(log.read_all())
     return sent.groupBy("object_key", "text", "topic", "partition_no").agg(F.count("*").alias("copies"))
 
 
+def stream_csv_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off all dumps as a backlog, a fifth per micro-batch and with a crash on the way, and return the report."""
+    archive, routing = read_table(spark, data_dir, "csv_objects"), inputs.routing(spark, data_dir)
+    replay = Replay(archive, slices=1, write=restore_objects)
+    dumps, log = CsvFolder(spark, replay.inbox, restored=True), FolderLog(spark, f"{replay.output}/log")
+    report, max_files = ChunkReport(spark, replay.output), max(math.ceil(archive.count() / 5), 1)
+    start = partial(start_csv_sender, dumps, routing, log, max_files=max_files, report=report)
+    replay.crash_in_next(partial(start, on_batch=crash))
+    replay.run_to_end(start)
+    return report.read()
+
+
 def csv_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages in each chunk of each dump, with the running total of its source."""
     return csv_cells.chunk_counts(_cells(spark, data_dir))
@@ -82,6 +98,14 @@ def stream_comment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(log.read_all()).select("text", "topic", "partition_no", "feed", "poll_id")
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running comment sender's report of every poll, in which a dead feed differs from a quiet one."""
+    replay, routing = Replay(_pages(spark, data_dir), in_order_of="fetched_at"), inputs.routing(spark, data_dir)
+    log, report = FolderLog(spark, f"{replay.output}/log"), PollReport(spark, replay.output)
+    replay.run_to_end(partial(start_comment_sender, replay.stream(), routing, log, report=report))
+    return report.polls.read().drop("batch_id")
+
+
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a sender that forgets a text after ten quiet minutes would send, and when."""
     replay = Replay(_pages(spark, data_dir), in_order_of="fetched_at")
@@ -91,11 +115,9 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_comment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a sender that remembers texts in a Bloom filter would send. The filter is sized by an estimate."""
-    pages = _pages(spark, data_dir)
-    estimate = comments.clean_comments(pages).agg(F.approx_count_distinct("text")).first()[0]
-    replay = Replay(pages)
-    job = ApproximateDedup(replay.stream(), replay.output, expected_texts=max(estimate, 1000))
+    """What a sender that remembers texts in a Bloom filter would send. The filter grows as they come."""
+    replay = Replay(_pages(spark, data_dir))
+    job = ApproximateDedup(replay.stream(), replay.output)
     replay.run_to_end(job.start)
     return job.sent.read().select("text", "feed", "poll_id")
 
@@ -115,6 +137,12 @@ def feed_poll_overflows(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.poll_overflows(_pages(spark, data_dir))
 
 
+def edited_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each edit of a comment between polls: is its new text sent again, and does the word list judge it otherwise?"""
+    revisits = on_all_cores(read_table(spark, data_dir, "feed_revisits"))
+    return edits.comment_edits([_pages(spark, data_dir), revisits], inputs.wordlist(spark, data_dir))
+
+
 def comment_thread_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which reply threads turn toxic, judged by the word list."""
     return threads.thread_toxicity(threads.distinct_comments(_pages(spark, data_dir), inputs.wordlist(spark, data_dir)))

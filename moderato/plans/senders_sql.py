@@ -184,3 +184,50 @@ SELECT consumed.*,
         ELSE 'non_toxic' END AS verdict
 FROM consumed, term_list
 """
+
+POLL_HEALTH = f"""
+WITH {_COMMENTS},
+polls AS (
+    SELECT poll_id, feed, fetched_at, fetch_result, coalesce(new_texts, 0) AS sent,
+        count(*) FILTER (fetch_result = 'ok') OVER (PARTITION BY feed ORDER BY fetched_at, poll_id) AS good_polls
+    FROM pages LEFT JOIN (SELECT poll_id, count(*) AS new_texts FROM first_arrivals GROUP BY ALL) USING (poll_id)
+)
+SELECT * EXCLUDE (good_polls), sum(sent) OVER (ORDER BY fetched_at, poll_id)::BIGINT AS total_sent,
+    count(*) FILTER (fetch_result <> 'ok') OVER (PARTITION BY feed, good_polls ORDER BY fetched_at, poll_id)
+        AS failed_in_row,
+    max(fetched_at) FILTER (sent > 0) OVER (PARTITION BY feed ORDER BY fetched_at, poll_id) AS last_sent_at
+FROM polls
+"""
+
+CHUNKS_AND_EMPTY_DUMPS = f"""
+WITH {_CELLS}
+SELECT object_key, chunk_no, source_name, 'sent' AS file_result, count(*) AS messages FROM cells GROUP BY ALL
+UNION ALL
+SELECT object_key, 0, source_name, if(column_no IS NULL, 'no_column', 'no_cells'), 0
+FROM csv_objects LEFT JOIN text_columns USING (object_key) ANTI JOIN cells USING (object_key)
+"""
+
+_IN_ORDER = "ORDER BY fetched_at, poll_id, table_no, child_no"
+
+
+def _sightings(table_no: int) -> str:
+    return f"""(
+        WITH {_COMMENTS}
+        SELECT comments.*, name, {table_no} AS table_no FROM comments JOIN children USING (poll_id, child_no))"""
+
+
+COMMENT_EDITS = f"""
+WITH {TERM_LIST},
+sightings AS (FROM {_sightings(0)} UNION ALL FROM (WITH feed_pages AS (FROM feed_revisits) FROM {_sightings(1)})),
+compared AS (
+    SELECT *, lag(text) OVER of_name AS old_text, lag(verdict) OVER of_name AS old_verdict,
+        row_number() OVER (PARTITION BY text {_IN_ORDER}) = 1 AS sent_again
+    FROM (
+        SELECT sightings.*, if(len({hit_terms("text")}) > 0, 'toxic', 'non_toxic') AS verdict FROM sightings, term_list)
+    WINDOW of_name AS (PARTITION BY name {_IN_ORDER})
+)
+SELECT name AS comment_name, row_number() OVER (PARTITION BY name {_IN_ORDER})::INT AS edit_no, feed, poll_id,
+    fetched_at, old_text, text AS new_text, sent_again, old_verdict, verdict AS new_verdict,
+    old_verdict <> verdict AS verdict_changed
+FROM compared WHERE name IS NOT NULL AND text <> old_text
+"""

@@ -7,9 +7,14 @@ POSITION = ("topic", "partition_no", "record_offset")
 # key alone, which works for the offset and not for the topic.
 POSITION_KEY = ["record_offset", "topic", "partition_no"]
 
+# What is known of every call to the classifier, whether or not an answer came.
+CALL_DETAILS = ("sent_at", "duration_us", "http_status", "transport_error")
+
 # The columns that name a metric series. Null is a label value like any other.
 SERIES = ("metric", "instance_name", "handler", "http_method", "status", "le")
 
+_PAGES = "poll_id bigint, feed string, fetched_at timestamp, http_status int, payload string"
+
 TABLES = {
     "log_records": (
         "topic string, partition_no int, record_offset bigint, record_ts timestamp, "
@@ -21,7 +26,8 @@ TABLES = {
         "duration_us bigint, http_status int, transport_error string, reply_body string"
     ),
     "csv_objects": "object_key string, source_name string, modified_at timestamp, csv_text string",
-    "feed_pages": "poll_id bigint, feed string, fetched_at timestamp, http_status int, payload string",
+    "feed_pages": _PAGES,
+    "feed_revisits": _PAGES,
     "request_log": (
         "request_id bigint, ts timestamp, logged_at timestamp, instance_name string, handler string, "
         "http_method string, status string, duration_us bigint"

@@ -6,6 +6,7 @@ and becomes visible when a small commit file lists it. A crash before that chang
 
 import dataclasses
 import json
+import time
 from collections import deque
 from collections.abc import Iterator, Sequence
 
@@ -37,18 +38,20 @@ class VersionedTable:
     before its first try, and its write takes that try's place.
 
     An upsert writes only the changed rows. Beyond `max_folders`, the newest folders are merged.
-    A writer removes what it wrote `keep_versions` commits after it is superseded, and nothing else.
+    A writer removes what it wrote once that has been superseded for `keep_s` seconds, and nothing else.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_folders: int = 16, keep_versions: int = 64
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_folders: int = 16, keep_s: float = 21_600
     ):
         self.spark = spark
         self.key = list(key)
         self._max_folders = max_folders
         self._data = ManagedFolder(spark, path)
         self._commits = ManagedFolder(spark, self._data / "_commits")
-        self._own_commits: deque[Commit] = deque(maxlen=keep_versions)
+        self._own_commits: deque[Commit] = deque()
+        self._keep_s = keep_s
+        self._committed_at: deque[float] = deque()
 
     def latest(self, before_batch: int | None = None) -> Commit | None:
         """The newest commit, passing over earlier tries of the given micro-batch; None for a new table."""
@@ -111,9 +114,20 @@ class VersionedTable:
         commit = Commit(version, [*on_top_of, folder], schema, self.key, batch_id, note or {})
         self._commits.write_new(_file_name(version), json.dumps(dataclasses.asdict(commit)))
         self._own_commits.append(commit)
+        self._committed_at.append(time.monotonic())
+        self._remove_expired()
+        return commit
+
+    def _remove_expired(self) -> None:
+        """The version before the newest micro-batch always stays, since a replay of that batch starts from it."""
+        newest_batch = self._own_commits[-1].batch_id
+        while len(self._own_commits) > 1 and time.monotonic() - self._committed_at[1] >= self._keep_s:
+            if newest_batch is not None and self._own_commits[1].batch_id == newest_batch:
+                break
+            self._own_commits.popleft()
+            self._committed_at.popleft()
         self._commits.remove_own(keep={_file_name(kept.version) for kept in self._own_commits})
         self._data.remove_own(keep={name for kept in self._own_commits for name in kept.folders})
-        return commit
 
     def _history(self) -> Iterator[Commit]:
         """The commits, newest first. A writer knows its own last one, and rarely has to list the others."""

@@ -1,5 +1,6 @@
 """A folder or object-store prefix of UTF-8 CSV dumps, each with its own header."""
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -7,60 +8,86 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.files import Folder
-from moderato.operators.csv_cells import cells_of_blocks, cells_of_documents
+from moderato.files import Folder, literal
+from moderato.operators.csv_cells import only_cells, parse_blocks, parse_documents
+from moderato.operators.scaling import union_all
+from moderato.sources.tables import file_stream
+
+logger = logging.getLogger(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SHARDS = 48
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
+# The endings by which Hadoop chooses a decompressor.
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+# A restored dump carries this in its path, as hexadecimal JSON cut into folder names that every file system allows.
+_IDENTITY = "k string, s string, t bigint"
+_NAME_CHARS = 240
+
+# Spark lists a folder's entries in parallel only if there are more than 32.
+_MIN_SHARDS = 48
+
 
 @dataclass(frozen=True)
 class CsvFolder:
     """The dumps under `path`. A dump's `object_key` is its relative path, and `source_name` its sender.
 
-    Dumps written by `restore_objects` get both from the `archive` they came from instead.
+    Dumps that were `restored` by `restore_objects` have the key, source and time that they had in the archive.
 
-    Files up to `whole_file_bytes` are parsed by one task each, without a shuffle. Larger ones are read in
-    splits and parsed in blocks of `block_lines`, so no file has to fit into one task.
+    Plain files up to `whole_file_bytes` are parsed by one task each, without a shuffle. Larger ones, and compressed
+    ones of any size, are read by lines and parsed in blocks of `block_lines`, so no file has to fit into one task.
     """
 
     spark: SparkSession
     path: str
     column: str = defaults.CSV_TEXT_COLUMN
     source_name: str = defaults.CSV_SOURCE
-    archive: DataFrame | None = None
+    restored: bool = False
     whole_file_bytes: int = 32 * 2**20
     block_lines: int = 4096
-
-    def read_csv_texts(self, paths: list[str] | None = None) -> DataFrame:
-        """The non-empty cells of all dumps, or of those at `paths`: object_key, source_name, seq, text."""
-        files = self.spark.read.format("binaryFile").load(_literal(paths or [self.path]), recursiveFileLookup=True)
-        is_large = F.col("length") > self.whole_file_bytes
-        documents = files.where(~is_large).select(_file(), F.col("content").cast("string").alias("csv_text"))
-        cells = cells_of_documents(self._identify(documents), self.column)
-        large_paths = paths_of(files.where(is_large))
-        if large_paths:
-            cells = cells.unionByName(self._identify(cells_of_blocks(self._blocks(large_paths), self.column)))
-        return cells
-
-    def sources(self) -> DataFrame:
-        """Each `source_name` that dumps can carry."""
-        if self.archive is not None:
-            return self.archive.select("source_name").distinct()
-        return self.spark.range(1, numPartitions=1).select(F.lit(self.source_name).alias("source_name"))
+    skip_hidden: bool = False
+
+    def read_csv_texts(self) -> DataFrame:
+        """The non-empty cells of all dumps: object_key, source_name, seq, text."""
+        self.check_names()
+        return only_cells(self.parse()).select("object_key", "source_name", "seq", "text")
+
+    def parse(self, paths: list[str] | None = None) -> DataFrame:
+        """The rows that `csv_cells` describes, at least one for every dump, or for every one at `paths`.
+
+        Spark does not show files of zero bytes, which hold no text to lose.
+        """
+        where = [literal(path) for path in paths or [self.path]]
+        files = self.spark.read.format("binaryFile").load(where, recursiveFileLookup=True)
+        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
+        by_lines = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
+        documents = files.where(~by_lines).select(_file(), F.col("content").cast("string").alias("csv_text"))
+        parts = [parse_documents(self._identify(documents), self.column)]
+        others = files.where(by_lines).select(_file())
+        if not others.isEmpty():
+            lines = self.spark.read.text(where, recursiveFileLookup=True).where(by_lines)
+            parts += [self._identify(parse_blocks(self._blocks(lines), self.column)), self._identify(others)]
+        return union_all(parts)
+
+    def check_names(self) -> None:
+        """Spark reads no file below a name that begins with `_` or a dot. Refuse such dumps, or warn of them."""
+        hidden = [] if self.restored else Folder(self.spark, self.path).hidden()
+        if not hidden:
+            return
+        problem = f"{len(hidden)} hidden entries in {self.path} cannot be read, such as {', '.join(hidden[:10])}"
+        if not self.skip_hidden:
+            raise ValueError(f"{problem}; rename them, or choose to skip them")
+        logger.warning(problem)
 
     def watch(self, max_files: int | None = None) -> DataFrame:
-        """A stream of the `path` of each new dump. Contents are left to `read_csv_texts`."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        # By default Spark ignores a file that is a week older than the newest, as a copied dump may be.
-        return reader.load(self.path, recursiveFileLookup=True, maxFileAge="36500d").select("path")
-
-    def _blocks(self, paths: list[str]) -> DataFrame:
+        """A stream of the `path` of each new dump. Contents are left to `parse`."""
+        reader = file_stream(self.spark, max_files).format("binaryFile").schema(_FILE_SCHEMA)
+        return reader.load(self.path, recursiveFileLookup=True).select("path")
+
+    def _blocks(self, lines: DataFrame) -> DataFrame:
         """Runs of consecutive lines. A task reads a split in order, so a retry numbers its lines alike."""
-        lines = self.spark.read.text(_literal(paths)).select(
+        lines = lines.select(
             _file(),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("line_no"),
@@ -73,45 +100,37 @@ class CsvFolder:
         )
 
     def _identify(self, rows: DataFrame) -> DataFrame:
-        """Replace the URI in `file` by `object_key` and `source_name`."""
-        if self.archive is not None:
-            names = self.archive.select(_object_id(), "object_key", "source_name")
-            restored = rows.withColumn("object_id", F.regexp_extract("file", "/object_id=([0-9a-f]+)/", 1))
-            return restored.join(names, "object_id").drop("file", "object_id")
-        root = re.sub(_SCHEME_AND_HOST, "", Folder(self.spark, self.path).uri)
-        # url_decode is meant for forms, and would read a plus sign as a space.
-        path = F.url_decode(F.replace(F.regexp_replace("file", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-        relative = F.nullif(F.substr(path, F.lit(len(root.rstrip("/")) + 2)), F.lit(""))
-        object_key = F.coalesce(relative, F.substring_index(path, "/", -1))
-        return rows.withColumns({"object_key": object_key, "source_name": F.lit(self.source_name)}).drop("file")
-
-
-def paths_of(files: DataFrame) -> list[str]:
-    """The paths in a file listing: a part of the list that Spark holds anyway to plan the scan."""
-    return [row.path for row in files.select("path").collect()]
+        """Replace `file` by `object_key`, `source_name` and `modified_at`."""
+        if self.restored:
+            encoded = F.concat_ws("", F.regexp_extract_all("file.uri", F.lit(r"/name\d+=x([0-9A-F]*)")))
+            identity = F.from_json(F.unhex(encoded).cast("string"), _IDENTITY)
+            found = identity["k"], identity["s"], F.timestamp_micros(identity["t"])
+        else:
+            root = re.sub(_SCHEME_AND_HOST, "", Folder(self.spark, self.path).uri)
+            # url_decode is meant for forms, and would read a plus sign as a space.
+            path = F.url_decode(F.replace(F.regexp_replace("file.uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+            relative = F.nullif(F.substr(path, F.lit(len(root.rstrip("/")) + 2)), F.lit(""))
+            found = F.coalesce(relative, F.substring_index(path, "/", -1)), F.lit(self.source_name), F.col("file.time")
+        return rows.withColumns(dict(zip(("object_key", "source_name", "modified_at"), found))).drop("file")
 
 
 def restore_objects(archive: DataFrame, path: str, subfolders: tuple[str, ...] = ()) -> None:
     """Write each row of a `csv_objects` table out as a file, below the values of the `subfolders` columns.
 
-    Files are placed by a hash of their key, since a key need not be a legal path on this file system. A fixed
-    number of shards above them lets Spark list them with that many tasks, and not with one task per file.
+    A key need not be a legal path on this file system, so it is encoded. Above the files lies a shard for each
+    writing task, which lets Spark list them with as many tasks, and not with one task per file.
     """
-    shard = F.pmod(F.hash("object_key"), F.lit(_SHARDS)).alias("shard")
+    identity = F.struct("object_key", "source_name", F.unix_micros("modified_at")).cast(f"struct<{_IDENTITY}>")
+    named = archive.withColumn("name", F.hex(F.to_json(identity)))
+    starts = range(0, named.agg(F.max(F.length("name"))).first()[0] or 1, _NAME_CHARS)
+    parts = {f"name{start}": F.concat(F.lit("x"), F.substring("name", start + 1, _NAME_CHARS)) for start in starts}
     # Creating a file costs more than shuffling its text, and one split of the table holds thousands of them.
     tasks = max(archive.sparkSession.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
-    files = archive.select(*subfolders, shard, _object_id(), "csv_text").repartition(tasks, "object_id")
-    files.write.partitionBy(*subfolders, "shard", "object_id").text(path)
-
-
-def _object_id() -> Column:
-    return F.sha2("object_key", 256).alias("object_id")
+    shard = F.pmod(F.hash("object_key"), F.lit(max(tasks, _MIN_SHARDS)))
+    files = named.repartition(tasks, "name").withColumns({"shard": shard} | parts)
+    files.select(*subfolders, "shard", *parts, "csv_text").write.partitionBy(*subfolders, "shard", *parts).text(path)
 
 
 def _file() -> Column:
-    return F.col("_metadata.file_path").alias("file")
-
-
-def _literal(paths: list[str]) -> list[str]:
-    """Escape the characters that Spark would read as a glob."""
-    return [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths]
+    details = F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_modification_time").alias("time")
+    return F.struct(*details).alias("file")

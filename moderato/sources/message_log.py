@@ -1,21 +1,17 @@
-"""The message log between senders and consumer: Kafka topics, or a folder of Parquet files.
+"""The message log between senders and consumer: Kafka topics, an archived copy, or a `FolderLog`.
 
-Both read as `topic`, `partition_no`, `record_offset`, `record_ts`, `record_key`, `record_value` and `headers`,
-and both are written from `topic`, `partition_no` and `record_value`.
+All read as `topic`, `partition_no`, `record_offset`, `record_ts`, `record_key`, `record_value` and `headers`,
+and are written from `topic`, `partition_no` and `record_value`.
 """
 
 from dataclasses import dataclass, field
 from typing import Protocol
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from moderato import defaults
-from moderato.files import Folder, draft_name
 from moderato.operators.messages import Topics, decode_messages, decode_records, subscribed, topic_list
-from moderato.schemas import TABLES
 from moderato.sources.tables import read_rows, watch_rows
 
 
@@ -106,55 +102,15 @@ def to_kafka(records: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FolderLog:
-    """A log for running without a broker: `delivery=*/topic=*/partition_no=*` folders of Parquet files.
+class LogArchive:
+    """Parquet files of `log_records` copied from a broker. Offsets may be missing, and records repeated.
 
-    A delivery appears by one rename, and a repeated one is ignored, so several senders can append at once
-    and each record is there exactly once. Offsets are a broker's to assign, and stay null. Further columns
-    are stored beside the record; name them in `extra_columns` to read them.
+    A stream takes up to `max_files` per micro-batch, and the others wait.
     """
 
     spark: SparkSession
     path: str
-    extra_columns: str = ""
-
-    repeats_records = False
-    has_positions = False
-
-    def read_all(self) -> DataFrame:
-        return self._load(self.spark.read)
-
-    def read_message_log(self, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
-        return subscribed(self.read_all(), topics)
-
-    def read_message_stream(self, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
-        return subscribed(self._load(self.spark.readStream), topics)
-
-    def write_messages(self, records: DataFrame, delivery: str | None = None) -> None:
-        folder = Folder(self.spark, self.path)
-        name = f"delivery={delivery or uuid4().hex}"
-        if folder.exists(name):
-            # A replayed micro-batch still has to be computed, so that the stream's state catches up.
-            records.write.format("noop").mode("append").save()
-            return
-        draft = draft_name()
-        stamped = records.withColumn("record_ts", F.current_timestamp())
-        stamped.write.partitionBy("topic", "partition_no").parquet(folder / draft)
-        folder.move(draft, name)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """A consumer may start before any sender, so a missing folder is an empty log."""
-        Folder(self.spark, self.path).create()
-        schema = ", ".join(filter(None, [TABLES["log_records"], "delivery string", self.extra_columns]))
-        return reader.schema(schema).parquet(self.path)
-
-
-@dataclass(frozen=True)
-class LogArchive:
-    """Parquet files of `log_records` copied from a broker. Offsets may be missing, and records repeated."""
-
-    spark: SparkSession
-    path: str
+    max_files: int | None = None
 
     repeats_records = True
     has_positions = True
@@ -163,7 +119,7 @@ class LogArchive:
         return subscribed(read_rows(self.spark, self.path, "log_records"), topics)
 
     def read_message_stream(self, topics: Topics = defaults.SUBSCRIBED_TOPICS) -> DataFrame:
-        return subscribed(watch_rows(self.spark, self.path, "log_records"), topics)
+        return subscribed(watch_rows(self.spark, self.path, "log_records", self.max_files), topics)
 
     def write_messages(self, records: DataFrame, delivery: str | None = None) -> None:
         """Append records that already have their position. Readers drop what a repeat adds."""

@@ -1,6 +1,7 @@
 """The input tables: one `<name>.parquet` file or folder each, in a common data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from moderato.schemas import TABLES
 
@@ -21,7 +22,11 @@ def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def watch_rows(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a growing folder of Parquet files as a stream of rows of the named table."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return file_stream(spark, max_files).schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
+
+
+def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader that takes up to `max_files` new files per micro-batch. The others wait, however old they are."""
+    # By default Spark ignores a file that is a week older than the newest, as a copied or deferred one may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

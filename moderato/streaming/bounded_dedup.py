@@ -1,18 +1,24 @@
 """Deduplicating comments without remembering every text for ever: by expiry, or by a Bloom filter."""
 
+import logging
 import math
 from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moderato.functions.clock import after_epoch, micros, micros_between, shift, tick_after
+from moderato.functions.text import digest
 from moderato.operators.comments import clean_comments, dedup_texts
+from moderato.scratch import cached
 from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
 from moderato.streaming.schedule import Schedule, interval
 
+logger = logging.getLogger(__name__)
+
 
 class ExpiringDedup:
     """Sends a text at each sighting that is more than `expiry_s` after its previous one. Pages come in time order.
@@ -51,40 +57,58 @@ class ExpiringDedup:
 
 
 class ApproximateDedup:
-    """Never sends a text twice, and wrongly skips well under 1% of new ones up to `expected_texts`.
+    """Never sends a text twice, and wrongly skips well under 1% of new ones, however many there are.
 
     The memory is a blocked Bloom filter: a text sets a few bits in one 64-bit word. The words are the rows of
-    a table, so the filter is spread over the cluster, and a lookup is a join. It keeps the size that it was
-    first given.
+    a table, so the filter is spread over the cluster, and a lookup is a join. Its first layer has room for
+    `expected_texts`. When a micro-batch would overfill the newest, a larger and sparser one is added.
     """
 
     BITS_PER_TEXT = 24
+    MORE_BITS_PER_LAYER = 8
     HASHES = 7
 
-    def __init__(self, pages: DataFrame, output: str, expected_texts: int):
-        self.pages = pages
+    def __init__(self, pages: DataFrame, output: str, expected_texts: int = 10_000):
+        self.pages, self.expected_texts = pages, max(expected_texts, 1)
         self.sent = BatchTable(pages.sparkSession, f"{output}/sent")
         self.seen = VersionedTable(pages.sparkSession, f"{output}/seen", key=["word_no"])
-        commit = self.seen.latest()
-        self.words = commit.note["words"] if commit else max(1, math.ceil(expected_texts * self.BITS_PER_TEXT / 64))
 
     def start(self, schedule: Schedule) -> StreamingQuery:
         return schedule.start(clean_comments(self.pages), self._handle_batch)
 
     def _handle_batch(self, comments: DataFrame, batch_id: int) -> None:
-        seen = self.seen.read_if_any(batch_id)
+        previous = self.seen.latest(batch_id)
+        seen = self.seen.read(previous) if previous else None
+        capacities, room = (previous.note["capacities"], previous.note["room"]) if previous else ([], 0)
         with_own_bits = F.col("bits").bitwiseOR(F.col("mask"))
-        unseen = self._look_up(dedup_texts(comments), seen).where(with_own_bits != F.col("bits"))
-        sent = self.sent.append(unseen.select("text", "feed", "poll_id"), batch_id)
-        changed = self._look_up(sent, seen).groupBy("word_no").agg(F.bit_or(with_own_bits).alias("bits"))
-        self.seen.upsert(changed, batch_id, note={"words": self.words})
-
-    def _look_up(self, texts: DataFrame, seen: DataFrame | None) -> DataFrame:
-        """Add each text's `word_no` and `mask`, and the `bits` that this word holds so far."""
+        with cached(dedup_texts(comments.withColumn("digest", digest("text")))) as texts:
+            known = self._look_up(texts, seen, self._layers(capacities)).where(with_own_bits == F.col("bits"))
+            unseen = texts.join(known, "digest", "left_anti")
+            sent = self.sent.append(unseen.select("text", "feed", "poll_id"), batch_id)
+
+        n_sent = sent.count()
+        if n_sent > room:
+            room = max(n_sent, 2 * sum(capacities), self.expected_texts)
+            capacities = [*capacities, room]
+            logger.info("the memory of seen texts now has room for %d", sum(capacities))
+        probes = self._look_up(sent.select(digest("text").alias("digest")), seen, self._layers(capacities)[-1:])
+        changed = probes.groupBy("word_no").agg(F.bit_or(with_own_bits).alias("bits"))
+        self.seen.upsert(changed, batch_id, note={"capacities": capacities, "room": room - n_sent})
+
+    def _layers(self, capacities: list[int]) -> list[tuple[int, int]]:
+        """The range of word numbers that each layer takes."""
+        bits = (texts * (self.BITS_PER_TEXT + n * self.MORE_BITS_PER_LAYER) for n, texts in enumerate(capacities))
+        return list(pairwise(accumulate((math.ceil(count / 64) for count in bits), initial=0)))
+
+    def _look_up(self, texts: DataFrame, seen: DataFrame | None, layers: list[tuple[int, int]]) -> DataFrame:
+        """For each `digest` and layer, its `word_no` and `mask`, and the `bits` that this word holds so far."""
         single_bits = (F.expr(f"shiftleft(1L, int(shiftright(bit_hash, {6 * n}) & 63))") for n in range(self.HASHES))
-        probes = texts.withColumns(
-            {"word_no": F.pmod(F.xxhash64("text"), F.lit(self.words)), "bit_hash": F.xxhash64("text", F.lit(1))}
-        ).withColumn("mask", reduce(lambda mask, bit: mask.bitwiseOR(bit), single_bits))
+        words = [first + F.pmod(F.xxhash64("digest", F.lit(first)), F.lit(end - first)) for first, end in layers]
+        probes = (
+            texts.select("digest", F.explode(F.array(*words).cast("array<bigint>")).alias("word_no"))
+            .withColumn("bit_hash", F.xxhash64("word_no", "digest"))
+            .withColumn("mask", reduce(lambda mask, bit: mask.bitwiseOR(bit), single_bits))
+        )
         if seen is None:
             return probes.withColumn("bits", F.lit(0))
         return probes.join(seen, "word_no", "left").fillna({"bits": 0})

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moderato.functions.clock import MINUTE_S, after_epoch, floor_to, micros
+from moderato.functions.clock import MINUTE_S, at, floor_to, micros
 from moderato.operators.scaling import union_all
+from moderato.operators.ticks import time_span
 from moderato.scratch import cached
 from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
@@ -19,23 +20,24 @@ class ClosedMinutes:
 
     The stream comes in `logged_at` order, and the newest `logged_at` is the job's clock. A windowed
     aggregation would take its clock from `ts` and drop late lines unseen, so the open minutes are kept in a
-    small table instead. Request ids are remembered for `disorder_s`; a line that breaks the order by more than
-    that is dropped, and shows in the stream's progress as `numRowsDroppedByWatermark`.
+    small table instead. No line is dropped, however far out of order. A request id is remembered for `memory_s` after
+    it was read; a copy that comes later still is set aside, once.
     """
 
-    def __init__(self, log: DataFrame, output: str, grace_s: float = 120, disorder_s: float = 3600):
+    def __init__(self, log: DataFrame, output: str, grace_s: float = 120, memory_s: float = 3600):
         spark = log.sparkSession
-        self.log, self.grace_s, self.disorder_s = log, grace_s, disorder_s
+        self.log, self.grace_s, self.memory_s = log, grace_s, memory_s
         self.published = BatchTable(spark, f"{output}/published")
         self.late_requests = BatchTable(spark, f"{output}/late_requests")
         self.open_minutes = VersionedTable(spark, f"{output}/open_minutes")
 
     def start(self, schedule: Schedule) -> StreamingQuery:
+        # A watermark on the time of reading expires the state, and can never find a line late.
         requests = (
-            self.log.withColumn("event_time", after_epoch("logged_at"))
-            .withWatermark("event_time", interval(self.disorder_s))
-            .dropDuplicates(["request_id", "event_time"])
-            .drop("event_time")
+            self.log.withColumn("read_at", F.current_timestamp())
+            .withWatermark("read_at", interval(self.memory_s))
+            .dropDuplicatesWithinWatermark(["request_id"])
+            .drop("read_at")
             .withColumn("minute_start", floor_to("ts", MINUTE_S))
         )
         # A micro-batch without lines cannot move the clock, and would only write empty files.
@@ -69,10 +71,17 @@ class ClosedMinutes:
             carried = [self.open_minutes.read(previous)] if previous else []
             counts = union_all(carried + on_time).groupBy(*_KEY).agg(F.sum("on_time").alias("on_time"))
             is_closed = self._closing_us() <= F.lit(clock_us)
-            self.late_requests.append(requests.where(is_late), batch_id)
+            late = requests.where(is_late)
+            self.late_requests.append(self._not_yet_set_aside(late, batch_id) if previous else late, batch_id)
             self.published.append(counts.where(is_closed), batch_id)
             self.open_minutes.replace(counts.where(~is_closed), batch_id, note={"clock_us": clock_us})
 
+    def _not_yet_set_aside(self, late: DataFrame, batch_id: int) -> DataFrame:
+        """Lines that keep the order are newer than all stored ones, and the scan then skips every file."""
+        first, last = time_span(late, "logged_at")
+        stored = self.late_requests.read().where(F.col("logged_at").between(at(first), at(last)))
+        return late.join(stored.where(F.col("batch_id") < batch_id), "request_id", "left_anti")
+
     def _closing_us(self) -> Column:
         return F.unix_micros("minute_start") + micros(MINUTE_S + self.grace_s)
 

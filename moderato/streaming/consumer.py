@@ -19,6 +19,7 @@ from moderato.sinks.batches import BatchTable
 from moderato.sinks.recent_json import export_recent_json
 from moderato.sinks.versioned import VersionedTable
 from moderato.sources.message_log import MessageLog, messages_in, require_positions
+from moderato.streaming.reports import CallMonitor
 from moderato.streaming.schedule import Schedule
 
 logger = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ class Consumer:
 
     A `recent_rows` of 0 turns the second off. With `export_folder`, it is also published there as JSON.
     `on_batch` receives the `batch_summary` of each non-empty micro-batch, after its results are stored.
-    `run_no` is stored with each result, to tell deployments apart.
+    `run_no` is stored with each result, to tell deployments apart. If the classifier reports its calls, they are
+    stored and shown by the `monitor`.
     """
 
     spark: SparkSession
@@ -56,6 +58,10 @@ class Consumer:
     def recent(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.output}/recent")
 
+    @cached_property
+    def monitor(self) -> CallMonitor:
+        return CallMonitor(self.spark, self.output)
+
     def predictions(self) -> DataFrame:
         return prediction_records(self.results.read())
 
@@ -68,10 +74,10 @@ class Consumer:
     def _handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Classify once, by writing the results. Everything else is derived from what was written."""
         with cached(messages):
-            # Counting fills the cache, so that joins are planned by the true size of the micro-batch.
-            logger.debug("batch %d: classifying %d messages", batch_id, messages.count())
             classified = attribute_source(self.classifier.classify_part(messages), self.routes)
             stored = self.results.append(classified.withColumn("run_no", F.lit(self.run_no).cast("int")), batch_id)
+        if "calls" in stored.columns:
+            self.monitor.record(stored, batch_id)
         if self.recent_rows:
             self._merge_recent(prediction_records(stored), batch_id)
         if summary := batch_summary(stored).first():

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moderato import defaults
 from moderato.classifiers.base import LocalClassifier
-from moderato.functions.clock import MINUTE_S, ceil_to
+from moderato.functions.clock import MINUTE_S, at, ceil_to
 from moderato.functions.numeric import is_finite
-from moderato.operators import series
+from moderato.operators import dashboard, series
 from moderato.operators.history import current_verdicts
-from moderato.operators.messages import Topics, decode_records, once_per_position
-from moderato.operators.predictions import toxicity_by_window
+from moderato.operators.messages import Topics
+from moderato.operators.predictions import toxicity_by_window, with_toxic_share
 from moderato.operators.request_panels import Panel
 from moderato.operators.routing import attribute_source
 from moderato.schemas import SERIES
 from moderato.scratch import cached
+from moderato.sinks.batches import BatchTable
 from moderato.sinks.totals import add_to_totals
 from moderato.sinks.versioned import VersionedTable
-from moderato.sources.message_log import MessageLog
+from moderato.sources.message_log import MessageLog, messages_in
 from moderato.streaming.schedule import Schedule
 
 
@@ -73,12 +75,12 @@ class ToxicityMonitor(Monitor):
         self.log, self.classifier, self.routes = log, classifier, routes
 
     def start(self, schedule: Schedule) -> StreamingQuery:
-        messages = decode_records(schedule.within_horizon(self.stream, "record_ts"))
-        results = self.classifier.classify(messages).drop("text")
-        if self.log.repeats_records:
-            results = once_per_position(results)
-        windows = toxicity_by_window(attribute_source(results, self.routes))
-        return schedule.start(windows, self.table.upsert, "update")
+        def add(messages: DataFrame, batch_id: int) -> None:
+            with cached(messages):
+                windows = toxicity_by_window(attribute_source(self.classifier.classify_part(messages), self.routes))
+                add_to_totals(self.table, windows, "window_start", batch_id, finish=with_toxic_share)
+
+        return schedule.start(messages_in(self.log, schedule.within_horizon(self.stream, "record_ts")), add)
 
 
 class VerdictMonitor(Monitor):
@@ -95,14 +97,17 @@ class CounterMonitor(Monitor):
     """Keeps the per-minute growth of every series from a stream of `metric_samples` in time order.
 
     The last value of each series is a table of its own. Put in front of a micro-batch, it lets the batch
-    operator find the deltas. A sample that is not newer than it is a copy or out of order, and is skipped.
+    operator find the deltas. A sample that is older than it, be it out of order or a belated copy, changes no
+    growth and goes to the table `late_samples`.
     """
 
     def __init__(self, samples: DataFrame, output: str):
         super().__init__(samples, f"{output}/growth", key=[*SERIES, "minute_end"])
         self.last_values = VersionedTable(samples.sparkSession, f"{output}/last_values")
+        self.late_samples = BatchTable(samples.sparkSession, f"{output}/late_samples")
 
     def start(self, schedule: Schedule) -> StreamingQuery:
+        self.late_samples.create(self.stream.schema)
         return schedule.start(self.stream.where(is_finite("sample_value")), self._handle_batch)
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -119,5 +124,35 @@ class CounterMonitor(Monitor):
         last = self.last_values.read_if_any(batch_id)
         if last is None:
             return batch
-        already_passed = [*(batch[name].eqNullSafe(last[name]) for name in SERIES), batch["ts"] <= last["ts"]]
-        return last.unionByName(batch.join(last, already_passed, "left_anti"))
+        same_series = [batch[name].eqNullSafe(last[name]) for name in SERIES]
+        late = batch.join(last, [*same_series, batch["ts"] < last["ts"]], "left_semi")
+        self.late_samples.append(late.distinct(), batch_id)
+        return last.unionByName(batch.join(last, [*same_series, batch["ts"] <= last["ts"]], "left_anti"))
+
+
+class DashboardMonitor(Monitor):
+    """Keeps a snapshot of all metric panels current from a stream of `metric_samples`, in any order.
+
+    The `working_set` holds the samples that a panel can see, and each series' last value before them. That is all that
+    a late sample can affect, so a refresh reads nothing older and still equals one over all samples.
+    """
+
+    def __init__(self, samples: DataFrame, output: str, range_s: float = defaults.DASHBOARD_RANGE_S):
+        super().__init__(samples, output, key=[])
+        self.working_set = VersionedTable(samples.sparkSession, f"{output}/working_set", keep_s=0)
+        self.range_s = range_s
+
+    def start(self, schedule: Schedule) -> StreamingQuery:
+        return schedule.start(self.stream, self._handle_batch)
+
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        samples, as_of = batch.where(dashboard.is_shown() & is_finite("sample_value")), series.latest_tick(batch)
+        previous = self.working_set.latest(batch_id)
+        if previous and previous.note["as_of"]:
+            samples = samples.unionByName(self.working_set.read(previous))
+            as_of = max(filter(None, [as_of, datetime.fromisoformat(previous.note["as_of"])]))
+        horizon = dashboard.horizon(as_of, self.range_s)
+        needed = samples.where(F.col("ts") > at(horizon)).distinct().unionByName(dashboard.baseline(samples, horizon))
+        note = {"as_of": as_of and as_of.isoformat()}
+        needed = self.working_set.replace(needed, batch_id, note)
+        self.table.replace(dashboard.dashboard_panels(needed, as_of, self.range_s), batch_id, note)

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +16,14 @@ _SLICE = "slice_no"
 StartJob = Callable[[Schedule], StreamingQuery]
 
 
+class RehearsedCrash(Exception):
+    """Raised on purpose, between storing a micro-batch and recording it as done."""
+
+
+def crash(summary: Row) -> None:
+    raise RehearsedCrash(f"after storing {summary}")
+
+
 def _write_parquet(rows: DataFrame, path: str, subfolders: tuple[str, ...]) -> None:
     rows.write.partitionBy(*subfolders).parquet(path)
 
@@ -23,8 +32,8 @@ class Replay:
     """Cuts a table into slices, unchanged, and lets them arrive one at a time in the folder `inbox`.
 
     The job is started for each slice and stops after it, so every replay also shows that the job resumes
-    from its checkpoint. With `in_order_of`, slices follow that timestamp column. Otherwise rows are dealt out
-    in turn, which parts the copies of a row and makes most rows late.
+    from its checkpoint. With `in_order_of`, slices follow that time or number column. Otherwise rows are dealt
+    out in turn, which parts the copies of a row and makes most rows late.
     """
 
     def __init__(
@@ -62,6 +71,14 @@ class Replay:
         self.arrive()
         start_job(self.schedule).awaitTermination()
 
+    def crash_in_next(self, start_job: StartJob) -> None:
+        """Like `run_next`, for a job that calls `crash` when it has stored a micro-batch."""
+        try:
+            self.run_next(start_job)
+        except StreamingQueryException as failure:
+            if RehearsedCrash.__name__ not in str(failure):
+                raise
+
     def run_to_end(self, start_job: StartJob, alongside: "Replay | None" = None) -> None:
         """Run the job on every remaining slice. The slices of a second input arrive `alongside` these."""
         other = alongside._waiting if alongside else []
@@ -74,6 +91,6 @@ class Replay:
 def _slice_no(rows: DataFrame, in_order_of: str | None, slices: int) -> Column:
     if in_order_of is None:
         return F.pmod(F.monotonically_increasing_id(), F.lit(slices))
-    moment = F.unix_micros(in_order_of)
+    moment = F.col(in_order_of).cast("bigint")
     cuts = rows.agg(F.percentile_approx(moment, [n / slices for n in range(1, slices)], 100)).first()[0]
     return sum(((moment > cut).cast("int") for cut in cuts or []), F.lit(0))

@@ -1,22 +1,26 @@
 """The senders as continuous jobs."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moderato import defaults
-from moderato.functions.text import digest
-from moderato.jobs.senders import comment_records, csv_records, land_pages, report_fallbacks
-from moderato.operators.comments import clean_comments
+from moderato.jobs.senders import comment_records, dump_summary, land_pages, poll_summary, send_parsed_dumps
+from moderato.operators.comments import polls_and_comments, split_polls_and_comments
 from moderato.operators.routing import Routing
 from moderato.operators.scaling import drop_nearby_repeats
-from moderato.sources.csv_folder import CsvFolder, paths_of
+from moderato.scratch import cached
+from moderato.sources.csv_folder import CsvFolder
 from moderato.sources.feeds import FeedFetcher, of_feeds
 from moderato.sources.message_log import MessageLog
+from moderato.streaming.reports import ChunkReport, PollReport
 from moderato.streaming.schedule import Schedule
 
+OnBatch = Callable[[Row], None]
+
 
 def start_csv_sender(
     dumps: CsvFolder,
@@ -24,23 +28,37 @@ def start_csv_sender(
     log: MessageLog,
     schedule: Schedule,
     chunk_size: int = defaults.CSV_CHUNK_SIZE,
-    max_files: int = 10_000,
+    max_files: int = defaults.CSV_FILES_PER_BATCH,
+    report: ChunkReport | None = None,
+    on_batch: OnBatch | None = None,
 ) -> StreamingQuery:
-    """Send the texts of each new dump once, taking up to `max_files` dumps per micro-batch."""
-    report_fallbacks(dumps.sources(), routing)
+    """Send the texts of each new dump once, taking up to `max_files` dumps per micro-batch while the others wait.
+
+    Each micro-batch is stored in the `report`, and its `dump_summary` is logged and handed to `on_batch`.
+    """
+    if max_files < 1:
+        raise ValueError("a micro-batch must take at least one file")
+    dumps.check_names()
 
     def send(new_files: DataFrame, batch_id: int) -> None:
-        if paths := paths_of(new_files):
-            cells = replace(dumps, spark=new_files.sparkSession).read_csv_texts(paths)
-            log.write_messages(csv_records(cells, routing, chunk_size), schedule.delivery(dumps.spark, batch_id))
+        paths = [file.path for file in new_files.collect()]
+        if not paths:
+            return
+        dumps.check_names()
+        parsed = replace(dumps, spark=new_files.sparkSession).parse(paths)
+        results = send_parsed_dumps(parsed, routing, log, chunk_size, schedule.delivery(dumps.spark, batch_id))
+        if report:
+            report.record(results, chunk_size, batch_id)
+        summary = dump_summary(results)
+        if on_batch:
+            on_batch(summary)
 
     return schedule.start(dumps.watch(max_files), send)
 
 
-def stream_dedup(comments: DataFrame) -> DataFrame:
-    """Each text when it is first met. It is remembered for ever, by its 32-byte digest."""
-    thinned = drop_nearby_repeats(comments.withColumn("digest", digest("text")), "digest")
-    return thinned.dropDuplicates(["digest"]).drop("digest")
+def stream_dedup(rows: DataFrame) -> DataFrame:
+    """Each `digest` when it is first met. It is remembered for ever."""
+    return drop_nearby_repeats(rows, "digest").dropDuplicates(["digest"])
 
 
 def start_comment_sender(
@@ -50,14 +68,26 @@ def start_comment_sender(
     schedule: Schedule,
     feeds: list[str] | None = None,
     source_name: str = defaults.COMMENT_SOURCE,
+    report: PollReport | None = None,
+    on_batch: OnBatch | None = None,
 ) -> StreamingQuery:
-    """Send each distinct comment on a stream of landed pages once. Unusable pages give nothing."""
-    records = comment_records(stream_dedup(clean_comments(of_feeds(pages, feeds))), routing, source_name)
+    """Send each distinct comment on a stream of landed pages once. Unusable pages give nothing.
+
+    Each micro-batch is stored in the `report`, and its `poll_summary` is logged and handed to `on_batch`.
+    """
 
-    def send(batch: DataFrame, batch_id: int) -> None:
-        log.write_messages(batch, schedule.delivery(pages.sparkSession, batch_id))
+    def send(firsts: DataFrame, batch_id: int) -> None:
+        with cached(firsts):
+            polls, comments = split_polls_and_comments(firsts)
+            records = comment_records(comments.drop("digest"), routing, source_name)
+            log.write_messages(records, schedule.delivery(pages.sparkSession, batch_id))
+            if report:
+                report.record(polls, comments, batch_id)
+            summary = poll_summary(firsts)
+        if on_batch:
+            on_batch(summary)
 
-    return schedule.start(records, send)
+    return schedule.start(stream_dedup(polls_and_comments(of_feeds(pages, feeds))), send)
 
 
 def start_feed_poller(

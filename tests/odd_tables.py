@@ -35,7 +35,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     tables |= _unique_tables(chance) | _routing_tables()
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    return tables | {"feed_revisits": _feed_pages(chance) * 2}
 
 
 def _moment(chance: random.Random) -> datetime:

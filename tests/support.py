@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -106,9 +106,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The columns that the SQL states have the same order, types and rows."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, open_columns: Sequence[tuple[str, str]] = ()) -> None:
+    """The columns that the SQL states have the same order, types and rows. The others are the `open_columns`."""
     expected, result = run_sql(sql, data_dir), frame.toArrow()
+    assert [column for column in frame.dtypes if column[0] not in expected.column_names] == list(open_columns)
     actual = result.select([name for name in result.column_names if name in expected.column_names])
     assert actual.column_names == expected.column_names
     assert _type_names(actual) == _type_names(expected)
@@ -118,7 +119,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
 
 
 def _same_value(got, wanted) -> bool:

@@ -3,16 +3,19 @@
 import json
 import random
 from dataclasses import dataclass, field
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from moderato.classifiers.recorded import RecordedReplies
+from moderato.classifiers.service import ServiceClassifier
 from moderato.classifiers.wordlist import WordList
 from moderato.jobs import classification
 from moderato.operators import calls, predictions
 from moderato.sinks.recent_json import export_recent_json
-from moderato.sources.message_log import FolderLog, LogArchive
+from moderato.sources.folder_log import FolderLog
+from moderato.sources.message_log import LogArchive
 from tests.support import after, record, reply, table, values
 
 TOXIC = '{"prediction": 1}'
@@ -111,7 +114,7 @@ def test_the_cache_spares_the_classifier_a_flood_and_a_later_run(spark, archive,
     cache = classification.answer_cache(spark, str(tmp_path / "cache"))
     first_run = classification.classify_with_cache(log, classifier, cache)
     assert values(first_run.where("not from_cache"), "record_offset") == [(0,), (1,), (2,)]
-    assert sorted(classifier.asked) == list(range(9))
+    assert sorted(classifier.asked) == [0, 1, 2]
 
     classifier.asked.clear()
     second_run = classification.classify_with_cache(archive([record(1000, "new")]), classifier, cache)
@@ -119,6 +122,26 @@ def test_the_cache_spares_the_classifier_a_flood_and_a_later_run(spark, archive,
     assert classifier.asked == [1000]
 
 
+def test_a_flood_after_an_outage_costs_few_calls_and_each_is_accounted_for(spark, archive, results, tmp_path):
+    calls_made = tmp_path / "calls"
+
+    class RecoveringService:
+        def request(self, method, url, **request):
+            with open(calls_made, "ab", buffering=0) as calls:
+                calls.write(b".")
+                return SimpleNamespace(status_code=503 if calls.tell() <= 9 else 200, content=b"{}")
+
+        def close(self):
+            pass
+
+    service = ServiceClassifier("http://classifier.invalid", max_attempts=1, tasks=1, open_session=RecoveringService)
+    log, cache = archive([record(n, "flood") for n in range(2000)]), classification.answer_cache(spark, str(tmp_path))
+    found = classification.classify_with_cache(log, service, cache, surplus=results)
+    reported = sum(attempts for rows in (found, results.read()) for (attempts,) in values(rows, "attempts"))
+    assert found.count() == 2000 and reported == calls_made.stat().st_size <= 20
+    assert values(cache.read(), "text", "prediction_label") == [("flood", "non_toxic")]
+
+
 def test_recent_predictions_are_filtered_after_the_limit_and_exported_whole(spark, archive, routing, tmp_path):
     forum = {"topic": "internet-sources", "partition_no": 1}
     log = archive([record(1, "old", **forum), record(2, "😀" * 201, **forum), record(3, "tie"), record(4, "failed")])

@@ -1,13 +1,16 @@
 """Fetching, cleaning and threading comments. All pages and comments here are made up for the tests."""
 
+import json
 from types import SimpleNamespace
 
 import requests
 
 from moderato.classifiers.wordlist import WordList
-from moderato.jobs.senders import report_unusable_pages
+from moderato.jobs.senders import send_comments
 from moderato.operators import comments, threads
+from moderato.operators.edits import comment_edits
 from moderato.sources.feeds import HttpFeeds, RecordedFeeds
+from moderato.sources.folder_log import FolderLog
 from moderato.streaming.schedule import Schedule
 from moderato.streaming.senders import start_feed_poller
 from tests.support import after, listing, page, table, values
@@ -21,14 +24,14 @@ def test_cleaning_checks_before_it_strips(spark):
 
 def test_odd_children_keep_their_place_and_spoil_nothing(spark):
     good = {"data": {"body": "kept 😀"}}
-    odd = [None, {}, {"data": None}, {"data": 7}, {"data": [good]}, 5, "text", [good], True]
+    odd = [None, {}, {"data": None}, {"data": 7}, {"data": [good]}, 5, "text", json.dumps(good), [good], True]
     pages = [page(n, payload=listing(good, child, good)) for n, child in enumerate(odd)]
     cleaned = comments.clean_comments(table(spark, "feed_pages", pages))
     expected = [(n, child_no, "kept 😀") for n in range(len(odd)) for child_no in (0, 2)]
     assert values(cleaned, "poll_id", "child_no", "text") == expected
 
 
-def test_unusable_pages_are_counted_and_give_nothing(spark):
+def test_unusable_pages_are_counted_and_give_nothing(spark, routing, tmp_path):
     whole = page(0, "text")["payload"]
     rows = [
         page(1, "text", http_status=None),
@@ -39,7 +42,8 @@ def test_unusable_pages_are_counted_and_give_nothing(spark):
     ]
     pages = table(spark, "feed_pages", rows)
     assert comments.clean_comments(pages).isEmpty()
-    assert report_unusable_pages(pages) == {"no_answer": 1, "http_error": 1, "bad_json": 5}
+    summary = send_comments(pages, routing, FolderLog(spark, str(tmp_path)))
+    assert summary.asDict() == {"sent": 0, "polls": 10, "no_answer": 1, "http_error": 1, "bad_json": 5}
     assert values(comments.ingest_funnel(pages)) == [("news", 10, 7, 3, 0, 0, 0)]
 
 
@@ -99,3 +103,18 @@ def test_threads_have_no_depth_limit_and_cycles_drop_out(spark):
     pages = [page(1, payload=listing(*chain, *star, *loops)), page(2, payload=listing(*edited_later))]
     found = threads.distinct_comments(table(spark, "feed_pages", pages), WordList.of(spark, ["rude"]))
     assert values(threads.thread_toxicity(found)) == [("c0", 300, 4, 2, 299), ("hub", 51, 51, 50, 1)]
+
+
+def test_edits_pass_over_dropped_bodies_and_a_revert_is_not_sent_again(spark):
+    def shown(poll_id: int, *named_bodies: tuple) -> dict:
+        return page(poll_id, payload=listing(*({"data": {"name": name, "body": body}} for name, body in named_bodies)))
+
+    pages = [shown(1, ("a", "fine"), (None, "seen before")), shown(2, ("a", " fine "), (7, "x"), (7, "y"))] * 2
+    revisits = [shown(2, ("a", "rude")), shown(900, ("a", "[removed]"), ("a", "fine"), ("a", "seen before"))]
+    tables = [table(spark, "feed_pages", pages), table(spark, "feed_revisits", revisits)]
+    found = comment_edits(tables, WordList.of(spark, ["rude"]))
+    assert values(found.drop("feed", "fetched_at")) == [
+        ("a", 1, 2, "fine", "rude", True, "non_toxic", "toxic", True),
+        ("a", 2, 900, "rude", "fine", False, "toxic", "non_toxic", True),
+        ("a", 3, 900, "fine", "seen before", False, "non_toxic", "non_toxic", False),
+    ]

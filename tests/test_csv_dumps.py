@@ -1,8 +1,10 @@
 """Reading CSV dumps, against Python's csv module. The dumps, broken ones included, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
+import re
 
 import pytest
 
@@ -86,11 +88,44 @@ def test_a_single_file_and_another_column(spark, tmp_path):
     assert values(cells) == [("one.csv", "desk", 1, "hello")]
 
 
-def test_restored_objects_keep_keys_that_are_no_legal_paths(spark, tmp_path):
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_a_file_has_the_same_outcome_on_both_sides_of_the_size_limit(spark, tmp_path, whole_file_bytes):
+    contents = {"cells": b"text_raw\nx\ny\n", "empty": b"\n", "header": b"text_raw\n", "other": b"id\n1\n"}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content)
+        (tmp_path / f"{name}.csv.gz").write_bytes(gzip.compress(content))
+    results = csv_cells.dump_results(CsvFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).parse())
+    expected = zip(contents, [(2, "sent"), (0, "no_column"), (0, "no_cells"), (0, "no_column")])
+    assert values(results, "object_key", "cells", "file_result") == [
+        (name + ending, *outcome) for name, outcome in expected for ending in (".csv", ".csv.gz")
+    ]
+
+
+def test_dumps_with_hidden_names_are_refused_or_reported(spark, tmp_path, caplog):
+    for name in ("a.csv", "_b.csv", "deep/er/.c.csv", "_2025/d.csv"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("text_raw\nx\n")
+    (tmp_path / "_SUCCESS").touch()
+    with pytest.raises(ValueError, match="3 hidden .* _2025, _b.csv, deep/er/.c.csv"):
+        CsvFolder(spark, str(tmp_path)).read_csv_texts()
+    assert values(CsvFolder(spark, str(tmp_path), skip_hidden=True).read_csv_texts(), "object_key") == [("a.csv",)]
+    assert "_b.csv" in caplog.text
+
+
+def test_a_quote_that_swallows_a_large_file_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_cells, "MAX_RECORD_CHARS", 100)
+    (tmp_path / "open.csv").write_text('text_raw\n"' + "line\n" * 100)
+    with pytest.raises(ValueError, match="open.csv"):
+        CsvFolder(spark, str(tmp_path), whole_file_bytes=0, block_lines=5).read_csv_texts()
+
+
+def test_restored_objects_keep_keys_that_are_no_legal_paths(spark, tmp_path, capsys):
     documents = dict.fromkeys(["", "../up", "_hidden", "a:b", "я" * 500], "text_raw\nsame\n")
     archive = archive_of(spark, documents)
     restore_objects(archive, str(tmp_path / "dumps"))
-    cells = CsvFolder(spark, str(tmp_path / "dumps"), archive=archive).read_csv_texts()
+    cells = CsvFolder(spark, str(tmp_path / "dumps"), restored=True).read_csv_texts()
+    cells.explain()
+    assert not re.search("Join|Exchange", capsys.readouterr().out)
     assert values(cells, "object_key", "seq", "text") == expected_cells(documents)
 
 

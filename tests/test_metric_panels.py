@@ -2,12 +2,13 @@
 
 import math
 import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from moderato import defaults
-from moderato.jobs.metrics import MinuteRollup
+from moderato.jobs.metrics import Dashboard, MinuteRollup
 from moderato.operators import request_panels, series
 from moderato.operators.dashboard import dashboard_panels
 from moderato.operators.request_panels import Histogram, LatencyPanel, RatePanel, StatusPanel
@@ -137,14 +138,36 @@ def test_the_dashboard_looks_back_from_any_moment(spark):
     ]
 
 
-@pytest.mark.parametrize("max_commits", [1, 5])
-def test_each_load_is_merged_once_even_if_it_comes_out_of_turn(spark, tmp_path, max_commits):
+def test_a_second_refresh_skips_old_samples_and_still_knows_a_silent_series(spark, tmp_path, capsys):
+    def stored(name: str, rows: list[dict]):
+        table(spark, "metric_samples", rows).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    old, new = [sample(0, 7, status="silent"), sample(86_400, 1)], [sample(86_500, 10, status="silent")]
+    Dashboard(spark, str(tmp_path / "out")).refresh(stored("first", old))
+    dashboard, recent_only = Dashboard(spark, str(tmp_path / "out")), stored("second", old[1:] + new)
+    dashboard.since_baseline(recent_only).explain("formatted")
+    assert "GreaterThan(ts," in capsys.readouterr().out
+    assert values(dashboard.refresh(recent_only)) == values(dashboard_panels(table(spark, "metric_samples", old + new)))
+    assert values(dashboard.snapshot.read().where("panel = 'status'"), "status", "panel_value") == [("silent", 3)]
+    assert values(dashboard.refresh(stored("third", old), as_of=after(15)), "panel", "panel_value") == [("total", 7)]
+
+
+def test_every_load_of_a_long_backlog_is_a_commit_and_the_running_hour_waits(spark, tmp_path, monkeypatch):
+    commits = []
+    monkeypatch.setattr("moderato.jobs.metrics.add_to_totals", lambda *_, note, **__: commits.append(note))
+    running = request(99, 0, logged_at=datetime.now(timezone.utc) + timedelta(minutes=1))
+    MinuteRollup(spark, str(tmp_path)).merge(log_of(spark, [running, *(request(n, 3600 * n) for n in range(25))]))
+    assert commits == [{"merged_loads": [[after(0).timestamp(), after(3600 * n).timestamp()]]} for n in range(1, 26)]
+
+
+def test_each_load_is_merged_once_even_if_it_comes_out_of_turn(spark, tmp_path):
     first = [request(1, 0), request(1, 0), request(2, 70, duration_us=None)]
     second = [request(3, 5, logged_at=after(3600))]
     third = [request(4, 9, logged_at=after(7300), duration_us=-1)]
     for arrived in (first + third, second + third, first + second):
         rollup = MinuteRollup(spark, str(tmp_path))
-        rollup.merge(log_of(spark, arrived), max_commits)
+        rollup.merge(log_of(spark, arrived))
     assert values(rollup.table.read(), "minute_start", "requests", "timed", "total_us", "loads", "last_load") == [
         (after(0), 3, 2, 2000, 3, after(7200)),
         (after(60), 1, 0, 0, 1, after(0)),

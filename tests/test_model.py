@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from moderato.classifiers.model import ModelStore, ToxicityModel
 from moderato.jobs.training import report_held_out_quality, score_examples, train
+from moderato.operators.messages import decode_records
 from moderato.operators.training import quality, threshold_sweep, training_examples
 from moderato.plans import log, models, wordlist
 from moderato.schemas import POSITION
-from tests.support import table, values
+from moderato.sources.message_log import LogArchive
+from moderato.streaming.consumer import Consumer
+from moderato.streaming.schedule import Schedule
+from tests.support import record, table, values
 
 
 def examples_of(spark, judgements: list[tuple]):
@@ -104,3 +108,12 @@ def test_a_switch_of_models_loses_and_rescores_nothing(spark, data_dir):
     expected = wordlist.score_messages_wordlist(spark, data_dir).where("verdict <> 'blank'")
     assert values(stored, *POSITION) == values(expected, *POSITION)
     assert values(stored.select("model_version").distinct()) == [(1,), (2,)]
+
+
+def test_a_streamed_score_is_that_of_the_same_model_outside_the_stream(spark, examples, routing, tmp_path):
+    model, log = ToxicityModel.fit(examples), LogArchive(spark, str(tmp_path / "log"))
+    log.write_messages(table(spark, "log_records", [record(1, "река grumpy"), record(2, "окно " * 100 + "брюзга")]))
+    consumer = Consumer(spark, log, model, routing.routes, str(tmp_path / "out"), recent_rows=0)
+    consumer.start(Schedule(str(tmp_path / "checkpoint"), interval_s=None)).awaitTermination()
+    outside = model.score(decode_records(log.read_message_log()))
+    assert values(consumer.results.read(), "record_offset", "score") == values(outside, "record_offset", "score")

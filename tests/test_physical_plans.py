@@ -4,7 +4,12 @@ import re
 
 import pytest
 
-from moderato.plans import classification, history, log, request_log, samples, senders, wordlist
+from moderato.jobs.classification import classify_messages
+from moderato.operators import comments, predictions, series
+from moderato.operators.messages import decode_records
+from moderato.plans import classification, history, inputs, log, request_log, samples, senders, wordlist
+from moderato.sources.tables import read_table
+from tests.support import record, table
 
 
 @pytest.fixture
@@ -16,6 +21,12 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
+def newest_results(spark, data_dir):
+    """The first step of `recent_predictions`, before the winners' texts are looked up."""
+    results = classify_messages(inputs.log_archive(spark, data_dir), inputs.recorded_replies(spark, data_dir))
+    return predictions.recent_predictions(results.drop("text"))
+
+
 def shuffled_columns(plan: str) -> set[str]:
     """The columns that enter a shuffle by key."""
     inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning", plan)
@@ -57,7 +68,7 @@ def test_time_ranges_reach_the_scan(plan_of):
     "query",
     [
         classification.batch_summary,
-        classification.recent_predictions,
+        newest_results,
         wordlist.score_messages_wordlist,
         wordlist.top_toxic_terms,
         wordlist.wordlist_vs_service,
@@ -72,5 +83,24 @@ def test_texts_are_reduced_before_the_shuffle(plan_of, query):
 
 
 def test_top_rows_are_cut_in_the_map_tasks(plan_of):
-    assert "TakeOrderedAndProject" in plan_of(classification.recent_predictions)
+    assert "TakeOrderedAndProject" in plan_of(newest_results)
     assert re.search(r"row_number\(\), 50, Partial", plan_of(history.recent_by_source))
+
+
+@pytest.mark.parametrize("query", [classification.recent_predictions, log.approx_frequent_texts])
+def test_the_winners_texts_are_looked_up_by_offset(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("log_records.parquet") == 1 and "In(record_offset, [" in plan
+
+
+def test_a_micro_batch_scans_only_the_replies_in_its_offset_range(spark, plan_of):
+    messages = decode_records(table(spark, "log_records", [record(70, "a"), record(90, "b")]))
+    plan = plan_of(lambda *place: inputs.recorded_replies(*place).classify_part(messages))
+    assert "GreaterThanOrEqual(record_offset,70)" in plan and "LessThanOrEqual(record_offset,90)" in plan
+
+
+def test_pages_and_samples_are_scanned_once(plan_of):
+    pages = plan_of(lambda *place: comments.dedup_texts(comments.polls_and_comments(read_table(*place, "feed_pages"))))
+    assert pages.count("ReadSchema") == pages.count("get_json_object(") == pages.count("hashpartitioning(digest") == 1
+    assert plan_of(lambda *place: series.scrape_findings(read_table(*place, "metric_samples"))).count("ReadSchema") == 1
+    assert "metric_samples" not in plan_of(samples.scrape_health)

@@ -24,11 +24,14 @@ from tests.support import assert_matches_sql, run_side_by_side, write_tables
 QUERIES = [
     (senders.ingest_csv_objects, senders_sql.SENT_CELLS),
     (senders.stream_csv_ingest, senders_sql.SENT_CELL_COPIES),
+    (senders.stream_csv_catch_up, senders_sql.CHUNKS_AND_EMPTY_DUMPS),
     (senders.csv_chunk_counts, senders_sql.CHUNK_COUNTS),
     (senders.land_feed_pages, senders_sql.LANDED_POLLS),
     (senders.clean_comments, senders_sql.CLEAN_COMMENTS),
     (senders.ingest_comment_feeds, senders_sql.SENT_COMMENTS),
     (senders.stream_comment_ingest, senders_sql.SENT_COMMENT_TEXTS),
+    (senders.stream_feed_health, senders_sql.POLL_HEALTH),
+    (senders.edited_comments, senders_sql.COMMENT_EDITS),
     (senders.stream_dedup_expiring, senders_sql.SENDINGS_AFTER_EXPIRY),
     (senders.feed_poll_counts, senders_sql.POLL_COUNTS),
     (senders.feed_ingest_funnel, senders_sql.INGEST_FUNNEL),
@@ -41,6 +44,7 @@ QUERIES = [
     (log.quarantine_bad_records, log_sql.REJECTED_RECORDS),
     (log.topic_partitions, log_sql.TOPIC_PARTITIONS),
     (log.log_offset_gaps, log_sql.OFFSET_GAPS),
+    (log.compact_and_expire_log, log_sql.UNEXPIRED_RECORDS),
     (classification.classify_log_backfill, classification_sql.ALL_RESULTS),
     (classification.redrive_failed_messages, classification_sql.RESULTS_AFTER_SECOND_TURN),
     (classification.classify_with_text_cache, classification_sql.RESULTS_WITH_TEXT_CACHE),
@@ -54,6 +58,7 @@ QUERIES = [
     (classification.stream_classify, classification_sql.PREDICTIONS),
     (classification.stream_recent_predictions, classification_sql.RECENT_SNAPSHOT),
     (classification.stream_classify_resume, classification_sql.OUTCOMES),
+    (classification.stream_consumer_monitoring, request_log_sql.CONSUMER_CALL_PANELS),
     (classification.stream_unanswered_messages, classification_sql.UNANSWERED_MESSAGES),
     (wordlist.score_messages_wordlist, wordlist_sql.MESSAGE_VERDICTS),
     (wordlist.top_toxic_terms, wordlist_sql.TOP_TERMS),
@@ -92,16 +97,30 @@ QUERIES = [
     (samples.sampled_status_breakdown, samples_sql.HOURLY_STATUS_SHARES),
     (samples.scrape_health, samples_sql.SCRAPE_HEALTH),
     (samples.dashboard_refresh, samples_sql.DASHBOARD),
+    (samples.stream_dashboard_refresh, samples_sql.DASHBOARD),
     (samples.stream_counter_increase, samples_sql.GROWTH_BY_MINUTE),
 ]
 
+# The columns whose values SQL cannot state, with their types. A query has these and those of its SQL, and no others.
+OPEN_COLUMNS = {
+    senders.stream_csv_catch_up: [("batch_no", "bigint"), ("total_sent", "bigint")],
+    senders.stream_comment_ingest: [("feed", "string"), ("poll_id", "bigint")],
+    log.decode_messages: [("processed_at", "timestamp")],
+    classification.recent_predictions: [("batch_id", "bigint")],
+    classification.recent_predictions_panel: [("batch_id", "bigint")],
+    classification.export_recent_json: [("batch_id", "bigint")],
+    classification.stream_classify: [("batch_id", "bigint")],
+    classification.stream_classify_resume: [("run_no", "int")],
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request, data_dir, tmp_path_factory):
     folders = {"stored": data_dir, "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))}
 
     def compare(query, sql, tables):
-        assert_matches_sql(query(spark.newSession(), folders[tables]), sql, folders[tables])
+        result = query(spark.newSession(), folders[tables])
+        assert_matches_sql(result, sql, folders[tables], OPEN_COLUMNS.get(query, []))
 
     with run_side_by_side(request, compare) as futures:
         yield futures

@@ -1,17 +1,21 @@
 """Versioned tables, the message logs and scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moderato.files import Folder
+from moderato.jobs.maintenance import compact_and_expire, unexpired
 from moderato.operators.messages import encode_messages, extract_text
 from moderato.plans.log import decode_messages, relay_through_live_broker
 from moderato.scratch import scratch_folder, scratch_scope
 from moderato.sinks.batches import BatchTable
 from moderato.sinks.versioned import VersionedTable
-from moderato.sources.message_log import FolderLog, KafkaLog, from_kafka, to_kafka
-from tests.support import after, table, values
+from moderato.sources.folder_log import FolderLog
+from moderato.sources.message_log import KafkaLog, from_kafka, to_kafka
+from tests.support import after, record, table, values
 
 
 @pytest.fixture
@@ -81,14 +85,15 @@ def test_a_batch_table_replaces_a_replayed_batch_but_not_those_of_another_stream
     assert values(stored.read(), "key", "batch_id") == [("a", 0), ("b", 1)]
 
 
-def test_a_writer_removes_only_its_own_old_versions(spark, rows, tmp_path):
+def test_a_writer_removes_only_its_own_versions_and_only_after_their_time(spark, rows, tmp_path, monkeypatch):
     VersionedTable(spark, str(tmp_path)).replace(rows(("earlier run", 0)))
     of_earlier_run = data_folders(tmp_path)
-    stored = VersionedTable(spark, str(tmp_path), keep_versions=2)
-    for value in range(4):
-        stored.replace(rows(("a", value)))
-    assert of_earlier_run < data_folders(tmp_path) and len(data_folders(tmp_path)) == 3
-    assert values(stored.read()) == [("a", 3)]
+    stored = VersionedTable(spark, str(tmp_path), keep_s=100)
+    for now, own_folders in [(0, 1), (500, 2), (501, 3), (599, 4), (601, 3)]:
+        monkeypatch.setattr("moderato.sinks.versioned.time", SimpleNamespace(monotonic=lambda now=now: now))
+        stored.replace(rows(("a", now)))
+        assert of_earlier_run < data_folders(tmp_path) and len(data_folders(tmp_path)) == 1 + own_folders
+    assert values(stored.read()) == [("a", 601)]
 
 
 def test_a_folder_log_ignores_a_repeated_delivery(spark, tmp_path):
@@ -104,6 +109,57 @@ def test_a_folder_log_ignores_a_repeated_delivery(spark, tmp_path):
     assert (tmp_path / "delivery=first" / "topic=a" / "partition_no=0").is_dir()
 
 
+def test_a_delivery_whose_move_broke_off_is_completed_by_its_repeat(spark, tmp_path, monkeypatch):
+    def move_half(folder, name, new_name):
+        (tmp_path / new_name).mkdir()
+        (tmp_path / name / "topic=a").rename(tmp_path / new_name / "topic=a")
+        raise OSError("crash made up for the test")
+
+    records = table(spark, "log_records", [record(1, topic="a"), record(2, topic="b")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Folder, "merge_into", move_half)
+        FolderLog(spark, str(tmp_path)).write_messages(records, "first")
+    log = FolderLog(spark, str(tmp_path))
+    assert log.read_all().isEmpty()
+    log.write_messages(records, "first")
+    assert values(log.read_all(), "record_offset") == [(1,), (2,)]
+
+
+def test_maintenance_expires_and_merges_and_keeps_what_arrives_meanwhile(spark, tmp_path, monkeypatch):
+    def deliver(log: FolderLog, name: str, *rows: dict) -> None:
+        log.write_messages(table(spark, "log_records", list(rows)), name)
+
+    def held() -> list[tuple]:
+        records = FolderLog(spark, str(tmp_path)).read_all()
+        return values(records, "record_offset", "record_key", "record_value", "headers")
+
+    odd = {"record_key": b"k", "record_value": b"\xff", "headers": [{"header_key": "h", "header_value": b"v"}]}
+    unnumbered = record(99, record_offset=None, record_value=b"")
+    topics = table(spark, "broker_topics", [{"topic": "s3-source", "retention_ms": 60_000}])
+    log, other_run = FolderLog(spark, str(tmp_path)), FolderLog(spark, str(tmp_path))
+    deliver(log, "own", record(39), record(40, **odd), unnumbered, unnumbered)
+    deliver(other_run, "foreign", record(40, **odd), record(1, topic="unlisted", record_value=None))
+    before = held()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "write_text", lambda *_: 1 / 0)
+        compact_and_expire(log, topics, after(100))
+    assert held() == before
+
+    def deliver_meanwhile(*arguments):
+        deliver(other_run, "meanwhile", record(98, record_value=b"new"))
+        return unexpired(*arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr("moderato.jobs.maintenance.unexpired", deliver_meanwhile)
+        assert compact_and_expire(log, topics, after(100)) == [str(tmp_path / "delivery=foreign")]
+    expected = [(None, None, b"", None)] * 2 + [(1, None, None, None), (40, *odd.values()), (98, None, b"new", None)]
+    assert held() == expected
+    assert {entry.name for entry in tmp_path.glob("delivery=*")} == {"delivery=foreign", "delivery=meanwhile"}
+    compact_and_expire(log, topics, after(100))
+    assert held() == expected and len(list(tmp_path.glob("_merged-*/topic=*/partition_no=*/*.parquet"))) == 2
+
+
 def test_the_relay_delivers_every_message_by_the_route_of_its_source(spark, data_dir):
     sent, received = (query(spark, data_dir) for query in (decode_messages, relay_through_live_broker))
     assert values(received, "source_name", "text") == values(sent, "source_name", "text")

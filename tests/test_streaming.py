@@ -1,25 +1,32 @@
 """The streaming jobs on small inputs. Each crashes after storing its second micro-batch, which is then replayed."""
 
+import itertools
+import os
 import random
 from collections import defaultdict
 from dataclasses import dataclass, replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from moderato.classifiers.recorded import RecordedReplies
+from moderato.classifiers.service import ServiceClassifier
 from moderato.classifiers.wordlist import WordList
 from moderato.jobs.senders import CSV_ORIGIN
+from moderato.operators.dashboard import dashboard_panels
 from moderato.operators.messages import extract_text
 from moderato.operators.request_panels import LatencyPanel, RatePanel, StatusPanel
 from moderato.sinks.recent_json import read_recent_json
 from moderato.sources.csv_folder import CsvFolder
-from moderato.sources.message_log import FolderLog, LogArchive
+from moderato.sources.folder_log import FolderLog
+from moderato.sources.message_log import LogArchive
 from moderato.sources.tables import watch_rows
 from moderato.streaming import monitors
 from moderato.streaming.bounded_dedup import ApproximateDedup, ExpiringDedup
 from moderato.streaming.closed_minutes import ClosedMinutes
 from moderato.streaming.consumer import Consumer
+from moderato.streaming.reports import ChunkReport, PollReport
 from moderato.streaming.schedule import Schedule
 from moderato.streaming.senders import start_comment_sender, start_csv_sender
 from moderato.streaming.unanswered import UnansweredMonitor
@@ -87,6 +94,73 @@ def test_each_dump_is_sent_once(spark, stage, routing):
     assert sent == [(name, seq, "x") for name in ("a.csv", "копия [1].csv") for seq in (1, 2)]
 
 
+def test_a_paced_sender_reports_every_chunk_and_every_dump_that_gave_nothing(spark, stage, routing):
+    dumps, log, summaries = CsvFolder(spark, stage.inbox("dumps")), FolderLog(spark, str(stage.root / "log")), []
+    contents = {"e": "text_raw\nx\nx\nx\n", "d": "\n", "c": "text_raw\nx\n", "b": "text_raw\n\n", "a": "text_raw\nx\n"}
+    for age, (name, content) in enumerate(contents.items()):
+        (stage.root / "dumps" / name).write_text(content)
+        os.utime(stage.root / "dumps" / name, (0, after(age * 30 * 86_400).timestamp()))
+
+    def start(schedule):
+        return start_csv_sender(dumps, routing, log, schedule, 2, 2, ChunkReport(spark, stage.output), summaries.append)
+
+    stage.run(start, crash_first=True)
+    assert values(ChunkReport(spark, stage.output).read().drop("source_name")) == [
+        ("a", 1, "sent", 1, 2, 5),
+        ("b", 0, "no_cells", 0, 1, 4),
+        ("c", 1, "sent", 1, 1, 4),
+        ("d", 0, "no_column", 0, 0, 3),
+        ("e", 1, "sent", 2, 0, 2),
+        ("e", 2, "sent", 1, 0, 3),
+    ]
+    assert list(map(tuple, summaries[1:])) == [(3, 2, 1, 0), (1, 2, 0, 1), (1, 1, 0, 0)]
+    assert log.read_all().count() == 5
+
+
+def test_a_dead_feed_differs_from_a_quiet_one(spark, stage, routing):
+    log, dead, summaries = FolderLog(spark, str(stage.root / "log")), {"feed": "dead"}, []
+
+    def start(schedule):
+        extras = {"report": PollReport(spark, stage.output), "on_batch": summaries.append}
+        return start_comment_sender(stage.stream("feed_pages"), routing, log, schedule, **extras)
+
+    batches = [
+        [page(2, "a", "b", "b"), page(1, "a", **dead), page(3, http_status=None, **dead)],
+        [page(3, http_status=None, **dead), page(4, "unread", http_status=503, **dead)],
+        [page(5, "b"), page(6, payload="<html>", **dead), page(7, "c", **dead)],
+    ]
+    stage.play("feed_pages", batches, start)
+    assert values(PollReport(spark, stage.output).polls.read().drop("fetched_at", "batch_id")) == [
+        (1, "dead", "ok", 1, 1, 0, after(1)),
+        (2, "news", "ok", 1, 2, 0, after(2)),
+        (3, "dead", "no_answer", 0, 2, 1, after(1)),
+        (4, "dead", "http_error", 0, 2, 2, after(1)),
+        (5, "news", "ok", 0, 2, 0, after(2)),
+        (6, "dead", "bad_json", 0, 2, 3, after(1)),
+        (7, "dead", "ok", 1, 3, 0, after(7)),
+    ]
+    assert sorted(set(map(tuple, summaries))) == [(0, 1, 0, 1, 0), (1, 3, 0, 0, 1), (2, 3, 1, 0, 0)]
+    assert log.read_all().count() == 3
+
+
+def test_live_calls_of_a_paced_consumer_feed_its_panels(spark, stage, routing):
+    class Service:
+        def request(self, method, url, **request):
+            return SimpleNamespace(status_code=int(request["json"]["text_raw"]), content=b"{}")
+
+        def close(self):
+            pass
+
+    service = ServiceClassifier("http://classifier.invalid", first_wait_s=0, tasks=1, open_session=Service)
+    consumer = Consumer(spark, replace(stage.log(), max_files=1), service, routing.routes, stage.output, recent_rows=0)
+    for rows in ([record(1, "200"), record(2, "503")], [record(1, "200"), record(3, "200"), record(4, " ")]):
+        table(spark, "log_records", rows).coalesce(1).write.mode("append").parquet(consumer.log.path)
+    stage.run(lambda schedule: replace(consumer).start(schedule), crash_first=True)
+    assert values(consumer.monitor.calls.read().select("batch_id").distinct()) == [(0,), (1,)]
+    peaks = consumer.monitor.panel.read().groupBy("status").max("hour_calls", "total_calls")
+    assert values(peaks) == [("200", 2, 2), ("503", 3, 3)]
+
+
 def test_comments_reach_a_consumer_once_through_a_folder_log(spark, stage, routing):
     log = FolderLog(spark, str(stage.root / "log"))
     consumer = Consumer(spark, log, WordList.of(spark, ["b"]), routing.routes, stage.output)
@@ -159,9 +233,11 @@ def test_a_horizon_bounds_the_state_and_drops_what_is_later(stage):
     assert stage.state_rows() == 2
 
 
-def test_late_records_correct_their_toxicity_window(spark, stage, routing):
-    log = stage.log()
-    monitor = monitors.ToxicityMonitor(log, stage.output, WordList.of(spark, ["rude"]), routing.routes)
+@pytest.mark.parametrize("other_terms", [0, 50_000])
+def test_late_records_correct_their_toxicity_window(spark, stage, routing, other_terms):
+    terms = ["rude", *map("".join, itertools.islice(itertools.product("xyz", repeat=10), other_terms))]
+    wordlist = WordList(table(spark, "toxic_terms", [{"term": term} for term in terms]))
+    monitor = monitors.ToxicityMonitor(stage.log(), stage.output, wordlist, routing.routes)
     batches = [[record(0, "rude"), record(300, " ")], [record(0, "rude"), record(299, "kind")]]
     stage.play("log_records", batches, monitor.start)
     assert values(monitor.read()) == [("s3-csv", after(0), 2, 0, 1, 0.5), ("s3-csv", after(300), 1, 1, 0, None)]
@@ -216,7 +292,7 @@ def test_a_series_carries_its_last_value_across_batches(stage):
     batches = [
         [sample(0, 90), sample(15, 100), sample(15, 7, status="idle")],
         [sample(0, 90), sample(15, 100), sample(60, 110), sample(75, 5), sample(90, None)],
-        [sample(9000, 15), sample(9000, 7, status="idle")],
+        [sample(9000, 15), sample(9000, 7, status="idle"), sample(30, 5)],
     ]
     stage.play("metric_samples", batches, lambda schedule: monitor().start(schedule))
     assert values(monitor().read(), "status", "minute_end", "increase", "resets") == [
@@ -225,6 +301,32 @@ def test_a_series_carries_its_last_value_across_batches(stage):
         (None, after(9000), 10, 0),
         ("idle", after(9000), 0, 0),
     ]
+    assert values(monitor().late_samples.read(), "ts", "sample_value") == [(after(0), 90), (after(30), 5)]
+
+
+def test_the_streamed_dashboard_equals_a_refresh_over_all_samples_so_far(spark, stage):
+    def monitor():
+        return monitors.DashboardMonitor(stage.stream("metric_samples"), stage.output)
+
+    batches = [
+        [sample(0, 1), sample(15, 4), sample(30, 6, status="vanishing")],
+        [sample(15, 4), sample(86_400, 10), sample(86_500, None, handler="/other")],
+        [sample(10, 3), sample(45, 50), sample(86_415, 12)],
+    ]
+    for batch_no, rows in enumerate(batches):
+        stage.deliver("metric_samples", rows)
+        stage.run(lambda schedule: monitor().start(schedule), crash_first=batch_no == 1)
+        so_far = table(spark, "metric_samples", sum(batches[: batch_no + 1], []))
+        assert values(monitor().read()) == values(dashboard_panels(so_far))
+    assert values(monitor().working_set.read(), "ts") == [(after(seconds),) for seconds in (30, 45, 86_400, 86_415)]
+
+
+def test_a_line_far_out_of_order_is_set_aside_once_even_after_its_id_is_forgotten(stage):
+    job, stalled = ClosedMinutes(stage.stream("request_log"), stage.output, memory_s=0.001), request(3, 0)
+    batches = [[request(1, 7200)], [stalled], [request(2, 7201)], [request(4, 7202)], [stalled]]
+    stage.play("request_log", batches, job.start)
+    job.close_remaining()
+    assert values(job.summary(), "minute_start", "on_time", "late") == [(after(0), 0, 1), (after(7200), 3, 0)]
 
 
 def test_a_closed_minute_is_published_once_and_never_changes(stage):
@@ -267,12 +369,21 @@ def test_a_text_is_due_again_after_ten_quiet_minutes_and_is_then_forgotten(stage
 
 
 def test_a_full_bloom_filter_repeats_nothing_and_skips_under_one_percent(stage):
-    def job(expected_texts: int = 20_000):
-        return ApproximateDedup(stage.stream("feed_pages"), stage.output, expected_texts)
+    def job():
+        return ApproximateDedup(stage.stream("feed_pages"), stage.output, expected_texts=20_000)
 
     pages = [page(n, *(f"text {100 * n + k}" for k in range(100)), "[deleted]", None) for n in range(200)]
     stage.play("feed_pages", [pages[:150], pages[100:190], pages], lambda schedule: job().start(schedule))
     sent = values(job().sent.read(), "text")
     assert 19_980 <= len(set(sent)) == len(sent) <= 20_000
     assert job().seen.read().columns == ["word_no", "bits"]
-    assert job().seen.read().count() <= job(expected_texts=1).words == 7500
+    assert job().seen.read().count() <= 7500
+
+
+def test_a_bloom_filter_grows_when_it_gets_six_times_its_texts(stage):
+    job = ApproximateDedup(stage.stream("feed_pages"), stage.output, expected_texts=1000)
+    pages = [page(n, *(f"text {100 * n + k}" for k in range(100))) for n in range(60)]
+    stage.play("feed_pages", [pages[:10], pages[5:29], pages], job.start)
+    sent = values(job.sent.read(), "text")
+    assert 5970 <= len(set(sent)) == len(sent) <= 6000
+    assert job.seen.latest().note["capacities"] == [1000, 2000, 6000]
