@@ -35,7 +35,7 @@ def minimise(objective: Objective, start: np.ndarray, tolerance: float = 1e-6) -
             history.append((step, found[1] - slope))
         gain = value - found[0]
         point, (value, slope) = point + step, found
-        if gain <= tolerance * max(value, 1.0):
+        if not gain > tolerance * max(value, 1.0):
             break
     return point
 

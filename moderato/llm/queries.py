@@ -101,5 +101,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document states, with the place and the exact wording of each."""
-    return scan_licenses(read_documents(spark, data_dir))
+    """The licences that each document states, and as JSON the place of each and how its wording differs."""
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("licenses").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.to_json("findings").alias("findings"),
+    )

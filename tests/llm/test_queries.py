@@ -1,6 +1,5 @@
 """The production queries and the pipeline on the stored tables: against SQL, libraries or held-out labels."""
 
-import re
 import zlib
 from collections import Counter, defaultdict
 from statistics import mean
@@ -94,7 +93,7 @@ def license_findings(spark, data_dir, docs):
         "MIT": "MIT License",
     }
     found = {n: row["licenses"] for n, row in by_id(queries.license_findings(spark, data_dir)).items()}
-    assert found == {n: [key for key in notices if re.search(notices[key], doc["text"])] for n, doc in docs.items()}
+    assert found == {n: ",".join(key for key in notices if notices[key] in doc["text"]) for n, doc in docs.items()}
 
 
 def pipeline(spark, data_dir, docs):
