@@ -12,6 +12,7 @@ from moderato.llm import batches
 from moderato.llm.frames import identified, labelled_sample, uniform, whole_text
 from moderato.llm.linear import softmax
 from moderato.llm.ragged import Ragged
+from moderato.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -19,17 +20,21 @@ _BUCKET_BITS = 18
 _LONGEST_SUBWORD = 4
 _LETTER = r"\p{L}"
 
-# Training passages are between these many characters long, so that the model is calibrated for short texts too.
+# Training passages are between these many characters long, so that the model learns to judge short texts too.
 _SHORTEST_PASSAGE, _LONGEST_PASSAGE = 12, 400
+_MOST_PASSAGES_PER_DOCUMENT = 20
 _CALIBRATION_SHARE = 0.2
 
+# Beyond this many subwords, some forty words, more text makes a score no surer.
+_ENOUGH_SUBWORDS = 1000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """`embeddings` has a column for each subword bucket, and `output` turns their mean into a logit per language.
 
-    A mean says nothing of how many subwords stand behind it. So the logits are scaled by `sharpness` times their
-    number to the power `growth`, up to the `most_subwords` seen in calibration.
+    A mean says nothing of how many subwords stand behind it. So the logits are scaled by `sharpness`, and for
+    short texts by their number to the power `growth`. A score below `min_score` is a rejection.
     """
 
     languages: tuple[str, ...]
@@ -37,7 +42,6 @@ class LanguageModel:
     output: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
-    most_subwords: int = 1
     min_score: float = 0.0
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -60,35 +64,38 @@ class LanguageModel:
         return (sums / np.maximum(n_subwords, 1)[:, None]) @ self.output, n_subwords
 
     def chances(self, logits: np.ndarray, n_subwords: np.ndarray) -> np.ndarray:
-        scale = self.sharpness * (np.minimum(n_subwords, self.most_subwords) / self.most_subwords) ** self.growth
+        scale = self.sharpness * np.minimum(n_subwords / _ENOUGH_SUBWORDS, 1) ** self.growth
         return softmax(logits * scale[:, None])
 
 
 def fit_language_model(
     docs: DataFrame,
     max_documents: int = 5000,
-    max_passages: int = 25_000,
+    max_passages: int = 20_000,
     dimensions: int = 16,
     epochs: int = 3,
-    max_error: float = 0.01,
+    min_lead: float = 1 / 3,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn from the `text` and non-null `lang` of a sample: `max_passages` passages of `max_documents` documents.
+    """Learn from the `text` and non-null `lang` of at most `max_documents` documents, balanced over languages.
 
-    The sample is balanced over languages, and a passage may come from anywhere in its text. A fifth of the documents
-    is held back to calibrate the scores, and to find the lowest score, from 0.5, above which at most the share
-    `max_error` is wrong. Without any labelled text, the model knows no language and rejects no text with a letter.
+    Four fifths of them give up to `max_passages` passages to train on, from anywhere in their texts. The whole texts
+    of the others calibrate the scores. A text is rejected unless its score is the share `min_lead` of the way from a
+    blind guess to certainty. Without any labelled text, the model knows no language and rejects no text with a letter.
     """
-    passages = _sample_passages(identified(docs, "lang"), max_documents, max_passages)
-    languages, labels = np.unique(passages["label"].to_pylist(), return_inverse=True)
-    if not len(languages):
-        return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
-    texts, held_back = passages["text"].combine_chunks(), passages["held_back"].to_numpy()
-    held_back = held_back & np.isin(labels, labels[~held_back])
-    random = np.random.default_rng(seed)
-    weights = _descend(texts.filter(~held_back), labels[~held_back], len(languages), dimensions, epochs, random)
-    model = LanguageModel(tuple(languages.tolist()), *weights)
-    return _calibrated(model, texts.filter(held_back), labels[held_back], max_error) if held_back.any() else model
+    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
+    with scratch_scope():
+        sample = labelled_sample(identified(docs), labels, max_documents).where(F.col("text").rlike(_LETTER))
+        sample = _with_held_back(materialize(sample, "sample"))
+        passages = _passages(sample.where(~F.col("held_back")), max_passages)
+        languages, targets = np.unique(passages["label"].to_pylist(), return_inverse=True)
+        if not len(languages):
+            return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
+        texts, random = passages["text"].combine_chunks(), np.random.default_rng(seed)
+        weights = _descend(texts, targets, len(languages), dimensions, epochs, random)
+        guess = 1 / len(languages)
+        model = LanguageModel(tuple(languages.tolist()), *weights, min_score=guess + min_lead * (1 - guess))
+        return _calibrated(model, sample.where("held_back"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -125,10 +132,15 @@ def _subwords(words: pa.Array) -> Ragged:
     return Ragged.of_lengths(buckets, letters.with_values(exists.sum(axis=1)).reduce(np.add))
 
 
-def _sample_passages(docs: DataFrame, max_documents: int, max_passages: int) -> pa.Table:
-    labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, max_documents)
-    per_document = max(1, min(max_passages // max(min(labels.count(), max_documents), 1), 20))
+def _with_held_back(sample: DataFrame) -> DataFrame:
+    """Mark the documents for calibration. Every language keeps its first to be trained on."""
+    firsts = F.broadcast(sample.groupBy("label").agg(F.min("doc_id").alias("first_id")))
+    is_drawn = uniform("doc_id", F.lit("calibration")) < _CALIBRATION_SHARE
+    return sample.join(firsts, "label").withColumn("held_back", is_drawn & (F.col("doc_id") != F.col("first_id")))
+
+
+def _passages(sample: DataFrame, max_passages: int) -> pa.Table:
+    per_document = max(1, min(max_passages // max(sample.count(), 1), _MOST_PASSAGES_PER_DOCUMENT))
 
     def passage(number: Column) -> Column:
         length = _SHORTEST_PASSAGE * F.pow(_LONGEST_PASSAGE / _SHORTEST_PASSAGE, uniform("doc_id", number))
@@ -137,7 +149,6 @@ def _sample_passages(docs: DataFrame, max_documents: int, max_passages: int) ->
 
     passages = sample.withColumn("n_chars", F.length("text")).select(
         "label",
-        (uniform("doc_id", F.lit("calibration")) < _CALIBRATION_SHARE).alias("held_back"),
         F.explode(F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(per_document)), passage))).alias("text"),
     )
     # The words at both ends are likely cut, and are left off if any lie between them.
@@ -177,21 +188,25 @@ def _descend(
     return np.ascontiguousarray((embeddings @ directions).T), mixing
 
 
-def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, max_error: float) -> LanguageModel:
-    logits, n_subwords = model.evidence(texts)
-    # As in Platt scaling, the targets stop short of certainty by as much as the sample leaves in doubt.
-    n_languages = len(model.languages)
-    targets = (np.eye(n_languages)[labels] * len(labels) + 1 / n_languages) / (len(labels) + 1)
+def _calibrated(model: LanguageModel, held_back: DataFrame) -> LanguageModel:
+    """Choose the scaling under which the held-back documents' languages are likeliest."""
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array(np.column_stack(model.evidence(texts)).tolist(), pa.list_(pa.float64()))
+
+    evidence = batches.batch_function(weigh, "array<double>")("text").alias("evidence")
+    found = held_back.select("doc_id", "label", evidence).toArrow().sort_by("doc_id")
+    if not len(found):
+        return model
+    figures = np.array(found["evidence"].to_pylist())
+    logits, n_subwords = figures[:, :-1], figures[:, -1]
+    is_right = np.array(found["label"].to_pylist())[:, None] == np.array(model.languages)
+    # The targets allow for one wrong label in the whole sample, which keeps the scaling finite if all are right.
+    doubt = _CALIBRATION_SHARE / len(found)
+    targets = is_right * (1 - doubt) + doubt / len(model.languages)
     candidates = (
-        replace(model, sharpness=sharpness, growth=growth, most_subwords=int(n_subwords.max()))
-        for sharpness in np.geomspace(0.25, 64, 25).tolist()
+        replace(model, sharpness=sharpness, growth=growth)
+        for sharpness in np.geomspace(1 / 64, 64, 49).tolist()
         for growth in (0.0, 0.25, 0.5, 0.75, 1.0)
     )
-    model = min(candidates, key=lambda scaled: -np.sum(targets * np.log(scaled.chances(logits, n_subwords) + 1e-300)))
-
-    chances = model.chances(logits, n_subwords)
-    surest_first = np.argsort(-chances.max(axis=1))
-    errors = np.cumsum((chances.argmax(axis=1) != labels)[surest_first])
-    n_accepted = np.flatnonzero(errors <= max_error * np.arange(1, len(errors) + 1)).max(initial=-1) + 1
-    best_rejected = chances[surest_first[n_accepted:]].max(initial=0.5)
-    return replace(model, min_score=min(float(best_rejected), 1 - max_error))
+    return min(candidates, key=lambda scaled: -np.sum(targets * np.log(scaled.chances(logits, n_subwords) + 1e-300)))
