@@ -51,6 +51,8 @@ class Folder:
 
     def hidden(self) -> list[str]:
         """The entries with content, at any depth, that Spark's readers pass over for their names."""
+        if self._fs.isFile(self._at("")):
+            return [name for name in self.names() if name.startswith(("_", "."))]
         root, found, level = self._fs.makeQualified(self._at("")).toString().rstrip("/") + "/", [], ""
         while self._matching(f"{level}*"):
             found += [entry.getPath().toString().removeprefix(root) for entry in self._matching(f"{level}[_.]*")]

@@ -15,7 +15,7 @@ from moderato.schemas import TABLES
 from moderato.sources.tables import file_stream
 
 _DELIVERY = "delivery="
-_STAGED = "_staged-"
+_STAGED = "_staged"
 _COMPLETE = "_complete"
 _MERGED = "_merged"
 _MERGES = "_merges"
@@ -64,13 +64,14 @@ class FolderLog:
     def write_messages(self, records: DataFrame, delivery: str | None = None) -> None:
         """Append the records, stamped with the current time unless they have a `record_ts`."""
         folder, delivery = self._folder, delivery or uuid4().hex
-        staged, marker = f"{_COMPLETE}/{_STAGED}{delivery}", f"{_COMPLETE}/{delivery}"
+        staged, marker = f"{_STAGED}/{delivery}", f"{_COMPLETE}/{delivery}"
         if folder.exists(staged) or folder.exists(marker):
             # A replayed micro-batch still has to be computed, so that the stream's state catches up.
             records.write.format("noop").mode("append").save()
         else:
             if "record_ts" not in records.columns:
                 records = records.withColumn("record_ts", F.current_timestamp())
+            folder.create(_STAGED)
             folder.create(_COMPLETE)
             folder.write_text(staged, self._write_aside(records, "_draft"))
         if not folder.exists(marker):
@@ -82,12 +83,13 @@ class FolderLog:
     def state(self) -> LogState:
         """The log as it stands. Deliveries that are not complete yet are no part of it."""
         folder = self._folder
-        complete, present = set(folder.names(_COMPLETE)), set(folder.names())
+        present = set(folder.names())
+        moving = {_DELIVERY + name for name in folder.names(_STAGED)}
         merges = folder.names(_MERGES)
         latest = json.loads(folder.read_text(f"{_MERGES}/{merges[-1]}")) if merges else {}
         old_merges = {name for name in present if name.startswith(_MERGED)} - {latest.get("merged")}
         superseded = present & set(latest.get("superseded", [])) | old_merges
-        deliveries = ({_DELIVERY + name for name in complete} & present) - superseded
+        deliveries = {name for name in present if name.startswith(_DELIVERY)} - moving - superseded
         return LogState(len(merges), latest.get("merged"), sorted(deliveries), sorted(superseded))
 
     def read_state(self, state: LogState) -> DataFrame:

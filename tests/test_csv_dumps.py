@@ -108,6 +108,8 @@ def test_dumps_with_hidden_names_are_refused_or_reported(spark, tmp_path, caplog
     (tmp_path / "_SUCCESS").touch()
     with pytest.raises(ValueError, match="3 hidden .* _2025, _b.csv, deep/er/.c.csv"):
         CsvFolder(spark, str(tmp_path)).read_csv_texts()
+    with pytest.raises(ValueError, match="1 hidden"):
+        CsvFolder(spark, str(tmp_path / "_b.csv")).read_csv_texts()
     assert values(CsvFolder(spark, str(tmp_path), skip_hidden=True).read_csv_texts(), "object_key") == [("a.csv",)]
     assert "_b.csv" in caplog.text
 
