@@ -98,15 +98,20 @@ def split_polls_and_comments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(is_poll).drop("child_no", "text", "digest"), rows.where(~is_poll).drop("fetch_result", "shown")
 
 
-def dedup_texts(comments: DataFrame) -> DataFrame:
-    """The first arrival of each text across all feeds. Texts are told by their `digest`, which may be given.
+def first_arrivals(comments: DataFrame, identity: str) -> DataFrame:
+    """The first arrival of each value of the column `identity`, across all feeds.
 
     Pages overlap heavily, and most repeats are combined in the map tasks.
     """
-    keyed = comments if "digest" in comments.columns else comments.withColumn("digest", digest("text"))
-    others = [name for name in comments.columns if name not in ("digest", *ARRIVAL_ORDER)]
+    others = [name for name in comments.columns if name not in (identity, *ARRIVAL_ORDER)]
     first = F.min(F.struct(*ARRIVAL_ORDER, *others))
-    return keyed.groupBy("digest").agg(first.alias("first")).select("digest", "first.*").select(comments.columns)
+    return comments.groupBy(identity).agg(first.alias("first")).select(identity, "first.*")
+
+
+def dedup_texts(comments: DataFrame) -> DataFrame:
+    """The first arrival of each text. Texts are told by their `digest`, which may be given."""
+    keyed = comments if "digest" in comments.columns else comments.withColumn("digest", digest("text"))
+    return first_arrivals(keyed, "digest").select(comments.columns)
 
 
 def poll_counts(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato.classifiers.wordlist import WordList
-from moderato.operators.comments import dedup_texts, flatten_listing
+from moderato.operators.comments import first_arrivals, flatten_listing
 from moderato.operators.scaling import HotKeys, union_all
 from moderato.scratch import materialize
 
@@ -12,7 +12,7 @@ from moderato.scratch import materialize
 def distinct_comments(pages: DataFrame, wordlist: WordList) -> DataFrame:
     """Each comment as it first arrived: its `name`, its `parent_id` and whether its body is `toxic`."""
     children = flatten_listing(pages, ("name", "parent_id", "body")).where(F.col("name").isNotNull())
-    first = dedup_texts(children.drop("feed"), "name").withColumn("text", F.coalesce("body", F.lit("")))
+    first = first_arrivals(children.drop("feed"), "name").withColumn("text", F.coalesce("body", F.lit("")))
     return wordlist.with_hits(first).select("name", "parent_id", (F.size("hit_terms") > 0).alias("toxic"))
 
 
