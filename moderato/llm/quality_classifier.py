@@ -22,6 +22,7 @@ from moderato.scratch import materialize
 
 # Every fourth labelled document of each label is held back for calibration.
 _CALIBRATE_EVERY = 4
+_MERGERS = 256
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,10 @@ class CoTraining:
             .where(F.abs("odds") >= math.log(self.confidence / (1 - self.confidence)))
             .withColumns({"label": (F.col("odds") > 0).cast("int"), "luck": uniform("doc_id", F.lit(exchange))})
         )
-        picked = first_per_group(sure, ["pupil", "label"], [F.col("luck"), F.col("doc_id")], self.picks)
+        # The tasks' picks are merged in two levels, so that no task receives those of all others.
+        picked = sure.withColumn("merger", F.spark_partition_id() % _MERGERS)
+        for group in (["pupil", "label", "merger"], ["pupil", "label"]):
+            picked = first_per_group(picked, group, [F.col("luck"), F.col("doc_id")], self.picks)
         return picked.select("doc_id", "pupil", "label", "vector").toArrow().sort_by("doc_id")
 
     def _fit_views(self, training: pa.Table, taught: list[pa.Table], held_back: pa.Table) -> QualityModel:
