@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from moderato.llm import shingles
 from moderato.llm.components import connected_components
-from moderato.llm.frames import identified, result_only
+from moderato.llm.frames import identified, result_only, uniform
 from moderato.scratch import materialize
 
+# How many times as many partners a document is compared with as in the wave before.
+_WAVE_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -36,8 +39,8 @@ class JaccardJoin:
         """`doc_id`, `n_shingles` and `component_id`: the smallest id that links lead to, or the document's own.
 
         A family of near copies has quadratically many links, but few are needed to connect it. So each member is
-        first compared with up to three likely partners. Then all remaining candidates are verified, except those
-        whose two documents are connected already.
+        first compared with up to three likely partners, and then with growing samples of its other candidates. The
+        last wave verifies every candidate whose two documents are not connected yet.
         """
         return result_only(docs.sparkSession, "components", lambda: self._components(self._prefixes(docs)))
 
@@ -49,7 +52,9 @@ class JaccardJoin:
         """
         prefixes = self._prefixes(docs)
         members = _members(prefixes)
-        candidates = self._open_pairs(members.withColumn("component_id", F.col("doc_id")), _groups(members))
+        apart = members.withColumn("component_id", F.col("doc_id"))
+        postings = _contested_postings(apart, _groups(members))
+        candidates = self._open_pairs(apart, postings, postings)
         membership = _for_all_documents(prefixes, members.withColumnRenamed("doc_id", "member_id"), "member_id")
         return self._verified(candidates, members), membership.drop("n_shingles")
 
@@ -65,64 +70,67 @@ class JaccardJoin:
         members = _members(prefixes)
         groups = _groups(members)
         known = connected_components(self._verified(self._likely_pairs(members, groups), members))
-        labelled = _with_components(members, known)
-        further = materialize(self._verified(self._open_pairs(labelled, groups), members), "links")
-        if not further.isEmpty():
-            links = further.select("doc_id", "other_id").union(known)
-            labelled = _with_components(members, connected_components(links))
+        labelled, n_partners, is_complete = _with_components(members, known), 1, False
+        while not is_complete:
+            postings = _contested_postings(labelled, groups)
+            n_partners *= _WAVE_GROWTH
+            is_complete = not _sample_saves_work(postings, n_partners)
+            partners = postings if is_complete else postings.where(uniform("part") * F.col("n_postings") < n_partners)
+            further = materialize(self._verified(self._open_pairs(labelled, postings, partners), members), "links")
+            if not further.isEmpty():
+                known = connected_components(further.select("doc_id", "other_id").union(known))
+                labelled = _with_components(members, known)
         return _for_all_documents(prefixes, labelled, "component_id")
 
     def _likely_pairs(self, members: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pair each member with its group's leader, and each leader with the hubs of two of its tokens.
+        """Pair each member with its group's leader, and each leader with the hubs of its first and last token.
 
-        A token's hub is the group with the fewest private shingles, which tends to be the original of a family.
+        A token's hub is the group in which it comes earliest: the one with the fewest rare shingles, which tends to be
+        the original of a family.
         """
         postings = _postings(groups)
-        centrality = F.struct("n_private", "leader_id", "posting")
+        centrality = F.struct(F.col("posting.position") / F.col("posting.size"), "leader_id", "posting")
         hubs = postings.groupBy("token").agg(F.min(centrality).alias("hub"), F.count("*").alias("n_groups"))
         hubs = materialize(hubs.where(F.col("n_groups") > 1), "hubs")
-        nearest = F.min_by("hub.leader_id", "posting.position")
-        most_central = F.min("hub")["leader_id"]
+        chosen = (pick("hub.leader_id", "posting.position") for pick in (F.min_by, F.max_by))
         between_groups = (
             postings.join(hubs, "token")
             .where((F.col("leader_id") != F.col("hub.leader_id")) & self._may_link("posting", "hub.posting"))
             .groupBy(F.col("leader_id").alias("doc_id"))
-            .agg(F.array_distinct(F.array(nearest, most_central)).alias("hubs"))
+            .agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
             .select("doc_id", F.explode("hubs").alias("other_id"))
         )
         within_groups = members.join(groups.select("group_id", F.col("leader_id").alias("other_id")), "group_id")
         return within_groups.select("doc_id", "other_id").where("doc_id != other_id").union(between_groups)
 
-    def _open_pairs(self, members: DataFrame, groups: DataFrame) -> DataFrame:
-        """All pairs of members in different components whose groups pass the prefix, size and position filters."""
-        members = members.select("doc_id", "group_id", F.struct("group_id", "component_id").alias("part"))
-        parts = materialize(members.select("group_id", "part").distinct(), "parts")
-        postings = _postings(groups.join(parts, "group_id"))
-        contested = (
-            postings.groupBy("token", F.col("part.component_id").alias("component_id"))
-            .count()
-            .groupBy("token")
-            .agg(F.max_by("component_id", "count").alias("largest"), F.count("*").alias("n_components"))
-            .where(F.col("n_components") > 1)
-        )
-        postings = postings.join(materialize(contested, "tokens"), "token")
-        is_outside = (F.col("part.component_id") != F.col("largest")).alias("is_outside")
-        postings = materialize(postings.select("token", "part", "posting", is_outside), "postings")
+    def _open_pairs(self, members: DataFrame, postings: DataFrame, partners: DataFrame) -> DataFrame:
+        """The pairs of members in different components whose groups pass the prefix, size and position filters.
 
-        # Only those outside a token's largest component probe, so its own pairs are never even looked at.
-        others = postings.select("token", F.struct("part", "posting", "is_outside").alias("other"))
+        Only postings outside a token's largest component probe the `partners`, so its own pairs are never looked at.
+        """
+        others = partners.select("token", F.struct("part", "posting", "is_outside").alias("other"))
         counts_once = ~F.col("other.is_outside") | (F.col("part.component_id") < F.col("other.part.component_id"))
         part_pairs = (
             postings.where("is_outside")
             .join(others, "token")
             .where(counts_once & self._may_link("posting", "other.posting"))
-            .select("part", F.col("other.part").alias("other_part"))
+            .select(F.least("part", "other.part").alias("part"), F.greatest("part", "other.part").alias("other_part"))
             .distinct()
         )
-        other_members = members.select(F.col("doc_id").alias("other_id"), F.col("part").alias("other_part"))
-        ends = F.col("doc_id"), F.col("other_id")
-        expanded = part_pairs.join(members, "part").join(other_members, "other_part")
-        return expanded.select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
+        members = members.select(_part(), F.struct("doc_id", "n_shingles", "parities").alias("member"))
+        ends = "member.doc_id", "other.doc_id"
+        return (
+            part_pairs.join(members, "part")
+            .join(members.toDF("other_part", "other"), "other_part")
+            .where(self._may_differ_little(F.col("member"), F.col("other")))
+            .select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
+        )
+
+    def _may_differ_little(self, member: Column, other: Column) -> Column:
+        """Each unequal parity proves a shingle that only one of the two has, which spares fetching their texts."""
+        unequal = (member["parities"][n].bitwiseXOR(other["parities"][n]) for n in range(shingles.PARITY_WORDS))
+        both_sizes = member["n_shingles"] + other["n_shingles"]
+        return sum(map(F.bit_count, unequal)) * (100 + self.percent) <= both_sizes * (100 - self.percent)
 
     def _may_link(self, posting: str, other: str) -> Column:
         """Whether enough shingles follow a common token in both sets, should it be the first that they share."""
@@ -141,9 +149,8 @@ class JaccardJoin:
 
 def _members(prefixes: DataFrame) -> DataFrame:
     """The first document of each sequence of words that may have a partner, and the group that it belongs to."""
-    details = [F.min_by(name, "doc_id").alias(name) for name in ("n_shingles", "n_private", "prefix", "text")]
-    with_partners = prefixes.where(F.col("digest").isNotNull())
-    firsts = with_partners.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *details)
+    details = [F.min_by(name, "doc_id").alias(name) for name in prefixes.columns if name != "digest"]
+    firsts = prefixes.where(F.col("digest").isNotNull()).groupBy("digest").agg(*details)
     return materialize(firsts.withColumn("group_id", F.xxhash64("n_shingles", "prefix")), "members")
 
 
@@ -160,8 +167,39 @@ def _postings(groups: DataFrame) -> DataFrame:
     return tokens.withColumn("posting", posting).drop("prefix", "place")
 
 
+def _part() -> Column:
+    """The members of one group that lie in one component."""
+    return F.struct("group_id", "component_id").alias("part")
+
+
+def _contested_postings(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings, one per `part`, of the tokens that several components hold."""
+    parts = materialize(members.select("group_id", _part()).distinct(), "parts")
+    postings = _postings(groups.join(parts, "group_id"))
+    contested = (
+        postings.groupBy("token", F.col("part.component_id").alias("component_id"))
+        .count()
+        .groupBy("token")
+        .agg(F.max_by("component_id", "count").alias("largest"), F.sum("count").alias("n_postings"), F.count("*"))
+        .toDF("token", "largest", "n_postings", "n_components")
+        .where(F.col("n_components") > 1)
+    )
+    is_outside = (F.col("part.component_id") != F.col("largest")).alias("is_outside")
+    postings = postings.join(materialize(contested, "tokens"), "token")
+    return materialize(postings.select("token", "part", "posting", "n_postings", is_outside), "postings")
+
+
+def _sample_saves_work(postings: DataFrame, n_partners: int) -> bool:
+    """Whether probing all partners would cost several times as much as another wave with `n_partners` each."""
+
+    def cost(probes: Column) -> Column:
+        return F.sum(F.when(F.col("is_outside"), probes).otherwise(1))
+
+    return bool(postings.agg(cost(F.col("n_postings")) > 4 * cost(F.least("n_postings", F.lit(n_partners)))).first()[0])
+
+
 def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = members.select("doc_id", "digest", "group_id").join(components, "doc_id", "left")
+    labelled = members.drop("prefix", "text").join(components, "doc_id", "left")
     return materialize(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")), "labels")
 
 

@@ -20,7 +20,12 @@ from moderato.llm.batches import batch_function, hash_rows, record, scramble, sp
 from moderato.llm.ragged import Ragged
 
 _PARCELS = "recipient long, sender long, tokens binary, counts binary"
-_PREFIXES = "doc_id long, n_shingles long, n_private long, prefix array<long>, digest binary, text string"
+_PREFIXES = (
+    "doc_id long, n_shingles long, n_private long, prefix array<long>, parities array<long>, digest binary, text string"
+)
+
+# A set's shingles are hashed to this many times 64 bits, each of which tells whether it got an odd number of them.
+PARITY_WORDS = 16
 
 # What a row costs in a block besides its text.
 _ROW_BYTES = 64
@@ -31,8 +36,8 @@ def prefixes(texts: DataFrame, width: int, percent: int, block_bytes: int) -> Da
 
     Two similar sets share a shingle among the rarest `n - ceil(n * percent / 100) + 1` of each. The first
     `n_private` of these occur nowhere else, and `prefix` lists the others as tokens. If there are no others, the
-    document is similar to none, and has null for `prefix`, `text` and the `digest` of its words. Two shingles may
-    share a token, which costs a needless candidate and nothing else.
+    document is similar to none, and has null for `prefix`, `parities`, `text` and the `digest` of its words. Two
+    shingles may share a token, which costs a needless candidate and nothing else.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 0
     n_blocks = max(math.ceil(total_bytes / block_bytes), texts.sparkSession.sparkContext.defaultParallelism)
@@ -128,10 +133,12 @@ def _prefix_rows(block: pa.Table, tokens: Ragged, frequencies: Ragged, percent:
     sizes = tokens.lengths
     n_private = frequencies.where(frequencies.values == 1).lengths
     n_listed = np.minimum(sizes - (sizes * percent + 99) // 100 + 1, sizes) - n_private
-    listed, digests, texts = ([None] * len(sizes) for _ in range(3))
+    listed, parities, digests, texts = ([None] * len(sizes) for _ in range(4))
     for row in np.flatnonzero(n_listed > 0):
         rarest_first = np.lexsort((tokens[row], frequencies[row]))
         listed[row] = tokens[row][rarest_first[n_private[row] :][: n_listed[row]]]
+        per_bit = np.bincount(tokens[row] % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+        parities[row] = np.packbits(per_bit % 2).view(np.int64)
         texts[row] = b" ".join(block["text"][row].as_py().encode().lower().split())
         digests[row] = hashlib.sha256(texts[row]).digest()
     return pa.table(
@@ -140,6 +147,7 @@ def _prefix_rows(block: pa.Table, tokens: Ragged, frequencies: Ragged, percent:
             "n_shingles": sizes,
             "n_private": n_private,
             "prefix": pa.array(listed, pa.list_(pa.int64())),
+            "parities": pa.array(parities, pa.list_(pa.int64())),
             "digest": pa.array(digests, pa.binary()),
             "text": pa.array(texts, pa.string()),
         }
