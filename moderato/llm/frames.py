@@ -3,7 +3,7 @@
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from moderato.scratch import materialize, scratch_folder, scratch_scope
@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The most rows of a summary per source, language or label that are sent to every executor.
 MAX_BROADCAST_ROWS = 50_000
 
+# Whatever the session's partitions, a task gets about this many blocks or shards at most.
+_GROUPS_PER_TASK = 64
+
 
 def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
@@ -54,6 +57,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def in_equal_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by the int column `number`, below `n_groups`. Dealt out in turn, the groups load all tasks alike."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_groups, max(configured, n_groups // _GROUPS_PER_TASK))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
 def result_only(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of `compute`, and remove the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark, purpose)}/rows"

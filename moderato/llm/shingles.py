@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moderato.llm.batches import batch_function, hash_rows, record, scramble, split_words
+from moderato.llm.frames import in_equal_groups
 from moderato.llm.ragged import Ragged
 
-_PARCELS = "recipient long, sender long, tokens binary, counts binary"
+_PARCELS = "recipient int, sender long, tokens binary, counts binary"
 _PREFIXES = (
     "doc_id long, n_shingles long, n_private long, prefix array<long>, parities array<long>, digest binary, text string"
 )
@@ -58,9 +59,11 @@ def prefixes(texts: DataFrame, width: int, percent: int, block_bytes: int) -> Da
         frequencies = np.append(counts, 1)[pd.Index(buckets << 32 | shared).get_indexer(tokens.values)]
         return _prefix_rows(block, tokens, tokens.with_values(frequencies), percent)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy("block")
-    shared = blocks.applyInArrow(count_in_block, _PARCELS).groupBy("recipient").applyInArrow(_count_in_bucket, _PARCELS)
-    return blocks.cogroup(shared.groupBy("recipient")).applyInArrow(cut_prefixes, _PREFIXES)
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int"))
+    blocks = in_equal_groups(dealt, "block", n_blocks)
+    buckets = in_equal_groups(blocks.applyInArrow(count_in_block, _PARCELS), "recipient", n_blocks)
+    replies = in_equal_groups(buckets.applyInArrow(_count_in_bucket, _PARCELS), "recipient", n_blocks)
+    return blocks.cogroup(replies).applyInArrow(cut_prefixes, _PREFIXES)
 
 
 def overlap(text: Column, other_text: Column, width: int) -> Column:
@@ -115,7 +118,7 @@ def _pack(recipients: np.ndarray, sender: int, tokens: np.ndarray, counts: np.nd
     offsets = np.append(starts, len(recipients))
     return pa.table(
         {
-            "recipient": recipients[starts],
+            "recipient": recipients[starts].astype(np.int32),
             "sender": np.full(len(starts), sender, np.int64),
             "tokens": Ragged(tokens.astype(np.uint32), offsets).to_binary(),
             "counts": Ragged(counts.astype(np.float32), offsets).to_binary(),
