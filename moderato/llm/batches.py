@@ -57,6 +57,14 @@ def split_words(texts: pa.Array) -> Words:
     return Words(numbers.where(pc.binary_length(flat).to_numpy() > 0), encoded.dictionary)
 
 
+def split_short_words(texts: pa.Array, max_chars: int = 64) -> Words:
+    """Like `split_words`, but a longer run than `max_chars` is several words, which bounds the work on each."""
+    words = split_words(texts)
+    if (pc.max(pc.binary_length(words.distinct)).as_py() or 0) <= max_chars:
+        return words
+    return split_words(pc.replace_substring_regex(texts, rf"[^\t-\r ]{{{max_chars}}}", r"\0 "))
+
+
 def cut_before(texts: Ragged, is_cut: np.ndarray) -> Words:
     """Cut UTF-8 texts before each marked byte, which must begin a character. No byte is lost."""
     is_border = np.append(is_cut, True)

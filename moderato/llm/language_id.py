@@ -56,7 +56,7 @@ class LanguageModel:
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's raw logits and number of subwords. Embeddings are summed once for each distinct word."""
-        words = batches.split_words(texts)
+        words = batches.split_short_words(texts)
         subwords = _subwords(words.distinct)
         n_subwords = words.spread(subwords.lengths).reduce(np.add)
         per_word = (subwords.with_values(row[subwords.values]).reduce(np.add) for row in self.embeddings)
@@ -164,7 +164,7 @@ def _descend(
 
     Embeddings start at zero, so subwords that training never saw pull a text towards no language at all.
     """
-    words = batches.split_words(texts)
+    words = batches.split_short_words(texts)
     subwords = _subwords(words.distinct)
     examples = []
     for row in range(len(texts)):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moderato.llm.batches import Words, batch_function, hash_rows, record, scramble, split_words
+from moderato.llm.batches import Words, batch_function, hash_rows, record, scramble, split_short_words
 from moderato.llm.frames import identified, labelled_sample, probability
 from moderato.llm.linear import Calibration
 from moderato.llm.ragged import Ragged
@@ -151,7 +151,7 @@ def _fit_words(
 
 def _letters_only(texts: pa.Array) -> Words:
     """The words in lower case, without the signs and digits that are put in to disguise them."""
-    words = split_words(texts)
+    words = split_short_words(texts)
     bare = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"\PL+", "").dictionary_encode()
     numbers = words.spread(bare.indices.to_numpy())
     return Words(numbers.where((pc.binary_length(bare.dictionary).to_numpy() > 0)[numbers.values]), bare.dictionary)

@@ -20,7 +20,7 @@ CASES = [
     ("This is not licensed under the MIT License.", []),
     ("Licensed under the GNU General Public License, version 4.", []),
     ("Licensed under CC BY-NC 3.0.", []),
-    ("Some rights reserved. My driver's license is under the seat, near the MIT campus.", []),
+    ("Some rights reserved. My fishing license is under the seat, near the MIT campus.", []),
     (MIT_GRANT.replace("is hereby granted", "is hereby not granted"), []),
     (MIT_GRANT[len(MIT_GRANT) // 2 :], []),
     *((text, []) for text in ODD_TEXTS),
