@@ -129,8 +129,8 @@ def poll_health(polls: DataFrame, new_comments: DataFrame, feed_states: DataFram
     `feed_states`, which has a row per feed. A feed is polled at a fixed pace, so its rows grow with the time alone.
     """
     sightings = polls.select(*PAGE, F.posexplode("shown").alias("child_no", "digest"))
-    sent = _new_per_poll(sightings.join(new_comments, "digest", "left_semi"))
-    counted = polls.drop("shown").join(sent.withColumnRenamed("new_comments", "sent"), list(PAGE), "left")
+    firsts = dedup_texts(sightings).join(new_comments, "digest", "left_semi")
+    counted = polls.drop("shown").join(firsts.groupBy("poll_id").agg(F.count("*").alias("sent")), "poll_id", "left")
     counted = with_running_total(counted.fillna({"sent": 0}), "total_sent", F.col("sent"), ["fetched_at", "poll_id"])
 
     is_ok = F.col("fetch_result") == "ok"
