@@ -89,8 +89,9 @@ def _transformed_statistics() -> list[tuple[Column, float]]:
 
 def _repeat_words(words: Column) -> Column:
     """How many of the words lie in a window that occurs twice or more."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    # Inside a lambda, `slice` would copy all the words for every window.
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + n] for n in range(REPEAT_WINDOW))))
 
     def covered(windows: Column) -> Column:
         """Sorting puts equal windows side by side. Most texts have none, which a hash set finds out sooner."""
