@@ -20,6 +20,9 @@ from moderato.scratch import materialize
 # Rings per doubling of the squared distance. The ring in which the support ends counts in part.
 _RINGS_PER_OCTAVE = 32
 
+# The quartiles only start the search, so ranks within a hundredth will do.
+_START_ACCURACY = 100
+
 
 def fit_mcd(
     points: DataFrame, resolution: Sequence[float], support: float = 0.7, min_points: int = 1, tolerance: float = 0.01
@@ -67,9 +70,10 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 def _starts(points: DataFrame, resolution: Sequence[float]) -> DataFrame:
     coordinates = [F.col("point")[i] for i in range(len(resolution))]
+    quartiles = (F.percentile_approx(x, [0.25, 0.5, 0.75], _START_ACCURACY) for x in coordinates)
     summaries = points.groupBy("stratum").agg(
         F.count("*").alias("n_points"),
-        F.array(*(F.percentile_approx(x, [0.25, 0.5, 0.75], 1000) for x in coordinates)).alias("quartiles"),
+        F.array(*quartiles).alias("quartiles"),
         F.array(*map(F.avg, coordinates)).alias("means"),
         F.array(*map(F.stddev_pop, coordinates)).alias("deviations"),
     )
