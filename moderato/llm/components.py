@@ -7,12 +7,12 @@ from moderato.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`doc_id` and `component_id`, the smallest id it can reach over `links` between `doc_id` and `other_id`.
+    """`doc_id` and `component_id`, the smallest id it can reach over `links`, whose first two columns are ids.
 
     The smallest id of a component has no row itself. The number of steps grows with the logarithm of a component's
     size. Each is stored, so the lineage stays short, and no task gathers the neighbours of a node.
     """
-    ends = F.col("doc_id"), F.col("other_id")
+    ends = links.columns[:2]
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
     while not _only_stars(edges):
@@ -20,20 +20,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("doc_id"), F.col("low").alias("component_id"))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
+    # Spark splits the hot keys of a join only if it shuffles both sides for it, which a computed key ensures.
+    return edges.groupBy("high").agg(F.min("low").alias("lowest")).select((F.col("high") + 0).alias(node), "lowest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    # Spark splits the hot keys of a join only if neither side comes straight from an aggregation.
-    lowest = materialize(_lowest_neighbours(edges).withColumnRenamed("high", "low"), "lowest")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    handed_over = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    return handed_over.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lower neighbours, and the node itself, over to the lowest of them."""
-    lowest = materialize(_lowest_neighbours(edges), "lowest")
+    lowest = _lowest_neighbours(edges, "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return edges.join(lowest, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
