@@ -4,6 +4,7 @@ Documents with the same size and prefix form a group. Candidates are found and f
 expanded to members and verified on their words. Of documents with the same words, one is the member for all.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,9 +53,9 @@ class JaccardJoin:
         """
         prefixes = self._prefixes(docs)
         members = _members(prefixes)
-        apart = members.withColumn("component_id", F.col("doc_id"))
-        postings = _contested_postings(apart, _groups(members))
-        candidates = self._open_pairs(apart, postings, postings)
+        apart = _each_apart(members)
+        postings = _contested_postings(apart, _groups(members), self.percent)
+        candidates = self._open_pairs(apart, postings, postings).select("doc_id", "other_id")
         membership = _for_all_documents(prefixes, members.withColumnRenamed("doc_id", "member_id"), "member_id")
         return self._verified(candidates, members), membership.drop("n_shingles")
 
@@ -70,16 +71,16 @@ class JaccardJoin:
         members = _members(prefixes)
         groups = _groups(members)
         known = connected_components(self._verified(self._likely_pairs(members, groups), members))
-        labelled, n_partners, is_complete = _with_components(members, known), 1, False
+        labelled, n_partners, is_complete = _merged(_each_apart(members), known), 1, False
         while not is_complete:
-            postings = _contested_postings(labelled, groups)
+            postings = _contested_postings(labelled, groups, self.percent)
             n_partners *= _WAVE_GROWTH
             is_complete = not _sample_saves_work(postings, n_partners)
             partners = postings if is_complete else postings.where(uniform("part") * F.col("n_postings") < n_partners)
-            further = materialize(self._verified(self._open_pairs(labelled, postings, partners), members), "links")
-            if not further.isEmpty():
-                known = connected_components(further.select("doc_id", "other_id").union(known))
-                labelled = _with_components(members, known)
+            links = self._verified(self._open_pairs(labelled, postings, partners), members)
+            mergers = connected_components(links.select("component_id", "other_component_id"))
+            if not mergers.isEmpty():
+                labelled = _merged(labelled, mergers)
         return _for_all_documents(prefixes, labelled, "component_id")
 
     def _likely_pairs(self, members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -88,14 +89,14 @@ class JaccardJoin:
         A token's hub is the group in which it comes earliest: the one with the fewest rare shingles, which tends to be
         the original of a family.
         """
-        postings = _postings(groups)
+        postings = _postings(groups, self.percent)
         centrality = F.struct(F.col("posting.position") / F.col("posting.size"), "leader_id", "posting")
         hubs = postings.groupBy("token").agg(F.min(centrality).alias("hub"), F.count("*").alias("n_groups"))
         hubs = materialize(hubs.where(F.col("n_groups") > 1), "hubs")
         chosen = (pick("hub.leader_id", "posting.position") for pick in (F.min_by, F.max_by))
         between_groups = (
             postings.join(hubs, "token")
-            .where((F.col("leader_id") != F.col("hub.leader_id")) & self._may_link("posting", "hub.posting"))
+            .where((F.col("leader_id") != F.col("hub.leader_id")) & _may_link("posting", "hub.posting"))
             .groupBy(F.col("leader_id").alias("doc_id"))
             .agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
             .select("doc_id", F.explode("hubs").alias("other_id"))
@@ -104,46 +105,50 @@ class JaccardJoin:
         return within_groups.select("doc_id", "other_id").where("doc_id != other_id").union(between_groups)
 
     def _open_pairs(self, members: DataFrame, postings: DataFrame, partners: DataFrame) -> DataFrame:
-        """The pairs of members in different components whose groups pass the prefix, size and position filters.
+        """The pairs of members in different components whose groups pass the prefix, position and parity filters.
 
         Only postings outside a token's largest component probe the `partners`, so its own pairs are never looked at.
         """
-        others = partners.select("token", F.struct("part", "posting", "is_outside").alias("other"))
+        others = partners.select("token", F.struct("part", "posting", "is_outside", "odd", "even").alias("other"))
         counts_once = ~F.col("other.is_outside") | (F.col("part.component_id") < F.col("other.part.component_id"))
+        opposed = (
+            F.col(own)[n].bitwiseAND(F.col(other)[n])
+            for own, other in (("odd", "other.even"), ("even", "other.odd"))
+            for n in range(shingles.PARITY_WORDS)
+        )
+        may_be_alike = self._few_enough(opposed, F.col("posting.size") + F.col("other.posting.size"))
         part_pairs = (
             postings.where("is_outside")
             .join(others, "token")
-            .where(counts_once & self._may_link("posting", "other.posting"))
+            .where(counts_once & _may_link("posting", "other.posting") & may_be_alike)
             .select(F.least("part", "other.part").alias("part"), F.greatest("part", "other.part").alias("other_part"))
             .distinct()
         )
         members = members.select(_part(), F.struct("doc_id", "n_shingles", "parities").alias("member"))
-        ends = "member.doc_id", "other.doc_id"
+        own, other = F.col("member"), F.col("other")
+        unequal = (own["parities"][n].bitwiseXOR(other["parities"][n]) for n in range(shingles.PARITY_WORDS))
         return (
             part_pairs.join(members, "part")
             .join(members.toDF("other_part", "other"), "other_part")
-            .where(self._may_differ_little(F.col("member"), F.col("other")))
-            .select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other_id"))
+            .where(self._few_enough(unequal, own["n_shingles"] + other["n_shingles"]))
+            .select(
+                F.least(own["doc_id"], other["doc_id"]).alias("doc_id"),
+                F.greatest(own["doc_id"], other["doc_id"]).alias("other_id"),
+                "part.component_id",
+                F.col("other_part.component_id").alias("other_component_id"),
+            )
         )
 
-    def _may_differ_little(self, member: Column, other: Column) -> Column:
-        """Each unequal parity proves a shingle that only one of the two has, which spares fetching their texts."""
-        unequal = (member["parities"][n].bitwiseXOR(other["parities"][n]) for n in range(shingles.PARITY_WORDS))
-        both_sizes = member["n_shingles"] + other["n_shingles"]
-        return sum(map(F.bit_count, unequal)) * (100 + self.percent) <= both_sizes * (100 - self.percent)
-
-    def _may_link(self, posting: str, other: str) -> Column:
-        """Whether enough shingles follow a common token in both sets, should it be the first that they share."""
-        sizes = [F.col(name)["size"] for name in (posting, other)]
-        most_common = F.least(*(size - F.col(name)["position"] for size, name in zip(sizes, (posting, other))))
-        return most_common * (100 + self.percent) >= (sizes[0] + sizes[1]) * self.percent
+    def _few_enough(self, unequal_parities: Iterable[Column], both_sizes: Column) -> Column:
+        """Each unequal parity proves a shingle that only one of two sets has, and a link allows only so many."""
+        return sum(map(F.bit_count, unequal_parities)) * (100 + self.percent) <= both_sizes * (100 - self.percent)
 
     def _verified(self, pairs: DataFrame, members: DataFrame) -> DataFrame:
         # Hubs are joined last. By then the rows carry a text, and Spark sees the true size of a hot key to split.
         other_texts = members.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
         texts = pairs.join(members.select("doc_id", "text"), "doc_id").join(other_texts, "other_id")
         sizes = shingles.overlap(F.col("text"), F.col("other_text"), self.width)
-        compared = texts.select("doc_id", "other_id", sizes.alias("sizes")).select("doc_id", "other_id", "sizes.*")
+        compared = texts.select(*pairs.columns, sizes.alias("sizes")).select(*pairs.columns, "sizes.*")
         return compared.where(100 * F.col("n_common") >= self.percent * F.col("n_either"))
 
 
@@ -160,33 +165,51 @@ def _groups(members: DataFrame) -> DataFrame:
     return materialize(groups, "groups")
 
 
-def _postings(groups: DataFrame) -> DataFrame:
-    """One row per prefix `token`, whose `posting` gives the set's size and the token's position in it."""
+def _postings(groups: DataFrame, percent: int) -> DataFrame:
+    """One row per prefix `token`, whose `posting` gives the set's `size` and the token's `position` in it.
+
+    Should the token be the first that it shares with another set, that set can be as large as `reach` at most.
+    """
+    size, position = F.col("n_shingles"), F.col("n_private") + F.col("place")
+    reach = F.floor((size - position) * (100 + percent) / percent) - size
+    posting = F.struct(size.alias("size"), position.alias("position"), reach.alias("reach"))
     tokens = groups.select("*", F.posexplode("prefix").alias("place", "token"))
-    posting = F.struct(F.col("n_shingles").alias("size"), (F.col("n_private") + F.col("place")).alias("position"))
     return tokens.withColumn("posting", posting).drop("prefix", "place")
 
 
+def _may_link(posting: str, other: str) -> Column:
+    """The size and position filters."""
+    return (F.col(posting)["size"] <= F.col(other)["reach"]) & (F.col(other)["size"] <= F.col(posting)["reach"])
+
+
 def _part() -> Column:
     """The members of one group that lie in one component."""
     return F.struct("group_id", "component_id").alias("part")
 
 
-def _contested_postings(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings, one per `part`, of the tokens that several components hold."""
-    parts = materialize(members.select("group_id", _part()).distinct(), "parts")
-    postings = _postings(groups.join(parts, "group_id"))
+def _contested_postings(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The postings, one per `part`, that pass the filters with the best of a token that several components hold.
+
+    `odd` and `even` mark the parities on which all members of the part agree.
+    """
+    words = [F.col("parities")[n] for n in range(shingles.PARITY_WORDS)]
+    odd, even = F.array(*map(F.bit_and, words)), F.array(*(F.bitwise_not(F.bit_or(word)) for word in words))
+    parts = materialize(members.groupBy("group_id", _part()).agg(odd.alias("odd"), even.alias("even")), "parts")
+    postings = _postings(groups.join(parts.select("group_id", "part"), "group_id"), percent)
+    best = F.min("size").alias("size"), F.max("reach").alias("reach")
     contested = (
-        postings.groupBy("token", F.col("part.component_id").alias("component_id"))
-        .count()
+        postings.select("token", "part.component_id", "posting.*")
+        .groupBy("token", "component_id")
+        .agg(F.count("*").alias("count"), *best)
         .groupBy("token")
-        .agg(F.max_by("component_id", "count").alias("largest"), F.sum("count").alias("n_postings"), F.count("*"))
-        .toDF("token", "largest", "n_postings", "n_components")
+        .agg(F.max_by("component_id", "count"), F.sum("count"), F.count("*"), F.struct(*best))
+        .toDF("token", "largest", "n_postings", "n_components", "best")
         .where(F.col("n_components") > 1)
     )
     is_outside = (F.col("part.component_id") != F.col("largest")).alias("is_outside")
-    postings = postings.join(materialize(contested, "tokens"), "token")
-    return materialize(postings.select("token", "part", "posting", "n_postings", is_outside), "postings")
+    postings = postings.join(materialize(contested, "tokens"), "token").where(_may_link("posting", "best"))
+    postings = postings.join(parts.drop("group_id"), "part")
+    return materialize(postings.select("token", "part", "posting", "n_postings", is_outside, "odd", "even"), "postings")
 
 
 def _sample_saves_work(postings: DataFrame, n_partners: int) -> bool:
@@ -198,9 +221,15 @@ def _sample_saves_work(postings: DataFrame, n_partners: int) -> bool:
     return bool(postings.agg(cost(F.col("n_postings")) > 4 * cost(F.least("n_postings", F.lit(n_partners)))).first()[0])
 
 
-def _with_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = members.drop("prefix", "text").join(components, "doc_id", "left")
-    return materialize(labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")), "labels")
+def _each_apart(members: DataFrame) -> DataFrame:
+    return members.drop("prefix", "text").withColumn("component_id", F.col("doc_id"))
+
+
+def _merged(labelled: DataFrame, mergers: DataFrame) -> DataFrame:
+    """Move the members of each component into the one that `connected_components` names for it."""
+    moved = labelled.join(mergers.toDF("component_id", "merged_id"), "component_id", "left")
+    moved = moved.withColumn("component_id", F.coalesce("merged_id", "component_id"))
+    return materialize(moved.drop("merged_id"), "labels")
 
 
 def _for_all_documents(prefixes: DataFrame, members: DataFrame, name: str) -> DataFrame:

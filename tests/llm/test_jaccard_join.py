@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from moderato.llm import jaccard_join
 from moderato.llm.components import connected_components
 from moderato.llm.jaccard_join import JaccardJoin
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, words_of
@@ -91,6 +92,14 @@ def test_a_large_loose_family_is_connected_without_comparing_all_its_pairs(spark
     assert sum(n_compared) < 30 * len(family)
 
 
+def test_pages_that_share_a_little_too_little_leave_nothing_to_probe(spark, monkeypatch):
+    template, probing = prose(random.Random(5), 100), []
+    pages = [" ".join([template, *(f"own{n}x{k}" for k in range(16))]) for n in range(300)]
+    monkeypatch.setattr(jaccard_join, "_sample_saves_work", lambda postings, _: probing.append(postings.count()))
+    assert values(JaccardJoin().components(documents(spark, pages))) == expected_components(pages)
+    assert probing == [0]
+
+
 def test_one_document_of_each_family_stays(spark):
     text = prose(random.Random(3), 100)
     rows = [{"doc_id": 7, "text": text}] * 2 + [{"doc_id": 9, "text": f"{text} more"}, {"doc_id": 1}, {"doc_id": 2}]
