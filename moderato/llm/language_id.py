@@ -24,6 +24,7 @@ _LETTER = r"\p{L}"
 _SHORTEST_PASSAGE, _LONGEST_PASSAGE = 12, 400
 _MOST_PASSAGES_PER_DOCUMENT = 20
 _CALIBRATION_SHARE = 0.2
+_MIN_CALIBRATION_DOCUMENTS = 10
 
 # Beyond this many subwords, some forty words, more text makes a score no surer.
 _ENOUGH_SUBWORDS = 1000
@@ -81,7 +82,8 @@ def fit_language_model(
 
     Four fifths of them give up to `max_passages` passages to train on, from anywhere in their texts. The whole texts
     of the others calibrate the scores. A text is rejected unless its score is the share `min_lead` of the way from a
-    blind guess to certainty. Without any labelled text, the model knows no language and rejects no text with a letter.
+    blind guess to certainty. With too few documents to calibrate on, no text with a letter is rejected, and without
+    any, the model knows no language.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
     with scratch_scope():
@@ -196,8 +198,8 @@ def _calibrated(model: LanguageModel, held_back: DataFrame) -> LanguageModel:
 
     evidence = batches.batch_function(weigh, "array<double>")("text").alias("evidence")
     found = held_back.select("doc_id", "label", evidence).toArrow().sort_by("doc_id")
-    if not len(found):
-        return model
+    if len(found) < _MIN_CALIBRATION_DOCUMENTS:
+        return replace(model, min_score=0.0)
     figures = np.array(found["evidence"].to_pylist())
     logits, n_subwords = figures[:, :-1], figures[:, -1]
     is_right = np.array(found["label"].to_pylist())[:, None] == np.array(model.languages)

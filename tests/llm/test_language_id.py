@@ -63,3 +63,8 @@ def test_texts_without_a_letter_are_undetermined_and_labels_are_no_input(spark,
 def test_without_labels_no_text_with_a_letter_is_rejected(spark):
     docs = documents(spark, ["some words", "42"])
     assert values(identify_languages(docs, fit_language_model(docs))) == [(0, "und", 0.0, False), (1, "und", 0.0, True)]
+
+
+def test_a_handful_of_labels_is_no_ground_for_rejection(spark):
+    docs = documents(spark, [{"text": "the same words", "lang": lang} for lang in "xyz" * 4])
+    assert keep_identified(docs, fit_language_model(docs)).count() == 12
