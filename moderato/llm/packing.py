@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moderato.llm.batches import batch_function, bounded_slices, record, scramble
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
-from moderato.llm.frames import identified, uniform
+from moderato.llm.frames import identified, in_equal_groups, uniform
 from moderato.llm.ragged import Ragged
 from moderato.llm.vocabularies import Vocabulary
 from moderato.scratch import materialize
@@ -60,7 +60,8 @@ def pack_documents(
             first_sequence = pieces[-1]["sequence_id"][-1].as_py() + 1
         return pa.concat_tables(pieces)
 
-    return _with_shards(tokenised, shard_tokens).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    shards = in_equal_groups(_with_shards(tokenised, shard_tokens), "shard", corpus.n_tokens // shard_tokens + 1)
+    return shards.applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -104,7 +105,8 @@ def _statistics(tokenised: DataFrame, n_terms: int, id_type: np.dtype) -> Corpus
     found = found.groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
     docs_with_term = np.zeros(n_terms, np.int64)
     docs_with_term[found["term"].to_numpy()] = found["docs"].to_numpy()
-    return CorpusStatistics(*tokenised.agg(F.count("*"), F.sum("doc_tokens")).first(), docs_with_term)
+    n_docs, n_tokens = tokenised.agg(F.count("*"), F.sum("doc_tokens")).first()
+    return CorpusStatistics(n_docs, n_tokens or 0, docs_with_term)
 
 
 def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
@@ -115,7 +117,7 @@ def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
     topics = tokenised.groupBy("topic").agg(F.sum("doc_tokens").alias("topic_tokens"))
     topics = topics.withColumn("topic_end", F.sum("topic_tokens").over(Window.orderBy("topic")))
     place = F.col("topic_end") - uniform("doc_id", F.lit("shard")) * F.col("topic_tokens")
-    shard = F.floor(place / shard_tokens).alias("shard")
+    shard = F.floor(place / shard_tokens).cast("int").alias("shard")
     return tokenised.join(F.broadcast(topics), "topic").select("doc_id", "ids", shard)
 
 
