@@ -84,12 +84,13 @@ class SubsequenceKernel:
 
 @dataclass(frozen=True)
 class KernelMachine:
-    """A weighted sum of kernels with landmarks, plus `bias`.
+    """A weighted sum of kernels with `landmarks`, plus `bias`.
 
     The sum is kept multiplied out into one weight per subsequence, so a margin costs the same for any number of them.
     """
 
     kernel: SubsequenceKernel
+    landmarks: pa.Array
     subsequences: pd.Index
     weights: np.ndarray
     bias: float
@@ -115,7 +116,7 @@ class KernelMachine:
         hashes, weights = kernel.features(landmarks)
         numbers, distinct = pd.factorize(hashes.values)
         summed = np.bincount(numbers, weights * (whitening @ model[:-1])[hashes.row_numbers()])
-        return cls(kernel, pd.Index(distinct), summed, float(model[-1]))
+        return cls(kernel, landmarks, pd.Index(distinct), summed, float(model[-1]))
 
     def margins(self, words: pa.Array) -> np.ndarray:
         known_weights, sums = np.append(self.weights, 0.0), []

@@ -8,7 +8,7 @@ its insults are. Moderators label whole documents, and `label_sentences` first f
 import math
 import random
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from moderato.llm.batches import Words, batch_function, hash_rows, record, scram
 from moderato.llm.frames import identified, labelled_sample, probability
 from moderato.llm.linear import Calibration
 from moderato.llm.ragged import Ragged
+from moderato.llm.split_insults import SplitInsults
 from moderato.llm.string_kernel import KernelMachine, SubsequenceKernel
 from moderato.scratch import materialize, scratch_scope
 
@@ -43,12 +44,13 @@ class ToxicityModel:
     """Without a `machine`, for want of examples of both labels, every text gets the same score."""
 
     machine: KernelMachine | None
+    splits: SplitInsults | None = None
     calibration: Calibration = Calibration((1.0, 0.0))
 
     def with_evidence(self, texts: DataFrame) -> DataFrame:
         """Replace `text` by its worst sentence's `margin`, and by `density`: the root of its share of toxic words."""
         margins = self.machine.margins if self.machine else lambda words: np.full(len(words), _CLEAN)
-        judged = texts.withColumn("worst", _worst_word(F.col("text"), margins))
+        judged = texts.withColumn("worst", _worst_word(F.col("text"), margins, self.splits))
         evidence = {"margin": F.col("worst.score"), "density": F.sqrt("worst.positive_share")}
         return judged.withColumns(evidence).drop("text", "worst")
 
@@ -62,12 +64,13 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_documents: int =
     with scratch_scope():
         sample = labelled_sample(identified(docs), known, max_documents)
         sample = materialize(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism), "sample")
-        model = ToxicityModel(fit_sentence_machine(label_sentences(sample)))
+        machine = fit_sentence_machine(label_sentences(sample))
+        model = ToxicityModel(machine, _split_landmarks(machine, sample) if machine else None)
         found = model.with_evidence(sample).toArrow().sort_by("doc_id")
     if not len(found):
         return model
     *evidence, truth, weights = (found[name].to_numpy() for name in ("margin", "density", "label", "weight"))
-    return ToxicityModel(model.machine, Calibration.fit(evidence, truth, weights))
+    return replace(model, calibration=Calibration.fit(evidence, truth, weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,6 +152,12 @@ def _fit_words(
     return KernelMachine.fit(kernel, pa.array(words), np.array(signs), cost * np.array(weights), pa.array(landmarks))
 
 
+def _split_landmarks(machine: KernelMachine, labelled: DataFrame) -> SplitInsults:
+    """The halves of the most common insults: those landmarks that the machine finds toxic."""
+    insults = machine.landmarks.filter(machine.margins(machine.landmarks) > 0)
+    return SplitInsults.fit(insults.to_pylist(), _word_uses(labelled.where("label = 0")))
+
+
 def _letters_only(texts: pa.Array) -> Words:
     """The words in lower case, without the signs and digits that are put in to disguise them."""
     words = split_short_words(texts)
@@ -157,11 +166,13 @@ def _letters_only(texts: pa.Array) -> Words:
     return Words(numbers.where((pc.binary_length(bare.dictionary).to_numpy() > 0)[numbers.values]), bare.dictionary)
 
 
-def _worst_word(text: Column, word_scores: Callable[[pa.Array], np.ndarray]) -> Column:
+def _worst_word(
+    text: Column, word_scores: Callable[[pa.Array], np.ndarray], splits: SplitInsults | None = None
+) -> Column:
     """The first `word` with the highest `score`, and the `positive_share` of scores. Spaced-out letters are a word."""
 
     def find(texts: pa.Array) -> pa.Array:
-        words = _letters_only(texts)
+        words = splits.mend(_letters_only(texts)) if splits else _letters_only(texts)
         scores = words.spread(np.maximum(word_scores(words.distinct), _CLEAN))
         highest = scores.reduce(np.maximum, _CLEAN)
         worst = words.numbers.where(scores.values == np.repeat(highest, scores.lengths))
@@ -179,8 +190,7 @@ def _cue_strengths(labelled: DataFrame) -> Callable[[pa.Array], np.ndarray]:
     A word counts once per text and once between the same two neighbours, so that neither a text's topic nor its
     copies make a cue.
     """
-    in_context = batch_function(_first_contexts, "array<struct<word: string, context: long>>")
-    uses = labelled.select("label", in_context("text").alias("uses")).select("label", F.inline("uses")).distinct()
+    uses = _word_uses(labelled).distinct()
     words = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     words = materialize(words, "words")
     n_toxic, n_clean = ((total or 0) + 1 for total in words.agg(F.sum("toxic"), F.sum("clean")).first())
@@ -199,6 +209,12 @@ def _cue_strengths(labelled: DataFrame) -> Callable[[pa.Array], np.ndarray]:
     return strongest
 
 
+def _word_uses(labelled: DataFrame) -> DataFrame:
+    """`label`, `word` and `context`, for each distinct word of each text."""
+    in_context = batch_function(_first_contexts, "array<struct<word: string, context: long>>")
+    return labelled.select("label", in_context("text").alias("uses")).select("label", F.inline("uses"))
+
+
 def _first_contexts(texts: pa.Array) -> pa.Array:
     """Each text's distinct words, with a hash of the two that stand beside the first occurrence."""
     words = _letters_only(texts)

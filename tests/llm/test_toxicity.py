@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from moderato.llm.batches import split_words
+from moderato.llm.split_insults import SplitInsults
 from moderato.llm.string_kernel import KernelMachine, SubsequenceKernel
 from moderato.llm.toxicity import fit_toxicity_model, label_sentences, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, labels, prose
@@ -78,3 +80,19 @@ def test_held_out_and_disguised_insults_are_caught_and_clean_texts_left_alone(sp
     found = values(score_toxicity(documents(spark, toxic + clean), model))
     assert [predicted for *_, predicted in found] == [1] * len(toxic) + [0] * len(clean)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in found)
+
+
+def test_an_insult_is_caught_wherever_it_is_split(spark, model):
+    chance = random.Random(3)
+    split = [f"{insult[:place]} {insult[place:]}" for insult in INSULTS for place in range(1, len(insult))]
+    texts = [with_insults(chance, prose(chance, 60), [insult]) for insult in [*split, "Snar-\nGlet!", "snar * glet"]]
+    assert values(score_toxicity(documents(spark, texts), model), "predicted") == [(1,)] * len(texts)
+
+
+def test_harmless_words_and_halves_in_different_texts_are_not_joined(spark):
+    clean_words = spark.createDataFrame([("grumble",), ("fish",), ("let",)], "word string")
+    words = split_words(pa.array(["they grumble fish swim", "a snarg", "let go", "", "snarg let grum blefish"]))
+    mended = SplitInsults.fit(INSULTS * 2, clean_words).mend(words)
+    texts = [" ".join(mended.distinct.take(mended.numbers[row]).to_pylist()) for row in range(5)]
+    assert texts == ["they grumble fish swim", "a snarg", "let go", "", "snarglet let grumblefish blefish"]
+    assert SplitInsults.fit([], clean_words).mend(words).distinct == words.distinct
