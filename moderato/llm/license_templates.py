@@ -32,6 +32,26 @@ _NAMES = {
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
 }
 
+# The titles that the full texts of the long licences begin with.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code: CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2-only": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3-only": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0-only": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0-only": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0-only": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0-only": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1-only": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0-only": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0-only": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1: 1. Definitions",
+    "MPL-2.0": "Mozilla Public License, Version 2.0: 1. Definitions",
+}
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -41,6 +61,9 @@ this permission notice shall be included in all copies or substantial portions o
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_BSD_0 = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted. The software is provided "as is" and the author disclaims all warranties."""
+
 _BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
 conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
@@ -50,6 +73,13 @@ distribution."""
 _BSD_3 = f"""{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_4 = f"""{_BSD_2} 3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by."""
+
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not
+be misrepresented; you must not claim that you wrote the original software."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License."""
 
@@ -77,10 +107,14 @@ TEMPLATES = (
     ),
     *(Template(key, f"SPDX-License-Identifier: {key}", f"Identifier: {key}") for key in _NAMES | _GNU_FAMILY),
     *(Template(license_id, _GNU.format(name=name), name) for license_id, name in _GNU_FAMILY.items()),
+    *(Template(license_id, title, title) for license_id, title in _TITLES.items()),
     Template("MIT", _MIT),
     Template("ISC", _ISC),
+    Template("0BSD", _BSD_0, "granted. The software"),
     Template("BSD-2-Clause", _BSD_2),
     Template("BSD-3-Clause", _BSD_3, "endorse or promote"),
+    Template("BSD-4-Clause", _BSD_4, "advertising materials"),
+    Template("Zlib", _ZLIB),
     Template("Apache-2.0", _APACHE, "Apache License, Version 2.0"),
     Template("MPL-2.0", _MPL, "Mozilla Public License, v. 2.0"),
     Template("Unlicense", _UNLICENSE, "public domain"),
@@ -88,4 +122,4 @@ TEMPLATES = (
 )
 
 # Every template holds one of these, so a text without any need not be looked at.
-CUES = r"(?i)licen[cs]e|released\W+(?:under|into)|rights\W+reserved|copyright\W+notice"
+CUES = r"(?i)licen[cs]e|released\W+(?:under|into)|rights\W+reserved|copyright\W+notice|any\W+purpose|legal\W+code"

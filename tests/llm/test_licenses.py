@@ -9,6 +9,9 @@ from moderato.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 MIT_GRANT = next(template.text for template in TEMPLATES if template.text.startswith("Permission is hereby"))
+BSD_GRANT = next(template.text for template in TEMPLATES if template.name == "endorse or promote")
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by Example Works. 4. Neither"""
 
 # A text, and the licences that it states in this order.
 CASES = [
@@ -17,6 +20,10 @@ CASES = [
     ("Distributed under the MIT License", ["MIT"]),
     ("All rights reserved. Licensed under CC BY-NC 4.0.", ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0"]),
     ("Released under the ISC License. " * 150, ["ISC"] * 150),
+    ("   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", ["LGPL-3.0-only"]),
+    ("Mozilla Public License Version 2.0\n======\n\n1. Definitions\n------", ["MPL-2.0"]),
+    (BSD_GRANT.replace("3. Neither", ADVERTISING), ["BSD-4-Clause"]),
+    ("We discussed the GNU General Public License, version 3, over lunch.", []),
     ("This is not licensed under the MIT License.", []),
     ("Licensed under the GNU General Public License, version 4.", []),
     ("Licensed under CC BY-NC 3.0.", []),
