@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderato.llm.frames import ascii_lower, identified
+from moderato.llm.frames import ascii_lower, identified, one_row_per, unused_name, whole_text
 from moderato.operators.scaling import HotKeys
 from moderato.scratch import materialize
 
@@ -63,9 +63,13 @@ def find_exact_copies(docs: DataFrame, keep: Literal["smallest", "largest"] = "s
 
 
 def drop_exact_copies(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
-    """The rows of `docs` that `find_exact_copies` keeps, unchanged, each `doc_id` once."""
-    kept = find_exact_copies(docs, keep).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The rows of `docs` that `find_exact_copies` keeps, unchanged: one per text, even if texts share a `doc_id`."""
+    digest = unused_name(docs)
+    kept = find_exact_copies(docs, keep).where("kept").select("doc_id", F.col("text_sha256").alias(digest))
+    # Spark would compute a nullable join key twice, the first time to filter on it.
+    own_digest = F.coalesce(F.sha2(ascii_lower(whole_text()).cast("binary"), 256), F.lit(""))
+    rows = docs.withColumn(digest, own_digest).join(kept, ["doc_id", digest], "left_semi")
+    return one_row_per(rows, "doc_id", digest).drop(digest)
 
 
 def _in_ranges(texts: DataFrame) -> DataFrame:

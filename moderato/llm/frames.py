@@ -3,7 +3,7 @@
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moderato.scratch import materialize, scratch_folder, scratch_scope
@@ -27,6 +27,23 @@ def identified(docs: DataFrame, *others: str | Column) -> DataFrame:
     return named.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
 
 
+def unused_name(rows: DataFrame) -> str:
+    """A name for a working column that is longer than any of `rows`, and so clashes with none."""
+    return "_" * (max(map(len, rows.columns)) + 1)
+
+
+def one_row_per(docs: DataFrame, *keys: str) -> DataFrame:
+    """Of rows with the same `keys`, the one with the smallest `text`, unchanged.
+
+    A hash of the other columns settles ties, so the choice is the same in any partitioning and in a retried task.
+    Each task drops its own repeats before the shuffle.
+    """
+    rank = unused_name(docs)
+    hashed = docs.withColumn(rank, F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
+    ranked = hashed.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy("text", rank)))
+    return ranked.where(F.col(rank) == 1).drop(rank)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else. For a text of ASCII alone, `lower` does so several times faster."""
     is_ascii = F.octet_length(text) == F.length(text)

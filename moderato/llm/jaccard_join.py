@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moderato.llm import shingles
 from moderato.llm.components import connected_components
-from moderato.llm.frames import identified, result_only, uniform
+from moderato.llm.frames import identified, one_row_per, result_only, uniform
 from moderato.scratch import materialize
 
 # How many times as many partners a document is compared with as in the wave before.
@@ -62,7 +62,7 @@ class JaccardJoin:
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """The row of `docs` with the smallest id of each component, unchanged and once."""
         firsts = self.components(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-        return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return one_row_per(docs.join(firsts, "doc_id", "left_semi"), "doc_id")
 
     def _prefixes(self, docs: DataFrame) -> DataFrame:
         return materialize(shingles.prefixes(identified(docs), self.width, self.percent, self.block_bytes), "prefixes")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderato.llm.frames import WORD, broadcast_if_small, identified, uniform
+from moderato.llm.frames import WORD, broadcast_if_small, identified, one_row_per, uniform
 from moderato.operators.scaling import union_all
 from moderato.scratch import materialize
 
@@ -78,11 +78,14 @@ def plan_mix(
 
 
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs`, each as often as `plan` says. A copy that is cut short differs in its `text` alone."""
+    """The rows of `docs`, each as often as `plan` says. A copy that is cut short differs in its `text` alone.
+
+    Of rows that repeat a `doc_id`, the one with the smallest text stands for all.
+    """
     whole = F.array_repeat(F.lit(None).cast("long"), F.col("copies").cast("int"))
     rest = F.col("taken") - F.col("copies") * F.col("size")
     copies = plan.select("doc_id", F.explode(F.when(rest > 0, F.array_append(whole, rest)).otherwise(whole)))
-    rows = docs.dropDuplicates(["doc_id"]).select("doc_id", F.struct("*").alias("row"))
+    rows = one_row_per(docs, "doc_id").select("doc_id", F.struct("*").alias("row"))
     words = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     text = F.when(F.col("n_words").isNull(), F.col("row.text"))
     text = text.otherwise(F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), ""))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moderato.llm import exact_dedup
-from moderato.llm.frames import identified
+from moderato.llm.frames import identified, one_row_per
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents
 from tests.support import values
 
@@ -40,3 +40,17 @@ def test_one_of_repeated_rows_stays(spark):
     kept = exact_dedup.find_exact_copies(docs).where("kept")
     assert values(kept, "doc_id", "group_size") == [(5, 301), (7, 2)]
     assert values(exact_dedup.drop_exact_copies(docs), "doc_id", "text") == [(5, "a"), (7, None)]
+
+
+def test_each_text_stays_once_where_different_texts_share_an_id(spark):
+    rows = [{"doc_id": n, "text": text} for n, text in [(5, "a"), (5, "b"), (5, "c"), (5, "C"), (6, "A")]]
+    kept = exact_dedup.drop_exact_copies(documents(spark, rows), keep="largest")
+    assert values(kept, "doc_id", "text") == [(5, "C"), (5, "b"), (6, "A")]
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = [{"doc_id": 1, "text": text, "source": source} for text in "ba" for source in "wxyz"]
+    unsortable = F.create_map(F.lit("from"), "source")
+    tables = (documents(spark, order).withColumn("tags", unsortable) for order in (rows, rows[::-1]))
+    forward, backward = (one_row_per(docs, "doc_id").collect() for docs in tables)
+    assert forward == backward and [row.text for row in forward] == ["a"]

@@ -103,6 +103,7 @@ def test_pages_that_share_a_little_too_little_leave_nothing_to_probe(spark, monk
 def test_one_document_of_each_family_stays(spark):
     text = prose(random.Random(3), 100)
     rows = [{"doc_id": 7, "text": text}] * 2 + [{"doc_id": 9, "text": f"{text} more"}, {"doc_id": 1}, {"doc_id": 2}]
+    rows.insert(0, {"doc_id": 7, "text": "~ a larger text under the same id, which the join never judged"})
     assert values(JaccardJoin().drop_near_copies(documents(spark, rows)), "doc_id", "text") == [
         (1, None),
         (2, None),
