@@ -48,6 +48,30 @@ class Words(NamedTuple):
         return self.numbers.with_values(per_word[self.numbers.values])
 
 
+class Remembered:
+    """A costly function from words to numbers that keeps its first `max_words` answers from slice to slice.
+
+    Each task gets an empty copy. Common words come early, so there is no need to forget any. Once it is full, other
+    words are computed each time, with the same results.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], np.ndarray], max_words: int = 400_000):
+        self._compute, self._max_words = compute, max_words
+        self._words, self._answers = pa.array([], pa.string()), np.empty(0)
+
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        words, answers = words.cast(pa.string()), np.full(len(words), np.nan)
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        answers[places[places >= 0]] = self._answers[places >= 0]
+        new = np.flatnonzero(np.isnan(answers))
+        if len(new):
+            answers[new] = self._compute(words.take(new))
+        kept = new[: self._max_words - len(self._words)]
+        self._words = pa.concat_arrays([self._words, words.take(kept)])
+        self._answers = np.append(self._answers, answers[kept])
+        return answers
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)

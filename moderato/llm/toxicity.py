@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moderato.llm.batches import Words, batch_function, hash_rows, record, scramble, split_short_words
+from moderato.llm.batches import Remembered, Words, batch_function, hash_rows, record, scramble, split_short_words
 from moderato.llm.frames import identified, labelled_sample, probability
 from moderato.llm.linear import Calibration
 from moderato.llm.ragged import Ragged
@@ -170,6 +170,7 @@ def _worst_word(
     text: Column, word_scores: Callable[[pa.Array], np.ndarray], splits: SplitInsults | None = None
 ) -> Column:
     """The first `word` with the highest `score`, and the `positive_share` of scores. Spaced-out letters are a word."""
+    word_scores = Remembered(word_scores)
 
     def find(texts: pa.Array) -> pa.Array:
         words = splits.mend(_letters_only(texts)) if splits else _letters_only(texts)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from moderato.llm.batches import split_words
+from moderato.llm.batches import Remembered, split_words
 from moderato.llm.split_insults import SplitInsults
 from moderato.llm.string_kernel import KernelMachine, SubsequenceKernel
 from moderato.llm.toxicity import fit_toxicity_model, label_sentences, score_toxicity
@@ -66,6 +66,22 @@ def test_with_every_word_as_a_landmark_the_machine_is_the_exact_one():
     assert margins == pytest.approx(kernel.matrix(words, words) @ multipliers + machine.bias, abs=0.05)
 
 
+@pytest.mark.parametrize(("max_words", "n_computed"), [(0, 8), (2, 5), (100, 4)])
+def test_remembered_margins_are_the_same_and_computed_once_while_there_is_room(max_words, n_computed):
+    known, computed = pa.array(["cat", "dog"]), []
+    machine = KernelMachine.fit(SubsequenceKernel(), known, np.array([1, -1]), np.ones(2), known)
+
+    def counting(words: pa.Array) -> np.ndarray:
+        computed.extend(words)
+        return machine.margins(words)
+
+    remembered = Remembered(counting, max_words)
+    for part in (["cat", "cart", "dog"], [], ["dog", "кот", "cat"], ["cart", "cat"]):
+        words = pa.array(part, pa.string())
+        assert remembered(words).tolist() == machine.margins(words).tolist()
+    assert len(computed) == n_computed
+
+
 def test_the_sentences_with_insults_are_found_despite_a_copied_document(spark, corpus):
     rows = spark.createDataFrame([(n, *row) for n, row in enumerate(corpus)], "doc_id long, text string, label int")
     toxic = {text for (text,) in values(label_sentences(rows).where("label = 1"), "text")}
