@@ -10,6 +10,10 @@ from moderato.llm.ragged import Ragged
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
+# Many queries at once are scored in whole steps of the largest possible weight, so that 32 terms add up in 16 bits.
+_WEIGHT_STEPS = 2047
+_QUERIES_AT_ONCE = 64
+
 
 class CorpusStatistics(NamedTuple):
     n_docs: int
@@ -25,7 +29,7 @@ class Bm25Shard:
 
     def __init__(self, documents: Ragged, corpus: CorpusStatistics, query_terms: int):
         self._terms, counts = documents.tally()
-        self._query_terms = query_terms
+        self._corpus, self._query_terms = corpus, query_terms
         owners = self._terms.row_numbers()
         relative_lengths = documents.lengths * (corpus.n_docs / corpus.n_tokens)
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_lengths)
@@ -39,8 +43,44 @@ class Bm25Shard:
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of each document for the query of document number `seed`."""
+        hits = self._postings.take(self._query(seed).astype(np.int64)).values
+        return np.bincount(self._posted_documents[hits], self._posted_weights[hits], len(self._terms))
+
+    def queries(self) -> np.ndarray:
+        """Each document's query as a row. Short ones are filled up with the first id beyond the vocabulary."""
+        queries = np.full((len(self._terms), self._query_terms), len(self._postings))
+        for seed, row in enumerate(queries):
+            query = self._query(seed)
+            row[: len(query)] = query
+        return queries
+
+    def best(self, queries: np.ndarray, own_queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For `queries` from any shard, the first document that scores highest, and its score in whole steps.
+
+        A document scores 0 for the query whose number it has in `own_queries`, where -1 stands for none.
+        """
+        step = self._corpus.idf()[self._corpus.docs_with_term > 0].max() * (_SATURATION + 1) / _WEIGHT_STEPS
+        is_present = np.append(self._postings.lengths > 0, False)
+        lines = np.cumsum(is_present) * is_present
+        table = np.zeros((lines.max() + 1, len(self._terms)), np.min_scalar_type(_WEIGHT_STEPS * queries.shape[1]))
+        steps = np.maximum(np.rint(self._weights.values / step), 1)
+        table[lines[self._terms.values], self._terms.row_numbers()] = steps
+
+        documents, scores = np.empty(len(queries), np.int64), np.empty(len(queries), table.dtype)
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            end = start + _QUERIES_AT_ONCE
+            first, *others = lines[queries[start:end].T.copy()]
+            sums = table.take(first, axis=0)
+            for terms in others:
+                sums += table.take(terms, axis=0)
+            own = np.flatnonzero((own_queries >= start) & (own_queries < end))
+            sums[own_queries[own] - start, own] = 0
+            documents[start:end] = sums.argmax(axis=1)
+            scores[start:end] = sums[np.arange(len(sums)), documents[start:end]]
+        return documents, scores
+
+    def _query(self, seed: int) -> np.ndarray:
         query = self._terms[seed]
         if len(query) > self._query_terms:
             query = query[np.argpartition(self._weights[seed], -self._query_terms)[-self._query_terms :]]
-        hits = self._postings.take(query.astype(np.int64)).values
-        return np.bincount(self._posted_documents[hits], self._posted_weights[hits], len(self._terms))
+        return query

@@ -1,7 +1,8 @@
 """Packing documents into training sequences, so that those which share a window also share vocabulary.
 
-Documents are tokenised once and dealt into shards of bounded size. In each shard, a BM25 index returns the unused
-neighbours of a seed document, best first, and they fill its window. The one that overflows seeds the next window.
+Documents are tokenised once, and each one's best BM25 match is searched in the whole corpus. These matches decide which
+documents share a shard of bounded size. In each shard, a BM25 index returns the unused neighbours of a seed document,
+best first, and they fill its window. The one that overflows seeds the next window.
 """
 
 from collections.abc import Iterator
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moderato.llm.batches import batch_function, bounded_slices, record, scramble
+from moderato.llm.best_matches import best_matches, match_trees
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
-from moderato.llm.frames import identified, in_equal_groups, uniform
+from moderato.llm.frames import identified, in_equal_groups
 from moderato.llm.ragged import Ragged
 from moderato.llm.vocabularies import Vocabulary
 from moderato.scratch import materialize
@@ -22,6 +24,9 @@ _PIECES = (
     "doc_id long, copy_no long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
 
+# The shard numbers of up to this many documents are sent to every executor, which spares a shuffle of all ids.
+_MAX_BROADCAST_DOCS = 1_000_000
+
 
 def pack_documents(
     docs: DataFrame,
@@ -40,6 +45,9 @@ def pack_documents(
     A null or empty text is just its `end_id`, and a long one runs on through as many sequences as it needs. Equal
     scores go to the smaller id. Rows that repeat a `doc_id` are each packed, apart from one another, and numbered
     from 0 in `copy_no`.
+
+    A document shares its shard with its best match unless a shard ends between them. Its lesser neighbours may lie in
+    other shards. The search for matches takes time in the square of the number of documents.
     """
     n_terms = max(vocabulary.size, end_id + 1)
     id_type = np.dtype("<u2" if n_terms <= 1 << 16 else "<u4")
@@ -60,8 +68,13 @@ def pack_documents(
             first_sequence = pieces[-1]["sequence_id"][-1].as_py() + 1
         return pa.concat_tables(pieces)
 
-    shards = in_equal_groups(_with_shards(tokenised, shard_tokens), "shard", corpus.n_tokens // shard_tokens + 1)
-    return shards.applyInArrow(pack_shard, _PIECES)
+    if corpus.n_tokens <= shard_tokens:
+        placed = tokenised.select("doc_id", "ids", F.lit(0).alias("shard"))
+    else:
+        numbers = _shard_numbers(tokenised, best_matches(tokenised, corpus, id_type, query_terms), shard_tokens)
+        numbers = F.broadcast(numbers) if corpus.n_docs <= _MAX_BROADCAST_DOCS else numbers
+        placed = tokenised.select("doc_id", "ids").join(numbers, "doc_id")
+    return in_equal_groups(placed, "shard", corpus.n_tokens // shard_tokens + 1).applyInArrow(pack_shard, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -109,16 +122,20 @@ def _statistics(tokenised: DataFrame, n_terms: int, id_type: np.dtype) -> Corpus
     return CorpusStatistics(n_docs, n_tokens or 0, docs_with_term)
 
 
-def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end, scatter each one's documents over its stretch, and cut the line into shards.
+def _shard_numbers(tokenised: DataFrame, matches: DataFrame, shard_tokens: int) -> DataFrame:
+    """Lay the trees of best matches end to end, by the topics of their roots, and cut the line into shards.
 
-    A large topic thus spans many shards. There are no more topics than ids, which bounds the window and the broadcast.
+    A large tree thus spans many shards. Tokens are summed within ranges of the line, so no task sees all documents.
     """
-    topics = tokenised.groupBy("topic").agg(F.sum("doc_tokens").alias("topic_tokens"))
-    topics = topics.withColumn("topic_end", F.sum("topic_tokens").over(Window.orderBy("topic")))
-    place = F.col("topic_end") - uniform("doc_id", F.lit("shard")) * F.col("topic_tokens")
-    shard = F.floor(place / shard_tokens).cast("int").alias("shard")
-    return tokenised.join(F.broadcast(topics), "topic").select("doc_id", "ids", shard)
+    sizes = tokenised.groupBy("doc_id").agg(F.sum("doc_tokens").alias("tokens"), F.min("topic").alias("topic"))
+    line = match_trees(matches).join(sizes.drop("topic"), "doc_id")
+    line = materialize(line.join(sizes.select((F.col("doc_id") + 0).alias("root"), "topic"), "root"), "trees")
+    line = materialize(line.repartitionByRange("topic", "place").withColumn("range", F.spark_partition_id()), "line")
+    ranges = line.groupBy("range").agg(F.sum("tokens").alias("tokens"))
+    ranges = ranges.select("range", (F.sum("tokens").over(Window.orderBy("range")) - F.col("tokens")).alias("before"))
+    within = F.sum("tokens").over(Window.partitionBy("range").orderBy("topic", "place")) - F.col("tokens")
+    shard = F.floor((F.col("before") + within) / shard_tokens).cast("int").alias("shard")
+    return line.join(F.broadcast(ranges), "range").select("doc_id", shard)
 
 
 def _fill_windows(index: Bm25Shard, lengths: np.ndarray, window: int) -> np.ndarray:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from moderato.llm.best_matches import best_matches, match_trees
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
 from moderato.llm.packing import assemble_sequences, pack_documents
 from moderato.llm.queries import PACKING_VOCABULARY
@@ -66,6 +67,39 @@ def test_documents_on_one_subject_share_their_windows(spark, vocabulary):
     assert Counter(map(len, windows.values())) == {1: 40}
 
 
+def test_best_neighbours_meet_although_there_are_many_shards(spark, vocabulary):
+    chance, encode = random.Random(4), library_encoder(PACKING_VOCABULARY)
+    words = [word for word in (f" {n}" for n in range(500)) if len(encode(word)) == 1]
+    # Documents n and n + 60 share five words that no other has.
+    texts = ["".join(words[n % 60 * 5 :][:5] + chance.sample(words[300:320], 10)) for n in range(120)]
+    pieces = pack_documents(documents(spark, texts), vocabulary, window=32, shard_tokens=192)
+    sequences = dict(values(pieces, "doc_id", "sequence_id"))
+    assert len({sequence_id >> 32 for sequence_id in sequences.values()}) == 10
+    assert [n for n in range(60) if sequences[n] != sequences[n + 60]] == []
+
+
+def test_best_matches_are_those_of_one_index_over_all_documents(spark, monkeypatch):
+    monkeypatch.setattr("moderato.llm.best_matches._BUNDLE_QUERIES", 100)
+    chance = random.Random(5)
+    corpus = [chance.choices(range(200), k=chance.randint(3, 60)) for _ in range(250)] + [[200], *[[201]] * 3]
+    ids = Ragged.of_rows(corpus, np.uint16)
+    statistics = CorpusStatistics(len(ids), len(ids.values), np.bincount(ids.tally()[0].values))
+    rows = spark.createDataFrame([(n, ids[n].tobytes()) for n in [*range(len(ids)), 0]], "doc_id long, ids binary")
+    found, index = values(best_matches(rows, statistics, np.dtype("<u2"), 32)), Bm25Shard(ids, statistics, 32)
+    assert found[250:] == [(250, None), (251, 252), (252, 251), (253, 251)]
+    for seed, match_id in found[:250]:
+        scores = index.scores(seed)
+        scores[seed] = 0
+        assert scores[match_id] == pytest.approx(scores.max(), rel=0.002)
+
+
+def test_chains_of_matches_end_at_one_root_even_in_a_circle(spark):
+    links = [(5, 6), (6, 7), (7, 5), (1, 7), (9, 5), (2, 1), (3, 2), (8, None), (4, 8), (0, None)]
+    trees = match_trees(spark.createDataFrame(links, "doc_id long, match_id long")).orderBy("place").collect()
+    assert [row.doc_id for row in trees] == [0, 5, 9, 7, 1, 2, 3, 6, 8, 4]
+    assert [row.root for row in trees] == [0, *[5] * 7, 8, 8]
+
+
 def test_scores_follow_the_formula_with_the_statistics_of_the_whole_corpus():
     chance = random.Random(3)
     corpus = [chance.choices(range(30), k=chance.randint(1, 40)) for _ in range(50)]
