@@ -120,6 +120,3 @@ TEMPLATES = (
     Template("Unlicense", _UNLICENSE, "public domain"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "All rights reserved"),
 )
-
-# Every template holds one of these, so a text without any need not be looked at.
-CUES = r"(?i)licen[cs]e|released\W+(?:under|into)|rights\W+reserved|copyright\W+notice|any\W+purpose|legal\W+code"

@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType
 
 from moderato.llm.batches import batch_function
 from moderato.llm.frames import identified
-from moderato.llm.license_templates import CUES, TEMPLATES, Template
+from moderato.llm.license_templates import TEMPLATES, Template
 
 _FINDINGS = "array<struct<license_id: string, start: long, end: long, saving: double, differences: array<string>>>"
 
@@ -46,7 +46,6 @@ class Finding(NamedTuple):
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
-    cues: str = CUES,
     min_saving: float = 0.4,
     max_difference: float = 0.2,
 ) -> DataFrame:
@@ -58,19 +57,16 @@ def scan_licenses(
     name or is a negation. Case, punctuation and line breaks do not count. Of findings that overlap, the one with the
     most equal words stays, then the one that saves most, then the first template.
 
-    Only texts that match the regular expression `cues` leave the JVM, and all of such a text is searched. A null or
-    empty text has no findings. Repeated rows are each scanned. Nothing is shuffled.
+    All of every text is searched. A null or empty text has no findings. Repeated rows are each scanned. Nothing is
+    shuffled.
     """
-    if missed := [template.license_id for template in templates if not re.search(cues, template.text)]:
-        raise ValueError(f"the cues match no wording of {', '.join(missed)}")
     result_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = _Scanner(templates, min_saving, max_difference)
         return pa.array([[found._asdict() for found in scanner.scan(text)] for text in texts.to_pylist()], result_type)
 
-    suspect = F.when(F.col("text").rlike(cues), F.col("text")).otherwise("")
-    scanned = identified(docs).select("doc_id", batch_function(scan, _FINDINGS)(suspect).alias("findings"))
+    scanned = identified(docs).select("doc_id", batch_function(scan, _FINDINGS)("text").alias("findings"))
     return scanned.select("doc_id", F.sort_array(F.array_distinct("findings.license_id")).alias("licenses"), "findings")
 
 
@@ -100,10 +96,11 @@ class _Scanner:
         self._match_block = lru_cache(maxsize=1024)(self._match_block)
 
     def scan(self, text: str) -> list[Finding]:
-        spans, words, matches = [word.span() for word in _WORD.finditer(text)], _words(text), []
+        words, matches = _words(text), []
         for first, last in self._blocks(words):
             for n_equal, found in self._match_block(words[first:last]):
                 matches.append((n_equal, found._replace(start=first + found.start, end=first + found.end)))
+        spans = [word.span() for word in _WORD.finditer(text)] if matches else []
         is_taken, findings = bytearray(len(words)), []
         for _, found in sorted(matches, key=lambda match: -match[0]):
             is_denied = {"not", "never"} & set(words[max(found.start - 1, 0) : found.start])

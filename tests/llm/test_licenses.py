@@ -5,7 +5,7 @@ import random
 import pytest
 
 from moderato.llm.license_templates import TEMPLATES, Template
-from moderato.llm.licenses import scan_licenses
+from moderato.llm.licenses import _Scanner, scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 MIT_GRANT = next(template.text for template in TEMPLATES if template.text.startswith("Permission is hereby"))
@@ -18,6 +18,8 @@ CASES = [
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
     ("# LICENCED under the\n# mit licence", ["MIT"]),
     ("Distributed under the MIT License", ["MIT"]),
+    ("Distributed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("Content is available under CC BY-SA 4.0 unless otherwise noted.", ["CC-BY-SA-4.0"]),
     ("All rights reserved. Licensed under CC BY-NC 4.0.", ["LicenseRef-All-Rights-Reserved", "CC-BY-NC-4.0"]),
     ("Released under the ISC License. " * 150, ["ISC"] * 150),
     ("   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", ["LGPL-3.0-only"]),
@@ -57,9 +59,15 @@ def test_harmless_differences_are_listed(spark):
     assert (found["license_id"], found["differences"]) == ("MIT", ["-> natural", "files -> notes", "merge ->"])
 
 
-def test_own_templates_need_cues_that_match_them(spark):
+def test_no_notice_that_the_scanner_accepts_is_lost_whichever_word_is_changed(spark):
+    wordings = [template.text.split() for template in TEMPLATES]
+    texts = [" ".join([*words[:n], "offered", *words[n + 1 :]]) for words in wordings for n in range(len(words))]
+    scanner, found = _Scanner(TEMPLATES, 0.4, 0.2), by_id(scan_licenses(documents(spark, texts)))
+    for n, text in enumerate(texts):
+        assert found[n]["licenses"] == sorted({finding.license_id for finding in scanner.scan(text)}), text
+
+
+def test_own_templates_are_found_by_their_wording_alone(spark):
     own = [Template("House", "Staff may share these pages within the house and nowhere else.", "within the house")]
     docs = documents(spark, ["Note: staff may share these pages within the house and nowhere else!"])
-    assert by_id(scan_licenses(docs, own, cues="(?i)may share"))[0]["licenses"] == ["House"]
-    with pytest.raises(ValueError, match="House"):
-        scan_licenses(docs, own)
+    assert by_id(scan_licenses(docs, own))[0]["licenses"] == ["House"]
