@@ -1,29 +1,35 @@
 """Each document's best BM25 match in the whole corpus, and an order of the documents that keeps matches together.
 
-Every query meets every block of the index, so no candidate is left out, and the work grows with the square of the
-number of documents. Queries, blocks and answers travel as packed arrays, and a task holds a bounded share of each.
+Every query meets every segment of the index, so no candidate is left out, and the work grows with the square of the
+number of documents. Segments are searched in growing waves. A query takes its best match so far into the next wave,
+where most documents are ruled out by a bound, and only better matches are returned.
 """
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moderato.llm.batches import bounded_slices
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
-from moderato.llm.frames import in_equal_groups
+from moderato.llm.bm25_segment import Segment
+from moderato.llm.frames import in_equal_groups, result_only
 from moderato.llm.ragged import Ragged
-from moderato.scratch import materialize
+from moderato.scratch import materialize, scratch_folder
 
 _BLOCK_DOCS = 1024
 _BLOCK_BYTES = 4 << 20
 _BUNDLE_QUERIES = 1 << 17
-_ANSWERS_PER_ROW = 1024
 
-_ANSWER = np.dtype([("doc_id", "<i8"), ("match_id", "<i8"), ("score", "<u4")])
+# A task indexes about this many documents, and starts a new segment whenever one has that many postings.
+_SEGMENT_DOCS = 1 << 14
+_SEGMENT_POSTINGS = 1 << 22
+_WAVE_GROWTH = 8
 
 
 def best_matches(tokenised: DataFrame, corpus: CorpusStatistics, id_type: np.dtype, query_terms: int) -> DataFrame:
@@ -32,7 +38,9 @@ def best_matches(tokenised: DataFrame, corpus: CorpusStatistics, id_type: np.dty
     Equal scores go to the smaller id, and the match is null if no other document has a term of the query. Rows that
     repeat a `doc_id` can each be found, and ask with the smallest of their queries.
     """
-    query_type = np.min_scalar_type(len(corpus.docs_with_term))
+    spark, texts = tokenised.sparkSession, tokenised.select("doc_id", "ids")
+    query_type, n_bundles = np.min_scalar_type(len(corpus.docs_with_term)), corpus.n_docs // _BUNDLE_QUERIES + 1
+    types = {"terms": id_type, "weights": np.uint16, "queries": query_type}
 
     def make_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, documents in _blocks(batches, id_type):
@@ -41,41 +49,39 @@ def best_matches(tokenised: DataFrame, corpus: CorpusStatistics, id_type: np.dty
 
     def pack_bundle(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("query", "ascending")])
-        seeds, firsts = np.unique(rows["doc_id"].to_numpy(), return_index=True)
-        terms = Ragged.of_binary(rows["query"].take(firsts)).values
-        return pa.table({"seeds": [seeds.tobytes()], "queries": [terms.tobytes()]})
-
-    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, documents in _blocks(batches, id_type):
-            arrays = {"doc_ids": doc_ids, "ids": documents.values, "offsets": documents.offsets}
-            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+        rows = rows.take(np.unique(rows["doc_id"].to_numpy(), return_index=True)[1])
+        seeds, match_ids, scores = (rows[name].fill_null(0).to_numpy() for name in ("doc_id", "match_id", "score"))
+        queries = Ragged.of_binary(rows["query"]).values
+        return pa.table(_pack(seeds=seeds, queries=queries, match_ids=match_ids, scores=scores))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_bundle = {}
-        for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-            seeds, doc_ids, offsets = (_unpack(pair[name], np.int64) for name in ("seeds", "doc_ids", "offsets"))
-            index = Bm25Shard(Ragged(_unpack(pair["ids"], id_type), offsets), corpus, query_terms)
-            queries = _unpack(pair["queries"], query_type).reshape(len(seeds), query_terms)
-            rows, scores = index.best(queries, np.where(np.isin(doc_ids, seeds), np.searchsorted(seeds, doc_ids), -1))
-            answers = np.rec.fromarrays([seeds, doc_ids[rows], scores], dtype=_ANSWER)
-            by_bundle[seeds[0]] = _better(by_bundle.get(seeds[0], answers), answers)
-        for answers in by_bundle.values():
-            parts = [answers[n : n + _ANSWERS_PER_ROW].tobytes() for n in range(0, len(answers), _ANSWERS_PER_ROW)]
-            yield pa.record_batch({"first_seed": answers["doc_id"][::_ANSWERS_PER_ROW].tolist(), "answers": parts})
-
-    def choose(rows: pa.Table) -> pa.Table:
-        best = reduce(_better, (_unpack(answers, _ANSWER) for answers in rows["answers"]))
-        match_ids = pa.array(best["match_id"].copy(), mask=best["score"] == 0)
-        return pa.table({"doc_id": best["doc_id"].copy(), "match_id": match_ids})
-
-    texts, n_bundles = tokenised.select("doc_id", "ids"), corpus.n_docs // _BUNDLE_QUERIES + 1
-    asked = texts.mapInArrow(make_queries, "doc_id long, query binary")
-    asked = asked.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(n_bundles)).cast("int"))
-    bundles = in_equal_groups(asked, "bundle", n_bundles).applyInArrow(pack_bundle, "seeds binary, queries binary")
-    blocks = texts.mapInArrow(pack_blocks, "doc_ids binary, ids binary, offsets binary")
-    pairs = blocks.crossJoin(materialize(bundles, "queries").coalesce(n_bundles).hint("shuffle_replicate_nl"))
-    answered = pairs.mapInArrow(search, "first_seed long, answers binary")
-    return materialize(answered.groupBy("first_seed").applyInArrow(choose, "doc_id long, match_id long"), "matches")
+        for packed in (packed for batch in batches for packed in batch.to_struct_array()):
+            pair = {name: np.frombuffer(packed[name].as_buffer(), types.get(name, np.int64)) for name in packed}
+            seeds, floors = pair["seeds"], pair["scores"]
+            segment = Segment(*(pair[name] for name in Segment._fields))
+            match_ids, scores = segment.best(seeds, pair["queries"].reshape(len(seeds), query_terms), floors)
+            is_better = (scores > floors) | ((scores == floors) & (scores > 0) & (match_ids < pair["match_ids"]))
+            yield pa.record_batch({"doc_id": seeds, "match_id": match_ids, "score": scores}).filter(is_better)
+
+    def improve(asked: DataFrame, segments: DataFrame) -> DataFrame:
+        dealt = asked.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(n_bundles)).cast("int"))
+        bundles = in_equal_groups(dealt, "bundle", n_bundles).applyInArrow(
+            pack_bundle, "seeds binary, queries binary, match_ids binary, scores binary"
+        )
+        pairs = segments.crossJoin(materialize(bundles, "queries").coalesce(n_bundles).hint("shuffle_replicate_nl"))
+        better = pairs.mapInArrow(search, "doc_id long, match_id long, score long")
+        match_id = F.min(F.struct(-F.col("score"), "match_id"))["match_id"]
+        known = asked.unionByName(better, allowMissingColumns=True).groupBy("doc_id")
+        return known.agg(F.min("query").alias("query"), match_id.alias("match_id"), F.max("score").alias("score"))
+
+    def search_all() -> DataFrame:
+        asked = texts.mapInArrow(make_queries, "doc_id long, query binary")
+        asked = asked.withColumns({"match_id": F.lit(None).cast("long"), "score": F.lit(0).cast("long")})
+        for segments in _index_in_waves(texts, corpus, id_type, query_terms):
+            asked = result_only(spark, "wave", partial(improve, asked, segments))
+        return asked.select("doc_id", "match_id")
+
+    return result_only(spark, "matches", search_all)
 
 
 def match_trees(matches: DataFrame) -> DataFrame:
@@ -104,21 +110,48 @@ def match_trees(matches: DataFrame) -> DataFrame:
     return chains.select("doc_id", "root", place.alias("place"))
 
 
+def _index_in_waves(texts: DataFrame, corpus: CorpusStatistics, id_type: np.dtype, query_terms: int) -> list[DataFrame]:
+    """Store the index, a segment per row. Each segment is in one wave, and each wave is spread over the corpus."""
+
+    def pack_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, n_docs, n_postings = [], 0, 0
+        for doc_ids, documents in _blocks(batches, id_type):
+            terms, weights = Bm25Shard(documents, corpus, query_terms).whole_weights()
+            runs.append((doc_ids, terms, weights))
+            n_docs, n_postings = n_docs + len(terms), n_postings + len(terms.values)
+            if n_docs >= 2 * _SEGMENT_DOCS or n_postings >= _SEGMENT_POSTINGS:
+                yield _pack(**Segment.of(runs, query_terms)._asdict())
+                runs, n_docs, n_postings = [], 0, 0
+        if runs:
+            yield _pack(**Segment.of(runs, query_terms)._asdict())
+
+    n_tasks = corpus.n_docs // _SEGMENT_DOCS + 1
+    strides = [_WAVE_GROWTH**power for power in range(round(math.log(n_tasks, _WAVE_GROWTH)), -1, -1)]
+    wave = sum((F.spark_partition_id() % stride != 0).cast("int") for stride in strides)
+    schema = ", ".join(f"{name} binary" for name in Segment._fields)
+    segments = texts.coalesce(n_tasks).mapInArrow(pack_segments, schema).withColumn("wave", wave)
+    path = f"{scratch_folder(texts.sparkSession, 'index')}/rows"
+    segments.write.partitionBy("wave").parquet(path)
+    stored = texts.sparkSession.read.schema(segments.schema).parquet(path)
+    return [
+        stored.where(F.col("wave") == number).drop("wave").coalesce(math.ceil(n_tasks / stride))
+        for number, stride in enumerate(strides)
+    ]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[np.ndarray, Ragged]]:
-    """Runs of documents of bounded number and size, each in the order of their ids."""
+    """Runs of documents of bounded number and size. A row that only repeats the one before it is left out."""
     for batch in batches:
         for start in range(0, len(batch), _BLOCK_DOCS):
-            rows = batch.slice(start, _BLOCK_DOCS).sort_by("doc_id")
-            doc_ids = rows["doc_id"].to_numpy()
+            rows = batch.slice(start, _BLOCK_DOCS)
+            differs = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in rows.columns))
+            rows = rows.filter(pa.concat_arrays([pa.array([True]), differs]))
+            doc_ids = rows["doc_id"].to_numpy().copy()
             for (ids,) in bounded_slices(rows["ids"], max_bytes=_BLOCK_BYTES):
                 yield doc_ids[: len(ids)], Ragged.of_binary(ids, id_type)
                 doc_ids = doc_ids[len(ids) :]
 
 
-def _unpack(packed: pa.BinaryScalar, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(packed.as_py(), dtype)
-
-
-def _better(old: np.ndarray, new: np.ndarray) -> np.ndarray:
-    wins_tie = (new["score"] == old["score"]) & (new["match_id"] < old["match_id"])
-    return np.where((new["score"] > old["score"]) | wins_tie, new, old)
+def _pack(**arrays: np.ndarray) -> pa.RecordBatch:
+    """One row with the bytes of each array."""
+    return pa.record_batch({name: Ragged.of_lengths(array, [len(array)]).to_binary() for name, array in arrays.items()})

@@ -1,5 +1,6 @@
 """One shard of a BM25 inverted index over token ids, weighted by the statistics of the whole corpus."""
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,6 @@ _LENGTH_WEIGHT = 0.75
 
 # Many queries at once are scored in whole steps of the largest possible weight, so that 32 terms add up in 16 bits.
 _WEIGHT_STEPS = 2047
-_QUERIES_AT_ONCE = 64
 
 
 class CorpusStatistics(NamedTuple):
@@ -36,48 +36,33 @@ class Bm25Shard:
         weights = corpus.idf()[self._terms.values] * counts * (_SATURATION + 1) / (counts + damping[owners])
         self._weights = self._terms.with_values(weights)
 
-        by_term = np.argsort(self._terms.values, kind="stable")
-        list_lengths = np.bincount(self._terms.values, minlength=len(corpus.docs_with_term))
-        self._postings = Ragged.of_lengths(np.arange(len(by_term)), list_lengths)
-        self._posted_documents, self._posted_weights = owners[by_term], weights[by_term]
-
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of each document for the query of document number `seed`."""
-        hits = self._postings.take(self._query(seed).astype(np.int64)).values
-        return np.bincount(self._posted_documents[hits], self._posted_weights[hits], len(self._terms))
+        postings, documents, weights = self._inverted
+        hits = postings.take(self._query(seed).astype(np.int64)).values
+        return np.bincount(documents[hits], weights[hits], len(self._terms))
 
     def queries(self) -> np.ndarray:
         """Each document's query as a row. Short ones are filled up with the first id beyond the vocabulary."""
-        queries = np.full((len(self._terms), self._query_terms), len(self._postings))
+        queries = np.full((len(self._terms), self._query_terms), len(self._corpus.docs_with_term))
         for seed, row in enumerate(queries):
             query = self._query(seed)
             row[: len(query)] = query
         return queries
 
-    def best(self, queries: np.ndarray, own_queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For `queries` from any shard, the first document that scores highest, and its score in whole steps.
-
-        A document scores 0 for the query whose number it has in `own_queries`, where -1 stands for none.
-        """
+    def whole_weights(self) -> tuple[Ragged, Ragged]:
+        """Each document's distinct terms, and their weights in whole steps that are the same in every shard."""
         step = self._corpus.idf()[self._corpus.docs_with_term > 0].max() * (_SATURATION + 1) / _WEIGHT_STEPS
-        is_present = np.append(self._postings.lengths > 0, False)
-        lines = np.cumsum(is_present) * is_present
-        table = np.zeros((lines.max() + 1, len(self._terms)), np.min_scalar_type(_WEIGHT_STEPS * queries.shape[1]))
         steps = np.maximum(np.rint(self._weights.values / step), 1)
-        table[lines[self._terms.values], self._terms.row_numbers()] = steps
-
-        documents, scores = np.empty(len(queries), np.int64), np.empty(len(queries), table.dtype)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            end = start + _QUERIES_AT_ONCE
-            first, *others = lines[queries[start:end].T.copy()]
-            sums = table.take(first, axis=0)
-            for terms in others:
-                sums += table.take(terms, axis=0)
-            own = np.flatnonzero((own_queries >= start) & (own_queries < end))
-            sums[own_queries[own] - start, own] = 0
-            documents[start:end] = sums.argmax(axis=1)
-            scores[start:end] = sums[np.arange(len(sums)), documents[start:end]]
-        return documents, scores
+        return self._terms, self._terms.with_values(steps.astype(np.uint16))
+
+    @cached_property
+    def _inverted(self) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """The numbers of each term's postings, and the document and weight of each posting."""
+        by_term = np.argsort(self._terms.values, kind="stable")
+        list_lengths = np.bincount(self._terms.values, minlength=len(self._corpus.docs_with_term))
+        postings = Ragged.of_lengths(np.arange(len(by_term)), list_lengths)
+        return postings, self._terms.row_numbers()[by_term], self._weights.values[by_term]
 
     def _query(self, seed: int) -> np.ndarray:
         query = self._terms[seed]

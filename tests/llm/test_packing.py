@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from moderato.llm import bm25_segment
 from moderato.llm.best_matches import best_matches, match_trees
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
 from moderato.llm.packing import assemble_sequences, pack_documents
@@ -93,6 +94,43 @@ def test_best_matches_are_those_of_one_index_over_all_documents(spark, monkeypat
         assert scores[match_id] == pytest.approx(scores.max(), rel=0.002)
 
 
+def corpus_of_dialects(n_docs: int) -> tuple[Ragged, CorpusStatistics]:
+    """Documents in three overlapping vocabularies. The last 40 are copies of the first."""
+    chance = np.random.default_rng(6)
+    rows = [chance.zipf(1.2, chance.integers(1, 300)) % 600 + n % 3 * 400 for n in range(n_docs - 40)]
+    ids = Ragged.of_rows(rows + rows[:1] * 40, np.uint16)
+    return ids, CorpusStatistics(len(ids), len(ids.values), np.bincount(ids.tally()[0].values))
+
+
+def matches_by_brute_force(index: Bm25Shard) -> list[tuple]:
+    (terms, weights), queries = index.whole_weights(), index.queries()
+    table = np.zeros((terms.values.max() + 2, len(terms)), np.int64)
+    table[terms.values, terms.row_numbers()] = weights.values
+    scores = np.array([table[query].sum(axis=0) for query in queries])
+    np.fill_diagonal(scores, 0)
+    return [(seed, row.argmax() if row.any() else None) for seed, row in enumerate(scores)]
+
+
+@pytest.mark.parametrize("query_terms", [8, 32, 100])
+def test_a_segment_finds_every_best_match_but_scores_few_documents(monkeypatch, query_terms):
+    add_rows, scored = bm25_segment._add_rows, []
+
+    def counting(table: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        sums = add_rows(table, choices)
+        scored.append(sums.size * (table.shape[1] == bm25_segment._LANE_DOCS))
+        return sums
+
+    monkeypatch.setattr(bm25_segment, "_add_rows", counting)
+    index, seeds = Bm25Shard(*corpus_of_dialects(3000), query_terms), np.arange(3000)
+    segment = bm25_segment.Segment.of([(seeds, *index.whole_weights())], query_terms)
+    match_ids, scores = segment.best(seeds, index.queries(), np.zeros(3000, np.int64))
+    assert [(n, match_ids[n] if scores[n] else None) for n in seeds] == matches_by_brute_force(index)
+    assert sum(scored) < 3000**2 / 4
+
+    again_ids, again = segment.best(seeds, index.queries(), scores + seeds % 2)
+    assert (again == scores * (1 - seeds % 2)).all() and (again_ids == match_ids)[again > 0].all()
+
+
 def test_chains_of_matches_end_at_one_root_even_in_a_circle(spark):
     links = [(5, 6), (6, 7), (7, 5), (1, 7), (9, 5), (2, 1), (3, 2), (8, None), (4, 8), (0, None)]
     trees = match_trees(spark.createDataFrame(links, "doc_id long, match_id long")).orderBy("place").collect()
