@@ -131,6 +131,16 @@ def test_a_segment_finds_every_best_match_but_scores_few_documents(monkeypatch,
     assert (again == scores * (1 - seeds % 2)).all() and (again_ids == match_ids)[again > 0].all()
 
 
+def test_matches_and_ties_are_exact_across_segments_and_waves(spark, monkeypatch):
+    monkeypatch.setattr("moderato.llm.best_matches._BUNDLE_QUERIES", 400)
+    monkeypatch.setattr("moderato.llm.best_matches._SEGMENT_DOCS", 150)
+    monkeypatch.setattr("moderato.llm.best_matches._WAVE_GROWTH", 2)
+    ids, statistics = corpus_of_dialects(600)
+    rows = [(n, ids[n].tobytes()) for n in reversed(range(600)) for _ in range(1 + n % 2)]
+    found = best_matches(spark.createDataFrame(rows, "doc_id long, ids binary"), statistics, np.dtype("<u2"), 32)
+    assert values(found) == matches_by_brute_force(Bm25Shard(ids, statistics, 32))
+
+
 def test_chains_of_matches_end_at_one_root_even_in_a_circle(spark):
     links = [(5, 6), (6, 7), (7, 5), (1, 7), (9, 5), (2, 1), (3, 2), (8, None), (4, 8), (0, None)]
     trees = match_trees(spark.createDataFrame(links, "doc_id long, match_id long")).orderBy("place").collect()
