@@ -3,6 +3,7 @@
 import logging
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from moderato import defaults
 from moderato.files import Folder, literal
 from moderato.operators.csv_cells import only_cells, parse_blocks, parse_documents
 from moderato.operators.scaling import union_all
-from moderato.sources.tables import file_stream
+from moderato.sources.tables import file_stream, listed_per_core
 
 logger = logging.getLogger(__name__)
 
@@ -82,8 +83,19 @@ class CsvFolder:
 
     def watch(self, max_files: int | None = None) -> DataFrame:
         """A stream of the `path` of each new dump. Contents are left to `parse`."""
-        reader = file_stream(self.spark, max_files).format("binaryFile").schema(_FILE_SCHEMA)
-        return reader.load(self.path, recursiveFileLookup=True).select("path")
+
+        def define(spark: SparkSession) -> DataFrame:
+            reader = file_stream(spark, max_files).format("binaryFile").schema(_FILE_SCHEMA)
+            return reader.load(self.path, recursiveFileLookup=True).select("path")
+
+        if max_files not in self._streams:
+            self._streams[max_files] = listed_per_core(self.spark, define)
+        return self._streams[max_files]
+
+    @cached_property
+    def _streams(self) -> dict[int | None, DataFrame]:
+        """Spark lists the whole folder just to define a stream, so a restarted job uses the same definition."""
+        return {}
 
     def _blocks(self, lines: DataFrame) -> DataFrame:
         """Runs of consecutive lines. A task reads a split in order, so a retry numbers its lines alike."""

@@ -1,10 +1,15 @@
 """The input tables: one `<name>.parquet` file or folder each, in a common data folder."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from moderato.schemas import TABLES
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -30,3 +35,20 @@ def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest, as a copied or deferred one may be.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def listed_per_core(spark: SparkSession, define: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The file stream that `define` gives, looking up its files with a task per core and not with one per file.
+
+    A file stream takes that setting from the session that defined it, anew for each micro-batch. So it is defined in
+    a session of its own, and handed over by a view. `spark` runs it, and keeps its settings.
+    """
+    defining, name = spark.newSession(), f"files_{uuid4().hex}"
+    settings = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)} | spark.conf.getAll
+    for key, value in settings.items() - defining.conf.getAll.items():
+        defining.conf.set(key, value)
+    define(defining).createGlobalTempView(name)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -94,6 +94,19 @@ def test_each_dump_is_sent_once(spark, stage, routing):
     assert sent == [(name, seq, "x") for name in ("a.csv", "копия [1].csv") for seq in (1, 2)]
 
 
+def test_new_dumps_are_not_looked_up_by_a_task_each(spark, stage):
+    tracker, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
+    dumps, n_files, counts = CsvFolder(spark, stage.inbox("dumps")), 40 * cores, []
+    for n in range(n_files):
+        (stage.root / "dumps" / f"{n}.csv").write_text("text_raw\nx\n")
+    settings = spark.conf.getAll
+    query = stage.run(lambda schedule: schedule.start(dumps.watch(), lambda files, _: counts.append(files.count())))
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    assert max(tracker.getStageInfo(number).numTasks for job in jobs for number in job.stageIds) <= 2 * cores
+    assert counts == [n_files] and spark.conf.getAll == settings
+    assert dumps.watch() is dumps.watch()
+
+
 def test_a_paced_sender_reports_every_chunk_and_every_dump_that_gave_nothing(spark, stage, routing):
     dumps, log, summaries = CsvFolder(spark, stage.inbox("dumps")), FolderLog(spark, str(stage.root / "log")), []
     contents = {"e": "text_raw\nx\nx\nx\n", "d": "\n", "c": "text_raw\nx\n", "b": "text_raw\n\n", "a": "text_raw\nx\n"}
