@@ -1,8 +1,9 @@
 """Each document's best BM25 match in the whole corpus, and an order of the documents that keeps matches together.
 
 Every query meets every segment of the index, so no candidate is left out, and the work grows with the square of the
-number of documents. Segments are searched in growing waves. A query takes its best match so far into the next wave,
-where most documents are ruled out by a bound, and only better matches are returned.
+number of documents. A task takes a bundle of queries through a run of segments, and each query carries its best match
+so far, by which a bound rules out most documents. Only a match that is better at the end of the run leaves the task.
+The runs are searched in growing waves, each of which starts from the best matches of those before it.
 """
 
 import math
@@ -21,16 +22,27 @@ from moderato.llm.bm25_segment import Segment
 from moderato.llm.frames import in_equal_groups, result_only
 from moderato.llm.ragged import Ragged
 from moderato.scratch import materialize, scratch_folder
+from moderato.session import with_settings
 
 _BLOCK_DOCS = 1024
 _BLOCK_BYTES = 4 << 20
+
+# A segment is unpacked anew for each bundle of queries, which pays off only if the bundle has some thousands.
 _BUNDLE_QUERIES = 1 << 17
+_FEW_QUERIES = 1 << 13
 
 # A task indexes about this many documents, and starts a new segment whenever one has that many postings.
 _SEGMENT_DOCS = 1 << 14
 _SEGMENT_POSTINGS = 1 << 22
+_RUN_SEGMENTS = 16
 _WAVE_GROWTH = 8
 
+# Spark's buffers off the heap take many times the size of a batch or a compressed page. So a segment is stored in
+# several rows, and a task takes one at a time.
+_ROW_POSTINGS = 3 << 18
+_ONE_ROW_PER_PAGE = {"parquet.page.size.row.check.min": "1", "parquet.enable.dictionary": "false"}
+_ONE_ROW_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+
 
 def best_matches(tokenised: DataFrame, corpus: CorpusStatistics, id_type: np.dtype, query_terms: int) -> DataFrame:
     """One row per `doc_id`, with the `match_id` of the other document whose `ids` score highest for its query.
@@ -39,29 +51,25 @@ def best_matches(tokenised: DataFrame, corpus: CorpusStatistics, id_type: np.dty
     repeat a `doc_id` can each be found, and ask with the smallest of their queries.
     """
     spark, texts = tokenised.sparkSession, tokenised.select("doc_id", "ids")
-    query_type, n_bundles = np.min_scalar_type(len(corpus.docs_with_term)), corpus.n_docs // _BUNDLE_QUERIES + 1
+    query_type = np.min_scalar_type(len(corpus.docs_with_term))
+    n_bundles = _number_of_bundles(corpus.n_docs, spark.sparkContext.defaultParallelism)
     types = {"terms": id_type, "weights": np.uint16, "queries": query_type}
 
-    def make_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, documents in _blocks(batches, id_type):
-            terms = Bm25Shard(documents, corpus, query_terms).queries().astype(query_type)
-            yield pa.record_batch({"doc_id": doc_ids, "query": Ragged.of_rows(terms, query_type).to_binary()})
+    def unpack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _unpack(batches, types):
+            queries = Ragged.of_lengths(row["queries"], np.full(len(row["seeds"]), query_terms))
+            yield pa.record_batch({"doc_id": row["seeds"], "query": queries.to_binary()})
 
     def pack_bundle(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("query", "ascending")])
         rows = rows.take(np.unique(rows["doc_id"].to_numpy(), return_index=True)[1])
         seeds, match_ids, scores = (rows[name].fill_null(0).to_numpy() for name in ("doc_id", "match_id", "score"))
-        queries = Ragged.of_binary(rows["query"]).values
+        # With their terms in order, many queries read the same few rows of a segment's tables at the same time.
+        queries = np.sort(Ragged.of_binary(rows["query"], query_type).values.reshape(-1, query_terms)).ravel()
         return pa.table(_pack(seeds=seeds, queries=queries, match_ids=match_ids, scores=scores))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (packed for batch in batches for packed in batch.to_struct_array()):
-            pair = {name: np.frombuffer(packed[name].as_buffer(), types.get(name, np.int64)) for name in packed}
-            seeds, floors = pair["seeds"], pair["scores"]
-            segment = Segment(*(pair[name] for name in Segment._fields))
-            match_ids, scores = segment.best(seeds, pair["queries"].reshape(len(seeds), query_terms), floors)
-            is_better = (scores > floors) | ((scores == floors) & (scores > 0) & (match_ids < pair["match_ids"]))
-            yield pa.record_batch({"doc_id": seeds, "match_id": match_ids, "score": scores}).filter(is_better)
+        return _better_matches(_unpack(batches, types))
 
     def improve(asked: DataFrame, segments: DataFrame) -> DataFrame:
         dealt = asked.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(n_bundles)).cast("int"))
@@ -69,15 +77,17 @@ def best_matches(tokenised: DataFrame, corpus: CorpusStatistics, id_type: np.dty
             pack_bundle, "seeds binary, queries binary, match_ids binary, scores binary"
         )
         pairs = segments.crossJoin(materialize(bundles, "queries").coalesce(n_bundles).hint("shuffle_replicate_nl"))
-        better = pairs.mapInArrow(search, "doc_id long, match_id long, score long")
+        with with_settings(spark, _ONE_ROW_PER_BATCH):
+            better = materialize(pairs.mapInArrow(search, "doc_id long, match_id long, score long"), "better")
         match_id = F.min(F.struct(-F.col("score"), "match_id"))["match_id"]
         known = asked.unionByName(better, allowMissingColumns=True).groupBy("doc_id")
         return known.agg(F.min("query").alias("query"), match_id.alias("match_id"), F.max("score").alias("score"))
 
     def search_all() -> DataFrame:
-        asked = texts.mapInArrow(make_queries, "doc_id long, query binary")
+        queries, waves = _index_in_waves(texts, corpus, id_type, query_terms, query_type)
+        asked = queries.mapInArrow(unpack_queries, "doc_id long, query binary")
         asked = asked.withColumns({"match_id": F.lit(None).cast("long"), "score": F.lit(0).cast("long")})
-        for segments in _index_in_waves(texts, corpus, id_type, query_terms):
+        for segments in waves:
             asked = result_only(spark, "wave", partial(improve, asked, segments))
         return asked.select("doc_id", "match_id")
 
@@ -110,32 +120,67 @@ def match_trees(matches: DataFrame) -> DataFrame:
     return chains.select("doc_id", "root", place.alias("place"))
 
 
-def _index_in_waves(texts: DataFrame, corpus: CorpusStatistics, id_type: np.dtype, query_terms: int) -> list[DataFrame]:
-    """Store the index, a segment per row. Each segment is in one wave, and each wave is spread over the corpus."""
+def _number_of_bundles(n_docs: int, cores: int) -> int:
+    """As few as keep a bundle's size bounded and give all cores an equal share, if there is enough to share."""
+    return min(cores * (n_docs // (cores * _BUNDLE_QUERIES) + 1), n_docs // min(_FEW_QUERIES, _BUNDLE_QUERIES) + 1)
+
+
+def _better_matches(pairs: Iterator[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Search pairs of a segment and a bundle. A query gives one row if any of them beat the match that it came with."""
+    bundles = {}
+    for pair in pairs:
+        seeds, segment = pair["seeds"], Segment(*(pair[name] for name in Segment._fields))
+        if seeds[0] not in bundles:
+            bundles[seeds[0]] = *np.array([seeds, pair["match_ids"], pair["scores"]]), np.zeros(len(seeds), bool)
+        _, best_ids, floors, has_improved = bundles[seeds[0]]
+        match_ids, scores = segment.best(seeds, pair["queries"].reshape(len(seeds), -1), floors)
+        is_better = (scores > floors) | ((scores == floors) & (scores > 0) & (match_ids < best_ids))
+        best_ids[is_better], floors[is_better], has_improved[is_better] = match_ids[is_better], scores[is_better], True
+    for seeds, best_ids, scores, has_improved in bundles.values():
+        yield pa.record_batch({"doc_id": seeds, "match_id": best_ids, "score": scores}).filter(has_improved)
+
+
+def _index_in_waves(
+    texts: DataFrame, corpus: CorpusStatistics, id_type: np.dtype, query_terms: int, query_type: np.dtype
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Store the index. Return the `seeds` and `queries` of its documents, many to a row, and the waves.
+
+    Each segment is in one wave. A wave is spread over the corpus, and has a partition per run of segments.
+    """
+
+    def pack_segment(runs: list[tuple], queries: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        seeds, queries = np.concatenate([doc_ids for doc_ids, _, _ in runs]), np.concatenate(queries)
+        parts = list(Segment.of(runs, query_terms).parts(_ROW_POSTINGS))
+        for number, part in enumerate(parts):
+            share = slice(number, None, len(parts))
+            yield _pack(**part._asdict(), seeds=seeds[share], queries=queries[share].ravel())
 
     def pack_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, n_docs, n_postings = [], 0, 0
+        runs, queries, n_docs, n_postings = [], [], 0, 0
         for doc_ids, documents in _blocks(batches, id_type):
-            terms, weights = Bm25Shard(documents, corpus, query_terms).whole_weights()
+            shard = Bm25Shard(documents, corpus, query_terms)
+            terms, weights = shard.whole_weights()
             runs.append((doc_ids, terms, weights))
+            queries.append(shard.queries().astype(query_type))
             n_docs, n_postings = n_docs + len(terms), n_postings + len(terms.values)
             if n_docs >= 2 * _SEGMENT_DOCS or n_postings >= _SEGMENT_POSTINGS:
-                yield _pack(**Segment.of(runs, query_terms)._asdict())
-                runs, n_docs, n_postings = [], 0, 0
+                yield from pack_segment(runs, queries)
+                runs, queries, n_docs, n_postings = [], [], 0, 0
         if runs:
-            yield _pack(**Segment.of(runs, query_terms)._asdict())
+            yield from pack_segment(runs, queries)
 
     n_tasks = corpus.n_docs // _SEGMENT_DOCS + 1
     strides = [_WAVE_GROWTH**power for power in range(round(math.log(n_tasks, _WAVE_GROWTH)), -1, -1)]
     wave = sum((F.spark_partition_id() % stride != 0).cast("int") for stride in strides)
-    schema = ", ".join(f"{name} binary" for name in Segment._fields)
+    schema = ", ".join(f"{name} binary" for name in (*Segment._fields, "seeds", "queries"))
     segments = texts.coalesce(n_tasks).mapInArrow(pack_segments, schema).withColumn("wave", wave)
     path = f"{scratch_folder(texts.sparkSession, 'index')}/rows"
-    segments.write.partitionBy("wave").parquet(path)
+    segments.write.options(**_ONE_ROW_PER_PAGE).partitionBy("wave").parquet(path, compression="none")
     stored = texts.sparkSession.read.schema(segments.schema).parquet(path)
-    return [
-        stored.where(F.col("wave") == number).drop("wave").coalesce(math.ceil(n_tasks / stride))
-        for number, stride in enumerate(strides)
+    sizes = np.diff([math.ceil(n_tasks / stride) for stride in strides], prepend=0)
+    return stored.select("seeds", "queries"), [
+        stored.where(F.col("wave") == number).select(*Segment._fields).coalesce(math.ceil(size / _RUN_SEGMENTS))
+        for number, size in enumerate(sizes)
     ]
 
 
@@ -155,3 +200,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> Iterator[tu
 def _pack(**arrays: np.ndarray) -> pa.RecordBatch:
     """One row with the bytes of each array."""
     return pa.record_batch({name: Ragged.of_lengths(array, [len(array)]).to_binary() for name, array in arrays.items()})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], types: dict[str, np.dtype]) -> Iterator[dict[str, np.ndarray]]:
+    """The read-only arrays of each packed row. Those without an entry in `types` hold 64-bit numbers."""
+    for batch in batches:
+        for packed in batch.to_struct_array():
+            yield {name: np.frombuffer(packed[name].as_buffer(), types.get(name, np.int64)) for name in packed}

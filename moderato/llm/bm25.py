@@ -38,9 +38,11 @@ class Bm25Shard:
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of each document for the query of document number `seed`."""
-        postings, documents, weights = self._inverted
-        hits = postings.take(self._query(seed).astype(np.int64)).values
-        return np.bincount(documents[hits], weights[hits], len(self._terms))
+        offsets, documents, weights = self._inverted
+        query = self._query(seed).astype(np.int64)
+        lists = [slice(0), *map(slice, offsets[query].tolist(), offsets[query + 1].tolist())]
+        hits = (np.concatenate([postings[part] for part in lists]) for postings in (documents, weights))
+        return np.bincount(*hits, len(self._terms))
 
     def queries(self) -> np.ndarray:
         """Each document's query as a row. Short ones are filled up with the first id beyond the vocabulary."""
@@ -57,12 +59,12 @@ class Bm25Shard:
         return self._terms, self._terms.with_values(steps.astype(np.uint16))
 
     @cached_property
-    def _inverted(self) -> tuple[Ragged, np.ndarray, np.ndarray]:
-        """The numbers of each term's postings, and the document and weight of each posting."""
+    def _inverted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each term's postings begin, and the document and weight of each posting."""
         by_term = np.argsort(self._terms.values, kind="stable")
         list_lengths = np.bincount(self._terms.values, minlength=len(self._corpus.docs_with_term))
-        postings = Ragged.of_lengths(np.arange(len(by_term)), list_lengths)
-        return postings, self._terms.row_numbers()[by_term], self._weights.values[by_term]
+        offsets = np.append(0, np.cumsum(list_lengths))
+        return offsets, self._terms.row_numbers()[by_term], self._weights.values[by_term]
 
     def _query(self, seed: int) -> np.ndarray:
         query = self._terms[seed]

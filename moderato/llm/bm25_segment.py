@@ -1,7 +1,8 @@
 """A bounded part of a BM25 index that answers many queries at once, exactly, without scoring every document in full.
 
 Two upper bounds rule out what cannot reach the score that a query has found already. The first adds up the largest
-weights in a block of documents with like vocabulary. The second does so, in bytes, for pools of a few documents.
+weights in a block of documents with like vocabulary. The second does so, in bytes, for pools of a few documents: the
+less a query can expect of a block, the larger the pools.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,12 +17,16 @@ _BLOCK_DOCS = 1024
 # Exact scores are added up for this many adjacent documents at once.
 _LANE_DOCS = 16
 
+# Bounds are added up in bytes for this many terms at a time. The fewer they are, the finer weights can be rounded.
+_BYTE_TERMS = 8
+
 _QUERIES_AT_ONCE = 2048
 _CACHE_BYTES = 1 << 17
 
 # How documents are grouped into blocks and pools changes the time of a search, and never its result.
-_MAX_OPEN_POOLS = 0.01
+_MAX_OPEN_POOLS = 0.025
 _TRIAL_ONE_IN = 64
+_USUAL_POOL = 2
 _PROFILE_WIDTH = 251
 _MAX_CLUSTERS = 8
 _CLUSTER_STEPS = 6
@@ -56,17 +61,25 @@ class Segment(NamedTuple):
         doc_ids, borders = np.concatenate(doc_ids)[np.concatenate(blocks)], np.cumsum([0, *map(len, blocks)])
         return cls(doc_ids, peaks, terms.offsets, borders, terms.values, weights.values)
 
+    def parts(self, max_postings: int) -> Iterator["Segment"]:
+        """The same blocks as smaller segments. Only one with a single block exceeds `max_postings`."""
+        before, block = self.offsets[self.borders], 0
+        while block < len(before) - 1:
+            last = max(np.searchsorted(before, before[block] + max_postings, side="right") - 1, block + 1)
+            first, end, held = self.borders[block], self.borders[last], slice(before[block], before[last])
+            places = self.offsets[first : end + 1] - before[block], self.borders[block : last + 1] - first
+            yield Segment(self.doc_ids[first:end], self.peaks[first:end], *places, self.terms[held], self.weights[held])
+            block = last
+
     def best(self, seeds: np.ndarray, queries: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the smallest id other than its seed with the highest score, and that score.
 
         The score is 0 where no document reaches the query's entry in `floors`.
         """
         n_terms, n_blocks = int(max(queries.max(), self.terms.max())) + 1, len(self.borders) - 1
-        largest = np.zeros((n_blocks, n_terms), self.weights.dtype)
-        for block, (start, end) in enumerate(zip(self.offsets[self.borders], self.offsets[self.borders[1:]])):
-            np.maximum.at(largest[block], self.terms[start:end], self.weights[start:end])
-        sum_type = np.min_scalar_type(int(largest.max()) * queries.shape[1])
-        bounds = _add_rows(largest.T.astype(sum_type, order="C"), queries.T)
+        sum_type = np.min_scalar_type(int(self.weights.max()) * queries.shape[1])
+        by_term = np.concatenate(self._block_weights(n_terms)).T.astype(sum_type, order="C")
+        bounds, prospects = np.hsplit(_add_rows(by_term, queries.T), 2)
 
         # One number orders the matches: by score, and then by the id's rank from the top.
         falling_ids = np.unique(self.doc_ids)[::-1]
@@ -80,23 +93,39 @@ class Segment(NamedTuple):
                     matches[self.doc_ids[documents] == seeds[asking[rows]]] = 0
                     np.maximum.at(found, asking[rows], matches)
 
-        # A query without a floor gets one from the likeliest documents of its likeliest block.
-        fresh = np.flatnonzero(floors == 0)
-        likeliest = bounds[fresh].argmax(axis=1)
+        # A query with a poor floor, or none, gets one from the likeliest documents of its likeliest block.
+        fresh = np.flatnonzero(floors <= prospects.max(axis=1) // 2)
+        likeliest = prospects[fresh].argmax(axis=1)
         for block in range(n_blocks):
             search(block, fresh[likeliest == block], None)
         floors = np.maximum(floors, 1)
-        for block, bound in enumerate(bounds.T):
+        for block in reversed(range(n_blocks)):
             needed = np.maximum(floors, found >> 32)
-            asking = np.flatnonzero(bound >= needed)
-            asking = asking[np.argsort(needed[asking].astype(sum_type), kind="stable")]
+            asking = np.flatnonzero(bounds[:, block] >= needed)
+            chances = np.minimum(prospects[asking, block] / needed[asking] * 128, 255).astype(np.uint8)
+            asking = asking[np.argsort(chances, kind="stable")]
             search(block, asking, needed[asking].astype(sum_type))
         return falling_ids[found & 0xFFFFFFFF], np.where(found >> 32 >= floors, found >> 32, 0)
 
+    def _block_weights(self, n_terms: int) -> np.ndarray:
+        """Two tables of blocks by terms: the largest weight, and about the largest among `_USUAL_POOL` documents."""
+        largest, usual = tables = np.zeros((2, len(self.borders) - 1, n_terms), self.weights.dtype)
+        for block, (first, end) in enumerate(zip(self.borders, self.borders[1:])):
+            held = slice(self.offsets[first], self.offsets[end])
+            terms = self.terms[held].astype(np.intp)
+            np.maximum.at(largest[block], terms, self.weights[held])
+            present = np.flatnonzero(largest[block])
+            missed = (1 - np.bincount(terms)[present] / (end - first)) ** _USUAL_POOL
+            usual[block, present] = np.ceil(largest[block, present] * (1 - missed))
+        return tables
+
     def _scores(
         self, block: int, n_terms: int, queries: np.ndarray, needed: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Query number, document number and score wherever the rising `needed` is reached; without it, a few likely."""
+        """Query number, document number and score wherever `needed` is reached; without it, a few likely ones.
+
+        It is fastest if the queries come in the order of their chances, the worst first.
+        """
         first, end = self.borders[block : block + 2]
         held, lengths = slice(self.offsets[first], self.offsets[end]), np.diff(self.offsets[first : end + 1])
         terms, weights, n_lanes = self.terms[held].astype(np.intp), self.weights[held], -((first - end) // _LANE_DOCS)
@@ -116,7 +145,7 @@ class Segment(NamedTuple):
             hits = hits[np.diff(hits, prepend=-1) > 0]
             for some in np.array_split(hits, len(hits) // (8 * _QUERIES_AT_ONCE) + 1):
                 rows, lanes = np.divmod(some, n_lanes)
-                scores = _add_rows(exact.reshape(-1, _LANE_DOCS), (asked * n_lanes).take(rows, axis=1) + lanes)
+                scores = _add_rows(exact.reshape(-1, _LANE_DOCS), asked.take(rows, axis=1) * n_lanes + lanes)
                 kept = np.flatnonzero(scores >= (1 if needed is None else needed[start + rows, None]))
                 pairs, places = np.divmod(kept, _LANE_DOCS)
                 yield start + rows[pairs], first + lanes[pairs] * _LANE_DOCS + places, scores.take(kept)
@@ -133,6 +162,7 @@ class _Pools:
         self._levels, self._rounded, self._query_terms = [(weights, typical)], {}, query_terms
         while 1 << len(self._levels) <= _LANE_DOCS:
             self._levels.append(tuple(np.maximum(finer[..., ::2], finer[..., 1::2]) for finer in self._levels[-1]))
+        self._level = len(self._levels) - 1
 
     def likeliest(self, asked: np.ndarray) -> np.ndarray:
         """Where each query has its highest bound, as a flat place in a table of queries by documents."""
@@ -140,26 +170,30 @@ class _Pools:
         return np.arange(len(bounds)) * bounds.shape[1] + bounds.argmax(axis=1)
 
     def reaching(self, asked: np.ndarray, needed: np.ndarray) -> np.ndarray:
-        """Likewise, where the pools begin that may reach `needed`. A trial finds how large they can usefully be."""
-        level, trial = len(self._levels) - 1, slice(_TRIAL_ONE_IN // 2 % len(needed), None, _TRIAL_ONE_IN)
+        """Likewise, places in the lanes that may reach `needed`. A trial finds whether the pools have to shrink."""
+        level, trial = self._level, slice(_TRIAL_ONE_IN // 2 % len(needed), None, _TRIAL_ONE_IN)
         while level and np.mean(self._bounds(level, asked[:, trial]) >= needed[trial]) > _MAX_OPEN_POOLS:
             level -= 1
-        return np.flatnonzero(self._bounds(level, asked) >= needed) << level
+        self._level, at_once = level, min(_LANE_DOCS >> level, 8)
+        is_open = (self._bounds(level, asked) >= needed).view(f"u{at_once}") != 0
+        return np.flatnonzero(is_open) * (at_once << level)
 
     def _bounds(self, level: int, asked: np.ndarray) -> np.ndarray:
         if level not in self._rounded:
             self._rounded[level] = self._round_up(*self._levels[level])
         table, units = self._rounded[level]
-        return _add_rows(table, asked) * units
+        bounds = _add_rows(table, asked[:_BYTE_TERMS]).astype(units.dtype)
+        for start in range(_BYTE_TERMS, len(asked), _BYTE_TERMS):
+            bounds += _add_rows(table, asked[start : start + _BYTE_TERMS])
+        bounds *= units
+        return bounds
 
     def _round_up(self, weights: np.ndarray, typical: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count in a unit per pool, so large that no sum overflows although every term of it is rounded up."""
-        small_type = np.min_scalar_type(4 * self._query_terms)
-        room = np.iinfo(small_type).max
         excess = (np.maximum(weights, typical) - typical).sum(axis=0, dtype=np.uint32)
-        units = (self._query_terms * typical.astype(np.int64) + excess) // (room - self._query_terms) + 1
-        table = np.ceil(weights / units.astype(np.float32)).astype(small_type)
-        return table, units.astype(np.min_scalar_type(room * units.max()))
+        units = (_BYTE_TERMS * typical.astype(np.int64) + excess) // (255 - _BYTE_TERMS) + 1
+        table = np.ceil(weights / units.astype(np.float32)).astype(np.uint8)
+        return table, units.astype(np.min_scalar_type(-(-self._query_terms // _BYTE_TERMS) * 255 * units.max()))
 
 
 def _add_rows(table: np.ndarray, choices: np.ndarray) -> np.ndarray:

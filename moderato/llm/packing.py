@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moderato.llm.batches import batch_function, bounded_slices, record, scramble
+from moderato.llm.batches import SLICE_BYTES, batch_function, bounded_slices, record, scramble
 from moderato.llm.best_matches import best_matches, match_trees
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
 from moderato.llm.frames import identified, in_equal_groups
 from moderato.llm.ragged import Ragged
-from moderato.llm.vocabularies import Vocabulary
+from moderato.llm.vocabularies import RememberingVocabulary, Vocabulary
 from moderato.scratch import materialize
+from moderato.session import with_settings
 
 _PIECES = (
     "doc_id long, copy_no long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -27,6 +28,9 @@ _PIECES = (
 # The shard numbers of up to this many documents are sent to every executor, which spares a shuffle of all ids.
 _MAX_BROADCAST_DOCS = 1_000_000
 
+# Tasks work a slice at a time. Larger batches would only wait in memory, both in the JVM and in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+
 
 def pack_documents(
     docs: DataFrame,
@@ -51,8 +55,10 @@ def pack_documents(
     """
     n_terms = max(vocabulary.size, end_id + 1)
     id_type = np.dtype("<u2" if n_terms <= 1 << 16 else "<u4")
-    tokenised = materialize(_tokenise(identified(docs), vocabulary, end_id, id_type), "tokens")
-    corpus = _statistics(tokenised, n_terms, id_type)
+    with with_settings(docs.sparkSession, _SMALL_BATCHES):
+        tokenised = materialize(_tokenise(identified(docs), vocabulary, end_id, id_type), "tokens")
+        corpus = _statistics(tokenised, n_terms, id_type)
+        matches = best_matches(tokenised, corpus, id_type, query_terms) if corpus.n_tokens > shard_tokens else None
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
@@ -68,10 +74,10 @@ def pack_documents(
             first_sequence = pieces[-1]["sequence_id"][-1].as_py() + 1
         return pa.concat_tables(pieces)
 
-    if corpus.n_tokens <= shard_tokens:
+    if matches is None:
         placed = tokenised.select("doc_id", "ids", F.lit(0).alias("shard"))
     else:
-        numbers = _shard_numbers(tokenised, best_matches(tokenised, corpus, id_type, query_terms), shard_tokens)
+        numbers = _shard_numbers(tokenised, matches, shard_tokens)
         numbers = F.broadcast(numbers) if corpus.n_docs <= _MAX_BROADCAST_DOCS else numbers
         placed = tokenised.select("doc_id", "ids").join(numbers, "doc_id")
     return in_equal_groups(placed, "shard", corpus.n_tokens // shard_tokens + 1).applyInArrow(pack_shard, _PIECES)
@@ -91,9 +97,10 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
 def _tokenise(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
     """Each document's `ids`, and its `topic`: a min-hash of them, which similar documents are likely to share."""
     shuffled_ids = np.argsort(scramble(np.arange(vocabulary.size))).astype(np.int32)
+    remembering = RememberingVocabulary(vocabulary)
 
     def encode(batch: pa.Array) -> pa.Array:
-        ids = vocabulary.encode(batch)
+        ids = remembering.encode(batch)
         topics = ids.with_values(shuffled_ids[ids.values]).reduce(np.minimum)
         ended = Ragged.of_lengths(np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id), ids.lengths + 1)
         return record(ids=ended.to_binary(), doc_tokens=ended.lengths, topic=topics)

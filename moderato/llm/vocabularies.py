@@ -134,6 +134,33 @@ class ByteVocabulary(Vocabulary):
         return both.take(np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1)
 
 
+class RememberingVocabulary(Vocabulary):
+    """Gives the ids of another vocabulary, and keeps those of the pre-tokens that it has merged from batch to batch.
+
+    Each task gets an empty copy. Common pre-tokens come early, so none is forgotten. Once those kept take `max_bytes`,
+    the others are merged each time.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, max_bytes: int = 3 << 20):
+        self._vocabulary, self._max_bytes, self.size = vocabulary, max_bytes, vocabulary.size
+        self._known, self._ids = pa.array([], pa.string()), Ragged.of_rows([], np.int32)
+
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        return self._vocabulary.pre_tokens(texts)
+
+    def merge(self, pre_tokens: pa.Array) -> Ragged:
+        places = pc.index_in(self._known, pre_tokens).fill_null(-1).to_numpy()
+        rows, met = np.full(len(pre_tokens), -1), np.flatnonzero(places >= 0)
+        rows[places[met]] = met
+        new, ids = np.flatnonzero(rows < 0), self._ids
+        if len(new):
+            rows[new], unknown = len(ids) + np.arange(len(new)), pre_tokens.take(new)
+            ids = Ragged.concatenate([ids, self._vocabulary.merge(unknown)])
+            if self._known.nbytes + unknown.nbytes <= self._max_bytes:
+                self._known, self._ids = pa.concat_arrays([self._known, unknown]), ids
+        return ids.take(rows)
+
+
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a `.model` or `.json` file. A relative `name` lies in `folder`, by default `$TOKENIZER_DIR`."""
     path = Path(name) if Path(name).is_absolute() else Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -1,5 +1,8 @@
 """The Spark session that the command line uses. Library functions accept any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -16,3 +19,19 @@ _SETTINGS = {
 def build_session(name: str = "moderato", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and `spark.checkpoint.dir` come from the deployment."""
     return SparkSession.builder.appName(name).config(map=_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

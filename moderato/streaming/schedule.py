@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moderato import defaults
 from moderato.files import Folder
 from moderato.scratch import scratch_scope
+from moderato.session import with_settings
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _STARTING = threading.Lock()
@@ -62,7 +63,7 @@ class Schedule:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for a stateful stream. The batch work after it still needs
             # it, to split skewed joins and to write few files.
-            with _settings(batch.sparkSession, adaptive), scratch_scope():
+            with with_settings(batch.sparkSession, adaptive), scratch_scope():
                 handle_batch(batch, batch_id)
 
         trigger = {"availableNow": True} if self.interval_s is None else {"processingTime": interval(self.interval_s)}
@@ -84,21 +85,5 @@ def interval(seconds: float) -> str:
 @contextmanager
 def _unless_set(spark: SparkSession, proposed: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them at its start, so a block will do."""
-    with _STARTING, _settings(spark, {key: proposed[key] for key in proposed if spark.conf.get(key, None) is None}):
+    with _STARTING, with_settings(spark, {key: proposed[key] for key in proposed if spark.conf.get(key, None) is None}):
         yield
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moderato.llm import bm25_segment
@@ -13,7 +14,7 @@ from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
 from moderato.llm.packing import assemble_sequences, pack_documents
 from moderato.llm.queries import PACKING_VOCABULARY
 from moderato.llm.ragged import Ragged
-from moderato.llm.vocabularies import load_vocabulary
+from moderato.llm.vocabularies import RememberingVocabulary, load_vocabulary
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.llm.test_token_counts import library_encoder
 from tests.support import values
@@ -141,6 +142,66 @@ def test_matches_and_ties_are_exact_across_segments_and_waves(spark, monkeypatch
     assert values(found) == matches_by_brute_force(Bm25Shard(ids, statistics, 32))
 
 
+def test_a_query_gives_one_row_for_a_whole_run_of_segments(spark, monkeypatch):
+    ids, statistics = corpus_of_dialects(600)
+    rows = spark.createDataFrame([(n, ids[n].tobytes()) for n in range(600)], "doc_id long, ids binary").repartition(16)
+    map_in_arrow, rows_by_wave, settings = type(rows).mapInArrow, [], spark.conf.getAll
+
+    def counting(*arguments):
+        mapped = map_in_arrow(*arguments)
+        if "match_id" in mapped.columns:
+            rows_by_wave.append(Counter(values(mapped, "doc_id")))
+        return mapped
+
+    monkeypatch.setattr(type(rows), "mapInArrow", counting)
+    monkeypatch.setattr("moderato.llm.best_matches._SEGMENT_DOCS", 40)
+    found = best_matches(rows, statistics, np.dtype("<u2"), 32)
+    assert values(found) == matches_by_brute_force(Bm25Shard(ids, statistics, 32))
+    assert [max(counts.values()) for counts in rows_by_wave] == [1, 1]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("max_postings", [1, 130_000])
+def test_the_parts_of_a_segment_find_the_same_matches(max_postings):
+    index, seeds = Bm25Shard(*corpus_of_dialects(3000), 32), np.arange(3000)
+    parts = list(bm25_segment.Segment.of([(seeds, *index.whole_weights())], 32).parts(max_postings))
+    assert len(parts) > 1 and all(len(part.terms) <= max_postings or len(part.borders) == 2 for part in parts)
+    found = np.array([part.best(seeds, index.queries(), np.zeros(3000, np.int64)) for part in parts])
+    best = [min(zip(-scores, match_ids)) for match_ids, scores in found.T]
+    assert [(n, match if score else None) for n, (score, match) in enumerate(best)] == matches_by_brute_force(index)
+
+
+def test_queries_with_poor_chances_are_ruled_out_in_large_pools(monkeypatch):
+    add_rows, added = bm25_segment._add_rows, []
+
+    def counting(table: np.ndarray, choices: np.ndarray) -> np.ndarray:
+        added.append(choices.size * table.shape[1])
+        return add_rows(table, choices)
+
+    index, seeds = Bm25Shard(*corpus_of_dialects(3000), 32), np.arange(3000)
+    segment = bm25_segment.Segment.of([(seeds, *index.whole_weights())], 32)
+    _, scores = segment.best(seeds, index.queries(), np.zeros(3000, np.int64))
+    monkeypatch.setattr(bm25_segment, "_QUERIES_AT_ONCE", 256)
+    monkeypatch.setattr(bm25_segment, "_add_rows", counting)
+    assert (segment.best(seeds, index.queries(), scores)[1] == scores).all()
+    assert sum(added) < 32 * 3000**2 / 2
+
+
+@pytest.mark.parametrize("max_bytes", [0, 500, 1 << 20])
+def test_remembered_pre_tokens_keep_their_ids_and_are_merged_once(vocabulary, monkeypatch, max_bytes):
+    merge, merged = vocabulary.merge, Counter()
+
+    def counting(pre_tokens: pa.Array) -> Ragged:
+        merged.update(pre_tokens.to_pylist())
+        return merge(pre_tokens)
+
+    monkeypatch.setattr(type(vocabulary), "merge", staticmethod(counting))
+    remembering, encode = RememberingVocabulary(vocabulary, max_bytes), library_encoder(PACKING_VOCABULARY)
+    for text in [text or "" for text in ODD_TEXTS] * 2:
+        assert remembering.encode(pa.array([text])).values.tolist() == encode(text)
+    assert (max(merged.values()) == 1) == (max_bytes == 1 << 20)
+
+
 def test_chains_of_matches_end_at_one_root_even_in_a_circle(spark):
     links = [(5, 6), (6, 7), (7, 5), (1, 7), (9, 5), (2, 1), (3, 2), (8, None), (4, 8), (0, None)]
     trees = match_trees(spark.createDataFrame(links, "doc_id long, match_id long")).orderBy("place").collect()
