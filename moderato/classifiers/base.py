@@ -24,6 +24,9 @@ class Classifier(ABC):
     reads_text = True
     """False if the position of a message is enough, so that jobs can leave the text behind."""
 
+    reads_once = False
+    """True if `classify_part` makes a single pass over its messages, so that jobs need not cache them."""
+
     @abstractmethod
     def classify(self, messages: DataFrame) -> DataFrame:
         """Judge messages that have the columns of `decode_records`."""

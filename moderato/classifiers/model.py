@@ -27,6 +27,8 @@ class ToxicityModel(LocalClassifier):
     pipeline: PipelineModel
     version: int | None = None
 
+    reads_once = True
+
     @classmethod
     def fit(cls, examples: DataFrame, features: int = 2**16, tolerance: float = 1e-4) -> "ToxicityModel":
         """Logistic regression from `text` to `is_toxic`, until its loss changes by less than the share `tolerance`.

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moderato import defaults
 from moderato.classifiers.base import Classifier
-from moderato.operators.messages import Topics
+from moderato.operators.messages import Topics, decode_records
 from moderato.operators.predictions import batch_summary, prediction_records, recent_predictions
 from moderato.operators.routing import attribute_source
 from moderato.scratch import cached
@@ -19,6 +20,7 @@ from moderato.sinks.batches import BatchTable
 from moderato.sinks.recent_json import export_recent_json
 from moderato.sinks.versioned import VersionedTable
 from moderato.sources.message_log import MessageLog, messages_in, require_positions
+from moderato.streaming.deliveries import first_deliveries
 from moderato.streaming.reports import CallMonitor
 from moderato.streaming.schedule import Schedule
 
@@ -69,11 +71,14 @@ class Consumer:
         if not self.classifier.reads_text:
             require_positions(self.log)
         records = schedule.within_horizon(self.log.read_message_stream(self.topics), "record_ts")
+        # A horizon expires state message by message, and a checkpoint must go on with the kind of state that it has.
+        if self.log.repeats_records and schedule.horizon_s is None and not schedule.has_state_per_row(self.spark):
+            return schedule.start(first_deliveries(decode_records(records)), self._handle_batch)
         return schedule.start(messages_in(self.log, records), self._handle_batch)
 
     def _handle_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Classify once, by writing the results. Everything else is derived from what was written."""
-        with cached(messages):
+        with nullcontext() if self.classifier.reads_once else cached(messages):
             classified = attribute_source(self.classifier.classify_part(messages), self.routes)
             stored = self.results.append(classified.withColumn("run_no", F.lit(self.run_no).cast("int")), batch_id)
         if "calls" in stored.columns:

@@ -72,6 +72,12 @@ class Schedule:
             writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def has_state_per_row(self, spark: SparkSession) -> bool:
+        """Whether the checkpoint holds the state of a `dropDuplicates`."""
+        if not Folder(spark, self.checkpoint).exists("state"):
+            return False
+        return not spark.read.format("state-metadata").load(self.checkpoint).where("operatorName = 'dedupe'").isEmpty()
+
     def delivery(self, spark: SparkSession, batch_id: int) -> str:
         """A name for a micro-batch that is the same after a restart, and differs between jobs."""
         stream_id = json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]

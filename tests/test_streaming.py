@@ -15,7 +15,7 @@ from moderato.classifiers.service import ServiceClassifier
 from moderato.classifiers.wordlist import WordList
 from moderato.jobs.senders import CSV_ORIGIN
 from moderato.operators.dashboard import dashboard_panels
-from moderato.operators.messages import extract_text
+from moderato.operators.messages import decode_records, extract_text
 from moderato.operators.request_panels import LatencyPanel, RatePanel, StatusPanel
 from moderato.sinks.recent_json import read_recent_json
 from moderato.sources.csv_folder import CsvFolder
@@ -26,6 +26,7 @@ from moderato.streaming import monitors
 from moderato.streaming.bounded_dedup import ApproximateDedup, ExpiringDedup
 from moderato.streaming.closed_minutes import ClosedMinutes
 from moderato.streaming.consumer import Consumer
+from moderato.streaming.deliveries import first_deliveries
 from moderato.streaming.reports import ChunkReport, PollReport
 from moderato.streaming.schedule import Schedule
 from moderato.streaming.senders import start_comment_sender, start_csv_sender
@@ -246,6 +247,34 @@ def test_a_horizon_bounds_the_state_and_drops_what_is_later(stage):
     assert stage.state_rows() == 2
 
 
+def test_first_deliveries_are_the_distinct_messages(spark, stage):
+    offsets, passed = [0, 1, -1, 2**14 - 1, 2**14, 2**63 - 1, 2**63 - 2, None], {}
+    records = [record(0, f"текст {offset} 🙂", record_offset=offset) for offset in offsets]
+    others = [{"partition_no": 1}, {"record_ts": after(5)}]
+    others += [{name: None} for name in ("topic", "partition_no", "record_ts")]
+    records += [record(0, " ", **other) for other in others]
+
+    def start(schedule):
+        messages = first_deliveries(decode_records(stage.stream("log_records")))
+        return schedule.start(messages, lambda batch, batch_id: passed.update({batch_id: values(batch)}))
+
+    stage.play("log_records", [records[::2] * 2, records * 2 + records[1:2] * 12_000], start)
+    expected = [values(decode_records(table(spark, "log_records", records[first::2]))) for first in (0, 1)]
+    assert passed == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize(("first_horizon_s", "state_rows"), [(None, 1), (86_400, 300)])
+def test_a_consumer_keeps_state_per_range_unless_it_began_per_row(spark, stage, routing, first_horizon_s, state_rows):
+    classifier = RecordedReplies(table(spark, "classifier_replies", []))
+    consumer = Consumer(spark, stage.log(), classifier, routing.routes, stage.output, recent_rows=0)
+    for horizon_s, step in [(first_horizon_s, 2), (None, 1)]:
+        stage.schedule = replace(stage.schedule, horizon_s=horizon_s)
+        stage.deliver("log_records", [record(offset, "x") for offset in range(0, 300, step)])
+        stage.run(consumer.start, crash_first=step == 2)
+    assert values(consumer.results.read(), "record_offset") == [(offset,) for offset in range(300)]
+    assert stage.state_rows() == state_rows
+
+
 @pytest.mark.parametrize("other_terms", [0, 50_000])
 def test_late_records_correct_their_toxicity_window(spark, stage, routing, other_terms):
     terms = ["rude", *map("".join, itertools.islice(itertools.product("xyz", repeat=10), other_terms))]
