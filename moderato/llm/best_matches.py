@@ -87,9 +87,9 @@ def best_matches(tokenised: DataFrame, corpus: CorpusStatistics, id_type: np.dty
         queries, waves = _index_in_waves(texts, corpus, id_type, query_terms, query_type)
         asked = queries.mapInArrow(unpack_queries, "doc_id long, query binary")
         asked = asked.withColumns({"match_id": F.lit(None).cast("long"), "score": F.lit(0).cast("long")})
-        for segments in waves:
+        for segments in waves[:-1]:
             asked = result_only(spark, "wave", partial(improve, asked, segments))
-        return asked.select("doc_id", "match_id")
+        return improve(asked, waves[-1]).select("doc_id", "match_id")
 
     return result_only(spark, "matches", search_all)
 

@@ -30,18 +30,18 @@ class Bm25Shard:
     def __init__(self, documents: Ragged, corpus: CorpusStatistics, query_terms: int):
         self._terms, counts = documents.tally()
         self._corpus, self._query_terms = corpus, query_terms
-        owners = self._terms.row_numbers()
         relative_lengths = documents.lengths * (corpus.n_docs / corpus.n_tokens)
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_lengths)
-        weights = corpus.idf()[self._terms.values] * counts * (_SATURATION + 1) / (counts + damping[owners])
+        weights = corpus.idf().take(self._terms.values) * counts * (_SATURATION + 1)
+        weights /= counts + np.repeat(damping, self._terms.lengths)
         self._weights = self._terms.with_values(weights)
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of each document for the query of document number `seed`."""
         offsets, documents, weights = self._inverted
         query = self._query(seed).astype(np.int64)
-        lists = [slice(0), *map(slice, offsets[query].tolist(), offsets[query + 1].tolist())]
-        hits = (np.concatenate([postings[part] for part in lists]) for postings in (documents, weights))
+        lists = list(map(slice, offsets[query].tolist(), offsets[1:][query].tolist()))
+        hits = (_joined(postings, lists) for postings in (documents, weights))
         return np.bincount(*hits, len(self._terms))
 
     def queries(self) -> np.ndarray:
@@ -69,5 +69,11 @@ class Bm25Shard:
     def _query(self, seed: int) -> np.ndarray:
         query = self._terms[seed]
         if len(query) > self._query_terms:
-            query = query[np.argpartition(self._weights[seed], -self._query_terms)[-self._query_terms :]]
+            query = query[self._weights[seed].argpartition(-self._query_terms)[-self._query_terms :]]
         return query
+
+
+def _joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
+    """The `parts` of an array end to end. Many short ones are joined faster as bytes than as arrays."""
+    view = memoryview(values)
+    return np.frombuffer(bytearray().join([view[part] for part in parts]), values.dtype)

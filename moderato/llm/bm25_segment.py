@@ -57,7 +57,7 @@ class Segment(NamedTuple):
             Ragged.concatenate([rows.take(block) for block in blocks])
             for rows in map(Ragged.concatenate, (terms, weights))
         )
-        peaks = np.array([np.sort(weights[row])[-query_terms:].sum() for row in range(len(weights))], np.int64)
+        peaks = np.concatenate([_peaks(run, query_terms) for _, _, run in runs])[np.concatenate(blocks)]
         doc_ids, borders = np.concatenate(doc_ids)[np.concatenate(blocks)], np.cumsum([0, *map(len, blocks)])
         return cls(doc_ids, peaks, terms.offsets, borders, terms.values, weights.values)
 
@@ -182,20 +182,33 @@ class _Pools:
         if level not in self._rounded:
             self._rounded[level] = self._round_up(*self._levels[level])
         table, units = self._rounded[level]
-        bounds = _add_rows(table, asked[:_BYTE_TERMS]).astype(units.dtype)
-        for start in range(_BYTE_TERMS, len(asked), _BYTE_TERMS):
-            bounds += _add_rows(table, asked[start : start + _BYTE_TERMS])
-        bounds *= units
+        bounds = np.empty((asked.shape[1], len(units)), units.dtype)
+        for part in _portions(len(bounds), table[0].nbytes):
+            portion = bounds[part]
+            portion[:] = _add_rows(table, asked[:_BYTE_TERMS, part])
+            for start in range(_BYTE_TERMS, len(asked), _BYTE_TERMS):
+                portion += _add_rows(table, asked[start : start + _BYTE_TERMS, part])
+            portion *= units
         return bounds
 
     def _round_up(self, weights: np.ndarray, typical: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count in a unit per pool, so large that no sum overflows although every term of it is rounded up."""
-        excess = (np.maximum(weights, typical) - typical).sum(axis=0, dtype=np.uint32)
+        parts, table = _portions(len(weights), weights[0].nbytes), np.empty(weights.shape, np.uint8)
+        excess = sum((np.maximum(weights[part], typical) - typical).sum(axis=0, dtype=np.uint32) for part in parts)
         units = (_BYTE_TERMS * typical.astype(np.int64) + excess) // (255 - _BYTE_TERMS) + 1
-        table = np.ceil(weights / units.astype(np.float32)).astype(np.uint8)
+        for part in parts:
+            shares = weights[part].astype(np.float32)
+            shares /= units.astype(np.float32)
+            table[part] = np.ceil(shares, out=shares)
         return table, units.astype(np.min_scalar_type(-(-self._query_terms // _BYTE_TERMS) * 255 * units.max()))
 
 
+def _portions(n_rows: int, row_bytes: int) -> list[slice]:
+    """Runs of rows that stay in the CPU's cache."""
+    at_once = _CACHE_BYTES // row_bytes + 1
+    return [slice(start, start + at_once) for start in range(0, n_rows, at_once)]
+
+
 def _add_rows(table: np.ndarray, choices: np.ndarray) -> np.ndarray:
     """For each column of `choices`, the sum of those rows of `table`, in portions that stay in the CPU's cache."""
     if choices.size * table[0].nbytes <= 4 * _CACHE_BYTES:
@@ -208,6 +221,12 @@ def _add_rows(table: np.ndarray, choices: np.ndarray) -> np.ndarray:
     return sums
 
 
+def _peaks(weights: Ragged, query_terms: int) -> np.ndarray:
+    """The sum of each document's `query_terms` highest weights."""
+    highest = weights.sorted().where(weights.remaining() <= query_terms)
+    return highest.with_values(highest.values.astype(np.int64)).reduce(np.add)
+
+
 def _profiles(terms: Ragged) -> np.ndarray:
     """Each document's vocabulary, folded into a short vector of length 1."""
     cells = terms.row_numbers() * _PROFILE_WIDTH + terms.values % _PROFILE_WIDTH

@@ -2,13 +2,14 @@
 
 import heapq
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
 from moderato.llm.ragged import Ragged
 
-_NO_RULE = -1
+_NO_SYMBOL = -1
+_SEVERAL_RULES = -1
 _NEVER = 1 << 62
 _PLACE_BITS = 32
 
@@ -16,54 +17,95 @@ _PLACE_BITS = 32
 # many, such as a page of spaces, is finished with a heap, which gives the same symbols in less than quadratic time.
 _ROUNDS = 64
 
+# Sequences of like length merge together, so few at a time that their work arrays stay in the CPU's cache.
+_SYMBOLS_AT_ONCE = 1 << 16
+
 
 class MergeRules:
     """Rules `(left, right, merged, rank)` over symbol ids. The lowest rank applies first, the leftmost among equals."""
 
     def __init__(self, rules: Sequence[tuple[int, int, int, int]]):
-        left, right, merged, rank = np.array(rules, np.int64).reshape(-1, 4).T
-        self._pairs = pd.Index(left << 32 | right)
-        self._merged = merged.astype(np.int32)
+        left, right, merged, rank = np.array(sorted(rules), np.int64).reshape(-1, 4).T
+        # Rule 0 stands for all pairs that have no rule.
+        self._pairs = np.append(np.iinfo(np.int64).min, left << 32 | right)
+        self._merged = np.append(_NO_SYMBOL, merged).astype(np.int32)
         # Adding a pair's place to this gives one number that orders pairs by rank, then place.
-        self._urgency = np.append(rank << _PLACE_BITS, _NEVER)
+        self._urgency = np.append(_NEVER, rank << _PLACE_BITS)
+
+        self._slot_bits = len(rules).bit_length() + 3
+        slots = self._slots(self._pairs)
+        self._rule_in_slot = np.zeros(1 << self._slot_bits, np.int32)
+        self._rule_in_slot[slots] = np.where(np.bincount(slots)[slots] == 1, np.arange(len(slots)), _SEVERAL_RULES)
 
     def apply(self, sequences: Ragged) -> Ragged:
         """The symbols that survive in each of the non-empty `sequences`.
 
-        In every round, each sequence merges its own lowest-ranked pair. One without a pair leaves the arrays.
+        In every round, each sequence merges its own lowest-ranked pair, until none has a pair left.
         """
-        symbols, lengths, rows = sequences.values.astype(np.int32), sequences.lengths, np.arange(len(sequences))
-        rules = self._find(symbols, np.roll(symbols, -1))
-        rules[sequences.offsets[1:] - 1] = _NO_RULE
-        finished, finished_rows = [], []
-        while len(rows) and len(finished) < _ROUNDS:
-            ends = np.cumsum(lengths)
-            starts = ends - lengths
-            best = np.minimum.reduceat(self._urgency[rules] + np.arange(len(rules)), starts)
-            merges = best < _NEVER
-            stays = np.repeat(merges, lengths)
-            finished.append(Ragged.of_lengths(symbols[~stays], lengths[~merges]))
-            finished_rows.append(rows[~merges])
-
-            places = best[merges] & ((1 << _PLACE_BITS) - 1)
-            symbols[places] = self._merged[rules[places]]
-            stays[places + 1] = False
-            rules[places] = _NO_RULE
-            with_left, with_right = places[places > starts[merges]], places[places + 2 < ends[merges]]
-            rules[with_left - 1] = self._find(symbols[with_left - 1], symbols[with_left])
-            rules[with_right] = self._find(symbols[with_right], symbols[with_right + 2])
-            symbols, rules, lengths, rows = symbols[stays], rules[stays], lengths[merges] - 1, rows[merges]
-        finished.append(self._finish(Ragged.of_lengths(symbols, lengths)))
-        return Ragged.concatenate(finished).take(np.argsort(np.concatenate([*finished_rows, rows]), kind="stable"))
+        length_bits = np.frexp(sequences.lengths)[1]
+        merged, groups = [Ragged.of_rows([], np.int32)], [np.empty(0, np.int64)]
+        for bits in np.flatnonzero(np.bincount(length_bits)):
+            alike, at_once = np.flatnonzero(length_bits == bits), max(_SYMBOLS_AT_ONCE >> bits, 1)
+            for rows in np.array_split(alike, -(-len(alike) // at_once)):
+                merged.append(self._finish(*self._merge_together(sequences, rows)))
+                groups.append(rows)
+        return Ragged.concatenate(merged).take(np.argsort(np.concatenate(groups), kind="stable"))
+
+    def _merge_together(self, sequences: Ragged, rows: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """The `rows` after the rounds, and which of them still have a pair.
+
+        Each is a column of one table. Symbols stay in their cells and are linked to their neighbours, so none is moved.
+        """
+        starts, ends = sequences.offsets[rows], sequences.offsets[rows + 1]
+        # The last line is empty, and stands both after a sequence and before it.
+        sources = starts + np.arange((ends - starts).max() + 1)[:, None]
+        table = np.where(sources < ends, sequences.values.take(sources, mode="clip").astype(np.int32), _NO_SYMBOL)
+        symbols, cells = table.reshape(-1), np.arange(table.size)
+        following, preceding = np.roll(cells, -len(rows)), np.roll(cells, len(rows))
+        rules = self._find(symbols, np.roll(symbols, -len(rows)))
+        urgency = self._urgency.take(rules) + cells
+        best = urgency.reshape(table.shape).min(axis=0)
+        for _ in range(min(_ROUNDS, len(table))):
+            places = best[best < _NEVER] & ((1 << _PLACE_BITS) - 1)
+            if not len(places):
+                break
+            before, absorbed = preceding.take(places), following.take(places)
+            after = following.take(absorbed)
+            symbols[places], symbols[absorbed] = self._merged.take(rules.take(places)), _NO_SYMBOL
+            following[places], preceding[after], urgency[absorbed] = after, places, _NEVER
+            around = np.concatenate([before, places, after])
+            changed, neighbours = around[: -len(places)], symbols.take(around)
+            rules[changed] = found = self._find(neighbours[: -len(places)], neighbours[len(places) :])
+            urgency[changed] = self._urgency.take(found) + changed
+            best = urgency.reshape(table.shape).min(axis=0)
+        survivors = Ragged(table.T.ravel(), np.arange(len(rows) + 1) * len(table))
+        return survivors.where(survivors.values != _NO_SYMBOL), best < _NEVER
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        slots = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        slots >>= np.uint64(64 - self._slot_bits)
+        return slots.view(np.int64)
 
     def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
-
-    def _finish(self, sequences: Ragged) -> Ragged:
-        if not len(sequences):
+        """The rule of each pair: by its hash, or by bisection where several rules have that hash."""
+        pairs = left.astype(np.int64) << 32 | right
+        rules = self._rule_in_slot.take(self._slots(pairs)).astype(np.intp)
+        unsure = np.flatnonzero(rules == _SEVERAL_RULES)
+        rules[unsure] = np.searchsorted(self._pairs, pairs.take(unsure), side="right") - 1
+        rules *= self._pairs.take(rules) == pairs
+        return rules
+
+    def _finish(self, sequences: Ragged, is_merging: np.ndarray) -> Ragged:
+        if not is_merging.any():
             return sequences
-        rules = dict(zip(self._pairs.tolist(), zip(self._urgency.tolist(), self._merged.tolist())))
-        return Ragged.of_rows([_merge_with_heap(sequence.tolist(), rules) for sequence in sequences], np.int32)
+        rows = list(sequences)
+        for row in np.flatnonzero(is_merging):
+            rows[row] = _merge_with_heap(rows[row].tolist(), self._by_pair)
+        return Ragged.of_rows(rows, np.int32)
+
+    @cached_property
+    def _by_pair(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self._pairs.tolist(), zip(self._urgency.tolist(), self._merged.tolist())))
 
 
 def _merge_with_heap(symbols: list[int], rules: dict[int, tuple[int, int]]) -> list[int]:

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from moderato.llm.batches import SLICE_BYTES, batch_function, bounded_slices, record, scramble
+from moderato.llm.batches import SLICE_BYTES, bounded_slices, scramble
 from moderato.llm.best_matches import best_matches, match_trees
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
 from moderato.llm.frames import identified, in_equal_groups
@@ -21,6 +22,9 @@ from moderato.llm.vocabularies import RememberingVocabulary, Vocabulary
 from moderato.scratch import materialize
 from moderato.session import with_settings
 
+_TOKENISED = pa.schema(
+    {"doc_id": "int64", "ids": "binary", "doc_tokens": "int64", "topic": "int32", "term": "int64", "docs": "int64"}
+)
 _PIECES = (
     "doc_id long, copy_no long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
@@ -31,6 +35,9 @@ _MAX_BROADCAST_DOCS = 1_000_000
 # Tasks work a slice at a time. Larger batches would only wait in memory, both in the JVM and in Python.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
 
+# The work arrays for more text would be handed back to the system after each slice, and paged in again for the next.
+_TEXT_BYTES_AT_ONCE = 1 << 20
+
 
 def pack_documents(
     docs: DataFrame,
@@ -56,8 +63,7 @@ def pack_documents(
     n_terms = max(vocabulary.size, end_id + 1)
     id_type = np.dtype("<u2" if n_terms <= 1 << 16 else "<u4")
     with with_settings(docs.sparkSession, _SMALL_BATCHES):
-        tokenised = materialize(_tokenise(identified(docs), vocabulary, end_id, id_type), "tokens")
-        corpus = _statistics(tokenised, n_terms, id_type)
+        tokenised, corpus = _tokenise(identified(docs), vocabulary, end_id, n_terms, id_type)
         matches = best_matches(tokenised, corpus, id_type, query_terms) if corpus.n_tokens > shard_tokens else None
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -94,39 +100,42 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _tokenise(texts: DataFrame, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> DataFrame:
-    """Each document's `ids`, and its `topic`: a min-hash of them, which similar documents are likely to share."""
-    shuffled_ids = np.argsort(scramble(np.arange(vocabulary.size))).astype(np.int32)
-    remembering = RememberingVocabulary(vocabulary)
-
-    def encode(batch: pa.Array) -> pa.Array:
-        ids = remembering.encode(batch)
-        topics = ids.with_values(shuffled_ids[ids.values]).reduce(np.minimum)
-        ended = Ragged.of_lengths(np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id), ids.lengths + 1)
-        return record(ids=ended.to_binary(), doc_tokens=ended.lengths, topic=topics)
-
-    tokens = batch_function(encode, "ids binary, doc_tokens long, topic int")("text")
-    return texts.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
+def _tokenise(
+    texts: DataFrame, vocabulary: Vocabulary, end_id: int, n_terms: int, id_type: np.dtype
+) -> tuple[DataFrame, CorpusStatistics]:
+    """Store each document's `ids` and its `topic`, a min-hash of them that similar documents are likely to share.
 
+    The statistics of all documents are counted in the same pass: a task ends with a row for each term that it has met.
+    """
+    shuffled_ids = np.argsort(scramble(np.arange(vocabulary.size))).astype(np.int32)
 
-def _statistics(tokenised: DataFrame, n_terms: int, id_type: np.dtype) -> CorpusStatistics:
-    """Count over all documents. A task, and the result, hold one number per id of the vocabulary."""
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_terms, np.int64)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembering, counts = RememberingVocabulary(vocabulary), np.zeros(n_terms, np.int64)
         for batch in batches:
-            for (ids,) in bounded_slices(batch["ids"]):
-                documents = Ragged.of_binary(ids, id_type)
-                terms, _ = documents.with_values(documents.values.astype(np.int32)).tally()
-                counts += np.bincount(terms.values, minlength=n_terms)
-        yield pa.record_batch({"term": np.flatnonzero(counts), "docs": counts[counts > 0]})
-
-    found = tokenised.select("ids").mapInArrow(count_terms, "term long, docs long")
-    found = found.groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+            doc_ids = batch["doc_id"]
+            for (part,) in bounded_slices(batch["text"], max_bytes=_TEXT_BYTES_AT_ONCE):
+                ids = remembering.encode(part)
+                topics = ids.with_values(shuffled_ids.take(ids.values)).reduce(np.minimum)
+                ended = Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+                counts += np.bincount(ended.tally()[0].values, minlength=n_terms)
+                packed = ended.with_values(ended.values.astype(id_type)).to_binary()
+                yield _tokenised_rows(doc_id=doc_ids[: len(ids)], ids=packed, doc_tokens=ended.lengths, topic=topics)
+                doc_ids = doc_ids[len(ids) :]
+        yield _tokenised_rows(term=np.flatnonzero(counts), docs=counts[counts > 0])
+
+    stored = materialize(texts.mapInArrow(encode, from_arrow_schema(_TOKENISED)), "tokens")
+    found = stored.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
     docs_with_term = np.zeros(n_terms, np.int64)
     docs_with_term[found["term"].to_numpy()] = found["docs"].to_numpy()
+    tokenised = stored.where(F.col("doc_id").isNotNull()).drop("term", "docs")
     n_docs, n_tokens = tokenised.agg(F.count("*"), F.sum("doc_tokens")).first()
-    return CorpusStatistics(n_docs, n_tokens or 0, docs_with_term)
+    return tokenised, CorpusStatistics(n_docs, n_tokens or 0, docs_with_term)
+
+
+def _tokenised_rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """Rows of documents or of terms, with nulls in the columns of the other kind."""
+    absent = pa.nulls(max(map(len, columns.values())))
+    return pa.record_batch([columns.get(name, absent) for name in _TOKENISED.names], schema=_TOKENISED)
 
 
 def _shard_numbers(tokenised: DataFrame, matches: DataFrame, shard_tokens: int) -> DataFrame:

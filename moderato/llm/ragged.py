@@ -1,6 +1,6 @@
 """Rows of different lengths in one flat numpy array, so that a task handles a whole batch of texts at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,10 @@ class Ragged:
     def __getitem__(self, row: int) -> np.ndarray:
         return self.values[self.offsets[row] : self.offsets[row + 1]]
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        offsets = self.offsets.tolist()
+        return (self.values[start:end] for start, end in zip(offsets, offsets[1:]))
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -91,11 +95,17 @@ class Ragged:
         result[filled] = operation.reduceat(self.values, self.offsets[:-1][filled])
         return result
 
+    def sorted(self) -> "Ragged":
+        """Each row in rising order."""
+        # Most CPUs have vector instructions for sorting 32-bit numbers, but not narrower ones.
+        wide = self.with_values(self.values.astype(np.int32 if self.values.itemsize < 4 else self.values.dtype))
+        for row in wide:
+            row.sort()
+        return self.with_values(wide.values.astype(self.values.dtype, copy=False))
+
     def tally(self) -> tuple["Ragged", np.ndarray]:
         """The distinct values of each row in rising order, and how often each occurs there."""
-        ordered = self.with_values(self.values.copy())
-        for row in range(len(self)):
-            ordered[row].sort()
+        ordered = self.sorted()
         is_first = np.ones(len(self.values) + 1, bool)
         is_first[1:-1] = ordered.values[1:] != ordered.values[:-1]
         is_first[self.offsets] = True

@@ -6,6 +6,7 @@ A vocabulary is read where the job is submitted and travels with the plan, so ex
 import json
 import os
 import string
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from tokenizers import Tokenizer
 
-from moderato.llm.batches import Words, code_points, cut_before
+from moderato.llm.batches import Words, code_points, cut_before, hash_ends
 from moderato.llm.merging import MergeRules
 from moderato.llm.ragged import Ragged
 
@@ -27,10 +28,15 @@ class Vocabulary:
 
     size: int
 
-    def pre_tokens(self, texts: pa.Array) -> Words:
+    def cut(self, texts: pa.Array) -> pa.LargeListArray:
         """Cut the texts at places that no token spans."""
         raise NotImplementedError
 
+    def pre_tokens(self, texts: pa.Array) -> Words:
+        parts = self.cut(texts)
+        encoded = parts.values.dictionary_encode()
+        return Words(Ragged(encoded.indices.to_numpy(), parts.offsets.to_numpy()), encoded.dictionary)
+
     def merge(self, pre_tokens: pa.Array) -> Ragged:
         raise NotImplementedError
 
@@ -70,7 +76,7 @@ class PieceVocabulary(Vocabulary):
         self._can_part[_with_previous_byte(pieces.values)[pieces.positions() > 0]] = False
         self._require_probe_ids(model.encode(_PROBE), path)
 
-    def pre_tokens(self, texts: pa.Array) -> Words:
+    def cut(self, texts: pa.Array) -> pa.LargeListArray:
         spaced = pc.replace_substring(texts.cast(pa.string()), "▁", " ")
         lead = pc.if_else(pc.equal(spaced, ""), "", " ")
         data = Ragged.of_binary(pc.binary_join_element_wise(lead, spaced, ""))
@@ -93,11 +99,9 @@ class ByteVocabulary(Vocabulary):
     _ENDS_WORD = b"\n!\"#$%&()*,-./:;?"
 
     def __init__(self, path: str):
-        self._library = Tokenizer.from_file(path)
-        self._library.no_truncation()
-        self._library.no_padding()
+        self._definition = Tokenizer.from_file(path).to_str()
         self.size = self._library.get_vocab_size()
-        model = json.loads(self._library.to_str())["model"]
+        model = json.loads(self._definition)["model"]
         ids, alphabet = model.get("vocab"), _byte_alphabet()
         if model["type"] != "BPE" or not ids.keys() >= set(alphabet):
             raise ValueError(f"{path} is not a byte-level BPE vocabulary")
@@ -108,7 +112,11 @@ class ByteVocabulary(Vocabulary):
             if token.lstrip or token.rstrip or self.encode(pa.array([token.content])).values.tolist() != [token_id]:
                 raise ValueError(f"the added token {token.content!r} of {path} is not supported")
 
-    def pre_tokens(self, texts: pa.Array) -> Words:
+    @property
+    def _library(self) -> Tokenizer:
+        return _parse_tokenizer(self._definition)
+
+    def cut(self, texts: pa.Array) -> pa.LargeListArray:
         data = Ragged.of_binary(texts)
         raw = data.values.tobytes()
         is_blank = _is_one_of(raw, string.whitespace.encode())
@@ -120,7 +128,8 @@ class ByteVocabulary(Vocabulary):
         is_cut = np.zeros(len(raw), bool)
         is_cut[:-1] = last_blank
         is_cut[1:] |= last_blank & (data.values[:-1] != ord(" "))
-        is_cut[1:] |= _is_one_of(raw, string.ascii_letters.encode())[:-1] & _is_one_of(raw, self._ENDS_WORD)[1:]
+        marks = np.flatnonzero(_is_one_of(raw, self._ENDS_WORD)[1:]) + 1
+        is_cut[marks] |= _ends_letter(data.values[marks - 2], data.values[marks - 1])
         return cut_before(data, is_cut)
 
     def merge(self, pre_tokens: pa.Array) -> Ragged:
@@ -138,27 +147,45 @@ class RememberingVocabulary(Vocabulary):
     """Gives the ids of another vocabulary, and keeps those of the pre-tokens that it has merged from batch to batch.
 
     Each task gets an empty copy. Common pre-tokens come early, so none is forgotten. Once those kept take `max_bytes`,
-    the others are merged each time.
+    the others are merged once per batch, as are the few whose slot in the hash table is taken.
     """
 
+    _SLOT_BITS = 21
+
     def __init__(self, vocabulary: Vocabulary, max_bytes: int = 3 << 20):
         self._vocabulary, self._max_bytes, self.size = vocabulary, max_bytes, vocabulary.size
-        self._known, self._ids = pa.array([], pa.string()), Ragged.of_rows([], np.int32)
+        # Free slots point to row 0, which equals no pre-token.
+        self._known, self._ids = pa.array([""]), pa.array([b""])
 
-    def pre_tokens(self, texts: pa.Array) -> Words:
-        return self._vocabulary.pre_tokens(texts)
+    def cut(self, texts: pa.Array) -> pa.LargeListArray:
+        return self._vocabulary.cut(texts)
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        parts = self.cut(texts)
+        ids = self.merge(parts.values)
+        return Ragged(ids.values, ids.offsets[parts.offsets.to_numpy()])
 
     def merge(self, pre_tokens: pa.Array) -> Ragged:
-        places = pc.index_in(self._known, pre_tokens).fill_null(-1).to_numpy()
-        rows, met = np.full(len(pre_tokens), -1), np.flatnonzero(places >= 0)
-        rows[places[met]] = met
-        new, ids = np.flatnonzero(rows < 0), self._ids
+        rows, ids = self._row_in_slot.take(hash_ends(pre_tokens, self._SLOT_BITS)), self._ids
+        new = np.flatnonzero(pc.not_equal(self._known.take(rows), pre_tokens).to_numpy(zero_copy_only=False))
         if len(new):
-            rows[new], unknown = len(ids) + np.arange(len(new)), pre_tokens.take(new)
-            ids = Ragged.concatenate([ids, self._vocabulary.merge(unknown)])
-            if self._known.nbytes + unknown.nbytes <= self._max_bytes:
-                self._known, self._ids = pa.concat_arrays([self._known, unknown]), ids
-        return ids.take(rows)
+            unknown = pre_tokens.take(new).dictionary_encode()
+            rows[new] = len(ids) + unknown.indices.to_numpy()
+            ids = pa.concat_arrays([ids, self._vocabulary.merge(unknown.dictionary).to_binary()])
+            if self._known.nbytes + unknown.dictionary.nbytes <= self._max_bytes:
+                self._keep(unknown.dictionary, ids)
+        return Ragged.of_binary(ids.take(rows), np.int32)
+
+    @cached_property
+    def _row_in_slot(self) -> np.ndarray:
+        return np.zeros(1 << self._SLOT_BITS, np.int32)
+
+    def _keep(self, pre_tokens: pa.Array, all_ids: pa.Array) -> None:
+        slots = hash_ends(pre_tokens, self._SLOT_BITS)
+        # Backwards, so that a slot goes to the earliest pre-token, which is likely the most common.
+        free = np.flatnonzero(self._row_in_slot[slots] == 0)[::-1]
+        self._row_in_slot[slots[free]] = len(self._known) + free
+        self._known, self._ids = pa.concat_arrays([self._known, pre_tokens]), all_ids
 
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
@@ -167,6 +194,22 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     return PieceVocabulary(str(path)) if path.suffix == ".model" else ByteVocabulary(str(path))
 
 
+@lru_cache(maxsize=1)
+def _parse_tokenizer(definition: str) -> Tokenizer:
+    """Parsing takes as long as encoding megabytes of text, so the tasks of a process share the result."""
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
+def _ends_letter(previous: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether the two bytes are the end of an ASCII, Latin-1 or basic Cyrillic letter."""
+    is_ascii = ((last | 32) >= ord("a")) & ((last | 32) <= ord("z"))
+    is_latin = (previous == 0xC3) & (last != "×".encode()[1]) & (last != "÷".encode()[1])
+    return is_ascii | is_latin | (previous == 0xD0) | (previous == 0xD1)
+
+
 def _begins_character(data: np.ndarray) -> np.ndarray:
     return data & 0xC0 != 0x80
 

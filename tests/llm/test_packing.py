@@ -1,14 +1,16 @@
 """Packing as an exact round trip, and BM25 against its formula. The texts are made up for the tests."""
 
 import math
+import pickle
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from moderato.llm import bm25_segment
+from moderato.llm import bm25_segment, packing
 from moderato.llm.best_matches import best_matches, match_trees
 from moderato.llm.bm25 import Bm25Shard, CorpusStatistics
 from moderato.llm.packing import assemble_sequences, pack_documents
@@ -202,6 +204,53 @@ def test_remembered_pre_tokens_keep_their_ids_and_are_merged_once(vocabulary, mo
     assert (max(merged.values()) == 1) == (max_bytes == 1 << 20)
 
 
+@pytest.mark.parametrize("slot_bits", [1, 21])
+def test_pre_tokens_with_the_same_hash_keep_their_own_ids(vocabulary, monkeypatch, slot_bits):
+    monkeypatch.setattr(RememberingVocabulary, "_SLOT_BITS", slot_bits)
+    remembering, encode = RememberingVocabulary(vocabulary), library_encoder(PACKING_VOCABULARY)
+    texts = [f"internat{middle}lisation \x00a a" for middle in ("iona", "oina", "aion")]
+    for batch in (texts[:1], texts, [], [""], texts[::-1]):
+        found = remembering.encode(pa.array(batch, pa.string()))
+        assert [ids.tolist() for ids in found] == list(map(encode, batch))
+
+
+def test_copies_of_a_vocabulary_share_one_parsed_tokenizer(vocabulary):
+    first, second = (pickle.loads(pickle.dumps(vocabulary)) for _ in range(2))
+    assert first._library is second._library
+
+
+def test_punctuation_is_cut_from_accented_and_cyrillic_words(vocabulary):
+    found = vocabulary.pre_tokens(pa.array([" café, café. мир! мир ×."])).distinct.to_pylist()
+    assert found == [" café", ",", ".", " мир", "!", " ×."]
+    texts = [f"a{chr(point)}.{chr(point)}\n\n" for point in range(0x600)]
+    expected = list(map(library_encoder(PACKING_VOCABULARY), texts))
+    assert [ids.tolist() for ids in vocabulary.encode(pa.array(texts))] == expected
+
+
+def test_one_pass_gives_the_ids_and_the_statistics_of_the_whole_corpus(spark, vocabulary):
+    chance, encode = random.Random(7), library_encoder(PACKING_VOCABULARY)
+    texts = [*ODD_TEXTS, *(prose(chance, 30, lang) for lang in ("aa", "bb", "cc") * 4)]
+    rows = spark.createDataFrame([(n % 15, text or "") for n, text in enumerate(texts)], "doc_id long, text string")
+    end_id, id_type = vocabulary.size, np.dtype("<u2")
+    tokenised, corpus = packing._tokenise(rows.repartition(6, "doc_id"), vocabulary, end_id, end_id + 1, id_type)
+    expected = [np.array([*encode(text or ""), end_id], id_type) for text in texts]
+    assert values(tokenised, "doc_id", "ids") == sorted((n % 15, ids.tobytes()) for n, ids in enumerate(expected))
+    assert (corpus.n_docs, corpus.n_tokens) == (len(texts), sum(map(len, expected)))
+    assert corpus.docs_with_term.tolist() == np.bincount(np.concatenate(list(map(np.unique, expected)))).tolist()
+
+
+def test_bounds_hold_and_need_no_second_copy_of_the_weights():
+    chance = np.random.default_rng(8)
+    weights, asked = chance.integers(0, 300, (4000, 1024), np.uint16), chance.integers(0, 4000, (32, 300))
+    pools = bm25_segment._Pools(weights, weights.max(axis=0), 32)
+    tracemalloc.start()
+    try:
+        bounds, (_, peak) = pools._bounds(0, asked), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (bounds >= weights[asked].sum(axis=0)).all() and peak < weights.nbytes
+
+
 def test_chains_of_matches_end_at_one_root_even_in_a_circle(spark):
     links = [(5, 6), (6, 7), (7, 5), (1, 7), (9, 5), (2, 1), (3, 2), (8, None), (4, 8), (0, None)]
     trees = match_trees(spark.createDataFrame(links, "doc_id long, match_id long")).orderBy("place").collect()

@@ -54,6 +54,13 @@ def test_long_pre_tokens_and_tied_ranks(assert_same_ids, monkeypatch, rounds):
     assert_same_ids([unbroken, "a" * 777, "=" * 300, "ab" * 200, *(" " * n + "x" for n in (*range(40), 500))])
 
 
+@pytest.mark.parametrize("at_once", [1, 100])
+def test_pre_tokens_merged_in_many_groups_keep_their_order(assert_same_ids, monkeypatch, at_once):
+    monkeypatch.setattr(merging, "_SYMBOLS_AT_ONCE", at_once)
+    chance = random.Random(3)
+    assert_same_ids([" ".join("".join(chance.choices("etaoiné", k=chance.randint(1, 150))) for _ in range(80))])
+
+
 def test_a_tokenizer_that_normalises_is_refused():
     with pytest.raises(ValueError, match="word_bpe_49k"):
         load_vocabulary("word_bpe_49k.json")
